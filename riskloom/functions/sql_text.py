@@ -9,7 +9,8 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as an SQL string. The dollar sign is escaped too, or Spark would expand ``${setting}``."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\u0024"}) + "'"
 
 
 def double_literal(number: float) -> str:

@@ -35,7 +35,11 @@ def tidy_lines(text: Column) -> Column:
 
 def fixed(number: Column | str, decimals: int) -> Column:
     """A double with exactly this many decimals, rounded from its binary value, in any locale."""
-    return F.call_function("format_number", number, F.lit("0." + "0" * decimals))
+    number = F.col(number) if isinstance(number, str) else number
+    # Java takes the double nearest half of the last place for an exact tie, so that one is rounded here.
+    half = 5 / 10 ** (decimals + 1)
+    untied = F.when(F.abs(number) == half, F.signum(number) * round(half, decimals)).otherwise(number)
+    return F.call_function("format_number", untied, F.lit("0." + "0" * decimals))
 
 
 def text_or(value: Column | str, default: str) -> Column:

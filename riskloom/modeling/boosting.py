@@ -42,7 +42,9 @@ from riskloom.modeling.settings import TreeSettings
 from riskloom.operators.actions import collect_summary
 from riskloom.sources.scratch import RollingCheckpoint
 
-TREES_PER_WAVE = 50
+# Even a short model is shaped by several blocks, and a long one is weighed on all rows often enough.
+MIN_WAVES = 8
+MAX_TREES_PER_WAVE = 100
 BLOCK_ROWS_SETTING = "spark.riskloom.boosting.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 MIN_BLOCKS = 4
@@ -61,6 +63,14 @@ class Fit:
     seed: int
     rows: str = "true"
 
+    @property
+    def waves(self) -> int:
+        rounds = self.settings.rounds
+        return max(min(rounds, MIN_WAVES), math.ceil(rounds / MAX_TREES_PER_WAVE))
+
+    def trees_in(self, wave: int) -> int:
+        return len(range(wave, self.settings.rounds, self.waves)) if wave < self.waves else 0
+
 
 @dataclass(frozen=True)
 class Boosted:
@@ -108,7 +118,7 @@ def boost(dataset: Dataset, fits: Sequence[Fit], keep_forests: bool = True) -> B
     finished: dict[int, _Wave] = {}
     failures: dict[int, str] = {}
     history: dict[int, list] = {index: [] for index in range(len(fits))}
-    for wave in range(math.ceil(max(fit.settings.rounds for fit in fits) / TREES_PER_WAVE)):
+    for wave in range(max(fit.waves for fit in fits)):
         shape = partial(_shape_wave, work, wave, finished, set(failures))
         blocks = checkpoint.advance(map_blocks(blocks, shape, _STATE_SCHEMA))
         proposals = collect_summary(blocks.selectExpr("inline(proposals)").repartition(1), "fits", len(fits))
@@ -152,8 +162,8 @@ def _shape_wave(work: _Work, wave: int, finished: dict, failed: set, block: RowB
     proposals = []
     for index, sample in work.samples(block, finished):
         fit = work.fits[index]
-        trees = min(TREES_PER_WAVE, fit.settings.rounds - wave * TREES_PER_WAVE)
-        if trees <= 0 or index in failed or _shaping_block(fit, wave, work.blocks) != block.number:
+        trees = fit.trees_in(wave)
+        if trees == 0 or index in failed or _shaping_block(fit, wave, work.blocks) != block.number:
             continue
         try:
             shapes = propose_shapes(sample, fit.settings, trees, np.random.default_rng([fit.seed, wave]))

@@ -12,6 +12,7 @@ from riskloom.plans.evaluation import evaluate_best_tuned
 from riskloom.plans.explanations import explain_model
 from riskloom.plans.matrices import build_matrices
 from riskloom.plans.reporting import ReportOptions, write_reports
+from riskloom.plans.request_log import answer_request_log
 from riskloom.plans.tuning import tune_and_publish
 from riskloom.reports.assembly import REPORT_KEY
 from riskloom.reports.language_model import LanguageModel
@@ -75,3 +76,9 @@ def language_model_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     options = ReportOptions(language_model=LanguageModel.from_settings(spark))
     reports = write_reports(stored_lines(spark, data_dir), Outputs.fresh(spark, "narratives"), options)
     return reports.select(*REPORT_KEY, "report_id", "applicant_id", "language_model", "outcome", *_REPORT_TEXT)
+
+
+def request_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the requests to each endpoint ended; the answers to the whole log are written."""
+    log, model = read_table(spark, data_dir, "api_requests"), Model.in_service(spark, data_dir)
+    return answer_request_log(log, model, stored_lines(spark, data_dir), Outputs.fresh(spark, "answers"))

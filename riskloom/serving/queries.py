@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.conventions import APPLICANT
 from riskloom.features.application import stack_splits
 from riskloom.modeling.model import Model
-from riskloom.reports.assembly import identified_reports
-from riskloom.reports.queries import stored_cases, stored_lines
+from riskloom.reports.queries import stored_lines
 from riskloom.serving import retrieval, scoring
 from riskloom.serving.backfill import explain_missing, merge_explanations
 from riskloom.serving.requests import EXPLAIN, RISK_REPORT, SCORE, distinct_requests
@@ -38,8 +37,8 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report request answered with the ids of the applicant's reports of the requested types."""
-    cases = materialize(stored_cases(spark, data_dir).select("line_id", "source_method", "method", "applicant_id"))
-    return retrieval.report_answers(_requests(spark, data_dir, RISK_REPORT), identified_reports(cases))
+    reports = retrieval.report_ids(stored_lines(spark, data_dir))
+    return retrieval.report_answers(_requests(spark, data_dir, RISK_REPORT), reports)
 
 
 def backfill_missing_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from riskloom.conventions import EXPLANATION_METHODS
 from riskloom.functions import json_values as json
 from riskloom.operators.frames import with_costly_column
 from riskloom.operators.lookup import Lookup
-from riskloom.reports.cases import AUTO
+from riskloom.reports.assembly import identified_reports
+from riskloom.reports.cases import AUTO, cases_of, parse_lines
 from riskloom.reports.narratives import REPORT_TYPES
 from riskloom.serving.requests import EXPLAIN, INVALID_REQUEST, RISK_REPORT, choice, parse_bodies
 from riskloom.sources.scratch import materialize
@@ -55,6 +56,12 @@ def explanation_answers(requests: DataFrame, explanations: Lookup) -> DataFrame:
     return matched.select(*asked.columns, _outcome("method", "match"), "match.*")
 
 
+def report_ids(lines: DataFrame) -> DataFrame:
+    """The ids that the reports of these lines have, without writing any of their text."""
+    cases = cases_of(parse_lines(lines)).select("line_id", "source_method", "method", "applicant_id")
+    return identified_reports(materialize(cases))
+
+
 def report_answers(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """For each distinct request, the ids of the applicant's reports of the requested types.
 

@@ -4,13 +4,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.conventions import EXPLANATION_METHODS
 from riskloom.functions.sql_text import text_literal
 from riskloom.operators.frames import small_table, union_all
 from riskloom.operators.running import row_numbers
+from riskloom.sources import files
 
 LINE_SCHEMA = "line_id bigint, source_method string, line_text string"
 
 
+def payload_file(method: str) -> str:
+    return f"{method}_explanations.jsonl"
+
+
+def read_explanations(spark: SparkSession, path: str) -> DataFrame:
+    """Lines from a Parquet table of them, from one JSON Lines file, or from a folder with a file per method.
+
+    A single file belongs to the method that its name mentions, or else to the preferred one.
+    """
+    name = path.rstrip("/").rpartition("/")[2].lower()
+    if name.endswith(".parquet"):
+        return spark.read.parquet(path)
+    if name.endswith(".jsonl"):
+        method = next((method for method in EXPLANATION_METHODS if method in name), EXPLANATION_METHODS[0])
+        return read_lines(spark, {method: path})
+    paths = {method: f"{path}/{payload_file(method)}" for method in EXPLANATION_METHODS}
+    return read_lines(spark, {method: file for method, file in paths.items() if files.exists(spark, file)})
+
+
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of one file, or folder of files, per method. ``line_id`` counts from 1 in file order."""
     if not paths:

@@ -98,4 +98,6 @@ def select_best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.fresh(spark, "selection")
     for choice in collect_summary(choices, "sources"):
         outputs.document(f"best_{choice.source}_candidate.json", choice_summary(choice, DEFAULT_THRESHOLD))
-    return choices.select("source", CANDIDATE, "model_family", "calibration_method", "roc_auc", "is_final", "justification")
+    return choices.select(
+        "source", CANDIDATE, "model_family", "calibration_method", "roc_auc", "is_final", "justification"
+    )

@@ -73,7 +73,7 @@ def engineer_applications(train: DataFrame, test: DataFrame) -> DataFrame:
 
     def shares(name: str) -> Lookup:
         share = F.expr(f"count(*) / {row_count} AS {PREFIX}{name}_freq")
-        return Lookup.of(applications.groupBy(category(name)).agg(share), ["_category"])
+        return Lookup.of_few(applications.groupBy(category(name)).agg(share), ["_category"])
 
     encoded = [name for name, source in FREQUENCIES.items() if source in applications.columns]
     for name, lookup in zip(encoded, map_concurrently(train.sparkSession, shares, encoded)):

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.conventions import APPLICANT
-from riskloom.features.blocks import BUREAU, BUREAU_BALANCE, Block, derived
+from riskloom.features.blocks import BUREAU, BUREAU_BALANCE, Block
 from riskloom.functions.sql_text import text_literal
 from riskloom.functions.text import name_token
-from riskloom.operators.actions import collect_summary
+from riskloom.operators.actions import collect_summary, concurrently
 from riskloom.operators.frames import require_columns
-from riskloom.operators.group_statistics import Summary, group_statistics
+from riskloom.operators.group_statistics import Summary, group_statistics, large_keys, packed_statistics
 from riskloom.sources.catalog import CREDIT
 
 # Statuses become columns, so a column of free text is refused, as Spark's own pivot would refuse it.
@@ -55,13 +55,35 @@ def block_summary(
 ) -> Summary:
     """The features that a block yields for these tables; measures of absent columns are left out."""
     history = tables[block.table]
-    columns = history.columns
+    summary = _measure_summary(block, history.columns)
     if _links_to_balance(block, tables):
-        per_credit = _credit_summary(tables[BUREAU_BALANCE.table].columns).columns
-        linked = tuple(derived(f"linked_{name}", "{}", name) for name in per_credit)
-        block, columns = replace(block, measures=block.measures + linked), columns + per_credit
+        per_credit = _credit_summary(tables[BUREAU_BALANCE.table].columns).unpacked()
+        linked = {f"{block.prefix}linked_{name}": source for name, source in per_credit.items()}
+        summary = replace(summary, measures=summary.measures | linked)
     counts = {f"{block.prefix}record_count": "true"} | status_conditions(block, history, tokens)
-    return replace(_measure_summary(block, columns), counts=counts)
+    return replace(summary, counts=counts)
+
+
+def packed_block(
+    block: Block, tables: Mapping[str, DataFrame], tokens: Sequence[str] | None = None
+) -> tuple[DataFrame, Summary]:
+    """A block's features per applicant in the column ``packed``, and the summary that unpacks them."""
+    history = tables[block.table]
+    require_columns(history, [APPLICANT], block.table)
+
+    def linked_records() -> DataFrame:
+        if not _links_to_balance(block, tables):
+            return history
+        balance = tables[BUREAU_BALANCE.table]
+        return history.join(packed_statistics(balance, CREDIT, _credit_summary(balance.columns)), CREDIT, "left")
+
+    records, summary, large = concurrently(
+        history.sparkSession,
+        linked_records,
+        lambda: block_summary(block, tables, tokens),
+        lambda: large_keys(history, APPLICANT),
+    )
+    return packed_statistics(records, APPLICANT, summary, large), summary
 
 
 def block_features(
@@ -71,11 +93,8 @@ def block_features(
 
     ``tokens`` fixes the status counts, for a schema that does not change from delivery to delivery.
     """
-    history = records = tables[block.table]
-    require_columns(history, [APPLICANT], block.table)
-    if _links_to_balance(block, tables):
-        records = history.join(credit_features(tables[BUREAU_BALANCE.table]), CREDIT, "left")
-    return group_statistics(records, APPLICANT, block_summary(block, tables, tokens), keys=history)
+    packed, summary = packed_block(block, tables, tokens)
+    return packed.selectExpr(APPLICANT, *summary.selection())
 
 
 def _links_to_balance(block: Block, tables: Mapping[str, DataFrame]) -> bool:

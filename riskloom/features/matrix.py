@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.conventions import APPLICANT, SPLIT, TARGET
 from riskloom.features.application import engineer_applications
 from riskloom.features.blocks import APPLICANT_BLOCKS
-from riskloom.features.history import block_features, block_summary
+from riskloom.features.history import block_summary, packed_block
+from riskloom.functions.sql_text import quoted
 from riskloom.operators.actions import concurrently, map_concurrently
 from riskloom.operators.frames import union_all
 from riskloom.quality.matrix_contract import leaky_names
@@ -29,16 +30,18 @@ def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     matrix, *blocks = concurrently(
         train.sparkSession,
         partial(engineer_applications, train, test),
-        *(partial(block_features, block, tables) for block in APPLICANT_BLOCKS),
+        *(partial(packed_block, block, tables) for block in APPLICANT_BLOCKS),
     )
-    for block, features in zip(APPLICANT_BLOCKS, blocks):
-        clashes = sorted(set(matrix.columns) & set(features.columns) - {APPLICANT})
-        if clashes:
+    columns = {name: quoted(name) for name in (SPLIT, APPLICANT, TARGET, *matrix.columns)}
+    for block, (packed, summary) in zip(APPLICANT_BLOCKS, blocks):
+        features = summary.unpacked(f"_{block.module}")
+        if clashes := sorted(columns.keys() & features.keys()):
             raise ValueError(f"The {block.module} block would repeat the columns {clashes}")
-        matrix = matrix.join(features, APPLICANT, "left")
-    if leaks := leaky_names(matrix):
+        columns |= features
+        matrix = matrix.join(packed.withColumnRenamed("packed", f"_{block.module}"), APPLICANT, "left")
+    if leaks := leaky_names(columns):
         raise ValueError(f"These columns may leak the label: {leaks}")
-    return matrix.selectExpr(SPLIT, APPLICANT, TARGET, f"* EXCEPT ({SPLIT}, {APPLICANT}, {TARGET})")
+    return matrix.selectExpr(*(f"{source} AS {quoted(name)}" for name, source in columns.items()))
 
 
 def store_matrix(tables: Mapping[str, DataFrame], outputs: Outputs) -> DataFrame:
@@ -79,7 +82,7 @@ def join_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         return f"round(try_divide({matched}, sum(application_{split})), 8) AS {split}_entity_match_rate"
 
     entries = [
-        f"""struct('{block.module}' AS module_name, {len(summary.columns)} AS feature_count,
+        f"""struct('{block.module}' AS module_name, {len(summary.unpacked())} AS feature_count,
             {match_rate("train", block.table)}, {match_rate("test", block.table)})"""
         for block, summary in zip(APPLICANT_BLOCKS, summaries)
     ]

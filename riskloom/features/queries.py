@@ -27,7 +27,9 @@ MEDIAN_ACCURACY = 500
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratios, flags and frequency encodings of every training and test application."""
     features = engineer_applications(*read_tables(spark, data_dir, ["application_train", "application_test"]).values())
-    return features.selectExpr(SPLIT, APPLICANT, TARGET, *(name for name in features.columns if name.startswith(PREFIX)))
+    return features.selectExpr(
+        SPLIT, APPLICANT, TARGET, *(name for name in features.columns if name.startswith(PREFIX))
+    )
 
 
 def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +80,14 @@ def status_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing = small_table(spark, [], f"{APPLICANT} bigint, feature_name string, record_count bigint")
 
     def count(block: blocks.Block) -> DataFrame:
-        wide = outputs.parquet(f"{block.module}.parquet", status_counts(block, read_table(spark, data_dir, block.table)))
+        wide = outputs.parquet(
+            f"{block.module}.parquet", status_counts(block, read_table(spark, data_dir, block.table))
+        )
         return wide.unpivot(APPLICANT, None, "feature_name", "record_count") if wide.columns[1:] else nothing
 
-    return union_all(map_concurrently(spark, count, [block for block in blocks.APPLICANT_BLOCKS if block.status_column]))
+    return union_all(
+        map_concurrently(spark, count, [block for block in blocks.APPLICANT_BLOCKS if block.status_column])
+    )
 
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ class CategoryCodes:
     def _lookups(self) -> list[Lookup]:
         def lookup(name: str) -> Lookup:
             codes = self.table.where(f"column_name = {text_literal(name)}")
-            return Lookup.of(codes.selectExpr("category AS _category", "code AS _code"), ["_category"])
+            return Lookup.of_few(codes.selectExpr("category AS _category", "code AS _code"), ["_category"])
 
         return map_concurrently(self.table.sparkSession, lookup, self.columns)
 

@@ -48,7 +48,9 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.fresh(spark, "out-of-fold")
     save_models(validation, outputs.within("models"))
     columns = {family: SCORE_PREFIX + family for family in BASELINE_SETTINGS}
-    return outputs.parquet(OOF_PREDICTIONS, score_columns(validation.out_of_fold, _APPLICANT_FOLD, "model_name", columns))
+    return outputs.parquet(
+        OOF_PREDICTIONS, score_columns(validation.out_of_fold, _APPLICANT_FOLD, "model_name", columns)
+    )
 
 
 def fold_averaged_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 An exact median needs a group's values in order. Ordinary groups are sorted in memory after one shuffle.
 Groups above a row limit, such as pooled accounts or the null key, are found first and never gathered: their
-moments are combined from partial aggregates, and their medians are ranked across tasks.
+values are counted per task, ranked across tasks, and summarised from partial aggregates.
 """
 
 from collections.abc import Collection, Mapping
@@ -11,14 +11,33 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import text_array
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.quantiles import MEDIAN, exact_quantiles, value_counts
+from riskloom.operators.quantiles import MEDIAN, array_value_counts, exact_quantiles
 
 STATISTICS = ("mean", "median", "min", "max", "std")
 GROUP_LIMIT_SETTING = "spark.riskloom.groups.maxRowsInMemory"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# The statistics of a sorted array. Summing in sorted order makes them independent of the order of the rows.
+_OF_SORTED_VALUES = """sorted -> aggregate(
+    sorted, 0D, (total, x) -> total + x,
+    total -> transform(
+        array(if(get(sorted, 0) = get(sorted, size(sorted) - 1), sorted[0], try_divide(total, size(sorted)))),
+        mean -> array(
+            mean,
+            (get(sorted, int((size(sorted) - 1) / 2)) + get(sorted, int(size(sorted) / 2))) / 2,
+            get(sorted, 0),
+            get(sorted, size(sorted) - 1),
+            aggregate(
+                sorted, 0D, (squares, x) -> squares + pow(x - mean, 2D),
+                squares -> if(size(sorted) > 1, sqrt(squares / (size(sorted) - 1)), NULL))))[0])"""
+# The statistics of a 0/1 measure, from its number of ones among ``size`` rows.
+_OF_ONES = """ones -> array(
+    ones / size, (sign(2 * ones - size) + 1) / 2, double(ones = size), double(ones > 0),
+    sqrt(try_divide(ones / size * (size - ones), size - 1)))"""
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -35,85 +54,80 @@ class Summary:
     distinct_counts: Mapping[str, str] = field(default_factory=dict)
 
     @property
-    def amounts(self) -> list[str]:
-        return [name for name in self.measures if name not in self.flags]
+    def amounts(self) -> dict[str, str]:
+        return {name: f"double({value})" for name, value in self.measures.items() if name not in self.flags}
 
-    @property
-    def columns(self) -> list[str]:
-        statistics = [f"{name}_{statistic}" for name in self.measures for statistic in STATISTICS]
-        return [*self.counts, *statistics, *self.distinct_counts]
+    def unpacked(self, packed: str = "packed") -> dict[str, str]:
+        """For each output name, the SQL that reads it from the column that :func:`packed_statistics` makes."""
+        places = {name: place for place, name in enumerate([*self.amounts, *self.flags])}
+        statistics = {
+            f"{name}_{statistic}": f"{packed}.statistics[{places[name] * len(STATISTICS) + offset}]"
+            for name in self.measures
+            for offset, statistic in enumerate(STATISTICS)
+        }
+        counts = {name: f"{packed}.counts[{place}]" for place, name in enumerate(self.counts)}
+        distinct = {name: f"{packed}.variety[{place}]" for place, name in enumerate(self.distinct_counts)}
+        return counts | statistics | distinct
 
+    def selection(self, packed: str = "packed") -> list[str]:
+        return [f"{source} AS {name}" for name, source in self.unpacked(packed).items()]
 
-def group_statistics(rows: DataFrame, key: str, summary: Summary, keys: DataFrame | None = None) -> DataFrame:
-    """One row per key, nulls forming one group, with the columns of ``summary``.
 
-    ``keys`` may name a cheaper table with the same key column as ``rows``, from which to size the groups.
-    """
+def group_statistics(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
+    """One row per key, nulls forming one group, with the columns of ``summary``."""
+    return packed_statistics(rows, key, summary).selectExpr(key, *summary.selection())
+
+
+def large_keys(rows: DataFrame, key: str) -> Lookup:
+    """The keys with more rows than one task should hold. Only the key column is read."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    sizes = (rows if keys is None else keys).groupBy(key).count()
-    large = Lookup.of(sizes.where(f"count > {limit}").select(key), [key])
+    return Lookup.of_few(rows.groupBy(key).count().where(f"count > {limit}").select(key), [key])
+
+
+def packed_statistics(rows: DataFrame, key: str, summary: Summary, large: Lookup | None = None) -> DataFrame:
+    """:func:`group_statistics` in the single column ``packed``, which is much cheaper to plan and to join.
+
+    ``large`` may bring the result of :func:`large_keys`, if the caller has a cheaper way to it.
+    """
+    large = large or large_keys(rows, key)
     if large.row_count == 0:
-        result = _ordinary_groups(rows, key, summary)
+        groups = _ordinary_groups(rows, key, summary)
     else:
         ordinary = _ordinary_groups(large.join(rows, "left_anti"), key, summary)
-        result = union_all([ordinary, _large_groups(large.join(rows, "left_semi"), key, summary)])
-    flags = [statistic for name in summary.flags for statistic in _flag_statistics(name)]
-    return result.selectExpr("*", *flags).selectExpr(key, *summary.columns)
+        groups = union_all([ordinary, _large_groups(large.join(rows, "left_semi"), key, summary)])
+    statistics = f"flatten(concat(amounts, transform(flags, {_OF_ONES}))) AS statistics"
+    return groups.selectExpr(key, f"struct(counts, variety, {statistics}) AS packed")
 
 
 def _ordinary_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
-    aggregates = [
-        *_counters(summary),
-        *(f"sort_array(collect_list(double({summary.measures[name]}))) AS {name}" for name in summary.amounts),
-        *(f"bigint(size(collect_set({value}))) AS {name}" for name, value in summary.distinct_counts.items()),
-    ]
+    lists = _array("array<double>", "sort_array(collect_list({}))", summary.amounts.values())
+    variety = _array("bigint", "size(collect_set({}))", summary.distinct_counts.values())
+    aggregates = [*_counters(summary), f"transform({lists}, {_OF_SORTED_VALUES}) AS amounts", f"{variety} AS variety"]
     # Partial value lists would be larger than the rows they come from, so the narrow rows are shuffled.
-    lists = rows.repartition(key).groupBy(key).agg(*map(F.expr, aggregates))
-    centres, spreads = [], []
-    for name in summary.amounts:
-        size, low, high = f"size({name})", f"get({name}, 0)", f"get({name}, size({name}) - 1)"
-        total = f"aggregate({name}, 0D, (total, x) -> total + x)"
-        squares = f"aggregate({name}, 0D, (total, x) -> total + (x - {name}_mean) * (x - {name}_mean))"
-        centres += [
-            f"if({low} = {high}, {low}, try_divide({total}, {size})) AS {name}_mean",
-            f"(get({name}, int(({size} - 1) / 2)) + get({name}, int({size} / 2))) / 2 AS {name}_median",
-            f"{low} AS {name}_min",
-            f"{high} AS {name}_max",
-        ]
-        spreads.append(f"if({size} > 1, sqrt({squares} / ({size} - 1)), NULL) AS {name}_std")
-    return lists.selectExpr("*", *centres).selectExpr("*", *spreads).drop(*summary.amounts)
+    return rows.repartition(key).groupBy(key).agg(*map(F.expr, aggregates))
 
 
 def _large_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
-    moments = [
-        f"{function}(double({summary.measures[name]})) AS {name}_{function}"
-        for name in summary.amounts
-        for function in ("mean", "min", "max", "std")
-    ]
-    parts = [rows.groupBy(key).agg(*map(F.expr, _counters(summary) + moments))]
-    for name, value in summary.distinct_counts.items():
-        parts.append(rows.groupBy(key).agg(F.expr(f"count(DISTINCT {value}) AS {name}")))
-    if summary.amounts:
-        amounts = rows.selectExpr(key, *(f"{summary.measures[name]} AS {name}" for name in summary.amounts))
-        medians = exact_quantiles(value_counts(amounts, summary.amounts, [key]), [key, "column_name"], MEDIAN)
-        columns = [f"if(column_name = '{name}', median, NULL) AS {name}_median" for name in summary.amounts]
-        parts.append(medians.selectExpr(key, *columns))
-    # Every part fills its own columns and leaves the others null, so max puts a key's row together.
-    stacked = union_all(parts)
-    return stacked.groupBy(key).agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]))
-
+    moments = _array("array<double>", "array(mean({0}), min({0}), max({0}), std({0}))", summary.amounts.values())
+    variety = _array("bigint", "count(DISTINCT {})", summary.distinct_counts.values())
+    aggregates = [*_counters(summary), f"{moments} AS moments", f"{variety} AS variety"]
+    totals = rows.groupBy(key).agg(*map(F.expr, aggregates))
 
-def _counters(summary: Summary) -> list[str]:
-    conditions = {**summary.counts, **{name: summary.measures[name] for name in summary.flags}}
-    return ["count(*) AS _rows", *(f"count_if({condition}) AS {name}" for name, condition in conditions.items())]
+    values = array_value_counts(rows, _array("double", "{}", summary.amounts.values()), list(summary.amounts), [key])
+    by_measure = F.expr("map_from_entries(collect_list(struct(column_name, median))) AS medians")
+    medians = exact_quantiles(values, [key, "column_name"], MEDIAN).groupBy(F.col(key).alias("owner")).agg(by_measure)
+    with_medians = f"zip_with(moments, {text_array(summary.amounts)}, (four, name) -> array_insert(four, 2, medians[name]))"
+    joined = totals.join(medians, F.expr(f"{key} <=> owner"), "left")
+    return joined.selectExpr("* EXCEPT (moments, owner, medians)", f"{with_medians} AS amounts")
 
 
-def _flag_statistics(ones: str) -> list[str]:
-    """The five statistics of a 0/1 measure from its number of ones."""
+def _counters(summary: Summary) -> list[str]:
     return [
-        f"{ones} / _rows AS {ones}_mean",
-        f"(sign(2 * {ones} - _rows) + 1) / 2 AS {ones}_median",
-        f"double({ones} = _rows) AS {ones}_min",
-        f"double({ones} > 0) AS {ones}_max",
-        f"sqrt(try_divide({ones} / _rows * (_rows - {ones}), _rows - 1)) AS {ones}_std",
+        "count(*) AS size",
+        f"{_array('bigint', 'count_if({})', summary.counts.values())} AS counts",
+        f"{_array('bigint', 'count_if({})', (summary.measures[name] for name in summary.flags))} AS flags",
     ]
+
+
+def _array(element_type: str, template: str, formulas) -> str:
+    return f"cast(array({', '.join(map(template.format, formulas))}) AS array<{element_type}>)"

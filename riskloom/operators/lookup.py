@@ -10,11 +10,12 @@ from riskloom.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.riskloom.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+FEW_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key, whose measured size decides how it is joined."""
+    """A computed table with one row per key, whose measured size decides how it is joined."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -25,8 +26,15 @@ class Lookup:
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
         stored = materialize(table)
         row_count, size = stored.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(stored, tuple(keys), row_count, (size or 0) <= limit)
+        return cls(stored, tuple(keys), row_count, (size or 0) <= _broadcast_limit(table))
+
+    @classmethod
+    def of_few(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For a table that is usually tiny: one job fetches it, and only if it is not does :meth:`of` run."""
+        head = table.limit(FEW_ROWS + 1).toArrow()
+        if len(head) > FEW_ROWS or head.nbytes > _broadcast_limit(table):
+            return cls.of(table, keys)
+        return cls(table.sparkSession.createDataFrame(head, table.schema), tuple(keys), len(head), True)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table (left, inner, left_semi or left_anti). Null keys equal each other.
@@ -34,14 +42,20 @@ class Lookup:
         A table too large to broadcast is joined on key and salt, which spreads a hot key over all tasks. Each
         table row is copied only to the salts under which its key really occurs.
         """
-        key = F.struct(*self.keys)
-        table = self.table.withColumn("_key", key).drop(*self.keys)
-        rows = rows.withColumn("_key", key)
+        own = {key: f"_lookup_{key}" for key in self.keys}
+        table = self.table.withColumnsRenamed(own)
+        same_key = " AND ".join(f"{key} <=> {own[key]}" for key in self.keys)
         if self.fits_broadcast:
-            return rows.join(F.broadcast(table), "_key", how).drop("_key")
+            return rows.join(F.broadcast(table), F.expr(same_key), how).drop(*own.values())
 
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Salting by position also separates identical rows. Storing them keeps the salts stable on a retry.
-        salted = materialize(rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), salts)))
-        copies = salted.select("_key", "_salt").distinct().join(table, "_key")
-        return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt")
+        salted = materialize(rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {salts}) AS _salt"))
+        in_use = salted.selectExpr(*self.keys, "_salt AS _lookup_salt").distinct()
+        copies = in_use.join(table, F.expr(same_key)).drop(*self.keys)
+        joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _lookup_salt"), how)
+        return joined.drop(*own.values(), "_salt", "_lookup_salt")
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

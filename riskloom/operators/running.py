@@ -1,8 +1,8 @@
 """Running totals and row numbers over groups of any size.
 
 A window partitioned by the group alone sorts the whole group in one task. Here the rows are range-partitioned
-on group and order, which cuts a large group into consecutive *slices* of about equal size. A window then runs
-inside each slice, and a table with one row per slice supplies what the earlier slices add.
+on group and order, which cuts a large group into consecutive *slices* of about equal size. Counting then runs
+inside each partition, and a table with one row per slice supplies what the earlier slices add.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.lookup import Lookup
 from riskloom.sources.scratch import materialize
 
 
@@ -23,42 +24,55 @@ def running_totals(
     """Add ``<value>_running`` (up to and including the row) and ``<value>_total`` within each group.
 
     ``order`` lists SQL expressions that sort ascending and leave no ties within a group. ``values`` are
-    non-null numeric columns. ``with_next`` also adds ``<value>_next``, the value in the group's next row.
+    non-null integer columns. ``with_next`` also adds ``<value>_next``, the value in the group's next row.
     """
-    keyed = rows.selectExpr("*", f"{_tuple(groups)} AS _group", f"{_tuple(order)} AS _order")
-    # Range bounds come from a sample, so the slices are stored once for both of their readers.
-    sliced = materialize(
-        keyed.repartitionByRange("_group", "_order")
-        .selectExpr("*", "named_struct('group', _group, 'part', spark_partition_id()) AS _slice")
-        .drop("_group")
-    )
-
-    first = f"min(struct(_order, {', '.join(values)})) AS _first"
-    sums = sliced.groupBy("_slice").agg(F.expr(first), *(F.sum(name).alias(name) for name in values))
-    across = "PARTITION BY _slice.group ORDER BY _slice.part"
-    inside = "PARTITION BY _slice ORDER BY _order"
-    carried, added = [], []
+    placed = _sorted_slices(rows, groups, order)
+    sums, carried, inside, added = [], [], [], []
+    in_part = "PARTITION BY _part ORDER BY _place"
     for name in values:
+        before_in_group = f"sum({name}) OVER ({_within(groups)} ORDER BY _part)"
+        sums.append(f"sum({name}) AS {name}")
         carried += [
-            f"sum({name}) OVER ({across}) - {name} AS _{name}_before",
-            f"sum({name}) OVER (PARTITION BY _slice.group) AS {name}_total",
-        ]
-        added += [
-            f"_{name}_before + sum({name}) OVER ({inside} ROWS UNBOUNDED PRECEDING) AS {name}_running",
-            f"{name}_total",
+            f"{before_in_group} - sum({name}) OVER ({in_part}) AS _{name}_offset",
+            f"sum({name}) OVER ({_within(groups)}) AS {name}_total",
         ]
+        inside.append(f"sum({name}) OVER ({in_part} ROWS UNBOUNDED PRECEDING) AS _{name}_here")
+        added += [f"_{name}_here + _{name}_offset AS {name}_running", f"{name}_total"]
         if with_next:
-            carried.append(f"lead(_first.{name}) OVER ({across}) AS _{name}_after")
-            added.append(f"coalesce(lead({name}) OVER ({inside}), _{name}_after) AS {name}_next")
-    return sliced.join(sums.selectExpr("_slice", *carried), "_slice").selectExpr(*rows.columns, *added)
+            sums.append(f"min_by({name}, _place) AS _{name}_first")
+            carried.append(f"lead(_{name}_first) OVER ({_within(groups)} ORDER BY _part) AS _{name}_beyond")
+            inside.append(f"lead({name}) OVER ({in_part}) AS _{name}_following")
+            added.append(f"if(_place = _last, _{name}_beyond, _{name}_following) AS {name}_next")
+    slices = placed.groupBy("_part", *groups).agg(*map(F.expr, ["max(_place) AS _place", *sums]))
+    offsets = Lookup.of_few(slices.selectExpr("_part", *groups, "_place AS _last", *carried), ["_part", *groups])
+    return offsets.join(placed.selectExpr("*", *inside), "inner").selectExpr(*rows.columns, *added)
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``row_number`` (from 1) and ``group_rows`` within each group; see :func:`running_totals`."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), groups, order, ["_one"])
-    return counted.selectExpr(*rows.columns, "_one_running AS row_number", "_one_total AS group_rows")
+    """Add ``row_number`` (from 1) and ``group_rows`` within each group; ``order`` is as for running totals."""
+    placed = _sorted_slices(rows, groups, order)
+    slices = placed.groupBy("_part", *groups).agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first"))
+    offsets = slices.selectExpr(
+        "_part",
+        *groups,
+        f"sum(_rows) OVER ({_within(groups)} ORDER BY _part) - _rows - _first + 1 AS _offset",
+        f"sum(_rows) OVER ({_within(groups)}) AS group_rows",
+    )
+    numbered = Lookup.of_few(offsets, ["_part", *groups]).join(placed, "inner")
+    return numbered.selectExpr(*rows.columns, "_place + _offset AS row_number", "group_rows")
+
+
+def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with their partition ``_part`` and a ``_place`` that counts up inside it.
+
+    Range bounds come from a sample, so the result is stored: all its readers, and retried tasks, must agree.
+    """
+    keys = [F.expr(key) for key in (*groups, *order)]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return materialize(
+        ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place")
+    )
 
 
-def _tuple(expressions: Sequence[str]) -> str:
-    """Expressions as one comparable value, in which nulls equal each other."""
-    return f"struct({', '.join(expressions)})" if expressions else "true"
+def _within(groups: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(groups)}" if groups else ""

@@ -1,5 +1,7 @@
 """What a train and test pair must satisfy before a model may be fitted on it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def contract_checks(train: DataFrame, test: DataFrame) -> DataFrame:
         "single_class": "min(lowest) <=> max(highest)",
         "label_in_test": int(TARGET in test.columns),
         "column_mismatch": len(train_features ^ test_features),
-        "leaky_names": len(leaky_names(train)),
+        "leaky_names": len(leaky_names(train.columns)),
     }
     rows = union_all(
         [train.selectExpr("true AS is_train", APPLICANT, TARGET), test.selectExpr("false AS is_train", APPLICANT)]
@@ -36,9 +38,9 @@ def contract_checks(train: DataFrame, test: DataFrame) -> DataFrame:
     return checks.withColumn("passed", F.col("violations") == 0)
 
 
-def leaky_names(table: DataFrame) -> list[str]:
+def leaky_names(columns: Iterable[str]) -> list[str]:
     """Columns whose name suggests that they were derived from the label."""
-    return [name for name in table.columns if name != TARGET and TARGET in name.lower()]
+    return [name for name in columns if name != TARGET and TARGET in name.lower()]
 
 
 def enforce_contract(train: DataFrame, test: DataFrame) -> None:

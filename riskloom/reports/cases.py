@@ -103,6 +103,8 @@ def _clean_entries(items: Column) -> Column:
 
     def entry(item: Column) -> Column:
         name = strip(json.string_at(item, "$.feature_name"))
-        return F.struct(name.alias("feature_name"), json.number_or_flag_at(item, "$.contribution").alias("contribution"))
+        return F.struct(
+            name.alias("feature_name"), json.number_or_flag_at(item, "$.contribution").alias("contribution")
+        )
 
     return F.filter(F.transform(items, entry), lambda cleaned: cleaned["feature_name"] != "")

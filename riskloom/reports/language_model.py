@@ -79,7 +79,9 @@ class LanguageModel:
         for attempt in range(self.retries + 1):
             time.sleep(self.pause_seconds * (2**attempt - 1))
             try:
-                return dict(json.loads(self.exchange(f"{self.url.rstrip('/')}/api/{route}", body, self.timeout_seconds)))
+                return dict(
+                    json.loads(self.exchange(f"{self.url.rstrip('/')}/api/{route}", body, self.timeout_seconds))
+                )
             except (TypeError, ValueError) as failure:
                 raise LanguageModelError("the answer is not a JSON object") from failure
             except (OSError, HTTPException) as failure:

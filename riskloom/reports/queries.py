@@ -70,7 +70,9 @@ def adverse_action_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An evidence-grounded prompt for every case and report type."""
     prompted = with_prompts(assembly.per_report_type(stored_cases(spark, data_dir)))
-    return prompted.select(*assembly.REPORT_KEY, "case_evidence", "increasing_evidence", "decreasing_evidence", "prompt")
+    return prompted.select(
+        *assembly.REPORT_KEY, "case_evidence", "increasing_evidence", "decreasing_evidence", "prompt"
+    )
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,9 @@ def score_responses(requests: DataFrame, model: Model, threshold: float = DEFAUL
             "wants_label": ~json.boolean_at(body, "$.include_prediction_label").eqNullSafe(False),
         }
     )
-    warning = fill_template("Ignored features that the model does not use: {names}", names=F.array_join("ignored", ", "))
+    warning = fill_template(
+        "Ignored features that the model does not use: {names}", names=F.array_join("ignored", ", ")
+    )
     answer = {
         "applicant_id": F.col("applicant_id"),
         "predicted_probability": F.col("probability"),
@@ -103,7 +105,9 @@ def feature_faults(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     def extra(name):
         return F.struct(name.alias("feature_name"), F.lit("extra").alias("fault"))
 
-    findings = F.concat(F.transform(expected, examine), F.transform(F.array_except(F.map_keys(supplied), expected), extra))
+    findings = F.concat(
+        F.transform(expected, examine), F.transform(F.array_except(F.map_keys(supplied), expected), extra)
+    )
     examined = with_costly_column(_with_supplied_features(requests), "supplied", supplied).where(supplied.isNotNull())
     faults = examined.select("request_id", F.inline(findings)).where("fault IS NOT NULL")
     return faults.withColumn("is_error", F.expr("fault != 'extra'"))
@@ -111,5 +115,7 @@ def feature_faults(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _with_supplied_features(requests: DataFrame) -> DataFrame:
     """Add ``supplied``, the body's features by name; null unless they are a non-empty object."""
-    parsed = parse_bodies(requests, SCORE).withColumn("supplied", json.fields_at(F.col("body"), "$.engineered_features"))
+    parsed = parse_bodies(requests, SCORE).withColumn(
+        "supplied", json.fields_at(F.col("body"), "$.engineered_features")
+    )
     return parsed.withColumn("supplied", F.expr("if(size(supplied) > 0, supplied, NULL)"))

@@ -90,7 +90,9 @@ def leaf(value, cover):
 
 
 def split(feature, threshold, missing_left, left, right):
-    return {"test": (feature, threshold, missing_left), "children": (left, right), "cover": left["cover"] + right["cover"]}
+    return {
+        "test": (feature, threshold, missing_left), "children": (left, right), "cover": left["cover"] + right["cover"]
+    }
 
 
 def as_nodes(root):

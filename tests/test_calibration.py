@@ -17,7 +17,9 @@ def sequential_isotonic(scores, labels):
         stack.append(np.array([positives, rows, 1]))
         while len(stack) > 1 and stack[-2][0] * stack[-1][1] >= stack[-1][0] * stack[-2][1]:
             stack.append(stack.pop() + stack.pop())
-    return points.index.to_numpy(), np.concatenate([np.full(width, positives / rows) for positives, rows, width in stack])
+    return points.index.to_numpy(), np.concatenate(
+        [np.full(width, positives / rows) for positives, rows, width in stack]
+    )
 
 
 def assert_least_cross_entropy(scores, labels, fitted):
@@ -61,7 +63,9 @@ def test_stored_candidates(spark, data_dir):
         labels = predictions.target[scores.index]
         fitted = 1 / (1 + np.exp(-(row.slope * scores + row.intercept)))
         assert_least_cross_entropy(scores, labels, fitted)
-        assert (row.brier_before, row.brier_after) == pytest.approx([((p - labels) ** 2).mean() for p in (scores, fitted)])
+        assert (row.brier_before, row.brier_after) == pytest.approx(
+            [((p - labels) ** 2).mean() for p in (scores, fitted)]
+        )
         own = steps[steps.candidate_name == row.candidate_name]
         assert own.calibrated_probability.to_numpy() == pytest.approx(sequential_isotonic(scores, labels)[1], abs=1e-12)
         assert (own.row_count.sum(), own.positive_count.sum()) == (row.row_count, labels.sum())

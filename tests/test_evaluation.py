@@ -68,7 +68,9 @@ def test_metrics_by_hand(spark):
 
 
 def test_ranking_estimates_keep_their_promise(spark, data_dir):
-    exact = {row["candidate_name"]: row for row in sql_records(data_dir, statement("riskloom.evaluation", "leaderboard"))}
+    exact = {
+        row["candidate_name"]: row for row in sql_records(data_dir, statement("riskloom.evaluation", "leaderboard"))
+    }
     for row in queries.ranking_metrics_approx(spark, data_dir).collect():
         truth = exact.pop(row.candidate_name)
         assert (row.row_count, row.positive_count) == (truth["row_count"], truth["tp"] + truth["fn"])
@@ -95,7 +97,9 @@ def test_sketched_cutoffs_come_with_exact_gains(spark, data_dir):
         above = scores >= row.cutoff
         assert (scores > row.cutoff).mean() - slack <= row.decile / 10 <= above.mean() + slack
         assert row.cutoff in set(scores) and (row.decile < 10 or above.all())
-        assert (row.row_count, row.cumulative_population, row.cumulative_events) == (len(scores), above.sum(), labels[above].sum())
+        assert (
+            row.row_count, row.cumulative_population, row.cumulative_events
+        ) == (len(scores), above.sum(), labels[above].sum())
         assert row.cumulative_lift == pytest.approx(labels[above].mean() / labels.mean())
 
 

@@ -32,7 +32,9 @@ def test_cohorts_of_chosen_sizes(spark):
     labels = [1, 1, 0, 0, 0, 1, 1, 0, 1, 0, 1, 1]
     scores = [0.95, 0.85, 0.10, 0.20, 0.70, 0.30, 0.60, 0.80, 0.49, 0.51, None, 1.5]
     predictions = small_table(spark, zip(range(1, 13), labels, scores), "sk_id_curr int, target int, oof_pred_m double")
-    sizes = {"true_positive": 2, "true_negative": 1, "false_positive": 3, "false_negative": 0, "borderline_threshold": 2}
+    sizes = {
+        "true_positive": 2, "true_negative": 1, "false_positive": 3, "false_negative": 0, "borderline_threshold": 2
+    }
     cases = select_cases(predictions, "m", sizes=sizes).orderBy("selection_rank").collect()
     assert {cohort: [case.sk_id_curr for case in cases if case.cohort_name == cohort] for cohort in sizes} == {
         "true_positive": [1, 2],
@@ -51,14 +53,22 @@ def test_deep_trees_with_repeated_features_and_nulls(spark):
     def grow(depth):
         if depth == 0 or depth < 7 and random.random() < 0.35:
             return leaf(float(random.normal()), int(random.integers(1, 10**random.integers(1, 8))))
-        return split(str(random.choice(names)), float(random.integers(4)), bool(random.integers(2)), grow(depth - 1), grow(depth - 1))
+        return split(
+            str(random.choice(names)),
+            float(random.integers(4)),
+            bool(random.integers(2)),
+            grow(depth - 1),
+            grow(depth - 1),
+        )
 
     trees = [as_nodes(grow(depth)) for depth in (9, 3, 0)]
     rows = [{name: None if random.random() < 0.25 else float(random.integers(5)) for name in names} for _ in range(12)]
     model = model_of(spark, trees)
     table = small_table(spark, [row.values() for row in rows], ", ".join(f"{name} double" for name in names))
     for row, result in zip(rows, with_shapley_values(model.inputs(table), model).collect()):
-        assert dict(zip(model.features, result.shapley_values)) == pytest.approx(shapley_by_subsets(trees, row), abs=1e-11)
+        assert dict(
+            zip(model.features, result.shapley_values)
+        ) == pytest.approx(shapley_by_subsets(trees, row), abs=1e-11)
     assert base_value(model.forest) == pytest.approx(sum(tree_worth(nodes, {}, ()) for nodes in trees))
 
 
@@ -69,7 +79,9 @@ def test_contributions_of_the_model_in_service(spark, small_dir):
     for row in records(without_placeholders(read_table(spark, small_dir, "application_test"))):
         own, expected = result.get_group(row["sk_id_curr"]), shapley_by_subsets(trees, row)
         assert dict(zip(own.feature_name, own.contribution)) == pytest.approx(expected, abs=1e-12)
-        assert own.base_value.max() + own.contribution.sum() == pytest.approx(sum(tree_worth(nodes, row) for nodes in trees))
+        assert own.base_value.max() + own.contribution.sum() == pytest.approx(
+            sum(tree_worth(nodes, row) for nodes in trees)
+        )
         ranked = sorted(expected, key=lambda name: -abs(expected[name]))
         assert lists[lists.sk_id_curr == row["sk_id_curr"]].groupby("list_name").feature_name.agg(list).to_dict() == {
             "increasing": [name for name in ranked if expected[name] > 0][:10],
@@ -87,7 +99,9 @@ def test_sampled_importance_is_near_the_full_one(spark, data_dir):
     assert sum(row.is_top for row in full.values()) == 10 and {row.row_count for row in full.values()} == {len(values)}
     for row in queries.shapley_sampled_importance(spark, data_dir).collect():
         assert row.sample_size == 1000
-        assert row.mean_abs_contribution == pytest.approx(full[row.feature_name].mean_abs_contribution, rel=0.2, abs=0.001)
+        assert row.mean_abs_contribution == pytest.approx(
+            full[row.feature_name].mean_abs_contribution, rel=0.2, abs=0.001
+        )
 
 
 def test_background_sample_is_spread_over_the_table(spark, data_dir):
@@ -100,8 +114,12 @@ def test_background_sample_is_spread_over_the_table(spark, data_dir):
 
 def test_ranked_lists_break_ties_by_name_and_keep_zeros_only_as_key(spark):
     entries = [("e", 0.1), ("b", -0.5), ("zero", 0.0), ("c", 0.5), ("a", 0.5), ("d", -0.2)]
-    table = small_table(spark, [(entries,), (None,)], "contributions array<struct<feature_name: string, contribution: double>>")
-    lists = with_ranked_lists(table, 3).selectExpr("increasing.feature_name", "decreasing.feature_name", "key.feature_name")
+    table = small_table(
+        spark, [(entries,), (None,)], "contributions array<struct<feature_name: string, contribution: double>>"
+    )
+    lists = with_ranked_lists(table, 3).selectExpr(
+        "increasing.feature_name", "decreasing.feature_name", "key.feature_name"
+    )
     assert lists.collect() == [(list("ace"), list("bd"), [*"abcde", "zero"]), ([], [], [])]
 
 
@@ -133,7 +151,9 @@ def test_surrogate_recovers_a_step_and_reports_an_absent_case(spark):
     """The model is a step at the top quartile of x, so that bin's weight is the step and y has none."""
     steps = [split("x", 75.0, True, leaf(-2.0, 3), leaf(2.0, 1)), split("y", 0.0, True, leaf(0.0, 1), leaf(0.0, 1))]
     model = model_of(spark, map(as_nodes, steps))
-    train = small_table(spark, [(x, float(x), float(x % 7)) for x in range(101)], "sk_id_curr bigint, x double, y double")
+    train = small_table(
+        spark, [(x, float(x), float(x % 7)) for x in range(101)], "sk_id_curr bigint, x double, y double"
+    )
     cases = with_model_inputs(small_table(spark, [(90,), (40,), (-1,)], "sk_id_curr bigint"), train, model)
     bins = quartile_bins(train, model)
     fitted = {row.sk_id_curr: row for row in with_surrogates(cases, model, bins).collect()}

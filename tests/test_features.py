@@ -40,7 +40,9 @@ def test_application_features_need_only_their_own_columns(spark):
 def test_misplaced_labels_and_repeated_ids_are_refused(spark):
     train = small_table(spark, [(1, 0), (2, 1)], "sk_id_curr bigint, target int")
     test = train.drop("target")
-    for pair, complaint in [((test, test), "lacks"), ((train, train), "must not"), ((train, test.union(test)), "repeat")]:
+    for pair, complaint in [
+        ((test, test), "lacks"), ((train, train), "must not"), ((train, test.union(test)), "repeat")
+    ]:
         with pytest.raises(ValueError, match=complaint):
             engineer_applications(*pair)
 
@@ -57,7 +59,9 @@ def test_a_missed_instalment_is_neither_late_nor_short(spark):
 def test_odd_and_null_statuses_are_delinquent(spark):
     rows = [(None, status) for status in ("0", "C", "X", "c", "0 ", None)]
     row = credit_features(small_table(spark, rows, "sk_id_bureau bigint, status string")).first()
-    assert (row.sk_id_bureau, row.bureau_bb_bureau_bb_delinquent_flag_median, row.bureau_bb_status_nunique) == (None, 0.5, 5)
+    assert (
+        row.sk_id_bureau, row.bureau_bb_bureau_bb_delinquent_flag_median, row.bureau_bb_status_nunique
+    ) == (None, 0.5, 5)
 
 
 def test_spellings_of_one_status_share_a_count(spark):
@@ -93,11 +97,15 @@ def test_stored_matrix_is_the_join_of_all_blocks(spark, small_dir, outputs):
     matrix = build_matrices(tables, outputs)
     expected = sql_records(small_dir, statement("riskloom.features", "application_features"))
     for name in BLOCK_STATEMENTS:
-        block = {row["sk_id_curr"]: row for row in sql_records(small_dir, statement("riskloom.features", f"{name}_features"))}
+        block = {
+            row["sk_id_curr"]: row for row in sql_records(small_dir, statement("riskloom.features", f"{name}_features"))
+        }
         blank = dict.fromkeys(next(iter(block.values())))
         expected = [block.get(row["sk_id_curr"], blank) | row for row in expected]
     assert_same_rows(records(matrix.selectExpr(*expected[0])), expected)
-    statuses = {row["feature_name"] for row in sql_records(small_dir, statement("riskloom.features", "status_count_features"))}
+    statuses = {
+        row["feature_name"] for row in sql_records(small_dir, statement("riskloom.features", "status_count_features"))
+    }
     assert set(matrix.columns) == set(expected[0]) | statuses | set(tables["application_train"].columns)
 
     frame = matrix.toPandas()

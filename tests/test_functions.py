@@ -70,14 +70,18 @@ def test_text_literals_survive_sql(spark, text):
 
 def test_only_one_complete_standard_value_parses(spark):
     sound = ['{"a": 1}', ' [1, "x"] ', "42", "null", '"text"']
-    broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', "1, 2", "{'a': 1}", '{"a": NaN}', "[1,]", "", None]
+    broken = [
+        '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', "1, 2", "{'a': 1}", '{"a": NaN}', "[1,]", "", None
+    ]
     parsed = evaluate(spark, lambda text: json_values.parse(text).isNotNull(), sound + broken)
     assert parsed == [True] * len(sound) + [False] * len(broken)
 
 
 def test_only_objects_are_objects(spark):
     texts = ["{}", '{"a": [1]}', '[{"a": 1}]', '"{}"', "7", "null"]
-    assert evaluate(spark, lambda text: json_values.is_object(json_values.parse(text)), texts) == [True] * 2 + [False] * 4
+    assert evaluate(
+        spark, lambda text: json_values.is_object(json_values.parse(text)), texts
+    ) == [True] * 2 + [False] * 4
 
 
 @pytest.mark.parametrize(

@@ -104,7 +104,9 @@ def test_held_out_accuracy_is_close_to_the_best_possible(validation, applicants)
 
 def test_no_label_of_a_fold_reaches_its_own_scores(matrices, validation):
     flipped = matrices.dataset.rows.selectExpr("* EXCEPT (target)", "if(fold = 2, 1 - target, target) AS target")
-    again = cross_validate(replace(matrices.dataset, rows=flipped), {"leafwise": QUICK["leafwise"]}, ("sigmoid", "isotonic"))
+    again = cross_validate(
+        replace(matrices.dataset, rows=flipped), {"leafwise": QUICK["leafwise"]}, ("sigmoid", "isotonic")
+    )
 
     def scores(result):
         own = result.out_of_fold.where("fold = 2 AND model_name = 'leafwise'")
@@ -129,7 +131,9 @@ def test_trees_respect_their_settings_and_cover_all_fitted_rows(spark, validatio
         return 0 if children[0] is None else 1 + max(depth(nodes, child) for child in children)
 
     for family, chosen in QUICK.items():
-        trees = [row["nodes"] for row in records(forest_to_table(spark, validation.models[family, "none", None].forest))]
+        trees = [
+            row["nodes"] for row in records(forest_to_table(spark, validation.models[family, "none", None].forest))
+        ]
         assert len(trees) == chosen.rounds and {nodes[0]["cover"] for nodes in trees} == {3000}
         assert max(map(len, trees)) == 2 * chosen.leaf_limit - 1 and max(map(depth, trees)) <= chosen.depth_limit
         assert all(node["cover"] > 0 for nodes in trees for node in nodes)
@@ -160,7 +164,9 @@ def test_a_fit_that_breaks_in_a_task_does_not_stop_the_others(matrices):
 
 
 def test_a_handful_of_rows_still_gives_calibrated_models(spark, outputs):
-    train = small_table(spark, [(number, number % 2, 1.0 * number) for number in range(6)], "sk_id_curr bigint, target int, x double")
+    train = small_table(
+        spark, [(number, number % 2, 1.0 * number) for number in range(6)], "sk_id_curr bigint, target int, x double"
+    )
     tiny = Matrices(train, train.drop("target"), folds=3)
     result = cross_validate(tiny.dataset, {"stump": TreeSettings(2, max_depth=1)}, ["sigmoid", "isotonic"], refit=True)
     assert result.out_of_fold.where("score BETWEEN 0 AND 1").count() == result.test_average.count() == 18
@@ -180,7 +186,9 @@ def test_search_records_a_failed_trial_and_goes_on(matrices, outputs):
     weak, strong = {"rounds": 1, "max_depth": 1}, {"rounds": 30, "max_depth": 3}
     trials = run_trials(matrices.dataset, {"depthwise": [weak, {"rounds": 0, "max_depth": 3}, strong, strong]})
     rows = trials.orderBy("trial_number").collect()
-    assert [(row.state, row.is_best) for row in rows] == [("COMPLETE", False), ("FAIL", False), ("COMPLETE", True), ("COMPLETE", False)]
+    assert [(row.state, row.is_best) for row in rows] == [
+        ("COMPLETE", False), ("FAIL", False), ("COMPLETE", True), ("COMPLETE", False)
+    ]
     assert rows[1].fold_aucs is None and rows[2].mean_auc == pytest.approx(np.mean(rows[2].fold_aucs))
     assert write_search(trials, outputs) == {"depthwise": TreeSettings(**json.loads(rows[2].params_json))}
 

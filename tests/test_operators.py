@@ -49,7 +49,9 @@ def test_running_totals_continue_across_partitions(table, rows, either_path):
     for key, members in by_key(rows).items():
         ids = sorted((row["id"] for row in members), reverse=True)
         for number, running, following in zip(ids, np.cumsum(ids).tolist(), [*ids[1:], None]):
-            expected.append({"key": key, "id": number, "id_running": running, "id_total": sum(ids), "id_next": following})
+            expected.append(
+                {"key": key, "id": number, "id_running": running, "id_total": sum(ids), "id_next": following}
+            )
     actual = running_totals(table.select("key", "id"), ["key"], ["-id"], ["id"], with_next=True)
     assert_same_rows(records(actual), expected)
 
@@ -85,7 +87,9 @@ def test_group_statistics_match_pandas(table, rows, either_path):
     expected = []
     for key, members in by_key(rows).items():
         group = pd.DataFrame(members).astype({"amount": float})
-        row = {"key": key, "records": len(group), "lower": int((group.label == "a").sum()), "labels": group.label.nunique()}
+        row = {
+            "key": key, "records": len(group), "lower": int((group.label == "a").sum()), "labels": group.label.nunique()
+        }
         for name, values in {"size": group.amount.dropna(), "gain": (group.amount > 0).astype(float)}.items():
             for statistic, value in values.agg(list(STATISTICS)).items():
                 row[f"{name}_{statistic}"] = None if np.isnan(value) else float(value)

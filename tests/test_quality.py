@@ -110,7 +110,9 @@ def test_conversion_writes_nothing_if_a_file_is_absent(spark, delivery, tmp_path
 
 
 def test_matrix_contract_counts_every_violation(spark):
-    train = small_table(spark, [(1, 0, 1, 1), (1, None, 1, 1), (2, 0, 1, 1)], "sk_id_curr int, target int, a int, Target_Rate int")
+    train = small_table(
+        spark, [(1, 0, 1, 1), (1, None, 1, 1), (2, 0, 1, 1)], "sk_id_curr int, target int, a int, Target_Rate int"
+    )
     test = small_table(spark, [(1, 0, 1, 1)] * 3, "sk_id_curr int, target int, b int, a int")
     assert {row.check_name: row.violations for row in contract_checks(train, test).collect()} == {
         "train_duplicate_ids": 1,

@@ -26,7 +26,9 @@ def model(spark):
 def log_of(spark, endpoint, bodies):
     """A log in which every request comes twice."""
     texts = [json.dumps(body) if isinstance(body, dict | list) else body for body in bodies]
-    return small_table(spark, [(i, datetime(2025, 3, 3), endpoint, text) for i, text in enumerate(texts)] * 2, REQUEST_SCHEMA)
+    return small_table(
+        spark, [(i, datetime(2025, 3, 3), endpoint, text) for i, text in enumerate(texts)] * 2, REQUEST_SCHEMA
+    )
 
 
 def requests_of(spark, endpoint, bodies):
@@ -41,9 +43,15 @@ def stored_lines(spark, *owners):
 def test_first_error_wins_and_hides_the_answer(spark, model):
     good = {"a": 1, "b": 0}
     bodies = {
-        "request_validation_error": [None, "{", [], {}, {"engineered_features": {}}, {"engineered_features": good, "x": 1}],
-        "invalid_threshold": [{"engineered_features": {"a": 1}, "threshold": value} for value in (0, 1, "low", True, [])],
-        "invalid_engineered_features": [{"engineered_features": good | {"a": value}} for value in (None, "NaN", "true", {})],
+        "request_validation_error": [
+            None, "{", [], {}, {"engineered_features": {}}, {"engineered_features": good, "x": 1}
+        ],
+        "invalid_threshold": [
+            {"engineered_features": {"a": 1}, "threshold": value} for value in (0, 1, "low", True, [])
+        ],
+        "invalid_engineered_features": [
+            {"engineered_features": good | {"a": value}} for value in (None, "NaN", "true", {})
+        ],
     }
     responses = scoring.score_responses(requests_of(spark, SCORE, sum(bodies.values(), [])), model)
     rows = responses.select(*scoring.RESPONSE_COLUMNS).orderBy("request_id").collect()
@@ -66,9 +74,14 @@ def test_accepted_requests(spark, model, outputs):
 
 
 def test_faults_are_listed_whatever_else_is_wrong(spark):
-    bodies = [{"engineered_features": {"A": 1, "b": None, "c": "Infinity", "d": False}, "stray": 1}, {"engineered_features": []}]
+    bodies = [
+        {"engineered_features": {"A": 1, "b": None, "c": "Infinity", "d": False}, "stray": 1},
+        {"engineered_features": []},
+    ]
     faults = scoring.feature_faults(requests_of(spark, SCORE, bodies), list("abcd")).collect()
-    assert set(faults) == {(0, "A", "extra", False), (0, "a", "missing", True), (0, "b", "null_value", True), (0, "c", "not_numeric", True)}
+    assert set(faults) == {
+        (0, "A", "extra", False), (0, "a", "missing", True), (0, "b", "null_value", True), (0, "c", "not_numeric", True)
+    }
 
 
 def test_explanations_by_method_preference(spark, either_path):
@@ -103,10 +116,16 @@ def test_reports_by_line_and_type(spark, either_path):
 
 
 def test_backfill_adds_each_wanted_explanation_once(spark, model):
-    train = small_table(spark, [(1, 0, 1.0, 0.0), (2, 0, 0.0, 0.0), (4, 0, 0.0, 0.0)], "sk_id_curr bigint, target int, a double, b double")
+    train = small_table(
+        spark,
+        [(1, 0, 1.0, 0.0), (2, 0, 0.0, 0.0), (4, 0, 0.0, 0.0)],
+        "sk_id_curr bigint, target int, a double, b double",
+    )
     test = small_table(spark, [(1, 0.0, 1.0), (3, None, 1.0), (5, 0.0, 0.0)], "sk_id_curr bigint, a double, b double")
     allowed = [{"applicant_id": value, "allow_generate_if_missing": True} for value in (1, "1", 2, 3, "04", "x", 99)]
-    log = log_of(spark, EXPLAIN, [*allowed, {"applicant_id": 4}, allowed[0] | {"applicant_id": 5, "explanation_method": "lime"}])
+    log = log_of(
+        spark, EXPLAIN, [*allowed, {"applicant_id": 4}, allowed[0] | {"applicant_id": 5, "explanation_method": "lime"}]
+    )
     lines, applications = stored_lines(spark, ("shap", 2)), stack_splits(train, test)
 
     explained = explain_missing(log, lines, applications, model)
@@ -116,4 +135,6 @@ def test_backfill_adds_each_wanted_explanation_once(spark, model):
     rows = sorted(merged.collect())
     assert rows[0] == lines.first()
     assert [(row.line_id, json.loads(row.line_text)["applicant_id"]) for row in rows] == [(0, 2), (1, 1), (2, 3)]
-    assert sorted(merge_explanations(merged, explain_missing(log, merged, applications, model), model).collect()) == rows
+    assert sorted(
+        merge_explanations(merged, explain_missing(log, merged, applications, model), model).collect()
+    ) == rows

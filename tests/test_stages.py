@@ -45,7 +45,9 @@ def test_a_resumed_run_leaves_finished_stages_untouched(spark, small_dir, resume
     sizes = {name: table.count() for name, table in read_tables(spark, small_dir).items()}
     train, everything = sizes["application_train"], sum(sizes.values())
     assert [row.finished_in_run for row in progress] == [1, 1, 1, 2, 2, 2, 2, 2]
-    assert [row.row_count for row in progress[:5]] == [everything, everything, train + sizes["application_test"], train, train]
+    assert [row.row_count for row in progress[:5]] == [
+        everything, everything, train + sizes["application_test"], train, train
+    ]
     assert 3 <= progress[5].case_rows / 2 == progress[6].case_rows / 3 <= 15
     assert (progress[0].passed, progress[7].passed) == (False, True)
     assert {path: path.stat().st_mtime_ns for path in written} == written
@@ -65,7 +67,9 @@ def test_audit_is_a_gate(resumed_run, small_dir, tmp_path, capsys):
     assert command(capsys, "verify-artifacts", "--input", resumed_run[0])[0] == 0
     status, audit = command(capsys, "verify-artifacts", "--input", tmp_path)
     assert status == 1 and not audit["passed"]
-    assert {check["check_name"] for check in audit["checks"] if check["passed"]} <= {"explanation_lines_valid", "threshold_range"}
+    assert {
+        check["check_name"] for check in audit["checks"] if check["passed"]
+    } <= {"explanation_lines_valid", "threshold_range"}
     assert command(capsys, "verify-artifacts", "--input", small_dir, "--layout", "tables")[0] == 1
 
 
@@ -84,9 +88,13 @@ def test_the_published_model_scores_the_matrix(resumed_run, tmp_path, capsys):
 
 
 def test_one_family_from_the_command_line(resumed_run, tmp_path, capsys):
-    arguments = ["train-baselines", "--matrices", resumed_run[0] / "features", "--output", tmp_path, "--families", "depthwise"]
+    arguments = [
+        "train-baselines", "--matrices", resumed_run[0] / "features", "--output", tmp_path, "--families", "depthwise"
+    ]
     status, metrics = command(capsys, *arguments, "--folds", 2)
-    assert status == 0 and {(row["model_name"], row["fold"]) for row in metrics} == {("depthwise", fold) for fold in ("1", "2", "overall")}
+    assert status == 0 and {(row["model_name"], row["fold"]) for row in metrics} == {
+        ("depthwise", fold) for fold in ("1", "2", "overall")
+    }
     status, message = command(capsys, *arguments)
     assert status == 1 and "set overwrite" in message
 
@@ -94,7 +102,9 @@ def test_one_family_from_the_command_line(resumed_run, tmp_path, capsys):
 def test_explanations_then_reports_from_the_command_line(spark, small_dir, tmp_path, capsys):
     inputs = {"predictions": "stored_predictions", "applicants": "application_train", "model": "model_trees"}
     paths = [f"--{option}={small_dir}/{table}.parquet" for option, table in inputs.items()]
-    status, cases = command(capsys, "generate-explanations", *paths, "--output", tmp_path, "--methods=lime", "--cohort-size=1")
+    status, cases = command(
+        capsys, "generate-explanations", *paths, "--output", tmp_path, "--methods=lime", "--cohort-size=1"
+    )
     assert status == 0 and "shap_increasing" not in cases[0]
     arguments = ["generate-risk-reports", "--explanations", tmp_path, "--output", tmp_path / "reports", "--source=auto"]
     assert command(capsys, *arguments)[1]["total_reports"] == 3 * len(cases)
@@ -106,7 +116,9 @@ def test_explanations_then_reports_from_the_command_line(spark, small_dir, tmp_p
 def test_a_stream_catches_up_from_the_command_line(spark, small_dir, tmp_path, capsys):
     (tmp_path / "arrivals").mkdir()
     (tmp_path / "arrivals/lines.parquet").write_bytes(Path(small_dir, "explanation_lines.parquet").read_bytes())
-    status, result = command(capsys, "stream-explanation-index", "--input", tmp_path / "arrivals", "--output", tmp_path / "index")
+    status, result = command(
+        capsys, "stream-explanation-index", "--input", tmp_path / "arrivals", "--output", tmp_path / "index"
+    )
     assert status == 0 and result["stored_rows"] > 0
 
 

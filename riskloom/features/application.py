@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.conventions import APPLICANT, NO_DATE, NO_DATE_COLUMNS, SPLIT, TARGET
 from riskloom.functions.numeric import flag, known_day, row_mean_and_std
 from riskloom.operators.actions import collect_summary, map_concurrently
-from riskloom.operators.frames import require_columns, union_all
+from riskloom.operators.frames import require_columns, spread, union_all
 from riskloom.operators.lookup import Lookup
 
 PREFIX = "app_"
@@ -65,7 +65,7 @@ def engineer_applications(train: DataFrame, test: DataFrame) -> DataFrame:
         for name in NO_DATE_COLUMNS
         if name in applications.columns
     }
-    features = without_placeholders(applications.withColumns(placeholders))
+    features = without_placeholders(spread(applications).withColumns(placeholders))
     features = features.withColumns(_row_features(set(applications.columns)))
 
     def category(name: str) -> Column:

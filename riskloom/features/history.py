@@ -1,5 +1,7 @@
 """Summarising credit histories. Counts, status counts and statistics of a block share one shuffle."""
 
+import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
@@ -9,7 +11,6 @@ from pyspark.sql import functions as F
 from riskloom.conventions import APPLICANT
 from riskloom.features.blocks import BUREAU, BUREAU_BALANCE, Block
 from riskloom.functions.sql_text import text_literal
-from riskloom.functions.text import name_token
 from riskloom.operators.actions import collect_summary, concurrently
 from riskloom.operators.frames import require_columns
 from riskloom.operators.group_statistics import Summary, group_statistics, large_keys, packed_statistics
@@ -19,6 +20,11 @@ from riskloom.sources.catalog import CREDIT
 MAX_STATUS_SPELLINGS = 10_000
 
 
+def status_token(status: str) -> str:
+    """A status as part of a feature name: lower-case letters and digits joined by ``_``, or ``unknown``."""
+    return "_".join(re.findall("[a-z0-9]+", status.lower())) or "unknown"
+
+
 def status_conditions(block: Block, history: DataFrame, tokens: Sequence[str] | None = None) -> dict[str, str]:
     """The SQL condition behind each status count, for the given tokens or else for all that occur.
 
@@ -27,13 +33,14 @@ def status_conditions(block: Block, history: DataFrame, tokens: Sequence[str] |
     if block.status_column not in history.columns:
         return {}
     status = f"coalesce({block.status_column}, '')"
-    distinct = history.selectExpr(f"{status} AS spelling").distinct().withColumn("token", name_token("spelling"))
-    found = sorted(collect_summary(distinct, f"statuses in {block.table}", MAX_STATUS_SPELLINGS))
-    conditions = {}
-    for token in sorted({row.token for row in found}) if tokens is None else tokens:
-        spellings = ", ".join(text_literal(row.spelling) for row in found if row.token == token)
-        conditions[block.status_feature(token)] = f"{status} IN ({spellings})" if spellings else "false"
-    return conditions
+    found = collect_summary(history.selectExpr(status).distinct(), f"statuses in {block.table}", MAX_STATUS_SPELLINGS)
+    spellings = defaultdict(list)
+    for (spelling,) in sorted(found):
+        spellings[status_token(spelling)].append(text_literal(spelling))
+    return {
+        block.status_feature(token): f"{status} IN ({', '.join(spellings[token])})" if spellings[token] else "false"
+        for token in (sorted(spellings) if tokens is None else tokens)
+    }
 
 
 def status_counts(block: Block, history: DataFrame) -> DataFrame:

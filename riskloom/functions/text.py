@@ -5,15 +5,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regular-expression class members: Unicode white space plus the ASCII separators, and those that end a line.
+# The members of a regular-expression class: Unicode white space and the ASCII separators.
 SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
-LINE_BREAK = r"\n\x0B\f\r\x1C-\x1E\x85  "
-
-
-def name_token(text: Column | str) -> Column:
-    """Text as part of a feature name: lower-case letters and digits joined by ``_``, or ``unknown``."""
-    token = F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit("_"))
-    return F.coalesce(F.nullif(token, F.lit("")), F.lit("unknown"))
 
 
 def is_blank(text: Column) -> Column:
@@ -29,8 +22,9 @@ def strip(text: Column) -> Column:
 
 def tidy_lines(text: Column) -> Column:
     """The trimmed, non-empty lines of a text, in order; none for null."""
-    visible_stretch = f"[^{SPACE}](?:[^{LINE_BREAK}]*[^{SPACE}])?"
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(visible_stretch), 0)
+    # A dot stops at all line breaks but these five, and is several times faster than a class of them all.
+    uniform = F.regexp_replace(F.coalesce(text, F.lit("")), "[\x0b\x0c\x1c\x1d\x1e]", "\n")
+    return F.regexp_extract_all(uniform, F.lit(f"[^{SPACE}](?:.*[^{SPACE}])?"), 0)
 
 
 def fixed(number: Column | str, decimals: int) -> Column:

@@ -9,32 +9,26 @@ from pyspark.sql import functions as F
 
 from riskloom.modeling.forest import as_matrix
 from riskloom.operators.actions import collect_summary
+from riskloom.operators.quantiles import BAND, numeric_cells
 
 # Bin 0 holds the missing values, so a split can send them left or set them apart.
 BINS = 32
-# Values are counted in cells of this relative width, which bounds the number of cells of a float feature.
-CELL_WIDTH = 0.002
 
 
 def bin_edges(rows: DataFrame, column: str, width: int) -> np.ndarray:
     """The upper edge of every bin for an array column of ``width`` features, as a (features, BINS) matrix.
 
-    Counts per cell add up exactly, so unlike a quantile sketch they give the same edges for any file layout.
+    Counts per band add up exactly, so unlike a quantile sketch they give the same edges for any file layout.
     An edge lies halfway between two observed values; edges that a feature does not need are infinite.
     """
-    values = (
-        rows.selectExpr(f"posexplode_outer({column}) AS (feature, value)")
-        .selectExpr("feature", "float(value) AS value")
-        .where("abs(value) < float('infinity')")
-    )
-    cell = F.expr(f"bigint(sign(value) * (ln(abs(value)) + 1000) / {CELL_WIDTH}D) AS cell")
-    cells = values.groupBy("feature", cell).agg(
-        F.expr("count(*) AS weight"), F.expr("double(min(value)) AS low"), F.expr("double(max(value)) AS high")
+    values = numeric_cells(rows, column).where("value IS NOT NULL")
+    bands = values.groupBy(F.expr("column_index AS feature"), F.expr(f"{BAND} AS band")).agg(
+        F.expr("count(*) AS weight"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
     ordered = "OVER (PARTITION BY feature ORDER BY low)"
     whole = "OVER (PARTITION BY feature)"
     share = f"(sum(weight) {ordered} - weight / 2) / sum(weight) {whole}"
-    placed = cells.selectExpr(
+    placed = bands.selectExpr(
         "*", f"if(count(*) {whole} < {BINS}, row_number() {ordered}, floor({share} * {BINS - 1})) AS bin"
     )
     borders = placed.selectExpr(

@@ -43,12 +43,13 @@ from riskloom.operators.actions import collect_summary
 from riskloom.sources.scratch import RollingCheckpoint
 
 # Even a short model is shaped by several blocks, and a long one is weighed on all rows often enough.
-MIN_WAVES = 8
+MIN_WAVES_SETTING = "spark.riskloom.boosting.minWaves"
+DEFAULT_MIN_WAVES = 8
 MAX_TREES_PER_WAVE = 100
 BLOCK_ROWS_SETTING = "spark.riskloom.boosting.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
 MIN_BLOCKS = 4
-MAX_FITS_PER_LANE = 50
+MAX_FITS_PER_LANE = 25
 
 _STATE_SCHEMA = f"{BLOCK_SCHEMA}, proposals array<struct<fit: int, shapes: array<binary>, failure: string>>"
 _LEAF_SCHEMA = "fit int, leaf int, gradient double, hessian double, cover double"
@@ -63,13 +64,11 @@ class Fit:
     seed: int
     rows: str = "true"
 
-    @property
-    def waves(self) -> int:
-        rounds = self.settings.rounds
-        return max(min(rounds, MIN_WAVES), math.ceil(rounds / MAX_TREES_PER_WAVE))
-
-    def trees_in(self, wave: int) -> int:
-        return len(range(wave, self.settings.rounds, self.waves)) if wave < self.waves else 0
+    def wave_sizes(self, min_waves: int) -> list[int]:
+        """How many trees each wave adds."""
+        trees = self.settings.rounds
+        waves = max(min(trees, min_waves), math.ceil(trees / MAX_TREES_PER_WAVE))
+        return [len(range(wave, trees, waves)) for wave in range(waves)]
 
 
 @dataclass(frozen=True)
@@ -91,6 +90,7 @@ class _Work:
     """What the tasks need to know about the fits."""
 
     fits: Sequence[Fit]
+    wave_sizes: list[list[int]]
     conditions: list[str]
     positive_weights: list[float]
     blocks: int
@@ -118,7 +118,7 @@ def boost(dataset: Dataset, fits: Sequence[Fit], keep_forests: bool = True) -> B
     finished: dict[int, _Wave] = {}
     failures: dict[int, str] = {}
     history: dict[int, list] = {index: [] for index in range(len(fits))}
-    for wave in range(max(fit.waves for fit in fits)):
+    for wave in range(max(map(len, work.wave_sizes))):
         shape = partial(_shape_wave, work, wave, finished, set(failures))
         blocks = checkpoint.advance(map_blocks(blocks, shape, _STATE_SCHEMA))
         proposals = collect_summary(blocks.selectExpr("inline(proposals)").repartition(1), "fits", len(fits))
@@ -150,7 +150,9 @@ def _share_out(dataset: Dataset, fits: Sequence[Fit]) -> _Work:
     lanes = min(len(fits), max(for_all_cores, math.ceil(len(fits) / MAX_FITS_PER_LANE)))
     # Fits that take their turn on the same block are dealt to different lanes.
     by_turn = sorted(range(len(fits)), key=lambda index: _shaping_block(fits[index], 0, blocks))
-    return _Work(fits, conditions, list(weights), blocks, [by_turn[lane::lanes] for lane in range(lanes)])
+    min_waves = int(spark.conf.get(MIN_WAVES_SETTING, str(DEFAULT_MIN_WAVES)))
+    wave_sizes = [fit.wave_sizes(min_waves) for fit in fits]
+    return _Work(fits, wave_sizes, conditions, list(weights), blocks, [by_turn[lane::lanes] for lane in range(lanes)])
 
 
 def _shaping_block(fit: Fit, wave: int, blocks: int) -> int:
@@ -161,12 +163,11 @@ def _shaping_block(fit: Fit, wave: int, blocks: int) -> int:
 def _shape_wave(work: _Work, wave: int, finished: dict, failed: set, block: RowBlock) -> Iterator[dict]:
     proposals = []
     for index, sample in work.samples(block, finished):
-        fit = work.fits[index]
-        trees = fit.trees_in(wave)
-        if trees == 0 or index in failed or _shaping_block(fit, wave, work.blocks) != block.number:
+        fit, sizes = work.fits[index], work.wave_sizes[index]
+        if wave >= len(sizes) or index in failed or _shaping_block(fit, wave, work.blocks) != block.number:
             continue
         try:
-            shapes = propose_shapes(sample, fit.settings, trees, np.random.default_rng([fit.seed, wave]))
+            shapes = propose_shapes(sample, fit.settings, sizes[wave], np.random.default_rng([fit.seed, wave]))
             proposals.append({"fit": index, "shapes": [array_to_cell(part) for part in shapes]})
         except (ArithmeticError, MemoryError, ValueError) as failure:
             proposals.append({"fit": index, "failure": f"{type(failure).__name__}: {failure}"})

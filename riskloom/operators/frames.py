@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MIN_BYTES_PER_TASK = 64 * 2**10
+AMPLE_BYTES_PER_CORE = 16 * 2**20
+
 
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     absent = sorted(set(names) - set(frame.columns))
@@ -38,6 +41,11 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is small on disk but costly per row."""
+    """Share out a table that is small on disk, and so may be a single row group, but costly per row.
+
+    A table large enough to occupy the cluster by itself is never shuffled, nor is a tiny one.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * AMPLE_BYTES_PER_CORE else frame

@@ -2,7 +2,7 @@
 
 An exact median needs a group's values in order. Ordinary groups are sorted in memory after one shuffle.
 Groups above a row limit, such as pooled accounts or the null key, are found first and never gathered: their
-values are counted per task, ranked across tasks, and summarised from partial aggregates.
+moments are combined from partial aggregates, and their medians are selected across tasks.
 """
 
 from collections.abc import Collection, Mapping
@@ -11,10 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import text_array
 from riskloom.operators.frames import union_all
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.quantiles import MEDIAN, array_value_counts, exact_quantiles
+from riskloom.operators.quantiles import MEDIAN, exact_quantiles, numeric_cells
 
 STATISTICS = ("mean", "median", "min", "max", "std")
 GROUP_LIMIT_SETTING = "spark.riskloom.groups.maxRowsInMemory"
@@ -113,10 +112,10 @@ def _large_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
     aggregates = [*_counters(summary), f"{moments} AS moments", f"{variety} AS variety"]
     totals = rows.groupBy(key).agg(*map(F.expr, aggregates))
 
-    values = array_value_counts(rows, _array("double", "{}", summary.amounts.values()), list(summary.amounts), [key])
-    by_measure = F.expr("map_from_entries(collect_list(struct(column_name, median))) AS medians")
-    medians = exact_quantiles(values, [key, "column_name"], MEDIAN).groupBy(F.col(key).alias("owner")).agg(by_measure)
-    with_medians = f"zip_with(moments, {text_array(summary.amounts)}, (four, name) -> array_insert(four, 2, medians[name]))"
+    cells = numeric_cells(rows, _array("double", "{}", summary.amounts.values()), [key])
+    by_index = F.expr("map_from_entries(collect_list(struct(column_index, median))) AS medians")
+    medians = exact_quantiles(cells, [key, "column_index"], MEDIAN).groupBy(F.col(key).alias("owner")).agg(by_index)
+    with_medians = "transform(moments, (others, index) -> array_insert(others, 2, medians[index]))"
     joined = totals.join(medians, F.expr(f"{key} <=> owner"), "left")
     return joined.selectExpr("* EXCEPT (moments, owner, medians)", f"{with_medians} AS amounts")
 

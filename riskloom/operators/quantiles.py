@@ -1,4 +1,9 @@
-"""Exact quantiles of groups too large for one task."""
+"""Exact quantiles of groups too large for one task, without sorting them.
+
+A first pass counts each group's values in narrow bands of magnitude, which shows in which bands the wanted
+positions lie. A second pass ranks the values of those bands alone, across tasks. Typically well under one value
+in a hundred is shuffled, and no task holds a group's values as it would with Spark's ``percentile``.
+"""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -6,42 +11,68 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import column_array, text_array
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import running_totals
 
 MEDIAN = {"median": Fraction(1, 2)}
+# Numbers a finite ``value`` in bands that are 0.2% wide, in order. Doubles can fill at most 1.5 million of them.
+BAND = "if(value = 0, 0L, bigint(sign(value) * (ln(abs(value)) + 1000) * 500))"
+
+
+def numeric_cells(rows: DataFrame, array: str, groups: Sequence[str] = ()) -> DataFrame:
+    """An array of doubles, given as SQL, as one row per ``column_index`` and ``value``; non-finite ones are null."""
+    # Built in a step of its own, the array lets everything after it run in one generated loop, however wide the rows.
+    cells = rows.selectExpr(*groups, f"{array} AS _values").selectExpr(*groups, "posexplode_outer(_values)")
+    finite = "if(abs(col) < double('infinity'), col, NULL) AS value"
+    return cells.where("pos IS NOT NULL").selectExpr(*groups, "pos AS column_index", finite)
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """How often each value occurs in each numeric column: ``column_name``, ``value`` and ``weight``.
+def exact_quantiles(
+    cells: DataFrame, groups: Sequence[str], levels: Mapping[str, Fraction], nulls_take_median: bool = False
+) -> DataFrame:
+    """One row per group with a non-null ``value``, and a column per level, interpolated between neighbours.
 
-    NaN and the infinities are counted under the null value.
+    Nulls are skipped, or with ``nulls_take_median`` count as if they held the median of the other values.
     """
-    return array_value_counts(rows, column_array(columns), columns, groups)
+    positions: dict[str, str] = {}
 
+    def observed(position: str) -> str:
+        return positions.setdefault(position, f"_at_{len(positions)}")
 
-def array_value_counts(rows: DataFrame, array: str, names: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """:func:`value_counts` for columns that are the elements of an array, given as SQL, under these names."""
-    cells = rows.selectExpr(*groups, f"posexplode_outer({array}) AS (_column, value)").where("_column IS NOT NULL")
-    finite = F.expr("if(abs(value) < double('infinity'), value, NULL) AS value")
-    counts = cells.groupBy(*groups, "_column", finite).agg(F.count("*").alias("weight"))
-    return counts.selectExpr(*groups, f"{text_array(names)}[_column] AS column_name", "value", "weight")
+    def filled(position: str) -> str:
+        # The filled-in medians sit in the middle, and push the values above them up by their number.
+        median = _interpolated(Fraction(1, 2), "_known", observed)
+        return f"least(greatest({median}, {observed(f'{position} - _nulls')}), {observed(position)})"
 
+    size, value_at = ("(_known + _nulls)", filled) if nulls_take_median else ("_known", observed)
+    quantiles = [f"{_interpolated(level, size, value_at)} AS {name}" for name, level in levels.items()]
+    return _order_statistics(cells, groups, positions).selectExpr(*groups, *quantiles)
 
-def exact_quantiles(counts: DataFrame, groups: Sequence[str], levels: Mapping[str, Fraction]) -> DataFrame:
-    """One row per group that has values, with a column per level, interpolated between neighbouring values.
 
-    ``counts`` has one row per group and ``value``, with its ``weight``. Unlike Spark's ``percentile``, no
-    task ever holds all the values of a group.
-    """
-    ranked = running_totals(counts.where("value IS NOT NULL"), groups, ["value"], ["weight"])
-    quantiles = [F.expr(f"{_interpolated(level)} AS {name}") for name, level in levels.items()]
-    return ranked.groupBy(*groups).agg(*quantiles)
+def _interpolated(level: Fraction, size: str, value_at) -> str:
+    """Positions are worked out in whole numbers, so they are exact at any row count."""
+    scaled, parts = f"({size} - 1) * {level.numerator}", level.denominator
+    below, above = value_at(f"{scaled} DIV {parts}"), value_at(f"({scaled} + {parts - 1}) DIV {parts}")
+    return f"({below} + ({above} - {below}) * ({scaled} % {parts} / {parts}))"
+
 
+def _order_statistics(cells: DataFrame, groups: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """The value at each ascending position from 0, given as SQL over the counts ``_known`` and ``_nulls``."""
+    banded = cells.withColumn("_band", F.expr(BAND))
+    in_group = f"PARTITION BY {', '.join(groups)}"
+    sizes = banded.groupBy(*groups, "_band").agg(F.expr("count(value) AS _rows"), F.expr("count(*) AS _cells"))
+    bands = sizes.selectExpr(
+        "* EXCEPT (_cells)",
+        f"sum(_rows) OVER ({in_group} ORDER BY _band) - _rows AS _before",
+        f"sum(_rows) OVER ({in_group}) AS _known",
+        f"sum(_cells - _rows) OVER ({in_group}) AS _nulls",
+    )
+    holds_one = " OR ".join(f"{position} BETWEEN _before AND _before + _rows - 1" for position in positions)
+    near = Lookup.of_few(bands.where(holds_one).drop("_rows"), [*groups, "_band"]).join(banded, "inner")
 
-def _interpolated(level: Fraction) -> str:
-    """The aggregate for one level. Positions are whole numbers, so they are exact at any row count."""
-    scaled, parts = f"(weight_total - 1) * {level.numerator}", level.denominator
-    below = f"min(value) FILTER (WHERE weight_running > ({scaled}) DIV {parts})"
-    above = f"min(value) FILTER (WHERE weight_running > ({scaled} + {parts - 1}) DIV {parts})"
-    return f"{below} + ({above} - {below}) * (max({scaled}) % {parts} / {parts})"
+    ranked = running_totals(near.groupBy(*near.columns).count(), [*groups, "_band"], ["value"], ["count"])
+    picks = [
+        f"min(value) FILTER (WHERE {position} - _before BETWEEN count_running - count AND count_running - 1) AS {name}"
+        for position, name in positions.items()
+    ]
+    return ranked.groupBy(*groups, "_known", "_nulls").agg(*map(F.expr, picks))

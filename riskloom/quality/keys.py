@@ -11,10 +11,7 @@ from riskloom.sources.catalog import raw_table
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Measure every key rule of the given raw tables in one scan each and one shared shuffle.
-
-    A rule whose columns a table lacks is left out.
-    """
+    """Measure every key rule of the given raw tables in one scan each and one shared shuffle."""
     spark = next(iter(tables.values())).sparkSession
     width = max(len(key) for name in tables for key in raw_table(name).key_rules)
     parts = [f"part_{index}" for index in range(width)]
@@ -23,16 +20,11 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         padded = key + ("NULL",) * (width - len(key))
         return f"struct({rule} AS rule, {', '.join(map('bigint({}) AS {}'.format, padded, parts))})"
 
-    rules = []
-    keys = [small_table(spark, [], ", ".join(["rule int", *(f"{part} bigint" for part in parts)]))]
+    rules, keys = [], []
     for name, table in tables.items():
-        entries = []
-        for key, expect_unique in raw_table(name).key_rules.items():
-            if set(key) <= set(table.columns):
-                entries.append(entry(len(rules), key))
-                rules.append((len(rules), name, ", ".join(key), expect_unique))
-        if entries:
-            keys.append(table.selectExpr(f"inline(array({', '.join(entries)}))"))
+        own = list(enumerate(raw_table(name).key_rules.items(), len(rules)))
+        rules += [(rule, name, ", ".join(key), expect_unique) for rule, (key, expect_unique) in own]
+        keys.append(table.selectExpr(f"inline(array({', '.join(entry(rule, key) for rule, (key, _) in own)}))"))
 
     occurrences = union_all(keys).groupBy("rule", *parts).count()
     totals = occurrences.groupBy("rule").agg(

@@ -31,9 +31,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:

@@ -13,7 +13,7 @@ MISSING_MARKERS = (
     "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 SPLIT_SETTING = "spark.riskloom.csv.splitAboveBytes"
-DEFAULT_SPLIT_BYTES = 256 * 2**20
+DEFAULT_SPLIT_BYTES = 64 * 2**20
 
 
 def delivered_path(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -48,10 +48,10 @@ def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _may_span_lines(spark: SparkSession, path: str) -> bool:
     """Whether records can hold line breaks, in which case each file must be read by a single task.
 
-    For large inputs a parallel scan for lines with an open quote is worth its price: without any, the files
+    For large files a parallel scan for lines with an open quote is worth its price: without any, the files
     are split over the cluster. Free text with line breaks should be delivered as many part files.
     """
-    if files.total_bytes(spark, path) <= int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES))):
+    if files.mean_file_bytes(spark, path) <= int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES))):
         return True
     open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     return not spark.read.text(path).where(open_quote).isEmpty()

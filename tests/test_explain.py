@@ -131,8 +131,8 @@ def test_screen_keeps_only_columns_that_can_be_perturbed(spark, either_path):
         (3, 0, "c", None, 1.0, None, 1e9 + 3, 3.0),
         (4, 1, "d", 5.0, 1.0, None, 1e9 + 6, None),
     ]
-    schema = "sk_id_curr int, target int, word string, flat double, faint double, void double, large double, gappy double"
-    train = small_table(spark, rows, schema)
+    numbers = "flat double, faint double, void double, large double, gappy double"
+    train = small_table(spark, rows, f"sk_id_curr int, target int, word string, {numbers}")
     screen = screen_features(train)
     assert {row[0]: row[1:] for row in screen.collect()} == {
         "sk_id_curr": ("identifier_or_target", None, None),

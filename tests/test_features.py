@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.features import blocks, queries
 from riskloom.features.application import engineer_applications
-from riskloom.features.history import block_features, credit_features
+from riskloom.features.history import block_features, credit_features, status_token
 from riskloom.features.matrix import feature_matrix
 from riskloom.operators.frames import small_table
 from riskloom.plans.matrices import build_matrices
@@ -64,6 +64,11 @@ def test_odd_and_null_statuses_are_delinquent(spark):
     ) == (None, 0.5, 5)
 
 
+def test_status_tokens():
+    tokens = {"Bad-debt": "bad_debt", " Bad  debt. ": "bad_debt", "Soldé": "sold", "--": "unknown", "": "unknown"}
+    assert {status: status_token(status) for status in tokens} == tokens
+
+
 def test_spellings_of_one_status_share_a_count(spark):
     rows = [(1, "Bad debt"), (1, "BAD-debt"), (1, "it's \\ odd"), (2, None), (2, "--")]
     table = small_table(spark, rows, "sk_id_curr bigint, name_contract_status string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import json_values
 from riskloom.functions.numeric import unit_bin
 from riskloom.functions.sql_text import text_literal
-from riskloom.functions.text import fill_template, fixed, name_token, strip, tidy_lines
+from riskloom.functions.text import fill_template, fixed, strip, tidy_lines
 from riskloom.operators.frames import small_table
 
 FEW_JOBS = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -25,11 +25,6 @@ def evaluate(spark, expression, values, dtype="string"):
     return [row[0] for row in table.select(expression(F.col("value"))).collect()]
 
 
-def test_name_tokens(spark):
-    tokens = {"Bad-debt": "bad_debt", " Bad  debt. ": "bad_debt", "Soldé": "sold", "--": "unknown", None: "unknown"}
-    assert evaluate(spark, name_token, tokens) == list(tokens.values())
-
-
 @FEW_JOBS
 @given(SPACED_TEXTS)
 def test_trimming_agrees_with_python(spark, texts):

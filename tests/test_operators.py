@@ -11,7 +11,7 @@ from riskloom.operators.actions import collect_summary, concurrently, once
 from riskloom.operators.frames import small_table, with_costly_column
 from riskloom.operators.group_statistics import STATISTICS, Summary, group_statistics
 from riskloom.operators.lookup import Lookup
-from riskloom.operators.quantiles import exact_quantiles, value_counts
+from riskloom.operators.quantiles import exact_quantiles, numeric_cells
 from riskloom.operators.running import row_numbers, running_totals
 from riskloom.operators.sampling import seeded_sample
 from tests.helpers import assert_same_rows, records
@@ -66,15 +66,19 @@ def test_ranking_nothing_gives_nothing(table):
     assert row_numbers(table.where("id < 0"), ["key"], ["id"]).count() == 0
 
 
-def test_exact_quantiles_interpolate_like_numpy(table, rows, either_path):
-    levels = {"low": Fraction(0), "third": Fraction(1, 3), "half": Fraction(1, 2), "high": Fraction(1)}
-    actual = exact_quantiles(value_counts(table, ["amount"], ["key"]), ["key"], levels)
-    expected = [
-        {"key": key} | {name: float(np.quantile(values, float(level))) for name, level in levels.items()}
-        for key, members in by_key(rows).items()
-        if (values := [row["amount"] for row in members if row["amount"] is not None])
-    ]
-    assert_same_rows(records(actual), expected)
+@pytest.mark.parametrize("nulls_take_median", [False, True])
+@pytest.mark.parametrize("offset", [0, 10_000], ids=["spread out", "all in one band"])
+def test_exact_quantiles_interpolate_like_numpy(table, rows, either_path, offset, nulls_take_median):
+    levels = {"low": Fraction(0), "third": Fraction(1, 3), "half": Fraction(1, 2), "most": Fraction(3, 4)}
+    levels["high"] = Fraction(1)
+    cells = numeric_cells(table, f"array(amount + {offset})", ["key"])
+    expected = []
+    for key, members in by_key(rows).items():
+        values = pd.Series([row["amount"] for row in members], dtype=float) + offset
+        if values.notna().any():
+            values = values.fillna(values.median()) if nulls_take_median else values.dropna()
+            expected.append({"key": key} | {name: float(np.quantile(values, float(at))) for name, at in levels.items()})
+    assert_same_rows(records(exact_quantiles(cells, ["key"], levels, nulls_take_median)), expected)
 
 
 def test_group_statistics_match_pandas(table, rows, either_path):

@@ -21,6 +21,7 @@ from riskloom.conventions import (
     EXPLANATION_METHODS,
     SPLIT,
 )
+from riskloom.evaluation.curves import threshold_grid
 from riskloom.explain.importance import DEFAULT_SAMPLE_SIZE
 from riskloom.explain.payloads import DEFAULT_TOP_K
 from riskloom.explain.selection import COHORTS, DEFAULT_COHORT_SIZE
@@ -54,6 +55,7 @@ from riskloom.sources.outputs import Outputs
 from riskloom.sources.raw_csv import read_raw_table
 from riskloom.streaming.explanations import ExplanationIndexStream
 from riskloom.streaming.installments import InstallmentFeatureStream
+from riskloom.streaming.job import StreamJob
 from riskloom.streaming.requests import ExplainRequestStream, ScoreHistogramStream, ScoreRequestStream
 
 
@@ -85,6 +87,7 @@ OPTIONS = {
     "folds": _number(DEFAULT_FOLDS, "cross-validation folds"),
     "seed": _number(DEFAULT_SEED, "seed of all random choices"),
     "threshold": _number(DEFAULT_THRESHOLD, "probability from which a default is predicted"),
+    "threshold-grid": {"nargs": 3, "type": float, "default": [], "help": "lowest, highest and step of the thresholds"},
     "trials": _number(DEFAULT_TRIALS, "search trials per family"),
     "calibration": _some_of(CALIBRATION_METHODS, "calibrations to compare with the plain model", nargs="*"),
     "baselines": {"help": "folder that train-baselines wrote, to compare with"},
@@ -166,11 +169,11 @@ def tune_models(spark, args):
     _show(_records(tune_and_publish(matrices, _outputs(spark, args), baselines, *choices)))
 
 
-@command("predictions output overwrite threshold")
+@command("predictions output overwrite threshold threshold-grid")
 def evaluate(spark, args):
     """Write the evaluation tables of the best tuned candidate of a prediction table."""
-    predictions = spark.read.parquet(args.predictions)
-    _show(_records(evaluate_best_tuned(predictions, _outputs(spark, args), args.threshold)))
+    predictions, grid = spark.read.parquet(args.predictions), threshold_grid(*args.threshold_grid)
+    _show(_records(evaluate_best_tuned(predictions, _outputs(spark, args), args.threshold, grid)))
 
 
 @command("predictions candidate applicants model output overwrite methods sample-size top-k cohort-size seed threshold")
@@ -228,32 +231,32 @@ def answer_requests(spark, args):
 @command("input output follow")
 def stream_installment_features(spark, args):
     """Keep repayment features current while payment files arrive."""
-    _drive(InstallmentFeatureStream(spark, args.input, args.output), args)
+    _run_stream(InstallmentFeatureStream(spark, args.input, args.output), args)
 
 
 @command("input output follow model threshold")
 def stream_score_requests(spark, args):
     """Score requests as their files arrive."""
-    _drive(ScoreRequestStream(spark, args.input, args.output, _model(spark, args), args.threshold), args)
+    _run_stream(ScoreRequestStream(spark, args.input, args.output, _model(spark, args), args.threshold), args)
 
 
 @command("input output follow model")
 def stream_score_histogram(spark, args):
     """Keep a daily histogram of served probabilities current."""
-    _drive(ScoreHistogramStream(spark, args.input, args.output, _model(spark, args)), args)
+    _run_stream(ScoreHistogramStream(spark, args.input, args.output, _model(spark, args)), args)
 
 
 @command("input output follow explanations")
 def stream_explain_requests(spark, args):
     """Answer explanation requests as their files arrive."""
     stored = explanation_lookup(read_explanations(spark, args.explanations))
-    _drive(ExplainRequestStream(spark, args.input, args.output, stored), args)
+    _run_stream(ExplainRequestStream(spark, args.input, args.output, stored), args)
 
 
 @command("input output follow")
 def stream_explanation_index(spark, args):
     """Keep an index of each applicant's first explanation current."""
-    _drive(ExplanationIndexStream(spark, args.input, args.output), args)
+    _run_stream(ExplanationIndexStream(spark, args.input, args.output), args)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -292,7 +295,7 @@ def _report_options(args, source: str | None) -> ReportOptions:
     return ReportOptions(args.report_types, source, args.limit, model, allow_fallback=not args.no_fallback)
 
 
-def _drive(job, args) -> None:
+def _run_stream(job: StreamJob, args) -> None:
     if args.follow:
         job.start().awaitTermination()
     else:

@@ -11,8 +11,14 @@ from riskloom.sources.outputs import utc_now
 DEFAULT_TOP_K = 10
 INCREASING, DECREASING = "top_risk_increasing_features", "top_risk_decreasing_features"
 KEY_FEATURES = "feature_contributions"
-# Payload fields that a caller may leave out, with their types.
-_OPTIONAL = {"split_name": "string", "cohort_name": "string", "actual_label": "int", "failure_reason": "string"}
+# Payload fields that a caller may leave out, with their defaults.
+_OPTIONAL = {
+    "split_name": "string(NULL)",
+    "cohort_name": "string(NULL)",
+    "actual_label": "int(NULL)",
+    "failure_reason": "string(NULL)",
+    "failed_feature_count": "0",
+}
 
 
 def with_ranked_lists(explained: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -33,7 +39,7 @@ def with_ranked_lists(explained: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataF
 
 def payloads(ranked: DataFrame, method: str, threshold: float, metadata: Mapping[str, Column]) -> DataFrame:
     """One payload per row with probability, label and ranked lists. A ``failure_reason`` marks it as failed."""
-    absent = {name: F.lit(None).cast(dtype) for name, dtype in _OPTIONAL.items() if name not in ranked.columns}
+    absent = {name: F.expr(default) for name, default in _OPTIONAL.items() if name not in ranked.columns}
     about = {**metadata, "generated_at": F.lit(utc_now())}
     return ranked.withColumns(absent).select(
         F.lit(method).alias("explanation_method"),
@@ -46,7 +52,7 @@ def payloads(ranked: DataFrame, method: str, threshold: float, metadata: Mapping
         F.lit(threshold).alias("threshold"),
         F.isnull("failure_reason").alias("explanation_generated"),
         "failure_reason",
-        F.lit(0).alias("failed_feature_count"),
+        "failed_feature_count",
         F.col("increasing").alias(INCREASING),
         F.col("decreasing").alias(DECREASING),
         F.col("key").alias(KEY_FEATURES),

@@ -9,7 +9,7 @@ from riskloom.explain.importance import DEFAULT_SAMPLE_SIZE, global_importance,
 from riskloom.explain.local import shapley_explanations, shapley_payloads
 from riskloom.explain.selection import SELECTED_EXAMPLES, select_cases, with_model_inputs
 from riskloom.explain.shapley import base_value, with_contributions
-from riskloom.explain.surrogate import with_surrogates
+from riskloom.explain.surrogate import Surrogate
 from riskloom.functions.sql_text import text_array
 from riskloom.modeling.cross_validation import fit_on_all_rows
 from riskloom.modeling.dataset import Matrices
@@ -120,12 +120,12 @@ def surrogate_quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_explanations(spark: SparkSession, data_dir: str, candidate: str = DEFAULT_CANDIDATE) -> DataFrame:
     """The ten leading rules of each selected case's local surrogate; failed cases are written with their reason."""
     model, train = Model.in_service(spark, data_dir), read_table(spark, data_dir, "application_train")
-    cases, bins = concurrently(
+    cases, surrogate = concurrently(
         spark,
         lambda: with_model_inputs(_cases(spark, data_dir, candidate), train, model),
-        lambda: quartile_bins(train, model),
+        lambda: Surrogate.of(model, train),
     )
-    fitted = materialize(with_surrogates(cases, model, bins))
+    fitted = materialize(surrogate.explain_cases(cases))
     failed = fitted.where("failure_reason IS NOT NULL").select(APPLICANT, "cohort_name", "failure_reason")
     Outputs.fresh(spark, "surrogates").json_lines("failed_cases.jsonl", failed)
     return fitted.selectExpr("*", "posexplode(terms) AS (place, term)").selectExpr(

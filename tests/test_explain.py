@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 
 from riskloom.explain import queries
-from riskloom.explain.feature_statistics import filled_matrix, quartile_bins, screen_features
+from riskloom.explain.feature_statistics import filled_matrix, screen_features
 from riskloom.explain.payloads import with_ranked_lists
-from riskloom.explain.selection import select_cases, with_model_inputs
+from riskloom.explain.selection import ABSENT_CASE, select_cases, with_model_inputs
 from riskloom.explain.shapley import base_value, with_shapley_values
-from riskloom.explain.surrogate import ABSENT_CASE, with_surrogates
+from riskloom.explain.surrogate import Surrogate
 from riskloom.features.application import without_placeholders
+from riskloom.modeling.encoding import CategoryCodes
 from riskloom.modeling.forest import TREE_SCHEMA
 from riskloom.modeling.model import Model
 from riskloom.operators.frames import small_table
@@ -155,8 +156,8 @@ def test_surrogate_recovers_a_step_and_reports_an_absent_case(spark):
         spark, [(x, float(x), float(x % 7)) for x in range(101)], "sk_id_curr bigint, x double, y double"
     )
     cases = with_model_inputs(small_table(spark, [(90,), (40,), (-1,)], "sk_id_curr bigint"), train, model)
-    bins = quartile_bins(train, model)
-    fitted = {row.sk_id_curr: row for row in with_surrogates(cases, model, bins).collect()}
+    surrogate = Surrogate.of(model, train)
+    fitted = {row.sk_id_curr: row for row in surrogate.explain_cases(cases).collect()}
 
     low, high = 1 / (1 + np.exp(2)), 1 / (1 + np.exp(-2))
     step, idle = fitted[90].terms
@@ -166,14 +167,25 @@ def test_surrogate_recovers_a_step_and_reports_an_absent_case(spark):
     assert fitted[40].terms[0].rule == "25.00 < x <= 50.00"
     assert fitted[40].terms[0].contribution == pytest.approx(-(high - low) * 25 / 76, abs=0.03)
     assert (fitted[-1].failure_reason, fitted[-1].terms) == (ABSENT_CASE, None)
-    assert with_surrogates(cases.where("sk_id_curr = 40"), model, bins).first() == fitted[40]
+    assert surrogate.explain_cases(cases.where("sk_id_curr = 40")).first() == fitted[40]
+
+
+def test_surrogate_names_a_category_by_its_text(spark):
+    """Only pilots, whose code lies between the other two, are risky."""
+    train = small_table(spark, enumerate(["clerk", "pilot", "vet", "vet"] * 50), "sk_id_curr bigint, job string")
+    tree = split("job", 0.5, True, leaf(-40.0, 1), split("job", 1.5, True, leaf(40.0, 1), leaf(-40.0, 2)))
+    model = Model(model_of(spark, [as_nodes(tree)]).ensemble, CategoryCodes.fit(train, ["job"]))
+    cases = with_model_inputs(small_table(spark, [(1,), (2,)], "sk_id_curr bigint"), train, model)
+    terms = [row.terms[0] for row in Surrogate.of(model, train).explain_cases(cases).collect()]
+    weights = {term.rule: term.contribution for term in terms}
+    assert weights == pytest.approx({"job=pilot": 1.0, "job=vet": -0.5}, abs=0.03)
 
 
 def test_surrogate_fails_softly_if_nothing_varies(spark):
     model = model_of(spark, [as_nodes(split("x", 0.0, True, leaf(-1.0, 1), leaf(1.0, 1)))])
     train = small_table(spark, [(1, None), (2, None)], "sk_id_curr bigint, x double")
-    fitted = with_surrogates(model.inputs(train, "sk_id_curr"), model, quartile_bins(train, model))
-    assert all("varies" in row.failure_reason for row in fitted.collect())
+    fitted = Surrogate.of(model, train).explain_cases(with_model_inputs(train.select("sk_id_curr"), train, model))
+    assert all("varies" in row.failure_reason and row.failed_feature_count == 1 for row in fitted.collect())
 
 
 def test_surrogate_rules_hold_for_their_cases(spark, small_dir):

@@ -107,6 +107,7 @@ OPTIONS = {
     "language-model": {"default": DEFAULT_MODEL, "help": "name of the language model"},
     "timeout": _number(LanguageModel.timeout_seconds, "seconds to wait for one reply"),
     "retries": _number(LanguageModel.retries, "further attempts per reply"),
+    "concurrency": {"type": int, "help": "requests open at once (default one per task)"},
     "no-fallback": _switch("fail instead of using the deterministic text"),
     "layout": {"choices": ("run", "tables"), "default": "run", "help": "a run folder, or a folder of tables"},
     "requests": _path("Parquet table of requests"),
@@ -114,7 +115,7 @@ OPTIONS = {
     "follow": _switch("keep running instead of stopping once caught up"),
 }
 _MODELLING = "matrices output overwrite families folds seed threshold"
-_NARRATION = "report-types limit language-model-url language-model timeout retries no-fallback"
+_NARRATION = "report-types limit language-model-url language-model timeout retries concurrency no-fallback"
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
 
@@ -291,7 +292,9 @@ def _applicants(spark: SparkSession, args, split: str) -> DataFrame:
 
 def _report_options(args, source: str | None) -> ReportOptions:
     url = args.language_model_url
-    model = LanguageModel(url, args.language_model, args.timeout, args.retries) if url else None
+    model = LanguageModel(
+        url, args.language_model, args.timeout, args.retries, concurrency=args.concurrency
+    ) if url else None
     return ReportOptions(args.report_types, source, args.limit, model, allow_fallback=not args.no_fallback)
 
 

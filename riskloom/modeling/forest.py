@@ -13,16 +13,19 @@ TREE_SCHEMA = """tree_id bigint, nodes array<struct<feature_name: string, split_
 MAX_MODEL_NODES = 5_000_000
 MAX_TREE_NODES = 2**15
 NO_SPLIT = -1
-_CELLS_PER_CHUNK = 2**17
+_CELLS_IN_CACHE = 2**17
 
 
 def find_leaves(parent: np.ndarray, column: np.ndarray, threshold: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The leaf of every tree and row, for ``values`` of shape (columns, rows); see :class:`Forest`."""
-    leaves = np.zeros((len(parent), values.shape[1]), np.int16)
-    for split in range(parent.shape[1]):
-        moves = (leaves == parent[:, split, None]) & (values[column[:, split]] > threshold[:, split, None])
-        np.maximum(leaves, moves * np.int16(split + 1), out=leaves)
-    return leaves
+    chunks = []
+    for rows in np.array_split(values, len(parent) * values.shape[1] // _CELLS_IN_CACHE + 1, axis=1):
+        leaves = np.zeros((len(parent), rows.shape[1]), np.int16)
+        for split in range(parent.shape[1]):
+            moves = (leaves == parent[:, split, None]) & (rows[column[:, split]] > threshold[:, split, None])
+            np.maximum(leaves, moves * np.int16(split + 1), out=leaves)
+        chunks.append(leaves)
+    return np.concatenate(chunks, axis=1)
 
 
 def as_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -64,15 +67,9 @@ class Forest:
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The summed leaf values for ``values`` of shape (rows, features), where NaN means missing."""
         # NaN is never above a threshold, so splits that send it right read a copy in which it is infinite.
-        both_ways = np.concatenate([values.T, np.where(np.isnan(values.T), np.inf, values.T)])
+        both_ways = np.ascontiguousarray(np.hstack([values, np.where(np.isnan(values), np.inf, values)]).T)
         column = self.feature + len(self.features) * ~self.missing_left
-        margins = np.zeros(len(values))
-        chunk = max(_CELLS_PER_CHUNK // len(self.parent), 64)
-        for start in range(0, len(values), chunk):
-            rows = np.ascontiguousarray(both_ways[:, start : start + chunk])
-            leaves = find_leaves(self.parent, column, self.threshold, rows)
-            margins[start : start + chunk] = np.take_along_axis(self.leaf_value, leaves, axis=1).sum(axis=0)
-        return margins
+        return sum(map(np.take, self.leaf_value, find_leaves(self.parent, column, self.threshold, both_ways)))
 
     def branch_totals(self, per_leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sums of a per-leaf quantity below the left and the right branch of every split."""

@@ -128,10 +128,14 @@ class Model:
         return with_decision(predicted.select(*keep, "prediction.*"), threshold)
 
 
-def with_decision(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``predicted_label`` and ``distance_to_threshold`` to rows with a ``predicted_probability``."""
+def require_threshold(threshold: float) -> None:
     if not 0 < threshold < 1:
         raise ValueError(f"The threshold must lie strictly between 0 and 1, not {threshold}")
+
+
+def with_decision(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Add ``predicted_label`` and ``distance_to_threshold`` to rows with a ``predicted_probability``."""
+    require_threshold(threshold)
     probability = F.col("predicted_probability")
     return scored.withColumns(
         {

@@ -45,7 +45,9 @@ def running_totals(
             added.append(f"if(_place = _last, _{name}_beyond, _{name}_following) AS {name}_next")
     slices = placed.groupBy("_part", *groups).agg(*map(F.expr, ["max(_place) AS _place", *sums]))
     offsets = Lookup.of_few(slices.selectExpr("_part", *groups, "_place AS _last", *carried), ["_part", *groups])
-    return offsets.join(placed.selectExpr("*", *inside), "inner").selectExpr(*rows.columns, *added)
+    # The window needs a shuffle; sending each partition to its own number keeps the tasks as even as the ranges.
+    counted = placed.repartitionById(max(placed.rdd.getNumPartitions(), 1), "_part").selectExpr("*", *inside)
+    return offsets.join(counted, "inner").selectExpr(*rows.columns, *added)
 
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -18,9 +18,11 @@ from riskloom.sources.scratch import materialize
 
 URL_SETTING = "spark.riskloom.languageModel.url"
 NAME_SETTING = "spark.riskloom.languageModel.name"
+CONCURRENCY_SETTING = "spark.riskloom.languageModel.concurrency"
 DEFAULT_MODEL = "qwen2.5:7b"
-# After this many failed prompts in a row a task stops asking, rather than waiting out a timeout for every row.
+# After this many failures in a row a task tries only one prompt in a hundred, until the endpoint answers again.
 MAX_CONSECUTIVE_FAILURES = 5
+PROBE_EVERY = 100
 
 
 class LanguageModelError(RuntimeError):
@@ -35,27 +37,30 @@ def http_exchange(url: str, body: bytes | None, timeout: float) -> bytes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``concurrency`` is the number of tasks, and so of open requests, that the endpoint has to serve."""
+    """Every task has one request open; ``concurrency`` sets the number of tasks, for a small endpoint."""
 
     url: str
     name: str = DEFAULT_MODEL
     timeout_seconds: float = 30.0
     retries: int = 2
     pause_seconds: float = 0.5
-    concurrency: int = 4
+    concurrency: int | None = None
     exchange: Callable[[str, bytes | None, float], bytes] = http_exchange
 
     def __post_init__(self) -> None:
         if not self.url.startswith(("http://", "https://")) or not self.name.strip():
             raise ValueError("A language model needs an HTTP address and a name")
-        if self.timeout_seconds <= 0 or self.retries < 0 or self.concurrency < 1:
-            raise ValueError("Timeout and concurrency must be positive, and retries must not be negative")
+        if self.timeout_seconds <= 0 or self.retries < 0:
+            raise ValueError("The timeout must be positive, and retries must not be negative")
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "LanguageModel | None":
         """The model that the session names, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(url, spark.conf.get(NAME_SETTING, DEFAULT_MODEL)) if url else None
+        if not url:
+            return None
+        concurrency = int(spark.conf.get(CONCURRENCY_SETTING, "0")) or None
+        return cls(url, spark.conf.get(NAME_SETTING, DEFAULT_MODEL), concurrency=concurrency)
 
     def unavailability(self) -> str | None:
         """Why the model cannot be used at all, or None if the endpoint offers it."""
@@ -100,24 +105,24 @@ def ask(reports: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("reply string, reply_error string")
     def answer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        recent_errors: list[str] = []
+        unanswered, last_error = 0, None
 
         def one(prompt: str | None) -> tuple[str | None, str | None]:
+            nonlocal unanswered, last_error
             if prompt is None:
                 return None, None
-            if len(recent_errors) < MAX_CONSECUTIVE_FAILURES:
+            if unanswered < MAX_CONSECUTIVE_FAILURES or unanswered % PROBE_EVERY == 0:
                 try:
-                    reply = model.complete(prompt)
-                except LanguageModelError as failure:
-                    recent_errors.append(f"Language model generation failed: {failure}")
-                else:
-                    recent_errors.clear()
+                    reply, unanswered = model.complete(prompt), 0
                     return reply, None
-            return None, recent_errors[-1]
+                except LanguageModelError as failure:
+                    last_error = f"Language model generation failed: {failure}"
+            unanswered += 1
+            return None, last_error
 
         for prompts in batches:
             yield pd.DataFrame([one(prompt) for prompt in prompts], columns=["reply", "reply_error"])
 
-    prompted = with_prompts(reports.repartition(model.concurrency))
+    prompted = with_prompts(reports.repartition(model.concurrency) if model.concurrency else reports)
     asked = answer.asNondeterministic()(F.when(F.col("explanation_generated"), F.col("prompt")))
     return materialize(prompted.withColumn("answer", asked).select(*reports.columns, "answer.*"))

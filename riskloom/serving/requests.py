@@ -43,6 +43,7 @@ def parse_bodies(requests: DataFrame, endpoint: str) -> DataFrame:
 
 
 def choice(field: str, options: Sequence[str], default: str) -> Column:
-    """A body's choice among fixed texts: the default if absent, and null for anything else, a null included."""
+    """A body's choice among the options and the default. Null for anything else, and if the body is malformed."""
     value = json.at(F.col("body"), f"$.{field}")
-    return F.when(value.isNull(), default).when(json.text_at(value).isin(*options), json.text_at(value))
+    stated = F.when(value.isNull(), default).otherwise(json.text_at(value))
+    return F.when(F.col("is_well_formed") & stated.isin(default, *options), stated)

@@ -48,9 +48,7 @@ def explanation_answers(requests: DataFrame, explanations: Lookup) -> DataFrame:
     asked = parse_bodies(requests, EXPLAIN).select(
         "request_id",
         "applicant_id",
-        F.when(
-            F.col("is_well_formed"), choice("explanation_method", (AUTO, *EXPLANATION_METHODS), AUTO)
-        ).alias("method"),
+        choice("explanation_method", EXPLANATION_METHODS, AUTO).alias("method"),
         json.boolean_at(F.col("body"), "$.allow_generate_if_missing").eqNullSafe(True).alias("may_generate"),
     )
     preferences = ", ".join(f"if(method IN ('{AUTO}', '{name}'), {name}, NULL)" for name in EXPLANATION_METHODS)
@@ -69,10 +67,8 @@ def report_answers(requests: DataFrame, reports: DataFrame) -> DataFrame:
 
     An answer is a single list, so each list is built once, and only if somebody asked for it.
     """
-    wanted = F.when(F.col("is_well_formed"), choice("report_type", (ALL_TYPES, *REPORT_TYPES), ALL_TYPES))
-    asked = materialize(
-        parse_bodies(requests, RISK_REPORT).select("request_id", "applicant_id", wanted.alias("wanted"))
-    )
+    wanted = choice("report_type", REPORT_TYPES, ALL_TYPES).alias("wanted")
+    asked = materialize(parse_bodies(requests, RISK_REPORT).select("request_id", "applicant_id", wanted))
     keys = ["applicant_id", "wanted"]
     offers = reports.selectExpr(
         "applicant_id",

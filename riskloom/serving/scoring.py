@@ -9,7 +9,7 @@ from riskloom.conventions import DEFAULT_THRESHOLD
 from riskloom.functions import json_values as json
 from riskloom.functions.sql_text import text_array
 from riskloom.functions.text import fill_template
-from riskloom.modeling.model import Model
+from riskloom.modeling.model import Model, require_threshold
 from riskloom.operators.actions import concurrently
 from riskloom.operators.frames import with_costly_column
 from riskloom.serving.requests import INVALID_REQUEST, SCORE, parse_bodies
@@ -33,6 +33,7 @@ def score_responses(requests: DataFrame, model: Model, threshold: float = DEFAUL
     A request carries engineered values, which are scored as they are: category codes for text features, and no
     placeholder days.
     """
+    require_threshold(threshold)
     body, supplied, expected = F.col("body"), F.col("supplied"), F.expr(text_array(model.features))
     values = F.transform(expected, lambda name: json.number_or_flag_at(supplied[name]))
     parsed = with_costly_column(_with_supplied_features(requests), "values", values)
@@ -115,7 +116,6 @@ def feature_faults(requests: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _with_supplied_features(requests: DataFrame) -> DataFrame:
     """Add ``supplied``, the body's features by name; null unless they are a non-empty object."""
-    parsed = parse_bodies(requests, SCORE).withColumn(
-        "supplied", json.fields_at(F.col("body"), "$.engineered_features")
-    )
+    features = json.fields_at(F.col("body"), "$.engineered_features")
+    parsed = parse_bodies(requests, SCORE).withColumn("supplied", features)
     return parsed.withColumn("supplied", F.expr("if(size(supplied) > 0, supplied, NULL)"))

@@ -79,10 +79,6 @@ class Outputs:
     def json_lines(self, name: str, frame: DataFrame) -> None:
         self._writer(frame).options(**KEEP_NULL_FIELDS).json(self.path(name))
 
-    def text_lines(self, name: str, lines: DataFrame) -> None:
-        """Write a single text column as it is, one line per row."""
-        self._writer(lines).text(self.path(name))
-
     def document(self, name: str, document: Any) -> None:
         files.write_document(self.spark, self.path(name), document, self.overwrite)
 

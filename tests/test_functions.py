@@ -64,7 +64,7 @@ def test_text_literals_survive_sql(spark, text):
 
 
 def test_only_one_complete_standard_value_parses(spark):
-    sound = ['{"a": 1}', ' [1, "x"] ', "42", "null", '"text"']
+    sound = ['{"a": 1}', ' [1, "x"] ', "42", "null", '"text"', '{"a": 1, "a": 2}']
     broken = [
         '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', "1, 2", "{'a': 1}", '{"a": NaN}', "[1,]", "", None
     ]
@@ -84,6 +84,7 @@ def test_only_objects_are_objects(spark):
     [
         (json_values.number_at, {"1": 1.0, '"-0.5e1"': -5.0, "0.1234567890123456": 0.1234567890123456, "2E3": 2000.0}),
         (json_values.number_at, dict.fromkeys(['"NaN"', '"Infinity"', "1e999", '" 1"', '"1d"', '"01"', "true", "[1]"])),
+        (json_values.number_at, {text: float(text) for text in ("100.0", "0.00000001", "1e-320", "-0", "7" * 45)}),
         (json_values.number_or_flag_at, {"true": 1.0, "false": 0.0, '"true"': None, "null": None}),
         (json_values.integer_at, {"1": 1, '"0"': 0, "0.5": None, '"yes"': None, "true": None, "99999999999": None}),
         (json_values.string_at, {'"12"': "12", "12": None, "null": None, '["a"]': None}),

@@ -11,7 +11,7 @@ from riskloom.features.application import engineer_applications
 from riskloom.features.blocks import APPLICANT_BLOCKS
 from riskloom.features.history import block_summary, packed_block
 from riskloom.functions.sql_text import quoted
-from riskloom.operators.actions import concurrently, map_concurrently
+from riskloom.operators.actions import collect_summary, concurrently, map_concurrently
 from riskloom.operators.frames import union_all
 from riskloom.quality.matrix_contract import leaky_names
 from riskloom.quality.profile import filled_counts
@@ -88,3 +88,24 @@ def join_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     per_applicant = ids.groupBy(APPLICANT).agg(*rows_by_table)
     return per_applicant.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr("inline(entries)")
+
+
+def stored_summary(matrix: DataFrame) -> dict:
+    """The figures of :func:`join_summary` and the shapes, read cheaply from a stored matrix's record counts."""
+    reach = [f"round(count({block.prefix}record_count) / count(*), 8) AS {block.module}" for block in APPLICANT_BLOCKS]
+    counted = matrix.groupBy(SPLIT).agg(F.count("*").alias("rows"), *map(F.expr, reach))
+    splits = {row[SPLIT]: row.asDict() for row in collect_summary(counted, "splits")}
+    train, test = splits.get("train", {}), splits.get("test", {})
+    modules = [
+        {
+            "module_name": block.module,
+            "feature_count": sum(name.startswith(block.prefix) for name in matrix.columns),
+            "train_entity_match_rate": train.get(block.module),
+            "test_entity_match_rate": test.get(block.module),
+        }
+        for block in APPLICANT_BLOCKS
+    ]
+    width = len(matrix.columns) - 1
+    return {
+        "train_shape": [train.get("rows", 0), width], "test_shape": [test.get("rows", 0), width - 1], "modules": modules
+    }

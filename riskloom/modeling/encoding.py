@@ -78,12 +78,12 @@ def input_arrays(rows: DataFrame, features: Sequence[str], codes: CategoryCodes
     The numbers are packed before the codes are joined, so that the joins handle a few columns, not hundreds.
     """
     text = codes.columns if codes else ()
-    packed = without_placeholders(rows).selectExpr(
-        *keep, *map(quoted, text), f"{column_array(features[len(text) :])} AS {INPUTS}"
-    )
+    untouched = rows.withColumn("_kept", F.expr(f"struct({', '.join(map(quoted, keep))})"))
+    numbers = f"{column_array(features[len(text) :])} AS {INPUTS}"
+    packed = without_placeholders(untouched).selectExpr("_kept", *map(quoted, text), numbers)
     if not text:
-        return packed
-    return codes.encode(packed).selectExpr(*keep, f"concat({column_array(text)}, {INPUTS}) AS {INPUTS}")
+        return packed.selectExpr("_kept.*", INPUTS)
+    return codes.encode(packed).selectExpr("_kept.*", f"concat({column_array(text)}, {INPUTS}) AS {INPUTS}")
 
 
 def _category(column: str) -> str:

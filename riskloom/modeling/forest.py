@@ -64,6 +64,10 @@ class Forest:
             cover=np.zeros(per_leaf, np.int64),
         )
 
+    @property
+    def used_features(self) -> np.ndarray:
+        return np.unique(self.feature[self.parent != NO_SPLIT])
+
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The summed leaf values for ``values`` of shape (rows, features), where NaN means missing."""
         # NaN is never above a threshold, so splits that send it right read a copy in which it is infinite.
@@ -98,13 +102,13 @@ def forest_from_table(trees: DataFrame, features: Sequence[str] | None = None) -
         raise ValueError("The model has no trees")
     if largest > MAX_TREE_NODES or count * largest > MAX_MODEL_NODES:
         raise ValueError(f"{count} trees of up to {largest} nodes are too large to send to every task")
-    node_lists = trees.toArrow().sort_by("tree_id")["nodes"].to_pylist()
+    node_lists = trees.toArrow().sort_by("tree_id")["nodes"].combine_chunks()
     if features is None:
-        features = sorted({node["feature_name"] for nodes in node_lists for node in nodes} - {None})
+        features = sorted(node_lists.flatten().field("feature_name").drop_null().unique().to_pylist())
     index = {name: position for position, name in enumerate(features)}
 
     forest = Forest.blank(features, count, largest // 2)
-    for tree, nodes in enumerate(node_lists):
+    for tree, nodes in enumerate(stored.as_py() for stored in node_lists):
         pending, split = [(nodes[0], 0)], 0
         while pending:
             node, leaf = pending.pop()

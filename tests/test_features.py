@@ -120,6 +120,7 @@ def test_stored_matrix_is_the_join_of_all_blocks(spark, small_dir, outputs):
     assert manifest.null_fraction.to_dict() == pytest.approx({name: nulls[name] for name in manifest.index}, abs=1e-8)
     summary = json.loads(Path(outputs.path("join_summary.json")).read_text())
     assert summary["train_shape"] == [(frame.split_name == "train").sum(), len(manifest)]
+    assert_same_rows(summary["modules"], sql_records(small_dir, statement("riskloom.features", "feature_join_summary")))
     for module in summary["modules"]:
         assert module["feature_count"] == (manifest.source_module == module["module_name"]).sum()
     with pytest.raises(FileExistsError):

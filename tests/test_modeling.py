@@ -125,6 +125,13 @@ def test_a_loaded_fold_model_reproduces_its_scores(spark, matrices, validation,
     assert {row.sk_id_curr: row.predicted_probability for row in scored.collect()} == pytest.approx(expected, abs=1e-12)
 
 
+def test_columns_carried_through_scoring_keep_their_values(matrices, validation):
+    scored = validation.models["leafwise", "none", None].score(matrices.test, "sk_id_curr", "job")
+    assert sorted(scored.select("sk_id_curr", "job").collect()) == sorted(
+        matrices.test.select("sk_id_curr", "job").collect()
+    )
+
+
 def test_trees_respect_their_settings_and_cover_all_fitted_rows(spark, validation):
     def depth(nodes, at=0):
         children = [nodes[at][side] for side in ("left_child", "right_child")]

@@ -122,6 +122,16 @@ def test_a_stream_catches_up_from_the_command_line(spark, small_dir, tmp_path, c
     assert status == 0 and result["stored_rows"] > 0
 
 
+def test_requests_and_evaluation_from_the_command_line(small_dir, tmp_path, capsys):
+    inputs = {"requests": "api_requests", "model": "model_trees", "explanations": "explanation_lines"}
+    paths = [f"--{option}={small_dir}/{table}.parquet" for option, table in inputs.items()]
+    status, outcomes = command(capsys, "answer-requests", *paths, "--output", tmp_path)
+    assert status == 0 and {outcome["endpoint"] for outcome in outcomes} == {"/score", "/explain", "/risk-report"}
+    predictions = f"--predictions={small_dir}/stored_predictions.parquet"
+    assert command(capsys, "evaluate", predictions, "--output", tmp_path, "--threshold-grid", 0.2, 0.6, 0.2)[0] == 0
+    assert len(next(tmp_path.glob("threshold_analysis.csv/*.csv")).read_text().splitlines()) == 4
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_describes_itself(name, capsys):
     with pytest.raises(SystemExit) as stop:

@@ -6,14 +6,17 @@ from riskloom.operators.frames import spread
 from riskloom.reports import assembly, cases
 from riskloom.reports.narratives import REPORT_TYPES, narrate
 from riskloom.reports.prompts import with_prompts
-from riskloom.sources.catalog import read_table
+from riskloom.sources import files
+from riskloom.sources.catalog import table_path
+from riskloom.sources.json_lines import read_explanations
 from riskloom.sources.outputs import Outputs, read_csv
 from riskloom.sources.scratch import materialize
 
 
 def stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The explanation lines, which compress so well that parsing them needs more tasks than reading them."""
-    return spread(read_table(spark, data_dir, "explanation_lines"))
+    """The folder's ``explanation_lines`` table or, if it has none, its JSON Lines files of explanations."""
+    table = table_path(data_dir, "explanation_lines")
+    return spread(read_explanations(spark, table if files.exists(spark, table) else data_dir))
 
 
 def stored_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def explanation_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_report_cases(spark: SparkSession, data_dir: str, limit: int = cases.DEFAULT_CASE_LIMIT) -> DataFrame:
     """The cases of a limited report run: the first ones of the preferred explanation file."""
-    preferred = cases.lines_of_source(read_table(spark, data_dir, "explanation_lines"))
+    preferred = cases.lines_of_source(stored_lines(spark, data_dir))
     chosen = cases.first_cases(cases.cases_of(cases.parse_lines(preferred)), limit)
     position = "row_number() OVER (ORDER BY line_id) AS position"
     return chosen.selectExpr(position, "line_id", "source_method", "applicant_id", "method", "predicted_probability")

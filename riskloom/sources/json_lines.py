@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.conventions import EXPLANATION_METHODS
 from riskloom.functions.sql_text import text_literal
-from riskloom.operators.frames import small_table, union_all
+from riskloom.operators.frames import union_all
 from riskloom.operators.running import row_numbers
 from riskloom.sources import files
 
@@ -29,13 +29,14 @@ def read_explanations(spark: SparkSession, path: str) -> DataFrame:
         method = next((method for method in EXPLANATION_METHODS if method in name), EXPLANATION_METHODS[0])
         return read_lines(spark, {method: path})
     paths = {method: f"{path}/{payload_file(method)}" for method in EXPLANATION_METHODS}
-    return read_lines(spark, {method: file for method, file in paths.items() if files.exists(spark, file)})
+    present = {method: file for method, file in paths.items() if files.exists(spark, file)}
+    if not present:
+        raise FileNotFoundError(f"None of {list(paths.values())} exists")
+    return read_lines(spark, present)
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of one file, or folder of files, per method. ``line_id`` counts from 1 in file order."""
-    if not paths:
-        return small_table(spark, [], LINE_SCHEMA)
     lines = union_all(
         spark.read.text(path).selectExpr(
             f"{text_literal(method)} AS source_method",

@@ -19,9 +19,8 @@ from riskloom.modeling.forest import TREE_SCHEMA
 from riskloom.modeling.model import Model
 from riskloom.operators.frames import small_table
 from riskloom.plans.explanations import SUMMARY, ExplanationOptions, explain_model
-from riskloom.reports.cases import cases_of, parse_lines
+from riskloom.reports.queries import load_explanation_cases
 from riskloom.sources.catalog import read_table
-from riskloom.sources.json_lines import read_explanations
 from tests.helpers import as_nodes, leaf, records, shapley_by_subsets, split, tree_worth
 
 
@@ -209,7 +208,7 @@ def test_explanation_job_writes_payloads_that_reports_can_read(spark, small_dir,
     assert [applicant for applicant, case in cases.items() if not case.explanation_generated] == [lost]
     assert cases[lost][-4:] == ([], [], [], [])
 
-    payloads = cases_of(parse_lines(read_explanations(spark, outputs.folder))).collect()
+    payloads = load_explanation_cases(spark, outputs.folder).collect()
     assert len(payloads) == 2 * len(cases)
     for payload in payloads:
         case = cases[int(payload.applicant_id)]

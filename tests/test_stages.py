@@ -67,9 +67,7 @@ def test_audit_is_a_gate(resumed_run, small_dir, tmp_path, capsys):
     assert command(capsys, "verify-artifacts", "--input", resumed_run[0])[0] == 0
     status, audit = command(capsys, "verify-artifacts", "--input", tmp_path)
     assert status == 1 and not audit["passed"]
-    assert {
-        check["check_name"] for check in audit["checks"] if check["passed"]
-    } <= {"explanation_lines_valid", "threshold_range"}
+    assert not any(check["passed"] for check in audit["checks"])
     assert command(capsys, "verify-artifacts", "--input", small_dir, "--layout", "tables")[0] == 1
 
 

@@ -34,6 +34,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    Unlike a checkpoint, the table is compressed, is read by column, and tells the optimizer its true size.
+    """
+    return _write_and_read(frame, fresh_folder(frame.sparkSession, label))
+
+
+class Workspace:
+    """A fresh folder for the intermediate tables of one job, which is removed when the ``with`` block ends.
+
+    Whatever must outlive the block is written with :func:`store` before it ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._own_folder = fresh_folder(spark, label)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        return _write_and_read(frame, f"{self._own_folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, location = files.locate(self._spark, self._own_folder)
+        system.delete(location, True)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 class RollingCheckpoint:
     """Checkpoints the state of an iterative job, keeping only the newest generation on disk."""
 

@@ -46,7 +46,10 @@ CUES = {
 TITLES = "dear dr frau herr madame monsieur mr mrs ms prof señor señora signed"
 OTHER_NUMBERS = "build checksum commit invoice isbn order part release serial sku tracking version"
 
-# How each kind is customarily written. Names have no telling layout.
+# Capitalised words that begin a phrase or a form of address, not a name.
+PHRASE_OPENERS = "customer hiring madam our sir the this valued your"
+
+# How each kind is customarily written.
 LAYOUTS = {
     "email": r"[^@]{1,64}(?:@|[\[(]at[\])]).{1,255}(?:\.|[\[(]dot[\])] ?)[A-Za-z]{2,24}",
     "ip": r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})",
@@ -55,6 +58,8 @@ LAYOUTS = {
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[A-Z0-9]){0,24}[0-9]",
     "secret": r"(?:AKIA|ghp_|sk-|sk_live_|xox[bp]-).+",
+    "address": r"[1-9].+",
+    "name": rf"(?!(?i:{'|'.join(PHRASE_OPENERS.split())}) )\S++(?: \S++){{1,3}}+",
 }
 
 
@@ -158,11 +163,9 @@ def _vote(in_favour: Column | bool, against: Column | bool) -> Column:
 
 
 def _layout(kind: str, value: Column) -> Column:
-    if kind not in LAYOUTS:
-        return _vote(False, F.regexp_count(value, F.lit(" ")) > 4)
     fits = value.rlike(rf"\A(?:{LAYOUTS[kind]})\z")
-    # Secrets come in too many layouts for an unknown one to mean anything.
-    return _vote(fits, False if kind == "secret" else ~fits)
+    # Too much else is laid out like names and addresses, and secrets come in more layouts than can be listed.
+    return _vote(False if kind in ("address", "name") else fits, False if kind == "secret" else ~fits)
 
 
 def _checksum(kind: str, value: Column) -> Column:

@@ -17,11 +17,12 @@ from tests.llm.corpus import assert_columns_untouched, prose, smallest_connected
 
 def shingles(text):
     split = (text or "").lower().split()
-    return Counter(tuple(split[at : at + 5]) for at in range(max(len(split) - 4, 1)))
+    return Counter(" ".join(split[at : at + 5]) for at in range(max(len(split) - 4, 1)))
 
 
 def similarity(first, second):
-    return (first & second).total() / (first | second).total()
+    common = sum(min(first[shingle], second[shingle]) for shingle in first.keys() & second.keys())
+    return common / (first.total() + second.total() - common)
 
 
 def brute_force_classes(rows):

@@ -35,9 +35,11 @@ BASE = {
 
 
 def base_spans(text):
+    """The plain email and address patterns are quadratic on long runs, so they are tried only where they can match."""
     found = [
         (kind, *match.span())
         for kind, (pattern, is_valid) in BASE.items()
+        if {"email": "@", "ip": "."}.get(kind, "") in (text or "")
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]

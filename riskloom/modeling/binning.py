@@ -1,4 +1,4 @@
-"""Quantile bins of every feature, which shrink a training row to one byte per feature."""
+"""Quantile bins of every feature, which shrink a training row to one byte per feature. Bin 0 holds missing values."""
 
 import sys
 
@@ -9,36 +9,38 @@ from pyspark.sql import functions as F
 
 from riskloom.modeling.forest import as_matrix
 from riskloom.operators.actions import collect_summary
-from riskloom.operators.quantiles import BAND, numeric_cells
+from riskloom.operators.quantiles import numeric_cells
+from riskloom.operators.running import running_totals
+from riskloom.sources.scratch import Workspace
 
-# Bin 0 holds the missing values, so a split can send them left or set them apart.
-BINS = 32
+DEFAULT_BINS = 32
+MAX_BINS = 256
 
 
-def bin_edges(rows: DataFrame, column: str, width: int) -> np.ndarray:
-    """The upper edge of every bin for an array column of ``width`` features, as a (features, BINS) matrix.
+def bin_edges(rows: DataFrame, column: str, width: int, bins: int = DEFAULT_BINS) -> np.ndarray:
+    """The upper edge of every bin for an array column of ``width`` features, as a (features, bins) matrix.
 
-    Counts per band add up exactly, so unlike a quantile sketch they give the same edges for any file layout.
-    An edge lies halfway between two observed values; edges that a feature does not need are infinite.
+    A feature with fewer distinct values than bins gets a bin for each; the others are cut at their exact quantiles,
+    whatever the file layout. An edge lies halfway between two observed values, and unneeded edges are infinite.
     """
+    if not 3 <= bins <= MAX_BINS:
+        raise ValueError(f"There must be 3 to {MAX_BINS} bins, not {bins}")
     values = numeric_cells(rows, column).where("value IS NOT NULL")
-    bands = values.groupBy(F.expr("column_index AS feature"), F.expr(f"{BAND} AS band")).agg(
-        F.expr("count(*) AS weight"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
-    ordered = "OVER (PARTITION BY feature ORDER BY low)"
-    whole = "OVER (PARTITION BY feature)"
-    share = f"(sum(weight) {ordered} - weight / 2) / sum(weight) {whole}"
-    placed = bands.selectExpr(
-        "*", f"if(count(*) {whole} < {BINS}, row_number() {ordered}, floor({share} * {BINS - 1})) AS bin"
-    )
-    borders = placed.selectExpr(
-        "feature", f"(high + lead(low) {ordered}) / 2 AS edge", f"bin < lead(bin) {ordered} AS ends_bin"
-    )
-    edges = np.full((width, BINS), np.inf)
+    counts = values.groupBy("column_index", "value").agg(F.expr("count(*) AS weight"), F.expr("1L AS kinds"))
+    with Workspace(rows.sparkSession, "binning") as work:
+        ranked = running_totals(work.store(counts), ["column_index"], ["value"], ["weight", "kinds", "value"], True)
+
+    def bin_at(position: str) -> str:
+        return f"floor(({position}) / weight_total * {bins - 1})"
+
+    crosses_quantile = f"{bin_at('weight_running - weight / 2')} < {bin_at('weight_running + weight_next / 2')}"
+    borders = ranked.where(f"value_next IS NOT NULL AND (kinds_total < {bins} OR {crosses_quantile})")
+    found = collect_summary(borders.select("column_index", "value", "value_next"), "bin edges", width * bins)
+    edges = np.full((width, bins), np.inf)
     edges[:, 0] = -sys.float_info.max
     used = np.ones(width, int)
-    for feature, edge, _ in sorted(collect_summary(borders.where("ends_bin"), "bin edges", width * BINS)):
-        edges[feature, used[feature]] = edge
+    for feature, below, above in sorted(found):
+        edges[feature, used[feature]] = min(below / 2 + above / 2, np.nextafter(above, below))
         used[feature] += 1
     return edges
 
@@ -54,3 +56,8 @@ def binned(column: str, edges: np.ndarray) -> Column:
         return pa.array([row.tobytes() for row in bins], pa.binary())
 
     return to_bins(column)
+
+
+def bin_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column that :func:`binned` made, as a (rows, features) matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)

@@ -1,59 +1,32 @@
-"""Gradient-boosted trees for many models at once, in a few passes over the data.
+"""Gradient-boosted trees for many models at once, from histograms summed over all fitted rows.
 
-Spark ML's ``GBTClassifier`` makes a pass per level of every tree of every model, cannot grow leaf-wise and
-rejects missing values. A search of 200 fits would need half a million passes. Here all models share each pass,
-and trees are added in *waves* of two passes:
-
-1. **Shape.** For each model one block of rows, a different one every wave, chooses the wave's splits. A block
-   is a uniform random part of the data, so this is stochastic gradient boosting (Friedman, 2002).
-2. **Weigh.** Every block sends its rows down those trees, and Spark sums the derivatives per leaf. Leaf values
-   and covers therefore rest on all fitted rows.
-
-No task sees more than one block. Between waves the blocks and their margins are checkpointed, so a lost
-executor costs at most its share of one wave.
+Spark ML's ``GBTClassifier`` makes its passes for one model at a time, cannot grow leaf-wise and rejects missing
+values. Here all models of a cross-validation or a search share each pass; see :mod:`boosting_plans`. No task sees
+more than one block of rows, and the size of the blocks has no effect on the models.
 """
 
 import math
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.calibration.sigmoid import expit
 from riskloom.conventions import APPLICANT, TARGET
+from riskloom.modeling.binning import bin_matrix
+from riskloom.modeling.boosting_plans import across_blocks, across_models
 from riskloom.modeling.dataset import Dataset
 from riskloom.modeling.forest import Forest
-from riskloom.modeling.growth import Sample, Shapes, leaf_sums, leaf_values, propose_shapes
-from riskloom.modeling.row_blocks import (
-    BLOCK_SCHEMA,
-    UNLABELLED,
-    RowBlock,
-    array_to_cell,
-    cell_to_array,
-    map_blocks,
-    pack_blocks,
-)
+from riskloom.modeling.growth import Recipe
+from riskloom.modeling.row_blocks import pack_blocks
 from riskloom.modeling.settings import TreeSettings
-from riskloom.operators.actions import collect_summary
-from riskloom.sources.scratch import RollingCheckpoint
+from riskloom.operators.frames import union_all
+from riskloom.sources.scratch import materialize
 
-# Even a short model is shaped by several blocks, and a long one is weighed on all rows often enough.
-MIN_WAVES_SETTING = "spark.riskloom.boosting.minWaves"
-DEFAULT_MIN_WAVES = 8
-MAX_TREES_PER_WAVE = 100
 BLOCK_ROWS_SETTING = "spark.riskloom.boosting.blockRows"
 DEFAULT_BLOCK_ROWS = 100_000
-MIN_BLOCKS = 4
-MAX_FITS_PER_LANE = 25
-
-_STATE_SCHEMA = f"{BLOCK_SCHEMA}, proposals array<struct<fit: int, shapes: array<binary>, failure: string>>"
-_LEAF_SCHEMA = "fit int, leaf int, gradient double, hessian double, cover double"
-_SCORE_SCHEMA = f"fit int, {APPLICANT} bigint, {TARGET} int, fold int, score double"
 
 
 @dataclass(frozen=True)
@@ -64,12 +37,6 @@ class Fit:
     seed: int
     rows: str = "true"
 
-    def wave_sizes(self, min_waves: int) -> list[int]:
-        """How many trees each wave adds."""
-        trees = self.settings.rounds
-        waves = max(min(trees, min_waves), math.ceil(trees / MAX_TREES_PER_WAVE))
-        return [len(range(wave, trees, waves)) for wave in range(waves)]
-
 
 @dataclass(frozen=True)
 class Boosted:
@@ -80,145 +47,53 @@ class Boosted:
     failures: dict[int, str]
 
 
-class _Wave(NamedTuple):
-    shapes: Shapes
-    leaf_value: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Work:
-    """What the tasks need to know about the fits."""
-
-    fits: Sequence[Fit]
-    wave_sizes: list[list[int]]
-    conditions: list[str]
-    positive_weights: list[float]
-    blocks: int
-    lanes: list[list[int]]
-
-    def samples(self, block: RowBlock, finished: dict[int, _Wave]) -> Iterator[tuple[int, Sample]]:
-        """The block as each fit of its lane sees it, after adding the finished wave to its margins."""
-        for margins, index in zip(block.margins, self.lanes[block.lane]):
-            if wave := finished.get(index):
-                for values, leaves in zip(wave.leaf_value, wave.shapes.leaves(block.bins)):
-                    margins += values.take(leaves)
-            condition = self.conditions.index(self.fits[index].rows)
-            weights = np.where(block.labels == 1, self.positive_weights[condition], 1.0)
-            yield index, Sample(block.bins, block.labels.astype(float), weights * block.chosen[condition], margins)
-
-
 def boost(dataset: Dataset, fits: Sequence[Fit], keep_forests: bool = True) -> Boosted:
     """Fit all the models together. A positive row weighs negatives/positives of its model's fitted rows.
 
-    A model whose trees cannot be grown is reported in ``failures`` and does not stop the others.
+    A model whose trees cannot be grown is reported in ``failures`` and does not stop the others. Unlabelled rows
+    take no part in fitting, and are scored only if the forests are kept.
     """
-    work = _share_out(dataset, fits)
-    blocks = pack_blocks(dataset.rows, work.conditions, work.blocks, [len(lane) for lane in work.lanes])
-    checkpoint = RollingCheckpoint()
-    finished: dict[int, _Wave] = {}
-    failures: dict[int, str] = {}
-    history: dict[int, list] = {index: [] for index in range(len(fits))}
-    for wave in range(max(map(len, work.wave_sizes))):
-        shape = partial(_shape_wave, work, wave, finished, set(failures))
-        blocks = checkpoint.advance(map_blocks(blocks, shape, _STATE_SCHEMA))
-        proposals = collect_summary(blocks.selectExpr("inline(proposals)").repartition(1), "fits", len(fits))
-        failures |= {row.fit: row.failure for row in proposals if row.failure}
-        shapes = {row.fit: Shapes(*map(cell_to_array, row.shapes)) for row in proposals if not row.failure}
-        finished = {}
-        for index, (gradient, hessian, cover) in _weigh_wave(blocks, work, shapes).items():
-            finished[index] = _Wave(shapes[index], leaf_values(gradient, hessian, fits[index].settings))
-            if keep_forests:
-                history[index].append((finished[index], cover))
-
-    scores = map_blocks(blocks, partial(_held_out_scores, work, finished, set(failures)), _SCORE_SCHEMA)
-    scores = scores.withColumns({name: F.nullif(name, F.lit(UNLABELLED)) for name in (TARGET, "fold")})
-    forests = {
-        index: _assemble(dataset, waves) for index, waves in history.items() if waves and index not in failures
-    }
-    return Boosted(forests, checkpoint.advance(scores), failures)
-
-
-def _share_out(dataset: Dataset, fits: Sequence[Fit]) -> _Work:
-    spark = dataset.rows.sparkSession
+    spark, labelled = dataset.rows.sparkSession, dataset.labelled_only().rows
     conditions = list(dict.fromkeys(fit.rows for fit in fits))
     weight = "coalesce(try_divide(nullif(count_if({0} = 0 AND ({1})), 0), count_if({0} = 1 AND ({1}))), 1)"
-    weights = dataset.rows.selectExpr(*(weight.format(TARGET, condition) for condition in conditions)).first()
-
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    blocks = max(MIN_BLOCKS, math.ceil((sum(dataset.class_sizes) + dataset.test_size) / block_rows))
-    for_all_cores = 2 * spark.sparkContext.defaultParallelism // blocks
-    lanes = min(len(fits), max(for_all_cores, math.ceil(len(fits) / MAX_FITS_PER_LANE)))
-    # Fits that take their turn on the same block are dealt to different lanes.
-    by_turn = sorted(range(len(fits)), key=lambda index: _shaping_block(fits[index], 0, blocks))
-    min_waves = int(spark.conf.get(MIN_WAVES_SETTING, str(DEFAULT_MIN_WAVES)))
-    wave_sizes = [fit.wave_sizes(min_waves) for fit in fits]
-    return _Work(fits, wave_sizes, conditions, list(weights), blocks, [by_turn[lane::lanes] for lane in range(lanes)])
-
-
-def _shaping_block(fit: Fit, wave: int, blocks: int) -> int:
-    """Depends on the fit alone, so a model is the same whichever others are fitted beside it."""
-    return (zlib.crc32(repr(fit.settings).encode()) + fit.seed + wave) % blocks
-
-
-def _shape_wave(work: _Work, wave: int, finished: dict, failed: set, block: RowBlock) -> Iterator[dict]:
-    proposals = []
-    for index, sample in work.samples(block, finished):
-        fit, sizes = work.fits[index], work.wave_sizes[index]
-        if wave >= len(sizes) or index in failed or _shaping_block(fit, wave, work.blocks) != block.number:
-            continue
-        try:
-            shapes = propose_shapes(sample, fit.settings, sizes[wave], np.random.default_rng([fit.seed, wave]))
-            proposals.append({"fit": index, "shapes": [array_to_cell(part) for part in shapes]})
-        except (ArithmeticError, MemoryError, ValueError) as failure:
-            proposals.append({"fit": index, "failure": f"{type(failure).__name__}: {failure}"})
-    yield block.as_columns() | {"proposals": [proposals]}
-
-
-def _weigh_wave(blocks: DataFrame, work: _Work, shapes: dict[int, Shapes]) -> dict[int, np.ndarray]:
-    """Gradient, Hessian and cover of every proposed leaf over all blocks: one result row per leaf."""
-
-    def block_sums(block: RowBlock) -> Iterator[dict]:
-        for index, sample in work.samples(block, {}):
-            if index in shapes:
-                sums = leaf_sums(sample, shapes[index], work.fits[index].settings).reshape(3, -1)
-                leaves = np.flatnonzero(sums[2])
-                figures = dict(zip(("gradient", "hessian", "cover"), sums[:, leaves]))
-                yield {"fit": np.full(len(leaves), index), "leaf": leaves} | figures
-
-    # Narrowing the sums to floats drops the last bits, which depend on the order in which blocks are added.
-    totals = (
-        map_blocks(blocks, block_sums, _LEAF_SCHEMA)
-        .groupBy("fit", "leaf")
-        .agg(*map(F.expr, ("float(sum(gradient))", "float(sum(hessian))", "sum(cover)")))
-    )
-    fit, leaf, *figures = (column.to_numpy() for column in totals.toArrow().sort_by("fit").columns)
-    sums = {}
-    for index, (parent, _, _) in shapes.items():
-        own = slice(*np.searchsorted(fit, [index, index + 1]))
-        sums[index] = np.zeros((3, len(parent), parent.shape[1] + 1))
-        sums[index].reshape(3, -1)[:, leaf[own]] = [figure[own] for figure in figures]
-    return sums
-
-
-def _held_out_scores(work: _Work, finished: dict, failed: set, block: RowBlock) -> Iterator[dict]:
-    for index, sample in work.samples(block, finished):
-        if index not in failed:
-            held_out = np.flatnonzero(sample.weights == 0)
-            yield {
-                "fit": np.full(len(held_out), index),
-                APPLICANT: block.ids[held_out],
-                TARGET: block.labels[held_out],
-                "fold": block.folds[held_out],
-                "score": expit(sample.margins[held_out]),
-            }
-
-
-def _assemble(dataset: Dataset, waves: list[tuple[_Wave, np.ndarray]]) -> Forest:
-    sizes = np.array([wave.shapes.parent.shape for wave, _ in waves])
-    forest = Forest.blank(dataset.features, sizes[:, 0].sum(), sizes[:, 1].max())
-    for ((shapes, values), cover), end, (count, splits) in zip(waves, sizes[:, 0].cumsum(), sizes):
-        trees = slice(end - count, end)
-        forest.parent[trees, :splits], forest.feature[trees, :splits] = shapes.parent, shapes.feature
-        forest.threshold[trees, :splits] = dataset.edges[shapes.feature, shapes.last_left_bin]
-        forest.leaf_value[trees, : splits + 1], forest.cover[trees, : splits + 1] = values, cover
+    weights = dict(zip(conditions, labelled.selectExpr(*(weight.format(TARGET, rows) for rows in conditions)).first()))
+    recipes = [Recipe(fit.settings, fit.seed, conditions.index(fit.rows), weights[fit.rows]) for fit in fits]
+
+    needed = math.ceil(sum(dataset.class_sizes) / int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    plan, blocks = (across_models, 1) if needed == 1 else (across_blocks, max(needed, min(cores, 4 * needed)))
+    sizes = np.isfinite(dataset.edges).sum(axis=1) + 1
+    fitted = plan(pack_blocks(labelled, conditions, sizes, blocks), sizes, recipes, keep_forests)
+
+    forests = {index: _assemble(dataset, fitted.trees[index]) for index in sorted(fitted.trees)}
+    scores = [fitted.held_out.selectExpr("fit", f"inline(arrays_zip({APPLICANT}, {TARGET}, fold, score))")]
+    if forests and dataset.test_size:
+        scores.append(_unlabelled_scores(dataset, forests))
+    return Boosted(forests, union_all(scores), fitted.failures)
+
+
+def _assemble(dataset: Dataset, flat_trees: list[np.ndarray]) -> Forest:
+    counts, splits, values, covers = flat_trees
+    forest = Forest.blank(dataset.features, len(counts), counts.max())
+    is_split, is_leaf = np.arange(counts.max()) < counts[:, None], np.arange(counts.max() + 1) <= counts[:, None]
+    parent, feature, last_left_bin, missing_left = splits.T
+    forest.parent[is_split], forest.feature[is_split], forest.missing_left[is_split] = parent, feature, missing_left
+    forest.threshold[is_split] = dataset.edges[feature, last_left_bin]
+    forest.leaf_value[is_leaf], forest.cover[is_leaf] = values, covers
     return forest
+
+
+def _unlabelled_scores(dataset: Dataset, forests: dict[int, Forest]) -> DataFrame:
+    edges = dataset.edges
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            # Its upper edge takes the same way through the trees as every value of a bin.
+            bins = bin_matrix(batch["bins"])
+            values = np.where(bins == 0, np.nan, edges[np.arange(len(edges)), bins])
+            for index, forest in forests.items():
+                fit = np.full(len(batch), index, np.int32)
+                yield pa.record_batch({"fit": fit, APPLICANT: batch[APPLICANT], "score": expit(forest.margins(values))})
+
+    unlabelled = dataset.rows.where(f"{TARGET} IS NULL").selectExpr(f"bigint({APPLICANT}) AS {APPLICANT}", "bins")
+    return materialize(unlabelled.mapInArrow(score, f"fit int, {APPLICANT} bigint, score double"))

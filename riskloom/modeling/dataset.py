@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.conventions import APPLICANT, DEFAULT_FOLDS, DEFAULT_SEED, TARGET
 from riskloom.features.application import separate_splits, stack_splits
 from riskloom.features.matrix import MATRIX, store_matrix
-from riskloom.modeling.binning import bin_edges, binned
+from riskloom.modeling.binning import DEFAULT_BINS, bin_edges, binned
 from riskloom.modeling.encoding import INPUTS, CategoryCodes, feature_names, input_arrays
 from riskloom.modeling.folds import assign_folds
 from riskloom.operators.actions import collect_summary, concurrently
@@ -37,25 +37,26 @@ class Dataset:
     seed: int
 
     def labelled_only(self) -> "Dataset":
-        return replace(self, rows=self.rows.where(f"{TARGET} IS NOT NULL"))
+        return replace(self, rows=self.rows.where(f"{TARGET} IS NOT NULL"), test_size=0)
 
 
 @dataclass(frozen=True)
 class Matrices:
-    """A train and test pair with its fold plan. Jobs that share one also share its prepared dataset."""
+    """A train and test pair with its plan of folds and bins. Jobs that share one also share its prepared dataset."""
 
     train: DataFrame
     test: DataFrame
     folds: int = DEFAULT_FOLDS
     seed: int = DEFAULT_SEED
+    bins: int = DEFAULT_BINS
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> "Matrices":
+    def read(cls, spark: SparkSession, folder: str, **plan: int) -> "Matrices":
         """The matrix that the feature stage wrote, or else the tables ``train_features`` and ``test_features``."""
         if files.exists(spark, f"{folder}/{MATRIX}"):
-            return cls(*separate_splits(spark.read.parquet(f"{folder}/{MATRIX}")), folds, seed)
+            return cls(*separate_splits(spark.read.parquet(f"{folder}/{MATRIX}")), **plan)
         pair = read_tables(spark, folder, ["train_features", "test_features"]).values()
-        return cls(*(table.toDF(*(name.lower() for name in table.columns)) for table in pair), folds, seed)
+        return cls(*(table.toDF(*(name.lower() for name in table.columns)) for table in pair), **plan)
 
     @classmethod
     def from_raw_tables(cls, spark: SparkSession, folder: str) -> "Matrices":
@@ -64,11 +65,11 @@ class Matrices:
 
     @cached_property
     def dataset(self) -> Dataset:
-        return prepare_dataset(self.train, self.test, self.folds, self.seed)
+        return prepare_dataset(self.train, self.test, self.folds, self.seed, self.bins)
 
 
 def prepare_dataset(
-    train: DataFrame, test: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED
+    train: DataFrame, test: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED, bins: int = DEFAULT_BINS
 ) -> Dataset:
     """Prepare stored matrices, which are read several times. Fails unless they meet the matrix contract."""
     matrix = stack_splits(train, test)
@@ -87,7 +88,7 @@ def prepare_dataset(
     if not features:
         raise ValueError("The matrices have no feature column")
     inputs = input_arrays(matrix, features, codes, APPLICANT, TARGET)
-    edges = bin_edges(inputs, INPUTS, len(features))
+    edges = bin_edges(inputs, INPUTS, len(features), bins)
     # A test row has no target, so it gets no fold even if a training applicant has the same id.
     rows = inputs.select(APPLICANT, TARGET, binned(INPUTS, edges).alias("bins"))
     rows = materialize(rows.join(dealt, [APPLICANT, TARGET], "left"))

@@ -112,13 +112,15 @@ class Model:
         return input_arrays(rows, self.features, self.codes, *keep)
 
     def prediction(self, inputs: Column | str = INPUTS) -> Column:
-        """A struct of ``margin`` and ``predicted_probability`` for an array of feature values."""
+        """A struct of ``margin`` and ``predicted_probability`` for an array of feature values; null for null."""
         ensemble, width = self.ensemble, len(self.features)
 
         @F.arrow_udf("margin double, predicted_probability double")
         def predict(rows: pa.Array) -> pa.Array:
-            figures = ensemble.predict(as_matrix(rows, width))
-            return pa.StructArray.from_arrays(figures, ["margin", "predicted_probability"])
+            given = rows.is_valid().to_numpy(zero_copy_only=False)
+            figures = ensemble.predict(as_matrix(rows.drop_null(), width))
+            scored = pa.StructArray.from_arrays(figures, ["margin", "predicted_probability"])
+            return scored.take(pa.array(given.cumsum() - 1, mask=~given))
 
         return predict(inputs)
 

@@ -24,7 +24,8 @@ def running_totals(
     """Add ``<value>_running`` (up to and including the row) and ``<value>_total`` within each group.
 
     ``order`` lists SQL expressions that sort ascending and leave no ties within a group. ``values`` are
-    non-null integer columns. ``with_next`` also adds ``<value>_next``, the value in the group's next row.
+    non-null numbers, of which only integers add up exactly. ``with_next`` also adds ``<value>_next``, the value
+    in the group's next row.
     """
     placed = _sorted_slices(rows, groups, order)
     sums, carried, inside, added = [], [], [], []

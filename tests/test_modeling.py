@@ -8,14 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.modeling import queries
-from riskloom.modeling.binning import BINS
+from riskloom.modeling import boosting_plans, queries
+from riskloom.modeling.binning import DEFAULT_BINS, bin_edges
 from riskloom.modeling.boosting import BLOCK_ROWS_SETTING, Fit, boost
 from riskloom.modeling.cross_validation import cross_validate, fit_on_all_rows
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.encoding import CategoryCodes
 from riskloom.modeling.folds import assign_folds, inner_fold
-from riskloom.modeling.forest import TREE_SCHEMA, forest_to_table
+from riskloom.modeling.forest import TREE_SCHEMA, as_matrix, forest_to_table
 from riskloom.modeling.model import Model
 from riskloom.modeling.search import draw_trials, run_trials, write_search
 from riskloom.modeling.settings import FAMILIES, TreeSettings
@@ -85,7 +85,7 @@ def test_codes_follow_code_points_and_unseen_values_become_null(spark, either_pa
 def test_bins_are_about_equally_full(matrices, applicants):
     edges = dict(zip(matrices.dataset.features, matrices.dataset.edges))
     sizes = np.bincount(np.searchsorted(edges["debt"], applicants.debt))[1:]
-    assert len(sizes) == BINS - 1 and sizes.max() < 1.2 * sizes.min()
+    assert len(sizes) == DEFAULT_BINS - 1 and sizes.max() < 1.2 * sizes.min()
     assert list(edges["job"][1:5]) == [0.5, 1.5, 2.5, np.inf]
     assert np.isinf(edges["blank"][1:]).all() and np.isinf(edges["constant"][1:]).all()
 
@@ -156,6 +156,76 @@ def test_first_leaf_values_are_newton_steps_over_all_blocks(spark, matrices, app
         assert margin == pytest.approx(0.5 * (own.weight @ (own.target - 0.5)) / (own.weight.sum() / 4 + 2.0), rel=1e-6)
 
 
+def test_models_do_not_change_with_the_number_of_blocks(spark, matrices, monkeypatch):
+    monkeypatch.setattr(boosting_plans, "PASSES_PER_CHECKPOINT", 7)
+    fits = [Fit(replace(chosen, rounds=4), 1, rows) for chosen in QUICK.values() for rows in ("true", "fold != 2")]
+    fits.append(Fit(QUICK["leafwise"], seed=-1))
+    whole = boost(matrices.dataset, fits)
+    with settings(spark, {BLOCK_ROWS_SETTING: 1_500}):
+        dealt = boost(matrices.dataset, fits)
+    assert list(whole.forests) == list(dealt.forests) == [0, 1, 2, 3] and whole.failures == dealt.failures
+    for index, forest in whole.forests.items():
+        assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
+    assert Counter(whole.scores.collect()) == Counter(dealt.scores.collect())
+
+
+def test_every_tree_takes_the_newton_step_and_the_best_first_cut_over_all_rows(matrices, validation):
+    model, chosen = validation.models["depthwise", "none", None], QUICK["depthwise"]
+    rows = model.inputs(matrices.train, "target").toArrow()
+    values, labels = as_matrix(rows["model_inputs"], len(model.features)), rows["target"].to_numpy()
+    weights = np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1.0)
+
+    def goes_right(feature, threshold, missing_left):
+        return np.where(np.isnan(values[:, feature]), not missing_left, values[:, feature] > threshold)
+
+    def gain(right, gradient):
+        return right.sum() * (~right).sum() * (gradient[right].mean() - gradient[~right].mean()) ** 2
+
+    edges = matrices.dataset.edges
+    cuts = [goes_right(column, edge, way) for column, own in enumerate(edges) for edge in own for way in (True, False)]
+    cuts = [right for right in cuts if chosen.min_leaf_rows <= right.sum() <= len(labels) - chosen.min_leaf_rows]
+    for family, chosen in QUICK.items():
+        forest, margins = validation.models[family, "none", None].forest, np.zeros(len(labels))
+        for tree in range(chosen.rounds):
+            leaves, fitted = np.zeros(len(labels), int), 1 / (1 + np.exp(-margins))
+            sides = list(map(goes_right, forest.feature[tree], forest.threshold[tree], forest.missing_left[tree]))
+            for number, (parent, right) in enumerate(zip(forest.parent[tree], sides), 1):
+                leaves[(leaves == parent) & right] = number
+            gradient, hessian = weights * (fitted - labels), weights * fitted * (1 - fitted)
+            steps = -chosen.learning_rate * np.bincount(leaves, gradient) / (np.bincount(leaves, hessian) + chosen.l2)
+            assert forest.leaf_value[tree, : len(steps)] == pytest.approx(steps, abs=1e-8)
+            if chosen.row_fraction == chosen.column_fraction == 1:
+                assert gain(sides[0], gradient) == pytest.approx(max(gain(right, gradient) for right in cuts), rel=1e-3)
+            margins += forest.leaf_value[tree, leaves]
+
+
+def test_a_signal_that_lies_in_a_single_block_is_found_whichever_block_it_is(spark):
+    rows = spark.range(1600).selectExpr("id AS sk_id_curr", "int(id % 2) AS target")
+    clues = [f"if(pmod(hash(xxhash64(sk_id_curr)), 8) = {block}, target, NULL) AS clue_{block}" for block in range(8)]
+    train = rows.selectExpr("*", *clues)
+    with settings(spark, {BLOCK_ROWS_SETTING: 200}):
+        model = fit_on_all_rows(Matrices(train, train.drop("target")).dataset, TreeSettings(1, 1.0, max_leaves=17))
+    assert len(model.forest.used_features) == 8
+    assert model.score(train, "target").where("predicted_label != target").count() == 0
+
+
+def test_close_large_values_are_told_apart_and_nulls_go_where_they_belong(spark):
+    months = [None, *range(202401, 202413)] * 30
+    rows = [(number, int(month is None or month > 202407), month) for number, month in enumerate(months)]
+    train = small_table(spark, rows, "sk_id_curr int, target int, month int")
+    forest = fit_on_all_rows(Matrices(train, train.drop("target")).dataset, TreeSettings(1, max_depth=1)).forest
+    assert (forest.threshold.item(), forest.missing_left.item()) == (202407.5, False)
+
+
+def test_the_number_of_bins_is_a_setting(spark, as_if_large):
+    rows = spark.range(1000).selectExpr("array(1e9 + double(id), least(double(id), 10D)) AS values")
+    assert bin_edges(rows, "values", 2, bins=5)[:, 1:].tolist() == [
+        [1e9 + 249.5, 1e9 + 499.5, 1e9 + 749.5, np.inf], [9.5, np.inf, np.inf, np.inf]
+    ]
+    with pytest.raises(ValueError, match="3 to 256 bins"):
+        bin_edges(rows, "values", 2, bins=300)
+
+
 def test_importance_finds_the_signal_and_is_zero_for_ballast(validation):
     for _, table in validation.feature_importance().toPandas().groupby("model_name"):
         importance = table.sort_values("position").set_index("feature_name").importance_mean
@@ -205,6 +275,7 @@ def test_drawn_trials_are_valid_distinct_and_repeatable(family):
     trials = [TreeSettings(**params) for params in draw_trials(family, 20, 42)]
     assert len(set(trials)) == 20 and draw_trials(family, 5, 42) == draw_trials(family, 20, 42)[:5]
     assert all(150 <= trial.rounds <= 700 and 0.01 <= trial.learning_rate <= 0.2 for trial in trials)
+    assert min(min(trial.row_fraction, trial.column_fraction) for trial in trials) >= 0.6
 
 
 def test_stored_trees_send_ties_and_nulls_the_right_way(spark):

@@ -1,11 +1,9 @@
 """Summarising credit histories. Counts, status counts and statistics of a block share one shuffle."""
 
-import re
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.conventions import APPLICANT
@@ -16,31 +14,25 @@ from riskloom.operators.frames import require_columns
 from riskloom.operators.group_statistics import Summary, group_statistics, large_keys, packed_statistics
 from riskloom.sources.catalog import CREDIT
 
-# Statuses become columns, so a column of free text is refused, as Spark's own pivot would refuse it.
-MAX_STATUS_SPELLINGS = 10_000
+# Without a fixed list every token becomes a column, so free text is refused, as Spark's own pivot would refuse it.
+MAX_STATUS_COLUMNS = 10_000
+_TOKEN = "_status_token"
 
 
-def status_token(status: str) -> str:
+def status_token(status: Column) -> Column:
     """A status as part of a feature name: lower-case letters and digits joined by ``_``, or ``unknown``."""
-    return "_".join(re.findall("[a-z0-9]+", status.lower())) or "unknown"
+    words = F.regexp_replace(F.lower(status), "[^a-z0-9]+", "_")
+    return F.coalesce(F.regexp_substr(words, F.lit("[^_](?:.*[^_])?")), F.lit("unknown"))
 
 
 def status_conditions(block: Block, history: DataFrame, tokens: Sequence[str] | None = None) -> dict[str, str]:
-    """The SQL condition behind each status count, for the given tokens or else for all that occur.
-
-    Only the few distinct spellings are tokenised; the records themselves are merely compared with them.
-    """
+    """The condition on tokenised records behind each status count, for the given tokens or else for all that occur."""
     if block.status_column not in history.columns:
         return {}
-    status = f"coalesce({block.status_column}, '')"
-    found = collect_summary(history.selectExpr(status).distinct(), f"statuses in {block.table}", MAX_STATUS_SPELLINGS)
-    spellings = defaultdict(list)
-    for (spelling,) in sorted(found):
-        spellings[status_token(spelling)].append(text_literal(spelling))
-    return {
-        block.status_feature(token): f"{status} IN ({', '.join(spellings[token])})" if spellings[token] else "false"
-        for token in (sorted(spellings) if tokens is None else tokens)
-    }
+    if tokens is None:
+        found = _tokenised(block, history.select(block.status_column).distinct()).select(_TOKEN).distinct()
+        tokens = sorted(row[0] for row in collect_summary(found, f"statuses in {block.table}", MAX_STATUS_COLUMNS))
+    return {block.status_feature(token): f"{_TOKEN} = {text_literal(token)}" for token in tokens}
 
 
 def status_counts(block: Block, history: DataFrame) -> DataFrame:
@@ -48,7 +40,7 @@ def status_counts(block: Block, history: DataFrame) -> DataFrame:
     counts = [f"count_if({match}) AS {name}" for name, match in status_conditions(block, history).items()]
     if not counts:
         return history.select(APPLICANT).distinct()
-    return history.groupBy(APPLICANT).agg(*map(F.expr, counts))
+    return _tokenised(block, history).groupBy(APPLICANT).agg(*map(F.expr, counts))
 
 
 def credit_features(balance: DataFrame) -> DataFrame:
@@ -90,7 +82,7 @@ def packed_block(
         lambda: block_summary(block, tables, tokens),
         lambda: large_keys(history, APPLICANT),
     )
-    return packed_statistics(records, APPLICANT, summary, large), summary
+    return packed_statistics(_tokenised(block, records), APPLICANT, summary, large), summary
 
 
 def block_features(
@@ -104,6 +96,12 @@ def block_features(
     return packed.selectExpr(APPLICANT, *summary.selection())
 
 
+def _tokenised(block: Block, records: DataFrame) -> DataFrame:
+    if block.status_column not in records.columns:
+        return records
+    return records.withColumn(_TOKEN, status_token(F.col(block.status_column)))
+
+
 def _links_to_balance(block: Block, tables: Mapping[str, DataFrame]) -> bool:
     return block == BUREAU and all(CREDIT in tables[part.table].columns for part in (BUREAU, BUREAU_BALANCE))
 

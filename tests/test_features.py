@@ -64,9 +64,22 @@ def test_odd_and_null_statuses_are_delinquent(spark):
     ) == (None, 0.5, 5)
 
 
-def test_status_tokens():
+def test_status_tokens(spark):
     tokens = {"Bad-debt": "bad_debt", " Bad  debt. ": "bad_debt", "Soldé": "sold", "--": "unknown", "": "unknown"}
-    assert {status: status_token(status) for status in tokens} == tokens
+    statuses = small_table(spark, zip(tokens), "status string")
+    assert dict(statuses.select("status", status_token(F.col("status"))).collect()) == tokens
+
+
+def test_any_number_of_junk_statuses_leaves_fixed_status_counts_right(spark):
+    status = "if(id < 3, 'ACTIVE ', if(id < 7, 'Approved', 'junk ' || id))"
+    for block, tokens, name, count in [
+        (blocks.BUREAU, queries.BUREAU_STATUSES, "active", 3),
+        (blocks.POS_CASH, queries.POS_CASH_STATUSES, "active", 3),
+        (blocks.PREVIOUS_APPLICATIONS, queries.PREVIOUS_STATUSES, "approved", 4),
+    ]:
+        history = spark.range(20_007).selectExpr("1L AS sk_id_curr", f"{status} AS {block.status_column}")
+        row = block_features(block, {block.table: history}, tokens).first()
+        assert row[1] == 20_007 and sum(row[2:]) == row[block.status_feature(name)] == count
 
 
 def test_spellings_of_one_status_share_a_count(spark):

@@ -1,10 +1,13 @@
 """File checks and small documents on whatever file system a path names (local, HDFS, object stores)."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+HEAD_BYTES = 2**16
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system wants it."""
@@ -31,10 +34,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def first_line_end(spark: SparkSession, path: str) -> str:
+    """How the first line of a text file ends; a line feed if it does not end within ``HEAD_BYTES``."""
     system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    stream = system.open(location)
+    try:
+        ending = re.search(rb"\r\n?|\n", stream.readNBytes(HEAD_BYTES))
+    finally:
+        stream.close()
+    return ending[0].decode() if ending else "\n"
 
 
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:

@@ -1,8 +1,13 @@
 """Reading a delivery: a folder with ``<table>.csv`` for each raw table, as one file or a folder of parts."""
 
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql_text import quoted, text_literal
+from riskloom.operators.actions import collect_summary, map_concurrently
+from riskloom.operators.frames import union_all
 from riskloom.sources import files
 from riskloom.sources.catalog import raw_table
 from riskloom.sources.outputs import CSV_DIALECT
@@ -14,6 +19,7 @@ MISSING_MARKERS = (
 )
 SPLIT_SETTING = "spark.riskloom.csv.splitAboveBytes"
 DEFAULT_SPLIT_BYTES = 64 * 2**20
+MAX_LARGE_FILES = 2_000_000
 
 
 def delivered_path(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -32,29 +38,56 @@ def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = delivered_path(spark, folder, name)
     if path is None:
         raise FileNotFoundError(f"The delivery in {folder} has no {name}.csv")
-    header = [column.lower() for column in spark.read.options(**CSV_DIALECT).csv(path).columns]
+    found = spark.read.options(**CSV_DIALECT).csv(path)
+    header = [column.lower() for column in found.columns]
     if not header:
         raise ValueError(f"{path} has no header")
-    fields = (
-        spark.read.schema(", ".join(f"{quoted(column)} string" for column in header))
-        .options(**CSV_DIALECT, multiLine=_may_span_lines(spark, path), enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-    )
+    fields = _text_fields(spark, path, header, found.inputFiles())
     declared = raw_table(name).columns
     types = declared | _observed_types(fields, [column for column in header if column not in declared])
     return fields.selectExpr(*(_typed(column, types[column]) for column in header))
 
 
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether records can hold line breaks, in which case each file must be read by a single task.
+def _text_fields(spark: SparkSession, path: str, header: list[str], uris: list[str]) -> DataFrame:
+    """All records as text, with each file read in the way that suits it.
+
+    A file whose records may hold line breaks must be read by a single task, and its line end must be named, or the
+    parser would also rewrite the line ends inside quotes.
+    """
+    splittable = _splittable_files(spark, path)
+
+    def line_end(uri: str) -> str | None:
+        return None if _file_name(uri) in splittable else files.first_line_end(spark, unquote(uri))
+
+    def scan(ending: str | None) -> DataFrame:
+        reader = spark.read.schema(", ".join(f"{quoted(column)} string" for column in header))
+        whole_files = {"multiLine": True, "lineSep": ending} if ending else {}
+        return reader.options(**CSV_DIALECT, **whole_files, enforceSchema=False, mode="FAILFAST").csv(path)
+
+    by_ending = defaultdict(list)
+    for uri, ending in zip(uris, map_concurrently(spark, line_end, uris)):
+        by_ending[ending].append(text_literal(_file_name(uri)))
+    if len(by_ending) == 1:
+        return scan(*by_ending)
+    return union_all(scan(end).where(f"_metadata.file_name IN ({', '.join(own)})") for end, own in by_ending.items())
+
+
+def _file_name(uri: str) -> str:
+    return uri.rpartition("/")[2]
+
+
+def _splittable_files(spark: SparkSession, path: str) -> set[str]:
+    """The names of the large files in which no line ends inside quotes.
 
-    For large files a parallel scan for lines with an open quote is worth its price: without any, the files
-    are split over the cluster. Free text with line breaks should be delivered as many part files.
+    For them a parallel scan is worth its price. Free text with line breaks should be delivered as many part files.
     """
-    if files.mean_file_bytes(spark, path) <= int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES))):
-        return True
-    open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(open_quote).isEmpty()
+    limit = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+    if files.total_bytes(spark, path) <= limit:
+        return set()
+    open_quote = """(length(value) - length(replace(value, '"'))) % 2 AS open_quote"""
+    lines = spark.read.text(path).where(f"_metadata.file_size > {limit}").selectExpr("_metadata.file_name", open_quote)
+    verdicts = collect_summary(lines.groupBy("file_name").max("open_quote"), "large files", MAX_LARGE_FILES)
+    return {name for name, has_open_quote in verdicts if not has_open_quote}
 
 
 def _is_value(column: str) -> str:

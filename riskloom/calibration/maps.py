@@ -30,6 +30,9 @@ def fit_maps(
 
 def calibrated(maps: Mapping[Hashable, CalibrationMap], group: str, score: str = "score") -> Column:
     """A row's score through the map of its group; null where the group has no map."""
+    if maps and all(isinstance(fitted, Sigmoid) for fitted in maps.values()):
+        margins = (F.when(F.col(group) == key, F.col(score) * own.slope + own.intercept) for key, own in maps.items())
+        return 1 / (1 + F.exp(-F.coalesce(*margins)))
 
     @F.pandas_udf("double")
     def apply_map(keys: pd.Series, scores: pd.Series) -> pd.Series:

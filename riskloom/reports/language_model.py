@@ -4,7 +4,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from http.client import HTTPException
 
@@ -20,9 +20,6 @@ URL_SETTING = "spark.riskloom.languageModel.url"
 NAME_SETTING = "spark.riskloom.languageModel.name"
 CONCURRENCY_SETTING = "spark.riskloom.languageModel.concurrency"
 DEFAULT_MODEL = "qwen2.5:7b"
-# After this many failures in a row a task tries only one prompt in a hundred, until the endpoint answers again.
-MAX_CONSECUTIVE_FAILURES = 5
-PROBE_EVERY = 100
 
 
 class LanguageModelError(RuntimeError):
@@ -98,30 +95,21 @@ class LanguageModel:
 def ask(reports: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each report's ``reply`` or ``reply_error``. Failed explanations are not sent to the model.
 
-    Replies cost money and differ from call to call, so they are stored before anything reads them.
+    Unless the endpoint is unavailable from the start, every other prompt is sent and keeps its own error. Replies
+    cost money and differ from call to call, so they are stored before anything reads them.
     """
     if reason := model.unavailability():
         return reports.withColumn("reply_error", F.lit(reason))
 
+    def one(prompt: str | None) -> tuple[str | None, str | None]:
+        try:
+            return None if prompt is None else model.complete(prompt), None
+        except LanguageModelError as failure:
+            return None, f"Language model generation failed: {failure}"
+
     @F.pandas_udf("reply string, reply_error string")
-    def answer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        unanswered, last_error = 0, None
-
-        def one(prompt: str | None) -> tuple[str | None, str | None]:
-            nonlocal unanswered, last_error
-            if prompt is None:
-                return None, None
-            if unanswered < MAX_CONSECUTIVE_FAILURES or unanswered % PROBE_EVERY == 0:
-                try:
-                    reply, unanswered = model.complete(prompt), 0
-                    return reply, None
-                except LanguageModelError as failure:
-                    last_error = f"Language model generation failed: {failure}"
-            unanswered += 1
-            return None, last_error
-
-        for prompts in batches:
-            yield pd.DataFrame([one(prompt) for prompt in prompts], columns=["reply", "reply_error"])
+    def answer(prompts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(prompt) for prompt in prompts], columns=["reply", "reply_error"])
 
     prompted = with_prompts(reports.repartition(model.concurrency) if model.concurrency else reports)
     asked = answer.asNondeterministic()(F.when(F.col("explanation_generated"), F.col("prompt")))

@@ -25,6 +25,7 @@ from riskloom.evaluation.curves import threshold_grid
 from riskloom.explain.importance import DEFAULT_SAMPLE_SIZE
 from riskloom.explain.payloads import DEFAULT_TOP_K
 from riskloom.explain.selection import COHORTS, DEFAULT_COHORT_SIZE
+from riskloom.modeling.binning import DEFAULT_BINS
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.model import Model
 from riskloom.modeling.publishing import OOF_PREDICTIONS
@@ -37,6 +38,7 @@ from riskloom.plans.explanations import ExplanationOptions, explain_model
 from riskloom.plans.full_run import STAGES, FullRun
 from riskloom.plans.interim import convert_delivery
 from riskloom.plans.matrices import build_matrices
+from riskloom.plans.new_applicants import report_applicants
 from riskloom.plans.reporting import ReportOptions, write_reports
 from riskloom.plans.request_log import answer_request_log
 from riskloom.plans.run_folder import RunFolder
@@ -47,6 +49,9 @@ from riskloom.reports.assembly import report_totals
 from riskloom.reports.cases import AUTO
 from riskloom.reports.language_model import DEFAULT_MODEL, LanguageModel
 from riskloom.reports.narratives import REPORT_TYPES
+from riskloom.reports.store import ReportStore
+from riskloom.serving.backfill import backfill_reports
+from riskloom.serving.report_service import serve_reports
 from riskloom.serving.retrieval import explanation_lookup
 from riskloom.session import get_session
 from riskloom.sources.catalog import RAW_TABLES, read_tables
@@ -75,6 +80,7 @@ def _switch(help_text: str) -> dict:
     return {"action": "store_true", "help": help_text}
 
 
+_COHORT_OPTIONS = [f"{cohort.replace('_', '-')}-cases" for cohort in COHORTS]
 OPTIONS = {
     "delivery": _path("folder with the eight raw CSV tables"),
     "input": _path("folder or table to read"),
@@ -85,6 +91,7 @@ OPTIONS = {
     "matrices": _path("folder that build-features wrote"),
     "families": _some_of(FAMILIES, "model families"),
     "folds": _number(DEFAULT_FOLDS, "cross-validation folds"),
+    "bins": _number(DEFAULT_BINS, "bins per feature, one of them for missing values"),
     "seed": _number(DEFAULT_SEED, "seed of all random choices"),
     "threshold": _number(DEFAULT_THRESHOLD, "probability from which a default is predicted"),
     "threshold-grid": {"nargs": 3, "type": float, "default": [], "help": "lowest, highest and step of the thresholds"},
@@ -99,6 +106,7 @@ OPTIONS = {
     "sample-size": _number(DEFAULT_SAMPLE_SIZE, "applicants sampled for global importance"),
     "top-k": _number(DEFAULT_TOP_K, "features per list"),
     "cohort-size": _number(DEFAULT_COHORT_SIZE, "cases per cohort"),
+    **{option: {"type": int, "help": "cases of this cohort (default --cohort-size)"} for option in _COHORT_OPTIONS},
     "explanations": _path("Parquet table of lines, JSON Lines file, or folder that generate-explanations wrote"),
     "report-types": _some_of(REPORT_TYPES, "report types"),
     "source": {"choices": (AUTO, *EXPLANATION_METHODS), "help": "report on one method's lines (default all)"},
@@ -111,10 +119,12 @@ OPTIONS = {
     "no-fallback": _switch("fail instead of using the deterministic text"),
     "layout": {"choices": ("run", "tables"), "default": "run", "help": "a run folder, or a folder of tables"},
     "requests": _path("Parquet table of requests"),
+    "reports": _path("folder that generate-risk-reports wrote; an absent one is an empty store"),
     "stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to run"},
     "follow": _switch("keep running instead of stopping once caught up"),
 }
-_MODELLING = "matrices output overwrite families folds seed threshold"
+_MODELLING = "matrices output overwrite families folds bins seed threshold"
+_EXPLAINING = f"methods sample-size top-k cohort-size {' '.join(_COHORT_OPTIONS)}"
 _NARRATION = "report-types limit language-model-url language-model timeout retries concurrency no-fallback"
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
@@ -157,16 +167,16 @@ def build_features(spark, args):
 def train_baselines(spark, args):
     """Cross-validate the model families at their baseline settings."""
     settings = {family: BASELINE_SETTINGS[family] for family in args.families}
-    matrices = Matrices.read(spark, args.matrices, args.folds, args.seed)
+    matrices = Matrices.read(spark, args.matrices, folds=args.folds, seed=args.seed, bins=args.bins)
     _show(_records(train_baseline_models(matrices, _outputs(spark, args), settings, args.threshold)))
 
 
-@command(f"{_MODELLING} trials calibration baselines")
+@command(f"{_MODELLING} trials calibration baselines threshold-grid")
 def tune_models(spark, args):
     """Tune and calibrate the model families, and publish the best candidate."""
     baselines = spark.read.parquet(f"{args.baselines}/{OOF_PREDICTIONS}") if args.baselines else None
-    matrices = Matrices.read(spark, args.matrices, args.folds, args.seed)
-    choices = (args.families, args.trials, args.calibration, args.threshold)
+    matrices = Matrices.read(spark, args.matrices, folds=args.folds, seed=args.seed, bins=args.bins)
+    choices = (args.families, args.trials, args.calibration, args.threshold, threshold_grid(*args.threshold_grid))
     _show(_records(tune_and_publish(matrices, _outputs(spark, args), baselines, *choices)))
 
 
@@ -177,11 +187,10 @@ def evaluate(spark, args):
     _show(_records(evaluate_best_tuned(predictions, _outputs(spark, args), args.threshold, grid)))
 
 
-@command("predictions candidate applicants model output overwrite methods sample-size top-k cohort-size seed threshold")
+@command(f"predictions candidate applicants model output overwrite {_EXPLAINING} seed threshold")
 def generate_explanations(spark, args):
     """Explain a model for representative applicants, and globally."""
-    sizes = dict.fromkeys(COHORTS, args.cohort_size)
-    options = ExplanationOptions(args.methods, args.sample_size, args.top_k, args.seed, sizes)
+    options = _explanation_options(args)
     inputs = (spark.read.parquet(args.predictions), args.candidate, _applicants(spark, args, "train"))
     _show(_records(explain_model(*inputs, _model(spark, args), _outputs(spark, args), options, args.threshold)))
 
@@ -204,10 +213,11 @@ def verify_artifacts(spark, args):
     return audit.passed
 
 
-@command(f"delivery output stop-after trials folds seed threshold {_NARRATION}")
+@command(f"delivery output stop-after trials folds bins seed threshold threshold-grid {_EXPLAINING} {_NARRATION}")
 def run(spark, args):
     """Run or resume every stage from raw CSV files to audited reports."""
-    choices = {name: getattr(args, name) for name in ("trials", "folds", "seed", "threshold")}
+    choices = {name: getattr(args, name) for name in ("trials", "folds", "bins", "seed", "threshold")}
+    choices |= {"threshold_grid": threshold_grid(*args.threshold_grid), "explanations": _explanation_options(args)}
     stages = FullRun(args.delivery, RunFolder(spark, args.output), reports=_report_options(args, AUTO), **choices)
     progress = _records(stages.resume(args.stop_after))
     _show(progress)
@@ -222,6 +232,13 @@ def score(spark, args):
     _show(_records(stored.groupBy("predicted_label").count()))
 
 
+@command(f"applicants model output overwrite threshold top-k {_NARRATION}")
+def report_new_applicants(spark, args):
+    """Score, explain and report on every applicant of a table."""
+    inputs = (_applicants(spark, args, "test"), _model(spark, args), _outputs(spark, args))
+    _show(report_totals(report_applicants(*inputs, _report_options(args, None), args.threshold, args.top_k)))
+
+
 @command("requests model explanations output overwrite threshold")
 def answer_requests(spark, args):
     """Answer a log of score, explanation and report requests."""
@@ -229,6 +246,20 @@ def answer_requests(spark, args):
     _show(_records(answer_request_log(log, _model(spark, args), lines, _outputs(spark, args), args.threshold)))
 
 
+@command("requests reports output overwrite")
+def serve_stored_reports(spark, args):
+    """Answer a log of report requests with the texts of the stored reports."""
+    answers = serve_reports(spark.read.parquet(args.requests), ReportStore(spark, args.reports), _outputs(spark, args))
+    _show(_records(answers.where("position <= 1").groupBy("outcome").count()))
+
+
+@command("requests explanations reports output overwrite")
+def backfill_missing_reports(spark, args):
+    """Add the reports that callers asked for in vain to the stored reports."""
+    log, lines = spark.read.parquet(args.requests), read_explanations(spark, args.explanations)
+    _show({"added_reports": backfill_reports(log, lines, ReportStore(spark, args.reports), _outputs(spark, args))})
+
+
 @command("input output follow")
 def stream_installment_features(spark, args):
     """Keep repayment features current while payment files arrive."""
@@ -290,6 +321,12 @@ def _applicants(spark: SparkSession, args, split: str) -> DataFrame:
     return table.where(f"{SPLIT} = '{split}'") if SPLIT in table.columns else table
 
 
+def _explanation_options(args) -> ExplanationOptions:
+    stated = {cohort: getattr(args, f"{cohort}_cases") for cohort in COHORTS}
+    sizes = {cohort: args.cohort_size if size is None else size for cohort, size in stated.items()}
+    return ExplanationOptions(args.methods, args.sample_size, args.top_k, args.seed, sizes)
+
+
 def _report_options(args, source: str | None) -> ReportOptions:
     url = args.language_model_url
     model = LanguageModel(

@@ -123,7 +123,7 @@ def surrogate_explanations(spark: SparkSession, data_dir: str, candidate: str =
     cases, surrogate = concurrently(
         spark,
         lambda: with_model_inputs(_cases(spark, data_dir, candidate), train, model),
-        lambda: Surrogate.of(model, train),
+        lambda: Surrogate.of(model, train, screen=False),
     )
     fitted = materialize(surrogate.explain_cases(cases))
     failed = fitted.where("failure_reason IS NOT NULL").select(APPLICANT, "cohort_name", "failure_reason")

@@ -4,19 +4,26 @@ A declared ``from_json`` schema cannot tell an absent field from a null one, or
 value of the wrong type spoils the record. Variants keep those differences.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _JSON_INTEGER = r"\A-?[0-9]+\z"
+# How a variant prints a number that it could keep only as a double.
+_ROUNDED = r"(?:E[0-9]+|Infinity)\z"
 
 
-def parse(text: Column) -> Column:
+def parse(spark: SparkSession, text: Column) -> Column:
     """A variant if the text is exactly one standard JSON value, else null.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first
     element of an array whose second element must be a seal derived from the text itself.
+
+    Standard JSON may repeat a field, of which the last counts. Spark rejects that unless a session setting allows it,
+    and has no option per call, so the setting is switched on in the session that will run the expression.
     """
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     return _using(sealed, lambda pair: F.when(text_at(pair, "$[1]") == seal, at(pair, "$[0]")))
@@ -47,6 +54,16 @@ def text_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 
 
+def identifier_at(value: Column, text: Column, path: str) -> Column:
+    """:func:`text_at`, except that an integer too long for a variant keeps all its digits, read from the ``text``."""
+
+    def exact(rounded: Column) -> Column:
+        digits = F.when(rounded.rlike(_ROUNDED), _matching(F.get_json_object(text, path), _JSON_INTEGER))
+        return F.coalesce(digits, rounded)
+
+    return _using(text_at(value, path), exact)
+
+
 def string_at(value: Column, path: str) -> Column:
     """The text of a JSON string; null for every other type."""
     return F.when(F.schema_of_variant(at(value, path)) == "STRING", text_at(value, path))

@@ -23,7 +23,7 @@ def text_array(texts: Iterable[str]) -> str:
 
 
 def double_array(numbers: Iterable[float]) -> str:
-    return f"array({', '.join(map(double_literal, numbers))})"
+    return f"cast(array({', '.join(map(double_literal, numbers))}) AS array<double>)"
 
 
 def column_array(names: Iterable[str], element_type: str = "double") -> str:

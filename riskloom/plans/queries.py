@@ -1,22 +1,29 @@
 """Whole stages run on a folder of Parquet tables. Their outputs go to a fresh folder of the scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.conventions import APPLICANT, DEFAULT_CANDIDATE
 from riskloom.evaluation.scores import CANDIDATE
+from riskloom.explain.selection import ABSENT_CASE
+from riskloom.modeling.cross_validation import fit_on_all_rows
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.model import Model
 from riskloom.modeling.publishing import OOF_PREDICTIONS
+from riskloom.modeling.settings import BASELINE_SETTINGS
 from riskloom.plans.baselines import train_baseline_models
 from riskloom.plans.evaluation import evaluate_best_tuned
-from riskloom.plans.explanations import explain_model
+from riskloom.plans.explanations import explain_by_surrogates, explain_model
 from riskloom.plans.matrices import build_matrices
+from riskloom.plans.new_applicants import report_applicants
 from riskloom.plans.reporting import ReportOptions, write_reports
 from riskloom.plans.request_log import answer_request_log
 from riskloom.plans.tuning import tune_and_publish
 from riskloom.reports.assembly import REPORT_KEY
 from riskloom.reports.language_model import LanguageModel
 from riskloom.reports.queries import stored_lines
+from riskloom.reports.store import ReportStore
+from riskloom.serving.report_service import serve_reports
 from riskloom.sources.catalog import read_table, read_tables
 from riskloom.sources.outputs import Outputs
 
@@ -60,6 +67,23 @@ def generate_explanations(spark: SparkSession, data_dir: str, candidate: str = D
     )
 
 
+def screened_matrix_explanations(
+    spark: SparkSession, data_dir: str, candidate: str = DEFAULT_CANDIDATE, family: str = "leafwise"
+) -> DataFrame:
+    """Local surrogates of a freshly fitted model for the selected cases, over the stable features of the matrix."""
+    matrices, outputs = Matrices.from_raw_tables(spark, data_dir), Outputs.fresh(spark, "screened-explanations")
+    fit_on_all_rows(matrices.dataset, BASELINE_SETTINGS[family]).save(outputs.within("model"))
+    model, predictions = Model.load(spark, outputs.path("model")), read_table(spark, data_dir, "stored_predictions")
+    fitted = explain_by_surrogates(predictions, candidate, matrices.train, model, outputs)
+    return fitted.where(~F.col("failure_reason").eqNullSafe(ABSENT_CASE)).select(
+        *(APPLICANT, "cohort_name", "selection_rank"),
+        F.isnull("failure_reason").alias("explanation_generated"),
+        *("removed_features", "kept_count"),
+        F.coalesce(F.transform("terms", lambda term: term.dropFields("bin")), F.array()).alias("contributions"),
+        *("intercept", "local_prediction", "fit_score"),
+    )
+
+
 def generate_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three deterministic reports with stable ids for every case; written as JSON Lines and as CSV."""
     return write_reports(stored_lines(spark, data_dir), Outputs.fresh(spark, "reports")).select(
@@ -68,6 +92,25 @@ def generate_risk_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three reports with their evidence for every unlabelled applicant; scores and explanations are written too."""
+    model, applications = Model.in_service(spark, data_dir), read_table(spark, data_dir, "application_test")
+    return report_applicants(applications, model, Outputs.fresh(spark, "new-applicants")).selectExpr(
+        *(f"line_id AS {APPLICANT}", "report_type", "ordinal", "report_id"),
+        *("predicted_probability", "predicted_label", "supporting_features", "generated_text"),
+    )
+
+
+def serve_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all reports, then answer every report request from what is stored: one row per request and report."""
+    outputs, log = Outputs.fresh(spark, "report-service"), read_table(spark, data_dir, "api_requests")
+    write_reports(stored_lines(spark, data_dir), outputs)
+    return serve_reports(log, ReportStore(spark, outputs.folder), outputs).select(
+        *("request_id", "position", "outcome", "applicant_id", "report_id", "report_type", "method"),
+        *("generated_text", "fallback_generated", "failure_reason"),
+    )
+
+
 def language_model_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three narratives per case from the language model in ``spark.riskloom.languageModel.url``.
 

@@ -7,6 +7,8 @@ from riskloom.conventions import DEFAULT_THRESHOLD
 from riskloom.modeling.model import Model
 from riskloom.operators.actions import concurrently
 from riskloom.operators.frames import union_all
+from riskloom.reports.assembly import per_report_type
+from riskloom.reports.cases import cases_of, parse_lines
 from riskloom.serving import retrieval, scoring
 from riskloom.serving.requests import EXPLAIN, RISK_REPORT, SCORE, distinct_requests
 from riskloom.sources.outputs import Outputs
@@ -17,7 +19,10 @@ OUTPUTS = ("scores", "explanations.parquet", "reports.parquet")
 def answer_request_log(
     log: DataFrame, model: Model, lines: DataFrame, outputs: Outputs, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Write the answers of all three endpoints; returns the number of requests per endpoint and outcome."""
+    """Write the answers of all three endpoints; returns the number of requests per endpoint and outcome.
+
+    A report request is answered with the number of its reports. Their texts are served from a report store.
+    """
     outputs.claim(OUTPUTS)
 
     def scores() -> DataFrame:
@@ -31,8 +36,10 @@ def answer_request_log(
         return stored.selectExpr(f"'{EXPLAIN}' AS endpoint", "outcome")
 
     def reports() -> DataFrame:
-        answers = retrieval.report_answers(distinct_requests(log, RISK_REPORT), retrieval.report_ids(lines))
-        return outputs.parquet("reports.parquet", answers).selectExpr(f"'{RISK_REPORT}' AS endpoint", "outcome")
+        possible = per_report_type(cases_of(parse_lines(lines)))
+        answers = retrieval.report_outcomes(distinct_requests(log, RISK_REPORT), possible)
+        stored = outputs.parquet("reports.parquet", answers.select("request_id", "outcome", "report_count"))
+        return stored.selectExpr(f"'{RISK_REPORT}' AS endpoint", "outcome")
 
     outcomes = union_all(concurrently(outputs.spark, scores, explanations, reports))
     return outcomes.groupBy("endpoint", "outcome").agg(F.count("*").alias("request_count"))

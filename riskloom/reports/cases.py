@@ -20,9 +20,9 @@ ERROR_COLUMNS = ("line_id", "source_method", "error_code", "line_text")
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per non-blank line: its typed fields, or an ``error_code`` together with the ``line_text``."""
     text, payload = F.col("line_text"), F.col("payload")
-    parsed = with_costly_column(lines.where(~is_blank(text)), "payload", json.parse(text))
+    parsed = with_costly_column(lines.where(~is_blank(text)), "payload", json.parse(lines.sparkSession, text))
 
-    applicant = json.text_at(payload, "$.applicant_id")
+    applicant = json.identifier_at(payload, text, "$.applicant_id")
     probability, threshold = (json.number_at(payload, f"$.{name}") for name in ("predicted_probability", "threshold"))
     error = (
         F.when(payload.isNull(), "invalid_json")

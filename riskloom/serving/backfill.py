@@ -1,19 +1,30 @@
-"""Explaining, in one batch, the applicants whom callers asked about in vain."""
+"""Making, in one batch, the explanations and the reports that callers asked for in vain."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.conventions import APPLICANT, DEFAULT_THRESHOLD, SPLIT
+from riskloom.conventions import APPLICANT, DEFAULT_THRESHOLD, EXPLANATION_METHODS, SPLIT
 from riskloom.explain.local import shapley_explanations, shapley_payloads
 from riskloom.explain.payloads import DEFAULT_TOP_K
+from riskloom.functions.sql_text import text_array
 from riskloom.modeling.encoding import INPUTS
 from riskloom.modeling.model import Model
 from riskloom.operators.frames import union_all
+from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import row_numbers
-from riskloom.reports.cases import AUTO
-from riskloom.serving.requests import EXPLAIN, distinct_requests
-from riskloom.serving.retrieval import NOT_FOUND, explanation_answers, explanation_lookup
-from riskloom.sources.outputs import KEEP_NULL_FIELDS
+from riskloom.reports.assembly import REPORT_KEY, identified_reports
+from riskloom.reports.cases import AUTO, cases_of, parse_lines
+from riskloom.reports.narratives import NO_LANGUAGE_MODEL, REPORT_TYPES
+from riskloom.reports.store import ReportStore, finished_reports, provenance
+from riskloom.serving.requests import EXPLAIN, RISK_REPORT, distinct_requests
+from riskloom.serving.retrieval import ALL_TYPES, NOT_FOUND, explanation_answers, explanation_lookup, report_outcomes
+from riskloom.sources.outputs import KEEP_NULL_FIELDS, Outputs
+from riskloom.sources.scratch import Workspace
+
+UNMET_REQUESTS = "unmet_requests.jsonl"
+UNKNOWN_SOURCE = "The requested explanation source is unknown"
+NO_CASE = "The applicant has no usable explanation in the requested source"
+NO_FALLBACK = f"The request allows no fallback: {NO_LANGUAGE_MODEL}"
 
 
 def explain_missing(
@@ -54,3 +65,39 @@ def merge_explanations(
     numbered = row_numbers(fresh, [], ["applicant_id"])
     appended = numbered.selectExpr(f"{last_line} + row_number AS line_id", "'shap' AS source_method", "line_text")
     return union_all([lines, appended])
+
+
+def backfill_reports(log: DataFrame, lines: DataFrame, reports: ReportStore, outputs: Outputs) -> int:
+    """Add to the store the reports that callers missed and allowed to be generated; returns how many.
+
+    A request asks for its types of the applicant's first case in the source that it names, or in the preferred source
+    that has one. The texts are the deterministic ones, and the ids those of a full report run on these lines. Requests
+    that cannot be met are written to ``outputs`` with their reason. A second run finds nothing to add.
+    """
+    outputs.claim([UNMET_REQUESTS])
+    with Workspace(outputs.spark, "report-backfill") as work:
+        cases = work.store(cases_of(parse_lines(lines)))
+        outcomes = report_outcomes(distinct_requests(log, RISK_REPORT), reports.read())
+        wishes = work.store(_with_cases(outcomes.where(f"outcome = '{NOT_FOUND}' AND may_generate"), cases))
+        outputs.json_lines(UNMET_REQUESTS, wishes.where("reason IS NOT NULL").drop("line_id"))
+
+        types = f"explode(if(wanted = '{ALL_TYPES}', {text_array(REPORT_TYPES)}, array(wanted))) AS report_type"
+        asked = wishes.where("reason IS NULL").selectExpr("line_id", types)
+        demand = asked.groupBy(*REPORT_KEY).agg(F.count("*").alias("request_count"))
+        added = work.store(finished_reports(identified_reports(cases).join(demand, list(REPORT_KEY)), provenance()))
+        reports.add(added)
+        return added.count()
+
+
+def _with_cases(missed: DataFrame, cases: DataFrame) -> DataFrame:
+    """Each request with the ``line_id`` of the case that it asks for, or the ``reason`` why it gets none."""
+    firsts = [f"min(line_id) FILTER (WHERE source_method = '{name}') AS {name}" for name in EXPLANATION_METHODS]
+    known = Lookup.of(cases.groupBy("applicant_id").agg(*map(F.expr, firsts)), ["applicant_id"]).join(missed)
+    preferences = ", ".join(f"if(source IN ('{AUTO}', '{name}'), {name}, NULL)" for name in EXPLANATION_METHODS)
+    reason = (
+        F.when(F.isnull("source"), UNKNOWN_SOURCE)
+        .when(F.isnull("line_id"), NO_CASE)
+        .when(~F.col("may_fall_back"), NO_FALLBACK)
+    )
+    chosen = known.withColumn("line_id", F.expr(f"coalesce({preferences})"))
+    return chosen.select("request_id", "applicant_id", "wanted", "line_id", reason.alias("reason"))

@@ -35,11 +35,19 @@ def distinct_requests(log: DataFrame, endpoint: str) -> DataFrame:
 
 def parse_bodies(requests: DataFrame, endpoint: str) -> DataFrame:
     """Parse ``body`` into a variant, and add ``applicant_id`` as text and ``is_well_formed``."""
-    body = F.col("body")
+    text, body = F.col("body"), F.col("parsed")
     stray = F.array_except(F.map_keys(json.fields_at(body)), F.expr(text_array(ALLOWED_FIELDS[endpoint])))
-    return with_costly_column(requests, "body", json.parse(body)).withColumns(
-        {"applicant_id": json.text_at(body, "$.applicant_id"), "is_well_formed": F.array_size(stray).eqNullSafe(0)}
-    )
+    fields = {
+        "applicant_id": json.identifier_at(body, text, "$.applicant_id"),
+        "is_well_formed": F.array_size(stray).eqNullSafe(0),
+    }
+    parsed = with_costly_column(requests, "parsed", json.parse(requests.sparkSession, text))
+    return parsed.withColumns(fields).drop("body").withColumnRenamed("parsed", "body")
+
+
+def is_stated(field: str, value: bool) -> Column:
+    """Whether a field of the parsed body is exactly this JSON boolean."""
+    return json.boolean_at(F.col("body"), f"$.{field}").eqNullSafe(value)
 
 
 def choice(field: str, options: Sequence[str], default: str) -> Column:

@@ -1,7 +1,7 @@
-"""Answering ``/explain`` and ``/risk-report`` requests from stored explanations.
+"""Answering ``/explain`` and ``/risk-report`` requests from stored explanations and reports.
 
-The stored side is reduced to one row per applicant before it meets the requests, so an applicant who is both
-explained and asked about very often never yields all the pairs.
+The stored side is reduced to one row per key before it meets the requests, so an applicant who is both explained and
+asked about very often is spread over the tasks like any other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,31 +9,47 @@ from pyspark.sql import functions as F
 
 from riskloom.conventions import EXPLANATION_METHODS
 from riskloom.functions import json_values as json
+from riskloom.functions.sql_text import text_array
 from riskloom.operators.frames import with_costly_column
 from riskloom.operators.lookup import Lookup
+from riskloom.operators.running import row_numbers
 from riskloom.reports.assembly import identified_reports
 from riskloom.reports.cases import AUTO, cases_of, parse_lines
 from riskloom.reports.narratives import REPORT_TYPES
-from riskloom.serving.requests import EXPLAIN, INVALID_REQUEST, RISK_REPORT, choice, parse_bodies
+from riskloom.serving.requests import EXPLAIN, INVALID_REQUEST, RISK_REPORT, choice, is_stated, parse_bodies
 from riskloom.sources.scratch import materialize
 
 ALL_TYPES = "all"
 NOT_FOUND = "not_found"
 ANSWER_COLUMNS = ("request_id", "outcome", "resolved_method", "line_id", "cohort_name", "payload")
+REPORT_FIELDS = (
+    "report_id", "report_type", "method", "generated_text", "fallback_generated", "failure_reason", "generated_at"
+)
+PAGE_REPORTS = 100
+_REPORT_KEYS = ("applicant_id", "wanted")
 
 
 def first_payloads(lines: DataFrame) -> DataFrame:
     """Per method and applicant, the payload with the lowest ``line_id`` and the number of payloads.
 
-    A payload is any JSON object with an ``applicant_id``, which is compared as text. Works on streams too.
+    A payload is any JSON object with an ``applicant_id``, which is compared as text.
     """
-    parsed = with_costly_column(lines, "parsed", json.parse(F.col("line_text")))
-    fields = {name: json.text_at(F.col("parsed"), f"$.{name}") for name in ("applicant_id", "cohort_name")}
-    grouped = parsed.withColumns(fields).where("applicant_id IS NOT NULL").groupBy("source_method", "applicant_id")
-    first = F.expr("min(struct(line_id, cohort_name, line_text AS payload)) AS first")
-    return grouped.agg(first, F.count("*").alias("payload_count")).select(
-        "source_method", "applicant_id", "first.*", "payload_count"
-    )
+    text, value = F.col("line_text"), F.col("parsed")
+    fields = {
+        "applicant_id": json.identifier_at(value, text, "$.applicant_id"),
+        "cohort_name": json.text_at(value, "$.cohort_name"),
+        "payload": text,
+        "payload_count": F.lit(1),
+    }
+    parsed = with_costly_column(lines, "parsed", json.parse(lines.sparkSession, text))
+    return merge_first_payloads(parsed.withColumns(fields).where("applicant_id IS NOT NULL"))
+
+
+def merge_first_payloads(parts: DataFrame) -> DataFrame:
+    """Combine the :func:`first_payloads` of several sets of lines, in any order."""
+    first = F.expr("min(struct(line_id, cohort_name, payload)) AS first")
+    merged = parts.groupBy("source_method", "applicant_id").agg(first, F.sum("payload_count").alias("payload_count"))
+    return merged.select("source_method", "applicant_id", "first.*", "payload_count")
 
 
 def explanation_lookup(lines: DataFrame) -> Lookup:
@@ -49,7 +65,7 @@ def explanation_answers(requests: DataFrame, explanations: Lookup) -> DataFrame:
         "request_id",
         "applicant_id",
         choice("explanation_method", EXPLANATION_METHODS, AUTO).alias("method"),
-        json.boolean_at(F.col("body"), "$.allow_generate_if_missing").eqNullSafe(True).alias("may_generate"),
+        is_stated("allow_generate_if_missing", True).alias("may_generate"),
     )
     preferences = ", ".join(f"if(method IN ('{AUTO}', '{name}'), {name}, NULL)" for name in EXPLANATION_METHODS)
     matched = explanations.join(asked).withColumn("match", F.expr(f"coalesce({preferences})"))
@@ -62,22 +78,43 @@ def report_ids(lines: DataFrame) -> DataFrame:
     return identified_reports(materialize(cases))
 
 
+def report_outcomes(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each distinct request's ``outcome`` and ``report_count``, with what it ``wanted`` and what it allows."""
+    counts = _offers(reports).groupBy(*_REPORT_KEYS).agg(F.count("*").alias("report_count"))
+    matched = Lookup.of(counts, _REPORT_KEYS).join(_report_requests(requests))
+    return matched.select("*", _outcome("wanted", "report_count")).fillna(0, "report_count")
+
+
+def report_contents(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per distinct request and matching report, by ``position`` from 1; without a match, one at position 0.
+
+    Reports are joined in pages, so an applicant with very many reports and very many requests loads no single task.
+    """
+    asked = materialize(report_outcomes(requests, reports))
+    in_demand = Lookup.of(asked.where("report_count > 0").select(*_REPORT_KEYS).distinct(), _REPORT_KEYS)
+    offers = materialize(in_demand.join(_offers(reports), "left_semi"))
+    report = F.struct(F.col("row_number").cast("int").alias("position"), *REPORT_FIELDS)
+    pages = (
+        row_numbers(offers, _REPORT_KEYS, ["line_id", "type_order"])
+        .groupBy(*_REPORT_KEYS, F.expr(f"(row_number - 1) DIV {PAGE_REPORTS} AS page"))
+        .agg(F.collect_list(report).alias("reports"))
+    )
+    paged = asked.selectExpr("*", f"explode(sequence(0, greatest(report_count - 1, 0) DIV {PAGE_REPORTS})) AS page")
+    answers = Lookup.of(pages, [*_REPORT_KEYS, "page"]).join(paged.repartition("request_id", "page"))
+    named = f"if(outcome IN ('found', '{NOT_FOUND}'), applicant_id, NULL) AS applicant_id"
+    return answers.selectExpr("request_id", "outcome", named, "inline_outer(reports)").fillna(0, "position")
+
+
 def report_answers(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """For each distinct request, the ids of the applicant's reports of the requested types.
 
-    An answer is a single list, so each list is built once, and only if somebody asked for it.
+    An answer is a single list, so each list is built once, and only if somebody asked for it. For applicants whose
+    reports would not fit one list, use :func:`report_contents`.
     """
-    wanted = choice("report_type", REPORT_TYPES, ALL_TYPES).alias("wanted")
-    asked = materialize(parse_bodies(requests, RISK_REPORT).select("request_id", "applicant_id", wanted))
-    keys = ["applicant_id", "wanted"]
-    offers = reports.selectExpr(
-        "applicant_id",
-        f"explode(array(report_type, '{ALL_TYPES}')) AS wanted",
-        "struct(line_id, type_position, report_id) AS report",
-    )
-    in_demand = Lookup.of(asked.select(*keys).distinct(), keys).join(offers, "left_semi")
-    lists = in_demand.groupBy(*keys).agg(F.expr("sort_array(collect_list(report)).report_id AS ids"))
-    return Lookup.of(lists, keys).join(asked).select(
+    asked = materialize(_report_requests(requests))
+    in_demand = Lookup.of(asked.select(*_REPORT_KEYS).distinct(), _REPORT_KEYS).join(_offers(reports), "left_semi")
+    in_order = F.expr("sort_array(collect_list(struct(line_id, type_order, report_id))).report_id AS ids")
+    return Lookup.of(in_demand.groupBy(*_REPORT_KEYS).agg(in_order), _REPORT_KEYS).join(asked).select(
         "request_id",
         _outcome("wanted", "ids"),
         F.expr("coalesce(array_size(ids), 0) AS report_count"),
@@ -85,6 +122,23 @@ def report_answers(requests: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _report_requests(requests: DataFrame) -> DataFrame:
+    return parse_bodies(requests, RISK_REPORT).select(
+        "request_id",
+        "applicant_id",
+        choice("report_type", REPORT_TYPES, ALL_TYPES).alias("wanted"),
+        choice("explanation_method_source", EXPLANATION_METHODS, AUTO).alias("source"),
+        is_stated("allow_generate_if_missing", True).alias("may_generate"),
+        (~is_stated("allow_fallback", False)).alias("may_fall_back"),
+    )
+
+
+def _offers(reports: DataFrame) -> DataFrame:
+    """Every report under both names by which it can be ``wanted``: its own type, and all types."""
+    order = f"array_position({text_array(REPORT_TYPES)}, report_type) AS type_order"
+    return reports.selectExpr("*", order, f"explode(array(report_type, '{ALL_TYPES}')) AS wanted")
+
+
 def _outcome(valid_choice: str, match: str) -> Column:
     return (
         F.when(F.isnull(valid_choice), INVALID_REQUEST)

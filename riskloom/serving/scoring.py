@@ -45,10 +45,10 @@ def score_responses(requests: DataFrame, model: Model, threshold: float = DEFAUL
         .when(has_threshold & ~((stated > 0) & (stated < 1)).eqNullSafe(True), "invalid_threshold")
         .when(F.exists("values", F.isnull), "invalid_engineered_features")
     )
-    scored = parsed.withColumns(
+    accepted = F.isnull("error_code")
+    scored = parsed.withColumn("error_code", error).withColumns(
         {
-            "error_code": error,
-            "probability": model.prediction("values")["predicted_probability"],
+            "probability": model.prediction(F.when(accepted, F.col("values")))["predicted_probability"],
             "cutoff": F.coalesce(stated, F.lit(threshold)),
             "ignored": F.array_sort(F.array_except(F.map_keys(supplied), expected)),
             "wants_label": ~json.boolean_at(body, "$.include_prediction_label").eqNullSafe(False),
@@ -65,7 +65,6 @@ def score_responses(requests: DataFrame, model: Model, threshold: float = DEFAUL
         "ignored_features": F.array_size("ignored"),
         "warning": F.when(F.array_size("ignored") > 0, warning),
     }
-    accepted = F.isnull("error_code")
     answered = [F.when(accepted, value).alias(name) for name, value in answer.items()]
     return scored.select("request_id", "sent_at", "error_code", *answered)
 

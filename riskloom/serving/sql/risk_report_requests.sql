@@ -1,18 +1,3 @@
-WITH requests AS (
-    SELECT
-        request_id,
-        body ->> 'applicant_id' AS applicant,
-        if(json_exists(body, 'report_type'), body ->> 'report_type', 'all') AS wanted,
-        coalesce(wanted IN ('all', 'plain', 'underwriter', 'adverse-action') AND list_has_all(
-            [
-                'applicant_id', 'report_type', 'allow_generate_if_missing', 'explanation_method_source',
-                'allow_fallback', 'top_k'
-            ],
-            json_keys(body)
-        ), false) AS is_valid
-    FROM ${serving/parsed_requests}
-    WHERE endpoint = '/risk-report'
-)
 SELECT
     request_id,
     CASE
@@ -23,6 +8,6 @@ SELECT
     END AS outcome,
     count(report_id)::INT AS report_count,
     coalesce(list(report_id ORDER BY line_id, ordinal) FILTER (report_id IS NOT NULL), []) AS report_ids
-FROM requests LEFT JOIN ${plans/generate_risk_reports}
+FROM ${serving/report_requests} LEFT JOIN ${plans/generate_risk_reports}
     ON is_valid AND applicant = applicant_id AND wanted IN ('all', report_type)
 GROUP BY request_id, is_valid, applicant

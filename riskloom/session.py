@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature matrix alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Of a repeated JSON field the last counts; without this, the whole text is taken for invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The request streams remember every request id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,6 +11,7 @@ from riskloom.operators.running import row_numbers
 from riskloom.sources import files
 
 LINE_SCHEMA = "line_id bigint, source_method string, line_text string"
+EXPLANATION_SUMMARY = "explanation_summary.json"
 
 
 def payload_file(method: str) -> str:
@@ -20,7 +21,8 @@ def payload_file(method: str) -> str:
 def read_explanations(spark: SparkSession, path: str) -> DataFrame:
     """Lines from a Parquet table of them, from one JSON Lines file, or from a folder with a file per method.
 
-    A single file belongs to the method that its name mentions, or else to the preferred one.
+    A single file belongs to the method that its name mentions, or else to the preferred one. Where a folder has the
+    summary of an explanation run, only that run's methods are read, not the files that an earlier run left behind.
     """
     name = path.rstrip("/").rpartition("/")[2].lower()
     if name.endswith(".parquet"):
@@ -28,7 +30,10 @@ def read_explanations(spark: SparkSession, path: str) -> DataFrame:
     if name.endswith(".jsonl"):
         method = next((method for method in EXPLANATION_METHODS if method in name), EXPLANATION_METHODS[0])
         return read_lines(spark, {method: path})
-    paths = {method: f"{path}/{payload_file(method)}" for method in EXPLANATION_METHODS}
+    summary, current = f"{path}/{EXPLANATION_SUMMARY}", EXPLANATION_METHODS
+    if files.exists(spark, summary):
+        current = files.read_document(spark, summary)["explanations"]
+    paths = {method: f"{path}/{payload_file(method)}" for method in EXPLANATION_METHODS if method in current}
     present = {method: file for method, file in paths.items() if files.exists(spark, file)}
     if not present:
         raise FileNotFoundError(f"None of {list(paths.values())} exists")

@@ -2,6 +2,7 @@
 
 import json
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,14 @@ from riskloom.modeling.encoding import CategoryCodes
 from riskloom.modeling.forest import TREE_SCHEMA
 from riskloom.modeling.model import Model
 from riskloom.operators.frames import small_table
-from riskloom.plans.explanations import SUMMARY, ExplanationOptions, explain_model
+from riskloom.plans.explanations import SUMMARY, ExplanationOptions, explain_by_surrogates, explain_model
+from riskloom.plans.new_applicants import report_applicants
+from riskloom.plans.queries import generate_explanations, generate_risk_reports, report_new_applicants
 from riskloom.reports.queries import load_explanation_cases
 from riskloom.sources.catalog import read_table
-from tests.helpers import as_nodes, leaf, records, shapley_by_subsets, split, tree_worth
+from riskloom.sources.json_lines import read_explanations
+from riskloom.statements import statement
+from tests.helpers import as_nodes, leaf, records, shapley_by_subsets, split, sql_records, tree_worth
 
 
 def model_of(spark, trees):
@@ -219,3 +224,91 @@ def test_explanation_job_writes_payloads_that_reports_can_read(spark, small_dir,
     assert counts == dict.fromkeys(["shap", "lime"], {"generated": len(cases) - 1, "failed": 1})
     with pytest.raises(FileExistsError):
         explain_model(*job)
+
+
+def test_screened_surrogates_in_rank_order_replace_an_earlier_run(spark, outputs):
+    """The model splits on two constant columns too, and one applicant in 400 has the rare job that alone is risky."""
+    rows = [(n, "rare" if n == 0 else "usual", "same", 1.0, None, float(n % 5)) for n in range(400)]
+    train = small_table(spark, rows, "sk_id_curr bigint, a string, b string, flat double, void double, x double")
+    trees = [split("a", 0.5, True, leaf(40.0, 1), leaf(-40.0, 399))]
+    trees += [split(name, 0.5, True, leaf(0.0, 1), leaf(0.0, 1)) for name in ("b", "flat", "void", "x")]
+    model = Model(model_of(spark, map(as_nodes, trees)).ensemble, CategoryCodes.fit(train, ["a", "b"]))
+    scores = [(0, 1, 0.7), (1, 1, 0.8), (999, 1, 0.9), (3, 0, 0.1)]
+    predictions = small_table(spark, scores, "sk_id_curr bigint, target int, oof_pred_m double")
+    outputs.json_lines("shap_explanations.jsonl", predictions)
+
+    fitted = explain_by_surrogates(predictions, "m", train, model, replace(outputs, overwrite=True))
+    rare = fitted.where("sk_id_curr = 0").first()
+    assert (rare.removed_features, rare.kept_count) == (["b", "flat", "void"], 2)
+    assert [term.rule for term in rare.terms] == ["a=rare", "x <= 1.00"] and 0.75 < rare.terms[0].contribution < 1
+    payloads = [json.loads(line.line_text) for line in sorted(read_explanations(spark, outputs.folder).collect())]
+    assert [payload["applicant_id"] for payload in payloads] == [3, 999, 1, 0]
+    assert [payload["failure_reason"] for payload in payloads] == [None, ABSENT_CASE, None, None]
+    assert all(own["metadata"]["removed_feature_count"] == 3 for own in payloads)
+
+
+def test_surrogates_of_the_model_in_service_are_near_their_limit(spark, small_dir):
+    """The limit is stood in for by 60,000 draws that are made and fitted here, from the training rows themselves."""
+    model, random, draws = Model.in_service(spark, small_dir), np.random.default_rng(0), 60_000
+    train = without_placeholders(read_table(spark, small_dir, "application_train")).toPandas().set_index("sk_id_curr")
+    filled = train[list(model.features)].astype(float).pipe(lambda table: table.fillna(table.median()))
+    drawn_bins, values, own_bins = [], [], filled.copy()
+    for name, column in filled.items():
+        edges = np.unique(column.quantile([0.25, 0.5, 0.75]))
+        own_bins[name] = np.searchsorted(edges, column)
+        bins, bounds = random.choice(own_bins[name], draws), np.r_[column.min(), edges, column.max()]
+        mean, std = (column.groupby(own_bins[name]).agg(f)[bins].to_numpy() for f in ("mean", lambda v: v.std(ddof=0)))
+        tries = random.normal(mean, std, (20, draws))
+        fits = (tries >= bounds[bins] - 1e-9) & (tries <= bounds[bins + 1] + 1e-9)
+        drawn_bins.append(bins)
+        values.append(tries[fits.argmax(axis=0), np.arange(draws)])
+    scores = model.ensemble.predict(np.array(values).T)[1]
+    for applicant, terms in queries.surrogate_explanations(spark, small_dir).toPandas().groupby("sk_id_curr"):
+        same = np.array(drawn_bins).T == own_bins.loc[applicant].to_numpy()
+        root_weights = np.exp(-(~same).mean(axis=1) / 1.125 / 2)
+        design = np.c_[same[:, list(map(model.features.index, terms.feature_name))], np.ones(draws)]
+        limit = np.linalg.lstsq(design * root_weights[:, None], scores * root_weights)[0]
+        assert list(terms.contribution) == pytest.approx(limit[:-1], abs=0.06)
+
+
+def leading(contributions, sign, count):
+    ranked = sorted(contributions, key=lambda name: (-sign * contributions[name], name))
+    return [name for name in ranked if sign * contributions[name] > 0][:count]
+
+
+def test_the_explanation_query_lists_the_leading_features_of_every_selected_case(spark, small_dir):
+    trees = [row["nodes"] for row in records(read_table(spark, small_dir, "model_trees"))]
+    train = records(without_placeholders(read_table(spark, small_dir, "application_train")))
+    selected = sql_records(small_dir, statement("riskloom.explain", "representative_examples"))
+    cases = generate_explanations(spark, small_dir).collect()
+    assert sorted(case[:3] for case in cases) == sorted(
+        (row["sk_id_curr"], row["cohort_name"], row["selection_rank"]) for row in selected
+    )
+    for case in cases:
+        expected = shapley_by_subsets(trees, next(row for row in train if row["sk_id_curr"] == case.sk_id_curr))
+        assert [case.shap_increasing, case.shap_decreasing] == [leading(expected, sign, 10) for sign in (1, -1)]
+        named = [re.search(r"[a-z]\w+", rule)[0] for rule in case.lime_increasing + case.lime_decreasing]
+        assert case.explanation_generated and 0 < len(named) == len(set(named) & set(expected)) <= 10
+
+
+def test_new_applicants_get_the_reports_that_their_payloads_would_get(spark, small_dir, outputs):
+    trees = [row["nodes"] for row in records(read_table(spark, small_dir, "model_trees"))]
+    model, applications = Model.in_service(spark, small_dir), read_table(spark, small_dir, "application_test")
+    rows = records(without_placeholders(applications).orderBy("sk_id_curr"))
+    reports = report_new_applicants(spark, small_dir).orderBy("ordinal").collect()
+    assert [(report.ordinal, report.sk_id_curr) for report in reports] == list(
+        enumerate((row["sk_id_curr"] for row in rows for _ in range(3)), 1)
+    )
+    for row, report in zip(rows[:5], reports[::3]):
+        expected = shapley_by_subsets(trees, row)
+        named = [entry.feature_name for entry in report.supporting_features]
+        assert named == leading(expected, 1, 5) + leading(expected, -1, 5)
+
+    report_applicants(applications, model, outputs)
+    from_payloads = generate_risk_reports(spark, outputs.folder).collect()
+    assert sorted(report.generated_text for report in reports) == sorted(row.generated_text for row in from_payloads)
+    assert spark.read.parquet(outputs.path("predictions.parquet")).count() == len(rows)
+    with pytest.raises(FileExistsError):
+        report_applicants(applications, model, outputs)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        report_applicants(applications.drop(model.features[0]), model, outputs.within("other"))

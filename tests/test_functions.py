@@ -68,14 +68,14 @@ def test_only_one_complete_standard_value_parses(spark):
     broken = [
         '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}]', "1, 2", "{'a': 1}", '{"a": NaN}', "[1,]", "", None
     ]
-    parsed = evaluate(spark, lambda text: json_values.parse(text).isNotNull(), sound + broken)
+    parsed = evaluate(spark, lambda text: json_values.parse(spark, text).isNotNull(), sound + broken)
     assert parsed == [True] * len(sound) + [False] * len(broken)
 
 
 def test_only_objects_are_objects(spark):
     texts = ["{}", '{"a": [1]}', '[{"a": 1}]', '"{}"', "7", "null"]
     assert evaluate(
-        spark, lambda text: json_values.is_object(json_values.parse(text)), texts
+        spark, lambda text: json_values.is_object(json_values.parse(spark, text)), texts
     ) == [True] * 2 + [False] * 4
 
 
@@ -93,4 +93,5 @@ def test_only_objects_are_objects(spark):
 )
 def test_typed_readers(spark, reader, expected):
     texts = [f'{{"field": {value}}}' for value in expected]
-    assert evaluate(spark, lambda text: reader(json_values.parse(text), "$.field"), texts) == list(expected.values())
+    values = evaluate(spark, lambda text: reader(json_values.parse(spark, text), "$.field"), texts)
+    assert values == list(expected.values())

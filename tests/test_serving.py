@@ -6,15 +6,21 @@ from datetime import datetime
 
 import pytest
 
+from riskloom.conventions import NO_DATE
 from riskloom.features.application import stack_splits
 from riskloom.modeling.forest import TREE_SCHEMA
 from riskloom.modeling.model import Model
 from riskloom.operators.frames import small_table
-from riskloom.serving import retrieval, scoring
+from riskloom.plans.reporting import ReportOptions, write_reports
+from riskloom.reports.store import ReportStore
+from riskloom.serving import backfill, retrieval, scoring
 from riskloom.serving.backfill import explain_missing, merge_explanations
+from riskloom.serving.queries import backfill_missing_explanations
+from riskloom.serving.report_service import serve_reports
 from riskloom.serving.requests import EXPLAIN, REQUEST_SCHEMA, RISK_REPORT, SCORE, distinct_requests
 from riskloom.sources.json_lines import LINE_SCHEMA
-from tests.helpers import as_nodes, leaf, split
+from riskloom.statements import statement
+from tests.helpers import as_nodes, assert_same_rows, leaf, records, shapley_by_subsets, split, sql_records, tree_worth
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +144,66 @@ def test_backfill_adds_each_wanted_explanation_once(spark, model):
     assert sorted(
         merge_explanations(merged, explain_missing(log, merged, applications, model), model).collect()
     ) == rows
+
+
+def test_the_backfill_query_explains_the_known_applicants_asked_about_in_vain(spark, data_dir):
+    expected = f"""
+        SELECT sk_id_curr, count(*) AS request_count
+        FROM ({statement("riskloom.serving", "explain_requests")})
+        JOIN ({statement("riskloom.serving", "parsed_requests")}) USING (request_id)
+        JOIN (SELECT sk_id_curr FROM application_train UNION SELECT sk_id_curr FROM application_test)
+            ON sk_id_curr::VARCHAR = (body ->> 'applicant_id')
+        WHERE outcome = 'not_found' AND (body -> 'allow_generate_if_missing')::VARCHAR = 'true'
+            AND (body ->> 'explanation_method') IS DISTINCT FROM 'lime'
+        GROUP BY ALL"""
+    explained = backfill_missing_explanations(spark, data_dir)
+    assert_same_rows(records(explained.select("sk_id_curr", "request_count")), sql_records(data_dir, expected))
+
+    trees, first = [row["nodes"] for row in sql_records(data_dir, "FROM model_trees")], explained.first()
+    both = "(FROM application_train UNION ALL BY NAME FROM application_test)"
+    (stored,) = sql_records(data_dir, f"FROM {both} WHERE sk_id_curr = {first.sk_id_curr}")
+    row = {name: None if value == NO_DATE else value for name, value in stored.items()}
+    margin, shares = sum(tree_worth(nodes, row) for nodes in trees), shapley_by_subsets(trees, row)
+    assert first.predicted_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+    assert (first.increasing[0], first.decreasing[0]) == (max(shares, key=shares.get), min(shares, key=shares.get))
+
+
+def test_stored_reports_are_served_in_order_across_pages(spark, outputs, either_path, monkeypatch):
+    monkeypatch.setattr(retrieval, "PAGE_REPORTS", 4)
+    long_id = int("34" * 22)
+    lines = stored_lines(spark, ("lime", 7), ("shap", long_id), *[("shap", 7)] * 4)
+    written = write_reports(lines, outputs, ReportOptions(["plain", "adverse-action"]))
+    own = written.where("applicant_id = '7'").orderBy("line_id", "ordinal").select(*retrieval.REPORT_FIELDS).collect()
+    bodies = [{"applicant_id": 7}, {"applicant_id": 7, "report_type": "underwriter"}, {"applicant_id": 7, "x": 1}]
+    log = log_of(spark, RISK_REPORT, [*bodies, {"applicant_id": long_id, "report_type": "plain"}])
+    served = serve_reports(log, ReportStore(spark, outputs.folder), outputs)
+    answers = served.orderBy("request_id", "position").collect()
+    assert [row[:4] for row in answers] == [
+        *((0, "found", "7", position) for position in range(1, 11)),
+        (1, "not_found", "7", 0),
+        (2, "request_validation_error", None, 0),
+        (3, "found", str(long_id), 1),
+    ]
+    assert [row[4:-1] for row in answers[:12]] == [*map(tuple, own), *[(None,) * 7] * 2]
+
+
+def test_report_backfill_fills_an_absent_store_once_and_says_what_it_cannot(spark, outputs):
+    lines, reports = stored_lines(spark, ("lime", 7), ("shap", 7), ("lime", 8)), ReportStore(spark, outputs.folder)
+    wishes = [
+        {"applicant_id": 7, "report_type": "plain"},
+        {"applicant_id": "7", "report_type": "plain"},
+        {"applicant_id": 8},
+        {"applicant_id": 9},
+        {"applicant_id": 8, "explanation_method_source": None},
+        {"applicant_id": 7, "report_type": "underwriter", "allow_fallback": False},
+        {"applicant_id": 7, "report_type": "adverse-action", "allow_generate_if_missing": "true"},
+    ]
+    log = log_of(spark, RISK_REPORT, [{"allow_generate_if_missing": True} | wish for wish in wishes])
+    assert backfill.backfill_reports(log, lines, reports, outputs.within("first")) == 4
+    stored = sorted(reports.read().collect())
+    assert [(row.line_id, row.request_count) for row in stored] == [(1, 2), (2, 1), (2, 1), (2, 1)]
+    assert {row.report_id for row in stored} < {row.report_id for row in retrieval.report_ids(lines).collect()}
+    unmet = spark.read.json(outputs.within("first").path(backfill.UNMET_REQUESTS)).select("request_id", "reason")
+    assert dict(unmet.collect()) == {3: backfill.NO_CASE, 4: backfill.UNKNOWN_SOURCE, 5: backfill.NO_FALLBACK}
+    assert backfill.backfill_reports(log, lines, reports, outputs.within("second")) == 0
+    assert sorted(reports.read().collect()) == stored

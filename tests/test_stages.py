@@ -100,10 +100,10 @@ def test_one_family_from_the_command_line(resumed_run, tmp_path, capsys):
 def test_explanations_then_reports_from_the_command_line(spark, small_dir, tmp_path, capsys):
     inputs = {"predictions": "stored_predictions", "applicants": "application_train", "model": "model_trees"}
     paths = [f"--{option}={small_dir}/{table}.parquet" for option, table in inputs.items()]
-    status, cases = command(
-        capsys, "generate-explanations", *paths, "--output", tmp_path, "--methods=lime", "--cohort-size=1"
-    )
+    choices = ["--methods=lime", "--cohort-size=1", "--true-negative-cases=4"]
+    status, cases = command(capsys, "generate-explanations", *paths, "--output", tmp_path, *choices)
     assert status == 0 and "shap_increasing" not in cases[0]
+    assert {case["cohort_name"] for case in cases if case["selection_rank"] > 1} == {"true_negative"}
     arguments = ["generate-risk-reports", "--explanations", tmp_path, "--output", tmp_path / "reports", "--source=auto"]
     assert command(capsys, *arguments)[1]["total_reports"] == 3 * len(cases)
     assert command(capsys, *arguments, "--overwrite", "--limit=2", "--report-types=plain")[1]["total_reports"] == 2
@@ -111,6 +111,19 @@ def test_explanations_then_reports_from_the_command_line(spark, small_dir, tmp_p
     assert status == 1 and "Fallback is switched off" in message
 
 
+def test_reports_are_written_backfilled_and_served_from_the_command_line(small_dir, tmp_path, capsys):
+    def table(option, name):
+        return f"--{option}={small_dir}/{name}.parquet"
+
+    applicants = [table("applicants", "application_test"), table("model", "model_trees"), "--report-types=plain"]
+    assert command(capsys, "report-new-applicants", *applicants, "--output", tmp_path)[1]["total_reports"] == 35
+    serving = [table("requests", "api_requests"), "--reports", tmp_path, "--output", tmp_path / "service"]
+    status, result = command(capsys, "backfill-missing-reports", *serving, table("explanations", "explanation_lines"))
+    assert status == 0 and result["added_reports"] > 0
+    status, outcomes = command(capsys, "serve-stored-reports", *serving)
+    assert status == 0 and "found" in {outcome["outcome"] for outcome in outcomes}
+
+
 def test_a_stream_catches_up_from_the_command_line(spark, small_dir, tmp_path, capsys):
     (tmp_path / "arrivals").mkdir()
     (tmp_path / "arrivals/lines.parquet").write_bytes(Path(small_dir, "explanation_lines.parquet").read_bytes())

@@ -2,27 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.serving.retrieval import first_payloads
+from riskloom.serving.retrieval import first_payloads, merge_first_payloads
 from riskloom.sources.json_lines import LINE_SCHEMA
 from riskloom.streaming.job import StreamJob
-from riskloom.streaming.sinks import UpsertedTable
+from riskloom.streaming.sinks import AppendedTable
 
 
 class ExplanationIndexStream(StreamJob):
-    """Keeps each applicant's first payload per method. Minimum and count do not depend on the order of arrival."""
+    """Keeps each applicant's first payload per method.
+
+    Minimum and count do not depend on the order of arrival, so every batch stores its own, and the table merges them.
+    The stream itself has no state.
+    """
 
     schema = LINE_SCHEMA
-    output_mode = "update"
 
     @property
-    def index(self) -> UpsertedTable:
-        return UpsertedTable(self.spark, f"{self.folder}/index", ["source_method", "applicant_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_payloads(stream)
+    def index(self) -> AppendedTable:
+        return AppendedTable(self.spark, f"{self.folder}/index", combine=merge_first_payloads)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.index.upsert(batch, batch_id)
+        self.index.append(first_payloads(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.index.read()

@@ -148,8 +148,8 @@ def _matches(text: Column, finder: Finder) -> Column:
     """Spark reports no match positions, so they are summed from the lengths of the matches and of the gaps."""
 
     def described(values: Column, gaps: Column) -> Column:
-        ends = _running_sums(F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value)))
-        return F.transform(ends, lambda end, place: _candidate(finder, end, values[place], gaps[place], gaps[place + 1]))
+        ends = _running_sums(F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value)))
+        return F.transform(ends, lambda end, n: _candidate(finder, end, values[n], gaps[n], gaps[n + 1]))
 
     def found(values: Column) -> Column:
         with_gaps = once(F.split(text, finder.pattern), lambda gaps: described(values, gaps))
@@ -179,10 +179,13 @@ def _candidate(finder: Finder, end: Column, value: Column, gap_before: Column, g
 
 
 def _running_sums(numbers: Column) -> Column:
-    """Inclusive prefix sums of a non-empty array, by doubling the reach of each sum in a logarithmic number of steps."""
+    """Inclusive prefix sums of a non-empty array, in steps that double the reach of every sum."""
 
     def widened(sums: Column, step: Column) -> Column:
         reach = F.pow(2, step).cast("int")
         return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
 
-    return once(numbers, lambda terms: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(terms)))), terms, widened))
+    def summed(terms: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(terms)))), terms, widened)
+
+    return once(numbers, summed)

@@ -106,7 +106,8 @@ def _format(turns: DataFrame, template: ChatTemplate) -> DataFrame:
             "text_chars": F.length("text"),
         }
     )
-    placed = written.withColumn("end", (F.sum(F.length("written")).over(root_first) - len(template.closing)).cast("int"))
+    turn_end = F.sum(F.length("written")).over(root_first)
+    placed = written.withColumn("end", (turn_end - len(template.closing)).cast("int"))
     span = F.struct((F.col("end") - F.col("text_chars")).alias("start"), "end")
     return (
         placed.groupBy("leaf", "conv_id", "leaf_id", "branch_rank", "score")

@@ -38,7 +38,7 @@ def smallest_connected(ids, links):
 
     def root(node):
         while parent[node] != node:
-            node = parent[node]
+            parent[node] = node = parent[parent[node]]
         return node
 
     for pair in links:

@@ -30,7 +30,8 @@ def best_paths(messages, branches):
         scores = [Fraction(row[5]) for row in path if row[5] is not None]
         merit = (not scores, -sum(scores) / max(len(scores), 1), -len(path), leaf[1])
         paths[leaf[0]].append((merit, leaf[1], [row[3:5] for row in path]))
-    return {(tree, rank): path[1:] for tree, own in paths.items() for rank, path in enumerate(sorted(own)[:branches], 1)}
+    ranked = {tree: enumerate(sorted(own)[:branches], 1) for tree, own in paths.items()}
+    return {(tree, rank): path[1:] for tree, own in ranked.items() for rank, path in own}
 
 
 def test_the_best_branches_of_random_deep_and_very_wide_trees(spark, as_if_large):

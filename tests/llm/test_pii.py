@@ -63,7 +63,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     generator = random.Random(0)
-    fragments = [*"@.-_+ ()é😀\n", "a", "x.y", "b@c.d", "1", "25", "256", "0001", "1.2.3", "4111 1111 1111 1111", "+49 30"]
+    fragments = [*"@.-_+ ()é😀\n", "a", "x.y", "b@c.d", "1", "25", "256", "0001", "1.2.3"]
+    fragments += ["4111 1111 1111 1111", "+49 30"]
     texts = ["".join(generator.choices(fragments, k=generator.randint(1, 30))) for _ in range(1500)]
     texts += [None, "", "a@b.c_d@e.f", "+1 " + "7" * 100_000, "a@b" + ".c" * 20_000, "é 10.0.0.1 and a@b.cd, " * 2000]
     rows = [*enumerate(texts), (None, "a@b.cd"), (0, texts[0])]
@@ -100,7 +101,7 @@ def test_votes_add_spans_beyond_the_base_and_leave_harmless_look_alikes(spark):
 def test_the_classifier_finds_unknown_names_where_known_ones_stand(spark):
     surnames = [word.title() for word in words(0, 200) if word.isascii()]
     signed = [f"regards, {given.title()} {surname} (sender)" for given, surname in zip(GIVEN_NAMES.split(), surnames)]
-    others = [f"{prose(n, 2)} {first} {last} {prose(-n, 2)}" for n, (first, last) in enumerate(zip(surnames, surnames[1:]))]
+    others = [f"{prose(n, 2)} {surnames[n - 1]} {surname} {prose(-n, 2)}" for n, surname in enumerate(surnames)]
     unknown, elsewhere = "regards, Quux Zorblat (sender)", "towards Quux Zorblat again"
     found = found_values(spark, [*signed, *others, unknown, elsewhere])
     assert found[unknown] == [("name", "Quux Zorblat")] and found[elsewhere] == []

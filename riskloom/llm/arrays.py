@@ -32,6 +32,13 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given rows of a ragged array, in that order."""
+    starts = offsets[rows]
+    counts = offsets[rows + 1] - starts
+    return values[ranges(starts, counts)], offsets_of(counts)
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A ragged array as one byte string per row."""
     ends = pa.array(offsets * values.itemsize, pa.int32())

@@ -27,6 +27,7 @@ from riskloom.llm import near_dedup_tasks as tasks
 from riskloom.llm.columns import ids_and_texts, or_empty
 from riskloom.llm.components import smallest_reachable, with_component
 from riskloom.llm.joins import join_spread, join_wide, shuffle_tasks
+from riskloom.llm.words import bound_text_batches
 from riskloom.operators.lookup import Lookup
 from riskloom.sources.scratch import Workspace, store
 
@@ -68,6 +69,7 @@ class Similarity:
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (the smallest id of its class) and ``kept`` (it has that id)."""
+    bound_text_batches(docs.sparkSession)
     texts = ids_and_texts(docs)
     with Workspace(docs.sparkSession, "near-dedup") as work:
         roots = _Search(similarity, work).classes(texts.where("doc_id IS NOT NULL"))

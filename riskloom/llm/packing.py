@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import from_binary, offsets_of, ranges, to_binary
 from riskloom.llm.columns import ids_and_texts
 from riskloom.llm.tokenizing import ID_TYPE, TokenEncoder
-from riskloom.llm.words import small_batches
+from riskloom.llm.words import bound_text_batches, small_batches
 from riskloom.sources.scratch import store
 
 DEFAULT_LENGTH = 2048
-TOKENIZE_BYTES = 6 * 2**20
+TOKENIZE_BYTES = 2 * 2**20
 CUT_ROWS = 500
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -38,6 +38,7 @@ def pack_pieces(docs: DataFrame, encoder: TokenEncoder, end_id: int, length: int
     """
     if length < 1:
         raise ValueError(f"Sequences must hold at least one token, not {length}")
+    bound_text_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     # A worker unpacks a broadcast once, so the encoder that it keeps in there remembers words from task to task.
     tokenize = partial(_tokenize, encoder=encoder, kept=context.broadcast({}), end_id=end_id)

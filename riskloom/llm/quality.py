@@ -19,7 +19,7 @@ from riskloom.llm.arrays import to_binary
 from riskloom.llm.columns import ids_and_texts, or_empty, unit_hash
 from riskloom.llm.nbsvm import NbSvm
 from riskloom.llm.sampling import bounded_sample
-from riskloom.llm.words import hash_texts, ngram_hashes, slices_by_size, small_batches, split_words
+from riskloom.llm.words import bound_text_batches, hash_texts, ngram_hashes, slices_by_size, small_batches, split_words
 from riskloom.sources.scratch import Workspace
 
 FEATURE_BITS = 20
@@ -49,6 +49,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
     Other labels, labels of unknown or null ids, and ids labelled both ways are ignored. Repeated rows count once, and
     of different texts under one id one is used.
     """
+    bound_text_batches(docs.sparkSession)
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality IN (0, 1)")
     agreed = marked.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
     texts, marks, room = [], [], training.max_indicators
@@ -81,6 +82,7 @@ def quality_score(model: NbSvm) -> Column:
 
 def drop_low_quality(docs: DataFrame, model: NbSvm, min_score: float) -> DataFrame:
     """The documents that score at least ``min_score``."""
+    bound_text_batches(docs.sparkSession)
     return docs.where(quality_score(model) >= min_score)
 
 

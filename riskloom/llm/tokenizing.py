@@ -1,5 +1,6 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
+import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -9,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from riskloom.llm.arrays import offsets_of, ranges
-from riskloom.llm.words import split_words
+from riskloom.llm.arrays import offsets_of, take_rows
+from riskloom.llm.words import hash_texts, split_words
 
 ID_TYPE = "<u4"
-MEMORY_BYTES = 48 * 2**20
+MEMORY_BYTES = 40 * 2**20
 TEXTS_PER_CALL = 2_000
 _PROBE = "It's  2 words,\n\tand  (again) Ünï-code. "
 
@@ -26,50 +27,78 @@ class TokenEncoder:
     """
 
     def __init__(self, path: str, by_word: bool = False) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._forget_words()
+        self._definition = Path(path).read_bytes()
+        self._memory = _WordMemory() if by_word else None
         if by_word:
             probe = self._load()
-            if not np.array_equal(_encode(probe, pa.array([_PROBE]))[0], _encode(probe, pa.array(_PROBE.split()))[0]):
+            whole, *single = (probe.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
+            if whole != sum(single, []):
                 raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
-        if not self._by_word:
+        if self._memory is None:
             return _encode(self._tokenizer, texts)
-        words, offsets = split_words(texts, pc.ascii_split_whitespace)
-        entries = self._remember(words.cast(pa.string()))
-        starts = self._offsets[entries]
-        counts = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[offsets]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words not met before; returns each word's entry in the memory."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MEMORY_BYTES:
-            self._forget_words()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, offsets = _encode(self._tokenizer, coded.dictionary[known:])
-        self._words = coded.dictionary
-        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        return coded.indices.to_numpy()[known:]
-
-    def _forget_words(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+        words, word_offsets = split_words(texts, pc.ascii_split_whitespace)
+        coded = words.cast(pa.string()).dictionary_encode()
+        distinct = self._memory.encode(self._tokenizer, coded.dictionary)
+        ids, offsets = take_rows(*distinct, coded.indices.to_numpy())
+        return ids, offsets[word_offsets]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task owns one core, where the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
     def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
 
+class _WordMemory:
+    """Words and their ids in flat arrays, a quarter the size of a dictionary. Sorted hashes lead to their entries."""
+
+    def __init__(self) -> None:
+        # No word is empty, so this first entry only spares the lookup a special case.
+        self._start_with(pa.array([""]), np.zeros(0, ID_TYPE), np.zeros(2, np.int32))
+
+    def encode(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words. An entry counts only if its word is equal, so a hash collision is a mere miss."""
+        while sum(part.nbytes for part in vars(self).values()) > MEMORY_BYTES:
+            self._forget_unused()
+        hashes = hash_texts(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        entries = self._entries.take(places, mode="clip")
+        new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        self._used[entries[~new]] = True
+
+        ids, offsets = _encode(tokenizer, words.filter(new))
+        entries[new] = len(self._words) + np.arange(new.sum())
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._entries = np.insert(self._entries, places[new], entries[new])
+        self._words = pa.concat_arrays([self._words, words.filter(new)], pa.system_memory_pool())
+        self._used = np.pad(self._used, (0, new.sum()))
+        self._offsets = np.concatenate([self._offsets, offsets[1:] + len(self._ids)], dtype=np.int32)
+        self._ids = np.concatenate([self._ids, ids])
+        return take_rows(self._ids, self._offsets, entries[np.argsort(order)])
+
+    def _forget_unused(self) -> None:
+        """Keep the words that were met again since they were added, or since the last such clearing."""
+        kept = np.append(0, np.flatnonzero(self._used))
+        self._start_with(self._words.take(kept), *take_rows(self._ids, self._offsets, kept))
+
+    def _start_with(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        hashes = hash_texts(words)
+        self._words, self._ids, self._offsets, self._used = words, ids, offsets, np.zeros(len(words), bool)
+        self._entries = np.argsort(hashes).astype(np.int32)
+        self._hashes = hashes[self._entries]
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = []
     for start in range(0, len(texts), TEXTS_PER_CALL):

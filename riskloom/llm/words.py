@@ -6,14 +6,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from riskloom.llm.arrays import GOLDEN, offsets_of, ranges, scramble
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 2**10
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Make Spark hand rows to Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Every task holds several copies of a batch outside the heap, which at Spark's default is hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices_by_size(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows of about ``limit`` bytes, which bounds working memory. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + ROW_BYTES, dtype=np.int64) // limit

@@ -1,7 +1,9 @@
 """Token ids for batches of texts, from a file of the ``tokenizers`` library."""
 
-import os
-from functools import cached_property
+import re
+import string
+from collections.abc import Callable
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +17,7 @@ from riskloom.llm.words import hash_texts, split_words
 
 ID_TYPE = "<u4"
 MEMORY_BYTES = 40 * 2**20
-TEXTS_PER_CALL = 2_000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 _PROBE = "It's  2 words,\n\tand  (again) Ünï-code. "
 
 
@@ -31,26 +33,28 @@ class TokenEncoder:
         self._memory = _WordMemory() if by_word else None
         if by_word:
             probe = self._load()
-            whole, *single = (probe.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split()))
+            whole, *single = (_plain_ids(probe, text) for text in (_PROBE, *_PROBE.split()))
             if whole != sum(single, []):
                 raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         if self._memory is None:
-            return _encode(self._tokenizer, texts)
+            return _ragged([_plain_ids(self._tokenizer, text) for text in texts.to_pylist()])
         words, word_offsets = split_words(texts, pc.ascii_split_whitespace)
         coded = words.cast(pa.string()).dictionary_encode()
-        distinct = self._memory.encode(self._tokenizer, coded.dictionary)
+        distinct = self._memory.encode(self._word_ids, coded.dictionary)
         ids, offsets = take_rows(*distinct, coded.indices.to_numpy())
         return ids, offsets[word_offsets]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task owns one core, where the library would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._load()
 
+    @cached_property
+    def _word_ids(self) -> Callable[[str], list[int]]:
+        return _word_encoder(self._tokenizer)
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
@@ -65,7 +69,7 @@ class _WordMemory:
         # No word is empty, so this first entry only spares the lookup a special case.
         self._start_with(pa.array([""]), np.zeros(0, ID_TYPE), np.zeros(2, np.int32))
 
-    def encode(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, word_ids: Callable[[str], list[int]], words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words. An entry counts only if its word is equal, so a hash collision is a mere miss."""
         while sum(part.nbytes for part in vars(self).values()) > MEMORY_BYTES:
             self._forget_unused()
@@ -77,7 +81,7 @@ class _WordMemory:
         new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
         self._used[entries[~new]] = True
 
-        ids, offsets = _encode(tokenizer, words.filter(new))
+        ids, offsets = _ragged(list(map(word_ids, words.filter(new).to_pylist())))
         entries[new] = len(self._words) + np.arange(new.sum())
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
@@ -99,9 +103,39 @@ class _WordMemory:
         self._hashes = hashes[self._entries]
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    rows = []
-    for start in range(0, len(texts), TEXTS_PER_CALL):
-        part = texts[start : start + TEXTS_PER_CALL].to_pylist()
-        rows += [encoding.ids for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encodes one word. Latin letters with trailing punctuation go straight to the model, at a third of the cost.
+
+    How each letter reaches the model is asked of the tokenizer. Only characters for which the shortcut proves to give
+    the tokenizer's own ids take it, and none if an added token could hide in such a word.
+    """
+    full, tokenize = partial(_plain_ids, tokenizer), tokenizer.model.tokenize
+    ending_ids = lru_cache(1024)(full)
+
+    def spelled(letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    spellings = {ord(letter): spelled(letter) for letter in _LATIN_LETTERS}
+
+    def shortcut(stem: str, ending: str) -> list[int]:
+        return [token.id for token in tokenize(stem.translate(spellings))] + ending_ids(ending)
+
+    def agrees(stem: str, ending: str) -> bool:
+        return shortcut(stem, ending) == full(stem + ending)
+
+    letters = "".join(letter for letter in _LATIN_LETTERS if agrees(f"{letter}a{letter}A{letter}", ""))
+    marks = re.escape("".join(mark for mark in string.punctuation if agrees("a", mark)))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (letters and marks) or any(re.fullmatch(f"[{letters}]*[{marks}]*", token) for token in added):
+        return full
+    plain = re.compile(f"([{letters}]++)([{marks}]*+)").fullmatch
+    return lambda word: shortcut(*parts.groups()) if (parts := plain(word)) else full(word)
+
+
+def _plain_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _ragged(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(np.fromiter(map(len, rows), np.int64))

@@ -101,11 +101,13 @@ class _Search:
         """The root of every document that has a smaller id in its class."""
         originals, copies = self._fold_copies(self._sketch(texts))
         members = self._shared_buckets(originals.select("doc_id", F.explode("buckets").alias("bucket")))
-        homes = self._place_in_blocks(members, originals)
-        residents = self.work.store(join_wide(texts, F.col("doc_id"), homes, "inner").distinct())
+        placed = join_wide(texts, F.col("doc_id"), self._place_in_blocks(members, originals), "inner")
+        residents = self.work.store(placed.distinct())
+        homes = residents.drop("text")
 
-        scouts = members.join(homes.table, "doc_id").select(F.col("first_id").alias("doc_id"), "block")
-        roots = smallest_reachable(self._verify(scouts.unionByName(homes.table), residents), self.work)
+        scouts = members.join(homes, "doc_id").select(F.col("first_id").alias("doc_id"), "block").distinct()
+        links = self._compare(residents, self._visitors(scouts, residents), among_residents=True)
+        roots = smallest_reachable(links, self.work)
 
         # The first document of a bucket has met all the others, which leaves nothing to do in a bucket of two.
         unsettled = self._unsettled(members.where("size > 2"), roots)
@@ -113,8 +115,10 @@ class _Search:
         if not unsettled.where(crowded).isEmpty():
             rekeyed = self._rare_shingle_buckets(residents.join(unsettled.where(crowded), "doc_id", "left_semi"))
             unsettled = unsettled.where(~crowded).unionByName(self._unsettled(rekeyed, roots))
-        signed = homes.table.join(originals.select("doc_id", "signature"), "doc_id")
-        late_links = self._verify(self._screen(unsettled.join(signed, "doc_id")), residents)
+        signed = unsettled.join(homes, "doc_id").join(originals.select("doc_id", "signature"), "doc_id")
+        visits = self.work.store(self._screen(signed).distinct())
+        hosts = residents.join(visits.select("block").distinct(), "block")
+        late_links = self._compare(hosts, self._visitors(visits, residents), among_residents=False)
         return smallest_reachable(roots.union(late_links).union(copies), self.work)
 
     def _sketch(self, texts: DataFrame) -> DataFrame:
@@ -147,18 +151,24 @@ class _Search:
         shares = F.ceil(F.sum(F.col("weight") + DOCUMENT_WEIGHT) / self.similarity.block_weight)
         sized = join_spread(followers, followers.groupBy("anchor").agg(shares.alias("shares")), "anchor", "doc_id")
         homes = sized.selectExpr("doc_id", "xxhash64(anchor, pmod(xxhash64(doc_id), shares)) AS block")
-        return Lookup.of(homes.distinct(), ["doc_id"])
-
-    def _verify(self, visits: DataFrame, residents: DataFrame) -> DataFrame:
-        """Links from comparing each visiting document with all documents of the block that it visits."""
-        visits = self.work.store(visits.distinct())
-        visitors = join_spread(visits, residents.drop("block"), "doc_id", "block").withColumn("visits", F.lit(True))
-        hosts = residents.join(visits.select("block").distinct(), "block").withColumn("visits", F.lit(False))
-        meetings = hosts.unionByName(visitors).repartition(shuffle_tasks(visits), "block")
+        return Lookup.of(homes, ["doc_id"])
+
+    def _visitors(self, visits: DataFrame, residents: DataFrame) -> DataFrame:
+        """The text of each document for every block that it visits, other than its own."""
+        visitors = join_spread(visits, residents.withColumnRenamed("block", "home"), "doc_id", "block")
+        return visitors.where("block <> home").drop("home")
+
+    def _compare(self, hosts: DataFrame, visitors: DataFrame, among_residents: bool) -> DataFrame:
+        """Links from comparing each visitor, and if asked each resident, with all residents of its block."""
+        meetings = hosts.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
         compare = partial(
-            tasks.compare_in_blocks, shingle_words=self.similarity.shingle_words, threshold=self.similarity.threshold
+            tasks.compare_in_blocks,
+            shingle_words=self.similarity.shingle_words,
+            threshold=self.similarity.threshold,
+            among_residents=among_residents,
         )
-        return meetings.sortWithinPartitions("block", "visits").mapInArrow(compare, "doc_id long, partner long")
+        in_blocks = meetings.repartition(shuffle_tasks(hosts), "block").sortWithinPartitions("block", "visits")
+        return in_blocks.mapInArrow(compare, "doc_id long, partner long")
 
     def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of buckets with several classes, with the ``largest`` class, its ``insiders`` and the rest."""

@@ -1,6 +1,8 @@
 """What the tasks of the near-duplicate search do with their bounded blocks and tiles."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from riskloom.llm.dart_minhash import Regions, band_keys, signatures
 from riskloom.llm.words import small_batches
 
 SCREEN_ROWS = 32
+LINKS_PER_BATCH = 10_000
 # Absorbs the rounding of a product, so that a similarity of exactly the threshold counts.
 ROUNDING = 1e-9
 
@@ -71,47 +74,47 @@ def _visits(near: np.ndarray, ids: np.ndarray, homes: np.ndarray) -> set[tuple[i
 
 
 def compare_in_blocks(
-    batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: float
+    batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: float, among_residents: bool
 ) -> Iterator[pa.RecordBatch]:
     """Links between similar documents, enough to connect them. Rows come sorted by block, residents first.
 
     Only the residents of one block are held; visitors stream past them.
     """
-    block, residents = None, _Residents(threshold)
-    for batch in small_batches(batches):
-        regions, links = Regions.of(batch["text"], shingle_words), []
-        rows = zip(*(batch[name].to_pylist() for name in ("block", "visits", "doc_id")))
-        for index, (home, visits, doc_id) in enumerate(rows):
-            if home != block:
-                block, residents = home, _Residents(threshold)
-            if visits:
-                links += [(doc_id, partner) for partner in residents.partners(regions.row(index)) if partner != doc_id]
-            else:
-                residents.add(doc_id, regions.row(index))
-        if links:
-            yield pa.record_batch(dict(zip(("doc_id", "partner"), zip(*links))))
+
+    def documents() -> Iterator[tuple]:
+        for batch in small_batches(batches):
+            columns = map(Regions.of(batch["text"], shingle_words).row, range(len(batch)))
+            yield from zip(*(batch[name].to_pylist() for name in ("block", "visits", "doc_id")), columns)
+
+    def links() -> Iterator[tuple[int, int]]:
+        for _, block in groupby(documents(), itemgetter(0)):
+            parties = (party for _, party in groupby(block, itemgetter(1)))
+            residents = _Residents([row[2:] for row in next(parties)], threshold, among_residents)
+            for *_, visitor, columns in next(parties, ()):
+                if (group := residents.meet(columns)) is not None:
+                    yield visitor, group
+            yield from residents.links()
+
+    found = links()
+    while some := list(islice(found, LINKS_PER_BATCH)):
+        yield pa.record_batch(dict(zip(("doc_id", "partner"), zip(*some))))
 
 
 class _Residents:
-    """The documents of one block, against all of which a visitor is measured exactly in one sweep."""
-
-    def __init__(self, threshold: float) -> None:
-        self._threshold = threshold - ROUNDING
-        self._ids: list[int] = []
-        self._columns: list[np.ndarray] = []
-        self._vocabulary = None
-
-    def add(self, doc_id: int, columns: np.ndarray) -> None:
-        self._ids.append(doc_id)
-        self._columns.append(columns)
-
-    def partners(self, columns: np.ndarray) -> list[int]:
-        """One id from each group of residents that the visitor is similar to. Those groups are then one."""
-        if self._vocabulary is None:
-            self._vocabulary, self._entries = np.unique(np.concatenate(self._columns), return_inverse=True)
-            self._weights = np.array([len(own) for own in self._columns])
-            self._starts = np.cumsum(self._weights) - self._weights
-            self._groups = np.array(self._ids)
+    """The documents of one block, against all of which another is measured exactly in one sweep."""
+
+    def __init__(self, documents: list[tuple[int, np.ndarray]], threshold: float, meet_each_other: bool) -> None:
+        self._ids, columns = zip(*documents)
+        self._threshold, self._groups = threshold - ROUNDING, np.array(self._ids)
+        self._vocabulary, self._entries = np.unique(np.concatenate(columns), return_inverse=True)
+        self._weights = np.array([len(own) for own in columns])
+        self._starts = np.cumsum(self._weights) - self._weights
+        if meet_each_other:
+            for own in columns[1:]:
+                self.meet(own)
+
+    def meet(self, columns: np.ndarray) -> int | None:
+        """Join the groups of all residents that are similar to a document; returns the smallest id among them."""
         places = np.searchsorted(self._vocabulary, columns).clip(max=len(self._vocabulary) - 1)
         covered = np.zeros(len(self._vocabulary), np.int32)
         covered[places[self._vocabulary[places] == columns]] = 1
@@ -119,4 +122,7 @@ class _Residents:
         found = np.unique(self._groups[common >= self._threshold * (self._weights + len(columns) - common)])
         if len(found) > 1:
             self._groups[np.isin(self._groups, found)] = found[0]
-        return found.tolist()
+        return int(found[0]) if len(found) else None
+
+    def links(self) -> list[tuple[int, int]]:
+        return [(doc_id, group) for doc_id, group in zip(self._ids, self._groups.tolist()) if doc_id != group]

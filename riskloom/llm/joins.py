@@ -14,19 +14,27 @@ def shuffle_tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``key`` (inner or left), dealing the rows of frequent keys over all tasks.
+def frequent_keys(rows: DataFrame, key: str) -> Column | None:
+    """A condition that picks the rows of the most frequent keys, or None if no key is frequent.
 
-    The keys are counted first, so ``rows`` is read twice. The most frequent ones, four per task at most, are
-    salted by the column ``spread_by``; no other key can then hold over a quarter of a task's fair share.
+    It names four keys per task at most; no other key can then hold over a quarter of a task's fair share.
     """
     tasks = shuffle_tasks(rows)
     counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
     frequent = counts.where(F.col("count") > max(tasks, MIN_HOT_ROWS)).orderBy(F.desc("count"))
-    hot = [f"{row.key_hash}L" for row in frequent.limit(HOT_KEYS_PER_TASK * tasks).collect()]
-    if not hot:
+    hashes = [f"{row.key_hash}L" for row in frequent.limit(HOT_KEYS_PER_TASK * tasks).collect()]
+    return F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})") if hashes else None
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``table`` on ``key`` (inner or left), dealing the rows of frequent keys over all tasks.
+
+    The keys are counted first, so ``rows`` is read twice. Frequent ones are salted by the column ``spread_by``.
+    """
+    is_frequent = frequent_keys(rows, key)
+    if is_frequent is None:
         return rows.join(table, key, how)
-    salts = F.expr(f"if(xxhash64({key}) IN ({', '.join(hot)}), {tasks}, 1)")
+    salts = F.when(is_frequent, shuffle_tasks(rows)).otherwise(1)
     salt = unused_name(rows, "_salt")
     salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))

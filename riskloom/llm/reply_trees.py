@@ -1,33 +1,25 @@
 """Training conversations from reply trees, in Spark's own functions.
 
 Messages have ``conv_id`` (their tree), ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Self-joins that
-double their stride enumerate every root-to-leaf path in a logarithmic number of rounds, on ids alone. The branches of
-each tree are ranked, and texts are fetched only for the chosen ones. A tree may hold a third of all messages: nothing
-larger than one finished conversation is ever gathered in one place.
+double their stride enumerate every root-to-leaf path in a logarithmic number of rounds, and the branches of each tree
+are ranked, all on ids alone. Texts are then shuffled once, by tree, to meet the chosen paths. The largest trees go by
+message and then by path instead, so one tree may hold a third of all messages.
 
 A message whose parent is null or unknown is a root. Messages on or below a cycle of replies reach no root, and so lie
 on no path. Null is an id like any other for a tree or a message. Of rows that repeat both ids, the best scored counts,
 then the greatest by parent, role and text. Null roles and texts are empty, and null or non-finite scores are left out.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.chat_template import ChatTemplate
 from riskloom.llm.columns import or_empty
-from riskloom.llm.joins import join_spread
+from riskloom.llm.joins import frequent_keys, join_spread
+from riskloom.operators.frames import union_all
 from riskloom.sources.scratch import Workspace, store
 
-
-def chains_from_turns(turns: DataFrame) -> DataFrame:
-    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees in which each row answers the one before.
-
-    No row is lost: those without a turn come last, and rows with the same turn follow each other by role and text.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    cleaned = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    numbered = cleaned.withColumn("message_id", F.row_number().over(order)).drop("turn")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")})
+_MESSAGE = ("conv_id", "message_id")
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
@@ -39,25 +31,41 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     """
     if branches < 1:
         raise ValueError(f"At least one branch must be chosen, not {branches}")
-    nodes = store(_numbered(messages), "messages")
-    with Workspace(messages.sparkSession, "reply-paths") as work:
-        steps = work.store(_paths(nodes, work))
-        chosen = store(steps.join(_best_branches(steps, nodes, branches), "leaf"), "chosen-paths")
-    turns = join_spread(chosen, nodes.select("node", "role", "text"), "node", "leaf")
-    return _format(turns, template)
-
-
-def _numbered(messages: DataFrame) -> DataFrame:
-    """One row per message, under a ``node`` number that is unique across trees once it is stored."""
-    content = F.struct(
+    link = F.struct(
         # Decimals add up alike in any order, so that equal paths tie on every run.
         F.col("score").cast("double").try_cast("decimal(24,9)").alias("score"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
     )
-    distinct = messages.groupBy("conv_id", "message_id").agg(F.max(content).alias("content"))
-    return distinct.select("conv_id", "message_id", "content.*", F.monotonically_increasing_id().alias("node"))
+    versions = messages.select(*_MESSAGE, link.alias("link"), _turn())
+    links = versions.groupBy(*_MESSAGE).agg(F.max("link").alias("link")).select(*_MESSAGE, "link.*")
+    best_version = F.array(F.max(F.struct("link", "turn"))["turn"])
+    return _write_paths(_chosen_steps(links, branches), versions, best_version, template)
+
+
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Flat conversations (``conv_id``, ``turn``, ``role``, ``text``), as trees in which each turn answers the last.
+
+    Returns the columns of :func:`format_reply_trees`. No row is lost: those without a turn come last, and rows with the
+    same turn follow each other by role and text.
+    """
+    rows = turns.select("conv_id", F.col("turn").alias("message_id"), _turn())
+    previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("message_id")))
+    links = rows.select(*_MESSAGE).distinct().withColumns({"parent_id": previous, "score": F.lit(None).cast("double")})
+    return _write_paths(_chosen_steps(links, branches=1), rows, F.collect_list("turn"), template)
+
+
+def _turn() -> Column:
+    return F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")).alias("turn")
+
+
+def _chosen_steps(links: DataFrame, branches: int) -> DataFrame:
+    """A row for every message on each chosen path. Its ``step`` names the path, and its height above the leaf."""
+    with Workspace(links.sparkSession, "reply-paths") as work:
+        nodes = work.store(links.withColumn("node", F.monotonically_increasing_id()))
+        steps = work.store(join_spread(_paths(nodes, work), nodes.drop("parent_id"), "node", "leaf"))
+        chosen = steps.select("leaf", "message_id", "height").join(_best_branches(steps, branches), "leaf")
+        step = F.struct("leaf_id", "branch_rank", "score", "height")
+        return store(chosen.select(*_MESSAGE, step.alias("step")), "chosen-paths")
 
 
 def _paths(nodes: DataFrame, work: Workspace) -> DataFrame:
@@ -87,33 +95,42 @@ def _paths(nodes: DataFrame, work: Workspace) -> DataFrame:
     return rooted.withColumnRenamed("origin", "leaf")
 
 
-def _best_branches(steps: DataFrame, nodes: DataFrame, branches: int) -> DataFrame:
-    scored = join_spread(steps, nodes.select("node", "score"), "node", "leaf")
-    paths = scored.groupBy("leaf").agg(F.avg("score").alias("score"), F.count("*").alias("turns"))
-    named = paths.join(nodes.selectExpr("node AS leaf", "conv_id", "message_id AS leaf_id"), "leaf")
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), F.desc("turns"), "leaf_id")
+def _best_branches(steps: DataFrame, branches: int) -> DataFrame:
+    paths = steps.groupBy("conv_id", "leaf").agg(
+        F.min_by("message_id", "height").alias("leaf_id"), F.avg("score").alias("score"), F.count("*").alias("length")
+    )
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), F.desc("length"), "leaf_id")
     # Spark applies such a limit within every task before the shuffle, so a huge tree sends only its best.
-    ranked = named.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
+    ranked = paths.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
     return ranked.select("leaf", "conv_id", "leaf_id", "branch_rank", F.col("score").cast("double"))
 
 
+def _write_paths(steps: DataFrame, rows: DataFrame, turns_of_message: Column, template: ChatTemplate) -> DataFrame:
+    """Bring steps and texts together. ``turns_of_message`` aggregates the ``rows`` of a message to an array of turns."""
+    # Stacking and grouping is a join in which null ids match, and which needs no shuffle within a partition of trees.
+    stacked = rows.unionByName(steps, allowMissingColumns=True)
+    in_large_tree = frequent_keys(rows, "conv_id")
+    if in_large_tree is None:
+        parts = [stacked.repartition("conv_id")]
+    else:
+        parts = [stacked.where(~in_large_tree).repartition("conv_id"), stacked.where(in_large_tree)]
+
+    def on_paths(part: DataFrame) -> DataFrame:
+        met = part.groupBy(*_MESSAGE).agg(turns_of_message.alias("turns"), F.collect_list("step").alias("steps"))
+        return met.select("conv_id", "turns", F.inline("steps")).select("*", F.inline("turns")).drop("turns")
+
+    return union_all(_format(on_paths(part), template) for part in parts)
+
+
 def _format(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    root_first = Window.partitionBy("leaf").orderBy(F.desc("height")).rowsBetween(Window.unboundedPreceding, 0)
-    escaped = turns.withColumn("text", template.escape(F.col("text")))
-    written = escaped.withColumns(
-        {
-            "written": F.concat(template.header(F.col("role")), "text", F.lit(template.closing)),
-            "text_chars": F.length("text"),
-        }
-    )
-    turn_end = F.sum(F.length("written")).over(root_first)
-    placed = written.withColumn("end", (turn_end - len(template.closing)).cast("int"))
-    span = F.struct((F.col("end") - F.col("text_chars")).alias("start"), "end")
-    return (
-        placed.groupBy("leaf", "conv_id", "leaf_id", "branch_rank", "score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
-        )
-        .drop("leaf")
+    root_first = Window.partitionBy("conv_id", "branch_rank").orderBy(F.desc("height"), "role", "text")
+    escaped = turns.withColumn("escaped", template.escape(F.col("text")))
+    written = F.concat(template.header(F.col("role")), "escaped", F.lit(template.closing))
+    turn_end = F.sum(F.length(written)).over(root_first.rowsBetween(Window.unboundedPreceding, 0))
+    placed = escaped.withColumn("end", (turn_end - len(template.closing)).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("end", written.alias("written"))))
+    span = F.struct((F.col("end") - F.length("escaped")).alias("start"), "end")
+    return placed.groupBy("conv_id", "leaf_id", "branch_rank", "score").agg(
+        F.array_join(in_order["written"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
     )

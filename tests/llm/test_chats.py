@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.chat_template import ChatTemplate
-from riskloom.llm.reply_trees import chains_from_turns, format_reply_trees
+from riskloom.llm.reply_trees import format_chats, format_reply_trees
+from riskloom.operators.frames import small_table
 from tests.llm.corpus import prose, table, with_clashing_columns
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -75,8 +76,7 @@ def test_hostile_texts_and_odd_turns_come_back_exactly(spark, template):
     rows += [(-1, 0, "", ""), (-1, 5, "assistant", "tie"), (-1, 5, "assistant", "tie"), (-1, None, "user", "last")]
     rows += [(None, 0, "assistant", prose(0, 100_000))]
     stored = [(conv_id, turn, role or None, text or None) for conv_id, turn, role, text in rows]
-    chains = chains_from_turns(with_clashing_columns(table(spark, stored, TURNS)))
-    found = read_back(format_reply_trees(chains, template), template)
+    found = read_back(format_chats(with_clashing_columns(table(spark, stored, TURNS)), template), template)
     assert len(found) == len({row[0] for row in rows})
     for row in found:
         turns = [(role, text) for conv_id, _, role, text in rows if conv_id == row.conv_id]
@@ -85,8 +85,22 @@ def test_hostile_texts_and_odd_turns_come_back_exactly(spark, template):
         assert not any(reserved in row.formatted for reserved in template.reserved)
 
 
+def test_the_texts_of_ordinary_trees_are_shuffled_once(spark, as_if_large):
+    rows = [(n // 4, n % 4, "user", prose(n, 5)) for n in range(40)]
+    plan = format_chats(small_table(spark, rows, TURNS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_a_long_chat_with_gaps_and_ties_keeps_its_order_beside_short_ones(spark):
+    rows = [(0, 7 * (n // 40), ("user", "assistant")[n % 2], prose(n, 3)) for n in range(300)]
+    rows += [(n, 0, "user", prose(n, 3)) for n in range(1, 9)]
+    found = {row.conv_id: list(map(tuple, row.turns)) for row in read_back(format_chats(table(spark, rows, TURNS)))}
+    assert found == {chat: [row[2:] for row in sorted(rows) if row[0] == chat] for chat in range(9)}
+
+
 def test_an_empty_table_and_impossible_settings(spark):
-    assert format_reply_trees(chains_from_turns(table(spark, [], TURNS))).collect() == []
+    assert format_chats(table(spark, [], TURNS)).collect() == []
+    assert format_reply_trees(table(spark, [], MESSAGES)).collect() == []
     with pytest.raises(ValueError, match="At least one branch"):
         format_reply_trees(table(spark, [], MESSAGES), branches=0)
     with pytest.raises(ValueError, match="two characters"):

@@ -19,11 +19,7 @@ def frequent_keys(rows: DataFrame, key: str) -> Column | None:
 
     It names four keys per task at most; no other key can then hold over a quarter of a task's fair share.
     """
-    tasks = shuffle_tasks(rows)
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).count()
-    frequent = counts.where(F.col("count") > max(tasks, MIN_HOT_ROWS)).orderBy(F.desc("count"))
-    hashes = [f"{row.key_hash}L" for row in frequent.limit(HOT_KEYS_PER_TASK * tasks).collect()]
-    return F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})") if hashes else None
+    return _most_frequent(rows.groupBy(F.xxhash64(key).alias("key_hash")).count(), key)
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -31,14 +27,13 @@ def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
     The keys are counted first, so ``rows`` is read twice. Frequent ones are salted by the column ``spread_by``.
     """
-    is_frequent = frequent_keys(rows, key)
-    if is_frequent is None:
-        return rows.join(table, key, how)
-    salts = F.when(is_frequent, shuffle_tasks(rows)).otherwise(1)
-    salt = unused_name(rows, "_salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
-    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, salt], how).drop(salt)
+    return _join_salted(rows, table, key, spread_by, how, frequent_keys(rows, key))
+
+
+def join_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, size: Column) -> DataFrame:
+    """An inner :func:`join_spread` that saves the counting, for stored ``groups`` that know their ``size`` in rows."""
+    counts = groups.select(F.xxhash64(key).alias("key_hash"), size.alias("count"))
+    return _join_salted(rows, groups, key, spread_by, "inner", _most_frequent(counts, key))
 
 
 def join_wide(rows: DataFrame, key: Column, lookup: Lookup, how: str) -> DataFrame:
@@ -51,3 +46,22 @@ def join_wide(rows: DataFrame, key: Column, lookup: Lookup, how: str) -> DataFra
     table = lookup.table.withColumnRenamed(lookup.keys[0], name)
     table = table.hint("broadcast" if lookup.fits_broadcast else "shuffle_hash")
     return rows.join(table, key.eqNullSafe(F.col(name)), how).drop(name)
+
+
+def _most_frequent(counts: DataFrame, key: str) -> Column | None:
+    tasks = shuffle_tasks(counts)
+    frequent = counts.where(F.col("count") > max(tasks, MIN_HOT_ROWS)).orderBy(F.desc("count"))
+    hashes = [f"{row.key_hash}L" for row in frequent.limit(HOT_KEYS_PER_TASK * tasks).collect()]
+    return F.expr(f"xxhash64({key}) IN ({', '.join(hashes)})") if hashes else None
+
+
+def _join_salted(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str, is_frequent: Column | None
+) -> DataFrame:
+    if is_frequent is None:
+        return rows.join(table, key, how)
+    salts = F.when(is_frequent, shuffle_tasks(rows)).otherwise(1)
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, salt], how).drop(salt)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import near_dedup_tasks as tasks
 from riskloom.llm.columns import ids_and_texts, or_empty
 from riskloom.llm.components import smallest_reachable, with_component
-from riskloom.llm.joins import join_spread, join_wide, shuffle_tasks
+from riskloom.llm.joins import join_counted, join_spread, join_wide, shuffle_tasks
 from riskloom.llm.words import bound_text_batches
 from riskloom.operators.lookup import Lookup
 from riskloom.sources.scratch import Workspace, store
@@ -136,13 +136,15 @@ class _Search:
         alike = (F.first(name).alias(name) for name in ("weight", "signature", "buckets"))
         folded = sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
         originals = self.work.store(folded)
-        copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
-        return originals, join_spread(sketches.select("digest", "doc_id"), copied, "digest", "doc_id").drop("digest")
+        copied = originals.where("copies > 1").select("digest", "copies", F.col("doc_id").alias("original"))
+        links = join_counted(sketches.select("digest", "doc_id"), copied, "digest", "doc_id", F.col("copies"))
+        return originals, links.select("doc_id", "original")
 
     def _shared_buckets(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several, with the bucket's ``size`` and ``first_id``."""
         buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"))
-        return self.work.store(join_spread(members, buckets.where("size > 1"), "bucket", "doc_id"))
+        shared = self.work.store(buckets.where("size > 1"))
+        return self.work.store(join_counted(members, shared, "bucket", "doc_id", F.col("size")))
 
     def _place_in_blocks(self, members: DataFrame, originals: DataFrame) -> Lookup:
         """Each document goes with the first of its largest bucket; too heavy a following is dealt over many blocks."""
@@ -179,7 +181,8 @@ class _Search:
             F.max("count").alias("insiders"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        return self.work.store(join_spread(classed, buckets.where("outsiders > 0"), "bucket", "doc_id"))
+        mixed = self.work.store(buckets.where("outsiders > 0"))
+        return self.work.store(join_counted(classed, mixed, "bucket", "doc_id", F.expr("insiders + outsiders")))
 
     def _rare_shingle_buckets(self, crowd: DataFrame) -> DataFrame:
         """Buckets under each document's rarest shingles: so many that two similar documents must share one."""

@@ -106,7 +106,7 @@ def _best_branches(steps: DataFrame, branches: int) -> DataFrame:
 
 
 def _write_paths(steps: DataFrame, rows: DataFrame, turns_of_message: Column, template: ChatTemplate) -> DataFrame:
-    """Bring steps and texts together. ``turns_of_message`` aggregates the ``rows`` of a message to an array of turns."""
+    """Bring steps and texts together. ``turns_of_message`` aggregates a message's ``rows`` to an array of turns."""
     # Stacking and grouping is a join in which null ids match, and which needs no shuffle within a partition of trees.
     stacked = rows.unionByName(steps, allowMissingColumns=True)
     in_large_tree = frequent_keys(rows, "conv_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import blocks, from_binary, offsets_of, to_binary, whole_groups
 from riskloom.llm.components import merge_in_place, smallest_reachable
-from riskloom.llm.joins import join_spread
+from riskloom.llm.joins import join_counted, join_spread
 from riskloom.llm.sampling import bounded_sample
 from riskloom.llm.words import ngram_hashes, slices_by_size, split_words
 from riskloom.sources.scratch import Workspace
@@ -26,6 +26,15 @@ def test_a_hot_key_is_dealt_over_the_tasks_and_loses_no_row(spark, as_if_large):
     assert joined[joined["key"] == 0]["task"].nunique() >= 4
 
 
+def test_groups_that_know_their_size_are_dealt_over_the_tasks_too(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 0, id % 500) AS key")
+    joined = join_counted(rows, rows.groupBy("key").count(), "key", "id", F.col("count"))
+    joined = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined["id"]) == list(range(6000))
+    assert (joined["count"] == joined.groupby("key")["id"].transform("size")).all()
+    assert joined[joined["key"] == 0]["task"].nunique() >= 4
+
+
 def test_components_of_long_chains_stars_and_random_links(spark, as_if_large):
     generator = random.Random(1)
     shuffled = generator.sample(range(100, 140), 40)

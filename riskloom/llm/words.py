@@ -39,7 +39,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -
         yield from (batch[rows] for rows in slices_by_size(batch["text"], limit))
 
 
-def split_words(texts: pa.Array, split=pc.utf8_split_whitespace) -> tuple[pa.Array, np.ndarray]:
+def _split_at_unicode_space(texts: pa.Array) -> pa.Array:
+    # After a final space Arrow looks past the end of the text, and keeps that space if it finds no valid UTF-8 there.
+    return pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
+
+
+def split_words(texts: pa.Array, split=_split_at_unicode_space) -> tuple[pa.Array, np.ndarray]:
     """The words between white space of all texts, and the offsets of each text's words."""
     pieces = split(texts)
     words = pieces.flatten()

@@ -71,6 +71,12 @@ def test_equal_ngrams_and_only_they_hash_alike(texts, width):
     assert len(set(zip(grams, hashes, strict=True))) == len(set(grams)) == len(set(hashes))
 
 
+def test_words_do_not_depend_on_the_memory_behind_the_last_text():
+    # The last byte is made up: it stands for leftover memory that is no valid UTF-8.
+    texts = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, 4], np.int32)), pa.py_buffer(b"a b \xff"))
+    assert split_words(texts)[0].to_pylist() == ["a", "b"]
+
+
 @given(st.lists(st.integers(0, 5)).map(sorted), st.integers(1, 7))
 def test_batches_are_cut_anew_without_loss(keys, size):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)

@@ -25,7 +25,7 @@ from riskloom.conventions import DEFAULT_SEED
 from riskloom.llm import embedding_dedup_tasks as tasks
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.components import smallest_reachable, with_component
-from riskloom.llm.joins import join_spread, shuffle_tasks
+from riskloom.llm.joins import join_counted, join_spread, shuffle_tasks
 from riskloom.llm.product_quantizer import SUBSPACE_WIDTH, ProductQuantizer
 from riskloom.llm.sampling import bounded_sample
 from riskloom.sources.scratch import Workspace, store
@@ -92,8 +92,8 @@ def _link(vectors: DataFrame, quantizer: ProductQuantizer, search: VectorSearch,
     bundles = work.store(
         vectors.mapInArrow(
             partial(tasks.index_bundles, quantizer=quantizer, threshold=search.threshold),
-            f"bundle long, vector {vector_type}, weight long, radius double, probes array<int>, codes binary,"
-            f"error double, member_ids array<long>, member_vectors array<{vector_type}>",
+            f"bundle long, vector {vector_type}, weight long, radius double, home int, probes array<int>,"
+            f"codes binary, error double, member_ids array<long>, member_vectors array<{vector_type}>",
         )
     )
     tiles = _tiles(bundles.drop("member_ids", "member_vectors"), quantizer, search, work)
@@ -119,24 +119,22 @@ def _tiles(bundles: DataFrame, quantizer: ProductQuantizer, search: VectorSearch
     """Every bundle with its codes in the tiles of its own shard, and without them in one tile per probed shard."""
     lists, width = quantizer.centres.shape
     sizes = np.zeros(lists, np.int64)
-    for home, size in bundles.groupBy(F.col("probes")[0]).count().collect():
+    for home, size in bundles.groupBy("home").count().collect():
         sizes[home] = size
-    starts = F.from_json(F.lit(str(offsets_of(sizes).tolist())), "array<long>")
-    shard_rows = max(search.shard_values // width, 1)
+    offsets, shard_rows = offsets_of(sizes), max(search.shard_values // width, 1)
 
-    def shards_of(home):
-        first, last = starts[home], starts[home + 1] - 1
-        spanned = F.sequence(F.floor(first / shard_rows), F.floor(last / shard_rows))
-        return F.when(first <= last, spanned).otherwise(F.array())
+    def routed(*columns: str) -> DataFrame:
+        schema = bundles.select(*columns, F.lit(0).cast("long").alias("shard"), "probes").schema
+        route = partial(tasks.route_queries, starts=offsets, shard_rows=shard_rows)
+        return bundles.select(*columns, "probes").mapInArrow(route, schema)
 
-    own = F.col("probes")[0]
+    starts, own = F.from_json(F.lit(str(offsets.tolist())), "array<long>"), F.col("home")
     place = starts[own] + F.pmod(F.xxhash64("bundle"), starts[own + 1] - starts[own])
     coded = bundles.withColumn("shard", F.floor(place / shard_rows))
-    probed = F.explode(F.array_distinct(F.flatten(F.transform("probes", shards_of))))
-    queries = bundles.drop("codes", "error").withColumn("shard", probed)
-    demand = queries.groupBy("shard").agg(F.ceil(F.count("*") / (4 * shard_rows)).alias("shares"))
+    demand = routed("bundle").groupBy("shard").count().withColumn("shares", F.ceil(F.col("count") / (4 * shard_rows)))
     shares = work.store(demand.join(coded.select("shard").distinct(), "shard"))
-    sized = join_spread(coded.unionByName(queries, allowMissingColumns=True), shares, "shard", "bundle")
+    stacked = coded.unionByName(routed("bundle", "vector", "weight", "radius", "home"), allowMissingColumns=True)
+    sized = join_counted(stacked, shares, "shard", "bundle", F.col("count")).drop("count")
     share = F.expr("explode(if(codes IS NULL, array(pmod(hash(bundle), shares)), sequence(0, shares - 1)))")
     return sized.withColumn("share", share).drop("shares").repartition(shuffle_tasks(bundles), "shard", "share")
 

@@ -13,6 +13,7 @@ from riskloom.llm.product_quantizer import ProductQuantizer
 
 BUNDLING_ROWS = 2_048
 PAIRS_AT_ONCE = 2**19
+ROUTES_AT_ONCE = 2**14
 # Margins for rounding: in single-precision estimates of cosines, and in angles.
 ESTIMATE_MARGIN = 1e-4
 ANGLE_MARGIN = 1e-6
@@ -47,6 +48,7 @@ def index_bundles(
                 "vector": block["vector"].take(leaders),
                 "weight": weights,
                 "radius": np.where(weights > 1, np.maximum.reduceat(angles[order], starts) + ANGLE_MARGIN, 0.0),
+                "home": probes[leaders, 0],
                 "probes": matrix_to_lists(probes[leaders]),
                 "codes": matrix_to_binary(codes),
                 "error": errors,
@@ -69,6 +71,26 @@ def _leaders(vectors: np.ndarray, lists: np.ndarray, min_cosine: float) -> np.nd
     return leader
 
 
+def route_queries(batches: Iterable[pa.RecordBatch], starts: np.ndarray, shard_rows: int) -> Iterator[pa.RecordBatch]:
+    """A copy of each row for every ``shard`` that it probes, whose ``probes`` name only the lists of that shard.
+
+    ``starts`` holds the offsets of the lists laid end to end. Nothing is sent to an empty list.
+    """
+    first_shard = starts[:-1] // shard_rows
+    spans = np.where(np.diff(starts) > 0, (starts[1:] - 1) // shard_rows - first_shard + 1, 0)
+    for batch in filter(len, batches):
+        probes = batch["probes"].flatten().to_numpy().reshape(len(batch), -1)
+        routes = spans[probes].sum(axis=1)
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(routes) // ROUTES_AT_ONCE)) + 1):
+            lists = probes[rows].ravel()
+            askers, shards = np.repeat(rows, routes[rows]), ranges(first_shard[lists], spans[lists])
+            order = np.lexsort((shards, askers))
+            shards, lists = shards[order], np.repeat(lists, spans[lists])[order]
+            heads = np.flatnonzero(np.diff(askers, prepend=-1) | np.diff(shards, prepend=-1))
+            copies = batch.drop_columns("probes").take(askers[heads]).append_column("shard", pa.array(shards[heads]))
+            yield copies.append_column("probes", to_lists(lists, np.append(heads, len(lists))))
+
+
 def search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
     """Hold the queries of a tile against its coded bundles.
 
@@ -95,18 +117,20 @@ def search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -
 
 def _reranked_candidates(tile: pa.Table, quantizer: ProductQuantizer, limit: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows of query and coded bundle, with their exact cosine, wherever the codes cannot rule a link out."""
-    ids, radii, errors = (tile[name].to_numpy() for name in ("bundle", "radius", "error"))
+    ids, homes, radii, errors = (tile[name].to_numpy() for name in ("bundle", "home", "radius", "error"))
     vectors = unit_vectors(tile["vector"], quantizer.centres.shape[1])
-    probes = pc.list_flatten(tile["probes"]).to_numpy().reshape(len(tile), -1)
     is_coded = pc.is_valid(tile["codes"]).to_numpy()
     coded, codes = np.flatnonzero(is_coded), matrix_from_binary(tile["codes"].drop_null(), "u1")
-    queries = np.flatnonzero(~is_coded)
-    by_list = np.argsort(probes[queries], axis=None, kind="stable")
-    probed = probes[queries].ravel()[by_list]
-    for home in np.unique(probes[coded, 0]):
-        in_list = probes[coded, 0] == home
-        members, member_codes = coded[in_list], codes[in_list]
-        askers = queries[by_list[slice(*np.searchsorted(probed, [home, home + 1]))] // quantizer.probes]
+    lists = pc.list_flatten(tile["probes"]).to_numpy()
+    owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["probes"]).to_numpy())
+    asks = ~is_coded[owners]
+    coded_probes = lists[~asks].reshape(len(coded), quantizer.probes)
+    by_list = np.argsort(lists[asks], kind="stable")
+    probed, queries = lists[asks][by_list], owners[asks][by_list]
+    for home in np.unique(homes[coded]):
+        in_list = homes[coded] == home
+        members, member_codes, member_probes = coded[in_list], codes[in_list], coded_probes[in_list]
+        askers = queries[slice(*np.searchsorted(probed, [home, home + 1]))]
         step = max(PAIRS_AT_ONCE // len(members), 1)
         for start in range(0, len(askers), step):
             some = askers[start : start + step]
@@ -116,7 +140,7 @@ def _reranked_candidates(tile: pa.Table, quantizer: ProductQuantizer, limit: flo
             rows, columns = np.nonzero(quantizer.estimate(vectors[some], home, member_codes) >= floors[:, None])
             found, asking = members[rows], some[columns]
             # Where both bundles probe each other's list, the one with the smaller id reports the pair.
-            reports = (ids[asking] < ids[found]) | ~(probes[found] == probes[asking, :1]).any(axis=1)
+            reports = (ids[asking] < ids[found]) | ~(member_probes[rows] == homes[asking, None]).any(axis=1)
             found, asking = found[reports], asking[reports]
             if len(found):
                 (left, row), (right, column) = (np.unique(side, return_inverse=True) for side in (asking, found))

@@ -1,10 +1,14 @@
 """The product quantiser, and embedding components against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskloom.llm import queries
 from riskloom.llm.embedding_dedup import VectorSearch, find_embedding_duplicates
+from riskloom.llm.embedding_dedup_tasks import route_queries
 from riskloom.llm.product_quantizer import ProductQuantizer
 from tests.helpers import sql_records
 from tests.llm.corpus import smallest_connected, table, with_clashing_columns
@@ -35,6 +39,26 @@ def search(spark, vectors, settings=VectorSearch()):
     return found.toPandas().sort_values("vec_id")
 
 
+@given(
+    sizes=st.lists(st.integers(0, 9), min_size=6, max_size=6),
+    probes=st.lists(st.lists(st.integers(0, 5), min_size=3, max_size=3, unique=True)),
+    shard_rows=st.integers(1, 12),
+)
+@settings(deadline=None)
+def test_a_query_goes_once_to_each_probed_shard_and_names_only_its_lists(sizes, probes, shard_rows):
+    list_at = np.repeat(np.arange(6), sizes)
+    shards = [list_at[at : at + shard_rows] for at in range(0, len(list_at), shard_rows)]
+    expected = [
+        {"bundle": bundle, "shard": shard, "probes": named}
+        for bundle, own in enumerate(probes)
+        for shard, lists in enumerate(shards)
+        if (named := [home for home in own if home in lists])
+    ]
+    batch = pa.record_batch({"bundle": np.arange(len(probes)), "probes": pa.array(probes, pa.list_(pa.int32()))})
+    routed = route_queries([batch], np.cumsum([0, *sizes]), shard_rows)
+    assert [row for part in routed for row in part.to_pylist()] == expected
+
+
 def test_table_lookups_miss_the_cosine_by_no_more_than_the_coding_error():
     vectors = unit(np.random.default_rng(0).normal(size=(3000, 32)))
     quantizer = ProductQuantizer.fit(vectors, 50, 0.9, 0.99, seed=1)

@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by product quantisation, with an exact cosine rerank.
 
-1. A quantiser is fitted on a bounded sample, and learns how many inverted lists a vector must probe.
+1. A quantiser is fitted on a bounded sample, and learns from held-out rows how many inverted lists a vector must probe.
 2. Before anything is shuffled, vectors within a quarter of the threshold's angle of a leader are folded into a
    *bundle*. They all link with each other, so a huge group of near copies is counted, never paired off.
 3. The lists are laid end to end and cut into shards of equal size, so a popular list is split and small ones share a
@@ -35,9 +35,10 @@ from riskloom.sources.scratch import Workspace, store
 class VectorSearch:
     """``recall`` is aimed at for pairs right at the ``threshold``; closer pairs are found more surely.
 
-    The quantiser is fitted on at most ``sample_rows`` vectors. It gets the square root of the row count as its number
-    of lists, but at most one per eight sample rows, so raise the sample for billions of vectors. ``shard_values``
-    bounds the components of a shard's vectors, and a tile holds four times as many in queries.
+    The quantiser is fitted on at most ``sample_rows`` vectors, some of which are held out to count the probes. It gets
+    the square root of the row count as its number of lists, but at most one per eight training rows, so raise the
+    sample for billions of vectors. ``shard_values`` bounds the components of a shard's vectors, and a tile holds four
+    times as many in queries.
     """
 
     threshold: float = 0.9

@@ -26,14 +26,17 @@ class ProductQuantizer:
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float, seed: int) -> "ProductQuantizer":
         """Learn up to ``lists`` centres, and probe as many as find ``recall`` of the pairs right at the threshold.
 
-        The width of the sample's rows must be a multiple of ``SUBSPACE_WIDTH``.
+        A row pulls its centre towards itself, so its pairs are easier to find than those of rows outside the sample.
+        The probes are therefore counted on a quarter of the sample, ``TRIAL_PAIRS`` rows at most, that is held out of
+        the training. The width of the sample's rows must be a multiple of ``SUBSPACE_WIDTH``.
         """
         random = np.random.default_rng(seed)
-        sample = _without_near_copies(sample.astype(np.float32), random)
-        centres = _kmeans(sample, min(lists, math.ceil(len(sample) / 8)), random)
-        residuals = _subspaces(sample - centres[_nearest(sample, centres)])
+        sample = random.permutation(_without_near_copies(sample.astype(np.float32), random))
+        held_out, training = np.split(sample, [min(len(sample) // 4, TRIAL_PAIRS)])
+        centres = _kmeans(training, min(lists, math.ceil(len(training) / 8)), random)
+        residuals = _subspaces(training - centres[_nearest(training, centres)])
         codebooks = np.stack([_kmeans(part, CODES, random) for part in residuals])
-        return cls(centres, codebooks, _sufficient_probes(sample, centres, threshold, recall, random))
+        return cls(centres, codebooks, _sufficient_probes(held_out, centres, threshold, recall, random))
 
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
         """The lists that each vector probes. The first is the one that it belongs to."""
@@ -91,10 +94,12 @@ def _without_near_copies(sample: np.ndarray, random: np.random.Generator) -> np.
 
 
 def _sufficient_probes(
-    sample: np.ndarray, centres: np.ndarray, threshold: float, recall: float, random: np.random.Generator
+    held_out: np.ndarray, centres: np.ndarray, threshold: float, recall: float, random: np.random.Generator
 ) -> int:
-    """Turn sample rows towards other rows by the threshold's angle, and see how deep either of a pair must probe."""
-    first, towards = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))].astype(np.float64)
+    """Turn held-out rows towards each other by the threshold's angle, and see how deep either of a pair must probe."""
+    if not len(held_out):
+        return len(centres)
+    first, towards = held_out[random.integers(len(held_out), size=(2, TRIAL_PAIRS))].astype(np.float64)
     towards += random.normal(scale=1e-3, size=towards.shape)
     towards -= first * (first * towards).sum(axis=1, keepdims=True)
     towards /= np.linalg.norm(towards, axis=1, keepdims=True)

@@ -10,6 +10,7 @@ from riskloom.llm import queries
 from riskloom.llm.embedding_dedup import VectorSearch, find_embedding_duplicates
 from riskloom.llm.embedding_dedup_tasks import route_queries
 from riskloom.llm.product_quantizer import ProductQuantizer
+from riskloom.llm.sampling import bounded_sample
 from tests.helpers import sql_records
 from tests.llm.corpus import smallest_connected, table, with_clashing_columns
 
@@ -77,6 +78,18 @@ def test_pairs_near_the_threshold_are_recalled_and_none_below_it_is_linked(spark
     assert (found["n_links"] <= links).all() and found["n_links"].sum() >= 0.97 * links.sum() > 2000
 
 
+@pytest.mark.parametrize("width", [64, 384])
+def test_pairs_outside_the_sample_are_recalled_with_eight_sample_rows_per_list(spark, width):
+    random, sparse = np.random.default_rng(3), VectorSearch(sample_rows=600)
+    originals = unit(random.normal(size=(3000, width)))
+    vectors = np.vstack([originals, turned(originals, np.full(3000, 0.9001), random)])
+    found, (links, _) = search(spark, vectors, sparse), brute_force(vectors)
+    sample = bounded_sample(spark.range(6000).toDF("vec_id"), "vec_id", sparse.sample_rows, sparse.seed)
+    unseen = np.setdiff1d(np.arange(3000), [row.vec_id % 3000 for row in sample.collect()])
+    assert (found["n_links"] <= links).all()
+    assert found["n_links"].iloc[unseen].sum() >= 0.98 * links[unseen].sum() > 2000
+
+
 def test_dense_groups_and_their_fringes_are_counted_exactly_across_small_tiles(spark, as_if_large):
     random = np.random.default_rng(2)
     centre = np.tile(unit(random.normal(size=18)), (900, 1))

@@ -15,10 +15,12 @@ from riskloom.llm.pii import find_personal_data
 from riskloom.llm.pii_labelers import FINDERS
 from riskloom.llm.quality import fit_quality_model, quality_score
 from riskloom.llm.sharding import shard_manifest
+from riskloom.llm.token_files import TokenFiles
 from riskloom.llm.tokenizing import TokenEncoder
 from riskloom.llm.url_filter import judge_urls
 from riskloom.operators.frames import small_table
 from riskloom.sources.catalog import read_table
+from riskloom.sources.scratch import fresh_folder
 
 SHARDS = 8
 MIN_QUALITY = 0.3
@@ -104,6 +106,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def addressable_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's token files and a checksum of its ids, as read back from those files."""
+    docs = read_table(spark, folder, "documents")
+    written = TokenFiles.write(docs, fresh_folder(spark, "token-files"), production_encoder(), END_ID)
+    return written.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def production_quality_model(docs: DataFrame, labels: DataFrame) -> NbSvm:
     """Fitted without a fixed fifth of the labels, on which its accuracy can then be measured."""
     return fit_quality_model(docs, labels.where(~_held_out()))
@@ -114,10 +123,14 @@ def production_mixture(docs: DataFrame) -> Mixture:
     return Mixture(cycled_weights(docs, SOURCE_WEIGHTS), budget=1.5, max_repeats=2)
 
 
+def production_encoder(tokenizer_dir: str | None = None) -> TokenEncoder:
+    """The production tokenizer, whose folder defaults to ``TOKENIZER_DIR``."""
+    return TokenEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+
+
 def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with their ids and a checksum of them. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_pieces(docs, TokenEncoder(path, by_word=True), END_ID).select(
+    """The packed pieces with their ids and a checksum of them."""
+    return pack_pieces(docs, production_encoder(tokenizer_dir), END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import text_literal
 from riskloom.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.riskloom.lookup.maxBroadcastBytes"
@@ -56,6 +57,28 @@ class Lookup:
         joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _lookup_salt"), how)
         return joined.drop(*own.values(), "_salt", "_lookup_salt")
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table, like a semi join, but found with the help of :meth:`narrow`."""
+        is_exact = len(self.keys) == 1 and self.row_count <= FEW_ROWS
+        return self.narrow(rows) if is_exact else self.join(self.narrow(rows), "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose key is in the table. The key columns must be whole numbers or texts.
+
+        Each column's values, or their range if they are very many, go to the scan. Parquet then skips the files and
+        pages of other keys, if the rows are stored in key order.
+        """
+        for key in self.keys:
+            if self.row_count > FEW_ROWS:
+                rows = rows.where(F.col(key).between(*self.table.agg(F.min(key), F.max(key)).first()) | F.isnull(key))
+                continue
+            values = {row[0] for row in self.table.select(key).collect()}
+            wanted = [f"{key} IS NULL" if None in values else "false"]
+            if known := [text_literal(value) if isinstance(value, str) else str(value) for value in values - {None}]:
+                wanted.append(f"{key} IN ({', '.join(known)})")
+            rows = rows.where(" OR ".join(wanted))
+        return rows
+
 
 def _broadcast_limit(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

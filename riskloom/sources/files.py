@@ -15,6 +15,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, as a catalog needs it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -34,6 +40,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark would read at a path, each under a stamp that changes when the file does."""
+    system, location = locate(spark, path)
+    listed = [(status.getPath(), status) for status in system.listStatus(location)] if system.exists(location) else []
+    return {
+        f"{name} {status.getLen()} {status.getModificationTime()}": file.toString()
+        for file, status in listed
+        if not (name := file.getName()).startswith(("_", "."))
+    }
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, which must still be free."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"{path} could not be renamed to {target}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
@@ -73,3 +98,11 @@ def read_document(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> Any:
+    """A document that is written last, to mark work as done; None if it is absent or its writer died over it."""
+    try:
+        return read_document(spark, path)
+    except (FileNotFoundError, ValueError):
+        return None

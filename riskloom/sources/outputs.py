@@ -1,11 +1,11 @@
 """A job's output folder: named tables and summaries behind one overwrite rule."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -32,11 +32,15 @@ def utc_now() -> str:
 
 @dataclass(frozen=True)
 class Outputs:
-    """Writes named outputs into ``folder``; existing ones are replaced only if ``overwrite`` is set."""
+    """Writes named outputs into ``folder``; existing ones are replaced only if ``overwrite`` is set.
+
+    ``before_write`` is told the path of every output that is about to be written.
+    """
 
     spark: SparkSession
     folder: str
     overwrite: bool = False
+    before_write: Callable[[str], None] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Outputs":
@@ -46,6 +50,12 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def target(self, name: str) -> str:
+        """The path of an output that the caller is about to write."""
+        if self.before_write:
+            self.before_write(self.path(name))
+        return self.path(name)
+
     def within(self, name: str) -> "Outputs":
         return replace(self, folder=self.path(name))
 
@@ -59,7 +69,7 @@ class Outputs:
 
     def parquet(self, name: str, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table, and return it as read from there so that later steps do not compute it again."""
-        self._writer(frame).partitionBy(*partition_by).parquet(self.path(name))
+        self.writer(frame).partitionBy(*partition_by).parquet(self.target(name))
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored.selectExpr(*map(quoted, frame.columns)) if partition_by else stored
 
@@ -70,19 +80,19 @@ class Outputs:
             for field in frame.schema
             if isinstance(field.dataType, _NESTED)
         }
-        self._writer(frame.withColumns(as_text)).options(**CSV_DIALECT).csv(self.path(name))
+        self.writer(frame.withColumns(as_text)).options(**CSV_DIALECT).csv(self.target(name))
 
     def report(self, name: str, summary: DataFrame, *order: str) -> None:
         """Write a summary table, whose size does not grow with the data, as one ordered CSV file."""
         self.csv(name, summary.repartition(1).sortWithinPartitions(*order))
 
     def json_lines(self, name: str, frame: DataFrame) -> None:
-        self._writer(frame).options(**KEEP_NULL_FIELDS).json(self.path(name))
+        self.writer(frame).options(**KEEP_NULL_FIELDS).json(self.target(name))
 
     def document(self, name: str, document: Any) -> None:
-        files.write_document(self.spark, self.path(name), document, self.overwrite)
+        files.write_document(self.spark, self.target(name), document, self.overwrite)
 
-    def _writer(self, frame: DataFrame):
+    def writer(self, frame: DataFrame) -> DataFrameWriter:
         return frame.write.mode("overwrite" if self.overwrite else "errorifexists")
 
 

@@ -52,8 +52,8 @@ class Workspace:
         self._spark = spark
         self._own_folder = fresh_folder(spark, label)
 
-    def store(self, frame: DataFrame) -> DataFrame:
-        return _write_and_read(frame, f"{self._own_folder}/{uuid.uuid4().hex}")
+    def store(self, frame: DataFrame, *partition_by: str) -> DataFrame:
+        return _write_and_read(frame, f"{self._own_folder}/{uuid.uuid4().hex}", *partition_by)
 
     def __enter__(self) -> "Workspace":
         return self
@@ -63,8 +63,8 @@ class Workspace:
         system.delete(location, True)
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _write_and_read(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -14,6 +14,14 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def scan_figures(frame):
+    """The metrics of each scan of a frame that was collected without adaptive execution."""
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = [scans.apply(place).metrics() for place in range(scans.size())]
+    names = ("numOutputRows", "numPartitions")
+    return [{name: own.apply(name).value() for name in names if own.contains(name)} for own in metrics]
+
+
 def sql_records(data_dir, sql):
     """The result of a statement over a folder of Parquet tables."""
     with duckdb.connect() as connection:

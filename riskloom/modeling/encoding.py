@@ -11,7 +11,7 @@ from riskloom.conventions import APPLICANT, SPLIT, TARGET
 from riskloom.features.application import without_placeholders
 from riskloom.functions.sql_text import column_array, quoted, text_literal
 from riskloom.operators.actions import map_concurrently
-from riskloom.operators.frames import small_table
+from riskloom.operators.frames import require_columns, small_table
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import row_numbers
 from riskloom.sources.scratch import materialize
@@ -26,6 +26,28 @@ def feature_names(matrix: DataFrame) -> list[str]:
     return [name for name in matrix.columns if name not in (SPLIT, APPLICANT, TARGET)]
 
 
+def split_by_type(matrix: DataFrame, features: Sequence[str] | None = None) -> tuple[list[str], list[str]]:
+    """The text features and the numeric ones, among the given or else all features."""
+    features, types = feature_names(matrix) if features is None else features, dict(matrix.dtypes)
+    require_columns(matrix, features, "The matrix")
+    texts = [name for name in features if types[name] == "string"]
+    return texts, [name for name in features if types[name] != "string"]
+
+
+def category_of(column: str) -> str:
+    """SQL for a text column in which null is a category of its own."""
+    return f"coalesce({quoted(column)}, '{MISSING_CATEGORY}')"
+
+
+def category_array(columns: Sequence[str]) -> str:
+    return f"cast(array({', '.join(map(category_of, columns))}) AS array<string>)"
+
+
+def category_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per input row and text column: its ``column_index`` and its ``category``."""
+    return rows.selectExpr(f"posexplode({category_array(columns)}) AS (column_index, category)")
+
+
 @dataclass(frozen=True)
 class CategoryCodes:
     """The position of each value among its text column's distinct values, in code point order.
@@ -42,7 +64,7 @@ class CategoryCodes:
         columns = tuple(name for name, dtype in rows.dtypes if dtype == "string" and name in features)
         if not columns:
             return cls(columns, small_table(rows.sparkSession, [], CODE_SCHEMA))
-        cells = [f"struct({text_literal(name)} AS column_name, {_category(name)} AS category)" for name in columns]
+        cells = [f"struct({text_literal(name)} AS column_name, {category_of(name)} AS category)" for name in columns]
         values = rows.selectExpr(f"inline(array({', '.join(cells)}))").distinct()
         ranked = row_numbers(values, ["column_name"], ["category"])
         return cls(columns, materialize(ranked.selectExpr(*values.columns, "int(row_number - 1) AS code")))
@@ -51,7 +73,7 @@ class CategoryCodes:
         """Replace each text column by its code. A value that was never seen becomes null."""
         encoded = rows
         for name, lookup in zip(self.columns, self._lookups):
-            coded = lookup.join(encoded.withColumn("_category", F.expr(_category(name))))
+            coded = lookup.join(encoded.withColumn("_category", F.expr(category_of(name))))
             encoded = coded.withColumn(name, F.col("_code")).drop("_category", "_code")
         return encoded
 
@@ -84,7 +106,3 @@ def input_arrays(rows: DataFrame, features: Sequence[str], codes: CategoryCodes
     if not text:
         return packed.selectExpr("_kept.*", INPUTS)
     return codes.encode(packed).selectExpr("_kept.*", f"concat({column_array(text)}, {INPUTS}) AS {INPUTS}")
-
-
-def _category(column: str) -> str:
-    return f"coalesce({quoted(column)}, '{MISSING_CATEGORY}')"

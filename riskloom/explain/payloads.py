@@ -21,6 +21,12 @@ _OPTIONAL = {
 }
 
 
+def by_absolute_contribution(entries: str) -> Column:
+    """A list of entries by falling absolute contribution, ties by name; empty for null."""
+    keyed = f"transform(coalesce({entries}, array()), entry -> struct(-abs(entry.contribution), entry))"
+    return F.expr(f"sort_array({keyed}).entry")
+
+
 def with_ranked_lists(explained: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Add the ``top_k`` most ``increasing`` and ``decreasing`` entries, and the ``2 * top_k`` largest as ``key``.
 
@@ -28,8 +34,7 @@ def with_ranked_lists(explained: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataF
     """
     if top_k < 1:
         raise ValueError(f"top_k must be at least 1, not {top_k}")
-    keyed = "transform(coalesce(contributions, array()), entry -> struct(-abs(entry.contribution), entry))"
-    return explained.withColumn("_ranked", F.expr(f"sort_array({keyed}).entry")).selectExpr(
+    return explained.withColumn("_ranked", by_absolute_contribution("contributions")).selectExpr(
         "* EXCEPT (_ranked)",
         f"slice(filter(_ranked, entry -> entry.contribution > 0), 1, {top_k}) AS increasing",
         f"slice(filter(_ranked, entry -> entry.contribution < 0), 1, {top_k}) AS decreasing",

@@ -1,5 +1,7 @@
 """Features of the application form. A feature whose source column a delivery lacks is left out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,20 @@ def engineer_applications(train: DataFrame, test: DataFrame) -> DataFrame:
 
     Frequencies are shares of training and test rows together; they use no label.
     """
-    applications = stack_splits(train, test)
+    return engineer_stacked(stack_splits(train, test), spread)
+
+
+def engineer_stacked(
+    applications: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """:func:`engineer_applications` of stacked splits. Rows stay in the partitions where ``arrange`` puts them."""
     row_count = _count_unique_applications(applications)
     placeholders = {
         f"{PREFIX}{name}_placeholder_flag": flag(F.col(name) == NO_DATE)
         for name in NO_DATE_COLUMNS
         if name in applications.columns
     }
-    features = without_placeholders(spread(applications).withColumns(placeholders))
+    features = without_placeholders(arrange(applications).withColumns(placeholders))
     features = features.withColumns(_row_features(set(applications.columns)))
 
     def category(name: str) -> Column:
@@ -76,7 +84,7 @@ def engineer_applications(train: DataFrame, test: DataFrame) -> DataFrame:
         return Lookup.of_few(applications.groupBy(category(name)).agg(share), ["_category"])
 
     encoded = [name for name, source in FREQUENCIES.items() if source in applications.columns]
-    for name, lookup in zip(encoded, map_concurrently(train.sparkSession, shares, encoded)):
+    for name, lookup in zip(encoded, map_concurrently(applications.sparkSession, shares, encoded)):
         features = lookup.join(features.select("*", category(name))).drop("_category")
     return features
 

@@ -30,7 +30,7 @@ def status_conditions(block: Block, history: DataFrame, tokens: Sequence[str] |
     if block.status_column not in history.columns:
         return {}
     if tokens is None:
-        found = _tokenised(block, history.select(block.status_column).distinct()).select(_TOKEN).distinct()
+        found = tokenised(block, history.select(block.status_column).distinct()).select(_TOKEN).distinct()
         tokens = sorted(row[0] for row in collect_summary(found, f"statuses in {block.table}", MAX_STATUS_COLUMNS))
     return {block.status_feature(token): f"{_TOKEN} = {text_literal(token)}" for token in tokens}
 
@@ -40,27 +40,35 @@ def status_counts(block: Block, history: DataFrame) -> DataFrame:
     counts = [f"count_if({match}) AS {name}" for name, match in status_conditions(block, history).items()]
     if not counts:
         return history.select(APPLICANT).distinct()
-    return _tokenised(block, history).groupBy(APPLICANT).agg(*map(F.expr, counts))
+    return tokenised(block, history).groupBy(APPLICANT).agg(*map(F.expr, counts))
 
 
 def credit_features(balance: DataFrame) -> DataFrame:
     """One row per credit at another lender, from its monthly statuses."""
     require_columns(balance, [CREDIT], BUREAU_BALANCE.table)
-    return group_statistics(balance, CREDIT, _credit_summary(balance.columns))
+    return group_statistics(balance, CREDIT, credit_summary(balance.columns))
 
 
 def block_summary(
     block: Block, tables: Mapping[str, DataFrame], tokens: Sequence[str] | None = None
 ) -> Summary:
     """The features that a block yields for these tables; measures of absent columns are left out."""
-    history = tables[block.table]
-    summary = _measure_summary(block, history.columns)
-    if _links_to_balance(block, tables):
-        per_credit = _credit_summary(tables[BUREAU_BALANCE.table].columns).unpacked()
-        linked = {f"{block.prefix}linked_{name}": source for name, source in per_credit.items()}
-        summary = replace(summary, measures=summary.measures | linked)
+    summary = own_summary(block, tables[block.table], tokens)
+    if not links_to_balance(block, tables):
+        return summary
+    return replace(summary, measures=summary.measures | linked_summary(tables[BUREAU_BALANCE.table].columns).measures)
+
+
+def own_summary(block: Block, history: DataFrame, tokens: Sequence[str] | None = None) -> Summary:
+    """The part of :func:`block_summary` that needs no other table."""
     counts = {f"{block.prefix}record_count": "true"} | status_conditions(block, history, tokens)
-    return replace(summary, counts=counts)
+    return replace(_measure_summary(block, history.columns), counts=counts)
+
+
+def linked_summary(balance_columns: Collection[str]) -> Summary:
+    """The bureau block's statistics over its credits' own summaries, which they bring in the column ``packed``."""
+    per_credit = credit_summary(balance_columns).unpacked()
+    return Summary({f"{BUREAU.prefix}linked_{name}": source for name, source in per_credit.items()})
 
 
 def packed_block(
@@ -71,10 +79,10 @@ def packed_block(
     require_columns(history, [APPLICANT], block.table)
 
     def linked_records() -> DataFrame:
-        if not _links_to_balance(block, tables):
+        if not links_to_balance(block, tables):
             return history
         balance = tables[BUREAU_BALANCE.table]
-        return history.join(packed_statistics(balance, CREDIT, _credit_summary(balance.columns)), CREDIT, "left")
+        return history.join(packed_statistics(balance, CREDIT, credit_summary(balance.columns)), CREDIT, "left")
 
     records, summary, large = concurrently(
         history.sparkSession,
@@ -82,7 +90,7 @@ def packed_block(
         lambda: block_summary(block, tables, tokens),
         lambda: large_keys(history, APPLICANT),
     )
-    return packed_statistics(_tokenised(block, records), APPLICANT, summary, large), summary
+    return packed_statistics(tokenised(block, records), APPLICANT, summary, large), summary
 
 
 def block_features(
@@ -96,13 +104,13 @@ def block_features(
     return packed.selectExpr(APPLICANT, *summary.selection())
 
 
-def _tokenised(block: Block, records: DataFrame) -> DataFrame:
+def tokenised(block: Block, records: DataFrame) -> DataFrame:
     if block.status_column not in records.columns:
         return records
     return records.withColumn(_TOKEN, status_token(F.col(block.status_column)))
 
 
-def _links_to_balance(block: Block, tables: Mapping[str, DataFrame]) -> bool:
+def links_to_balance(block: Block, tables: Mapping[str, DataFrame]) -> bool:
     return block == BUREAU and all(CREDIT in tables[part.table].columns for part in (BUREAU, BUREAU_BALANCE))
 
 
@@ -114,6 +122,6 @@ def _measure_summary(block: Block, columns: Collection[str]) -> Summary:
     )
 
 
-def _credit_summary(columns: Collection[str]) -> Summary:
+def credit_summary(columns: Collection[str]) -> Summary:
     variety = {f"{BUREAU_BALANCE.prefix}status_nunique": "status"} if "status" in columns else {}
     return replace(_measure_summary(BUREAU_BALANCE, columns), distinct_counts=variety)

@@ -1,7 +1,9 @@
 """The feature matrix, and the tables that describe it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from riskloom.features.history import block_summary, packed_block
 from riskloom.functions.sql_text import quoted
 from riskloom.operators.actions import collect_summary, concurrently, map_concurrently
 from riskloom.operators.frames import union_all
+from riskloom.operators.group_statistics import Summary
+from riskloom.operators.lookup import Lookup
 from riskloom.quality.matrix_contract import leaky_names
 from riskloom.quality.profile import filled_counts
 from riskloom.sources.outputs import Outputs
@@ -20,6 +24,15 @@ from riskloom.sources.outputs import Outputs
 MATRIX = "feature_matrix.parquet"
 
 
+class PackedBlock(NamedTuple):
+    """Features per applicant in the column ``packed``. Those of pooled accounts may come apart, as a lookup."""
+
+    module: str
+    rows: DataFrame
+    summary: Summary
+    pooled: Lookup | None = None
+
+
 def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every training and test application with all its features, from the eight raw tables.
 
@@ -27,18 +40,27 @@ def feature_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     aggregation partitioned by applicant with one row each, so the joins cannot be skewed.
     """
     train, test = tables["application_train"], tables["application_test"]
-    matrix, *blocks = concurrently(
+    applications, *blocks = concurrently(
         train.sparkSession,
         partial(engineer_applications, train, test),
         *(partial(packed_block, block, tables) for block in APPLICANT_BLOCKS),
     )
-    columns = {name: quoted(name) for name in (SPLIT, APPLICANT, TARGET, *matrix.columns)}
-    for block, (packed, summary) in zip(APPLICANT_BLOCKS, blocks):
-        features = summary.unpacked(f"_{block.module}")
+    return join_blocks(applications, [PackedBlock(block.module, *own) for block, own in zip(APPLICANT_BLOCKS, blocks)])
+
+
+def join_blocks(applications: DataFrame, blocks: Sequence[PackedBlock]) -> DataFrame:
+    """Engineered applications with the features of all blocks. Fails on repeated or suspicious column names."""
+    matrix, columns = applications, {name: quoted(name) for name in (SPLIT, APPLICANT, TARGET, *applications.columns)}
+    for block in blocks:
+        features = block.summary.unpacked(f"_{block.module}")
         if clashes := sorted(columns.keys() & features.keys()):
             raise ValueError(f"The {block.module} block would repeat the columns {clashes}")
         columns |= features
-        matrix = matrix.join(packed.withColumnRenamed("packed", f"_{block.module}"), APPLICANT, "left")
+        matrix = matrix.join(block.rows.withColumnRenamed("packed", f"_{block.module}"), APPLICANT, "left")
+    for module, _, _, pooled in blocks:
+        if pooled is not None:
+            joined = replace(pooled, table=pooled.table.withColumnRenamed("packed", "_pooled")).join(matrix)
+            matrix = joined.withColumn(f"_{module}", F.coalesce(f"_{module}", "_pooled")).drop("_pooled")
     if leaks := leaky_names(columns):
         raise ValueError(f"These columns may leak the label: {leaks}")
     return matrix.selectExpr(*(f"{source} AS {quoted(name)}" for name, source in columns.items()))

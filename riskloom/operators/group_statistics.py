@@ -5,7 +5,7 @@ Groups above a row limit, such as pooled accounts or the null key, are found fir
 moments are combined from partial aggregates, and their medians are selected across tasks.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -89,30 +89,39 @@ def packed_statistics(rows: DataFrame, key: str, summary: Summary, large: Lookup
     ``large`` may bring the result of :func:`large_keys`, if the caller has a cheaper way to it.
     """
     large = large or large_keys(rows, key)
-    if large.row_count == 0:
-        groups = _ordinary_groups(rows, key, summary)
-    else:
-        ordinary = _ordinary_groups(large.join(rows, "left_anti"), key, summary)
-        groups = union_all([ordinary, _large_groups(large.join(rows, "left_semi"), key, summary)])
+    ordinary = large.join(rows, "left_anti") if large.row_count else rows
+    # Partial value lists would be larger than the rows they come from, so the narrow rows are shuffled.
+    groups = _ordinary_groups(ordinary.repartition(key), [key], summary)
+    if large.row_count:
+        groups = union_all([groups, _large_groups(large.join(rows, "left_semi"), key, summary)])
+    return pack_groups(groups, [key])
+
+
+def resident_statistics(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    """:func:`packed_statistics` of rows without a large group, which stay where they are if stored by key."""
+    return pack_groups(_ordinary_groups(rows, keys, summary), keys)
+
+
+def pack_groups(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The column ``packed`` from the :func:`counters`, the ``variety`` and each of the ``amounts``' statistics."""
     statistics = f"flatten(concat(amounts, transform(flags, {_OF_ONES}))) AS statistics"
-    return groups.selectExpr(key, f"struct(counts, variety, {statistics}) AS packed")
+    return groups.selectExpr(*keys, f"struct(counts, variety, {statistics}) AS packed")
 
 
-def _ordinary_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
-    lists = _array("array<double>", "sort_array(collect_list({}))", summary.amounts.values())
-    variety = _array("bigint", "size(collect_set({}))", summary.distinct_counts.values())
-    aggregates = [*_counters(summary), f"transform({lists}, {_OF_SORTED_VALUES}) AS amounts", f"{variety} AS variety"]
-    # Partial value lists would be larger than the rows they come from, so the narrow rows are shuffled.
-    return rows.repartition(key).groupBy(key).agg(*map(F.expr, aggregates))
+def _ordinary_groups(rows: DataFrame, keys: Sequence[str], summary: Summary) -> DataFrame:
+    lists = array_of("array<double>", "sort_array(collect_list({}))", summary.amounts.values())
+    variety = array_of("bigint", "size(collect_set({}))", summary.distinct_counts.values())
+    aggregates = [*counters(summary), f"transform({lists}, {_OF_SORTED_VALUES}) AS amounts", f"{variety} AS variety"]
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
 def _large_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
-    moments = _array("array<double>", "array(mean({0}), min({0}), max({0}), std({0}))", summary.amounts.values())
-    variety = _array("bigint", "count(DISTINCT {})", summary.distinct_counts.values())
-    aggregates = [*_counters(summary), f"{moments} AS moments", f"{variety} AS variety"]
+    moments = array_of("array<double>", "array(mean({0}), min({0}), max({0}), std({0}))", summary.amounts.values())
+    variety = array_of("bigint", "count(DISTINCT {})", summary.distinct_counts.values())
+    aggregates = [*counters(summary), f"{moments} AS moments", f"{variety} AS variety"]
     totals = rows.groupBy(key).agg(*map(F.expr, aggregates))
 
-    cells = numeric_cells(rows, _array("double", "{}", summary.amounts.values()), [key])
+    cells = numeric_cells(rows, array_of("double", "{}", summary.amounts.values()), [key])
     by_index = F.expr("map_from_entries(collect_list(struct(column_index, median))) AS medians")
     medians = exact_quantiles(cells, [key, "column_index"], MEDIAN).groupBy(F.col(key).alias("owner")).agg(by_index)
     with_medians = "transform(moments, (others, index) -> array_insert(others, 2, medians[index]))"
@@ -120,13 +129,13 @@ def _large_groups(rows: DataFrame, key: str, summary: Summary) -> DataFrame:
     return joined.selectExpr("* EXCEPT (moments, owner, medians)", f"{with_medians} AS amounts")
 
 
-def _counters(summary: Summary) -> list[str]:
+def counters(summary: Summary) -> list[str]:
     return [
         "count(*) AS size",
-        f"{_array('bigint', 'count_if({})', summary.counts.values())} AS counts",
-        f"{_array('bigint', 'count_if({})', (summary.measures[name] for name in summary.flags))} AS flags",
+        f"{array_of('bigint', 'count_if({})', summary.counts.values())} AS counts",
+        f"{array_of('bigint', 'count_if({})', (summary.measures[name] for name in summary.flags))} AS flags",
     ]
 
 
-def _array(element_type: str, template: str, formulas) -> str:
+def array_of(element_type: str, template: str, formulas) -> str:
     return f"cast(array({', '.join(map(template.format, formulas))}) AS array<{element_type}>)"

@@ -4,12 +4,14 @@ from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import quoted, text_literal
+from riskloom.functions.sql_text import quoted, text_array, text_literal
 from riskloom.operators.actions import collect_summary, map_concurrently
-from riskloom.operators.frames import union_all
+from riskloom.operators.frames import union_all, with_costly_column
 from riskloom.sources import files
 from riskloom.sources.catalog import raw_table
+from riskloom.sources.csv_records import whole_records
 from riskloom.sources.outputs import CSV_DIALECT
 
 # Field values that mean "missing" in a delivery, when they are the whole field.
@@ -51,43 +53,53 @@ def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _text_fields(spark: SparkSession, path: str, header: list[str], uris: list[str]) -> DataFrame:
     """All records as text, with each file read in the way that suits it.
 
-    A file whose records may hold line breaks must be read by a single task, and its line end must be named, or the
-    parser would also rewrite the line ends inside quotes.
+    A small file is read by a single task. Its line end must be named, or the parser would also rewrite the line ends
+    inside quotes. A large file is read by many, and if its records span lines, they are first put together.
     """
-    splittable = _splittable_files(spark, path)
+    large, schema = _large_files(spark, path), ", ".join(f"{quoted(column)} string" for column in header)
 
-    def line_end(uri: str) -> str | None:
-        return None if _file_name(uri) in splittable else files.first_line_end(spark, unquote(uri))
+    def kind_of(uri: str) -> tuple[bool, str | None]:
+        name = _file_name(uri)
+        return name in large, files.first_line_end(spark, unquote(uri)) if large.get(name, True) else None
 
-    def scan(ending: str | None) -> DataFrame:
-        reader = spark.read.schema(", ".join(f"{quoted(column)} string" for column in header))
+    def scan(is_large: bool, ending: str | None, names: list[str]) -> DataFrame:
+        own_files = "true" if len(names) == len(uris) else f"_metadata.file_name IN ({', '.join(names)})"
+        if is_large and ending:
+            records = whole_records(spark.read.text(path, lineSep=ending[-1]).where(own_files), ending[-1])
+            return _parsed(records, schema, header)
         whole_files = {"multiLine": True, "lineSep": ending} if ending else {}
-        return reader.options(**CSV_DIALECT, **whole_files, enforceSchema=False, mode="FAILFAST").csv(path)
+        reader = spark.read.schema(schema).options(**CSV_DIALECT, **whole_files, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(path).where(own_files)
 
-    by_ending = defaultdict(list)
-    for uri, ending in zip(uris, map_concurrently(spark, line_end, uris)):
-        by_ending[ending].append(text_literal(_file_name(uri)))
-    if len(by_ending) == 1:
-        return scan(*by_ending)
-    return union_all(scan(end).where(f"_metadata.file_name IN ({', '.join(own)})") for end, own in by_ending.items())
+    by_kind = defaultdict(list)
+    for uri, kind in zip(uris, map_concurrently(spark, kind_of, uris)):
+        by_kind[kind].append(text_literal(_file_name(uri)))
+    return union_all(scan(*kind, names) for kind, names in by_kind.items())
+
+
+def _parsed(records: DataFrame, schema: str, header: list[str]) -> DataFrame:
+    """The fields of whole records. Like Spark's own reader, this fails on a file with another header."""
+    options = {name: str(value) for name, value in CSV_DIALECT.items()} | {"multiLine": "true", "mode": "FAILFAST"}
+    parsed = with_costly_column(records, "fields", F.from_csv("record", schema, options))
+    is_expected = f"transform(array(fields.*), name -> lower(name)) <=> {text_array(header)}"
+    complaint = "raise_error(file || ' has another header than the other files of its table')"
+    is_data = f"CASE WHEN NOT is_header THEN true WHEN {is_expected} THEN false ELSE {complaint} END AS is_data"
+    return parsed.selectExpr("fields", is_data).where("is_data").select("fields.*")
 
 
 def _file_name(uri: str) -> str:
     return uri.rpartition("/")[2]
 
 
-def _splittable_files(spark: SparkSession, path: str) -> set[str]:
-    """The names of the large files in which no line ends inside quotes.
-
-    For them a parallel scan is worth its price. Free text with line breaks should be delivered as many part files.
-    """
+def _large_files(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The files that are worth a parallel scan, and for each whether a line of it may end inside quotes."""
     limit = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
     if files.total_bytes(spark, path) <= limit:
-        return set()
+        return {}
     open_quote = """(length(value) - length(replace(value, '"'))) % 2 AS open_quote"""
     lines = spark.read.text(path).where(f"_metadata.file_size > {limit}").selectExpr("_metadata.file_name", open_quote)
     verdicts = collect_summary(lines.groupBy("file_name").max("open_quote"), "large files", MAX_LARGE_FILES)
-    return {name for name, has_open_quote in verdicts if not has_open_quote}
+    return {name: bool(has_open_quote) for name, has_open_quote in verdicts}
 
 
 def _is_value(column: str) -> str:

@@ -5,7 +5,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from http.client import HTTPException
 
 import pandas as pd
@@ -75,6 +75,39 @@ class LanguageModel:
             raise LanguageModelError(answer.get("error") or "the answer holds no text")
         return answer["response"]
 
+    def generate(self, prompt: str, prompt_key: str, timeout_seconds: float) -> str:
+        """A single try, as the client of a reply store, which does its own retrying."""
+        try:
+            return replace(self, retries=0, timeout_seconds=timeout_seconds).complete(prompt)
+        except LanguageModelError as failure:
+            if not _may_pass(cause := failure.__cause__):
+                raise
+            timed_out = isinstance(getattr(cause, "reason", cause), TimeoutError)
+            raise (TimeoutError if timed_out else ConnectionError)(str(failure)) from cause
+
+    def ask(self, reports: DataFrame) -> DataFrame:
+        """Add each report's ``reply`` or ``reply_error``. Failed explanations are not sent to the model.
+
+        Unless the endpoint is unavailable from the start, every other prompt is sent and keeps its own error. Replies
+        cost money and differ from call to call, so they are stored before anything reads them.
+        """
+        if reason := self.unavailability():
+            return reports.withColumn("reply_error", F.lit(reason))
+
+        def one(prompt: str | None) -> tuple[str | None, str | None]:
+            try:
+                return None if prompt is None else self.complete(prompt), None
+            except LanguageModelError as failure:
+                return None, f"Language model generation failed: {failure}"
+
+        @F.pandas_udf("reply string, reply_error string")
+        def answer(prompts: pd.Series) -> pd.DataFrame:
+            return pd.DataFrame([one(prompt) for prompt in prompts], columns=["reply", "reply_error"])
+
+        prompted = with_prompts(reports.repartition(self.concurrency) if self.concurrency else reports)
+        asked = answer.asNondeterministic()(F.when(F.col("explanation_generated"), F.col("prompt")))
+        return materialize(prompted.withColumn("answer", asked).select(*reports.columns, "answer.*"))
+
     def _call(self, route: str, request: dict | None = None) -> dict:
         """One exchange. Timeouts, server errors and throttling are retried after growing pauses."""
         body = None if request is None else json.dumps(request).encode()
@@ -87,30 +120,11 @@ class LanguageModel:
             except (TypeError, ValueError) as failure:
                 raise LanguageModelError("the answer is not a JSON object") from failure
             except (OSError, HTTPException) as failure:
-                refused = isinstance(failure, urllib.error.HTTPError) and failure.code < 500 and failure.code != 429
-                if refused or attempt == self.retries:
+                if not _may_pass(failure) or attempt == self.retries:
                     raise LanguageModelError(f"{type(failure).__name__}: {failure}") from failure
 
 
-def ask(reports: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add each report's ``reply`` or ``reply_error``. Failed explanations are not sent to the model.
-
-    Unless the endpoint is unavailable from the start, every other prompt is sent and keeps its own error. Replies
-    cost money and differ from call to call, so they are stored before anything reads them.
-    """
-    if reason := model.unavailability():
-        return reports.withColumn("reply_error", F.lit(reason))
-
-    def one(prompt: str | None) -> tuple[str | None, str | None]:
-        try:
-            return None if prompt is None else model.complete(prompt), None
-        except LanguageModelError as failure:
-            return None, f"Language model generation failed: {failure}"
-
-    @F.pandas_udf("reply string, reply_error string")
-    def answer(prompts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([one(prompt) for prompt in prompts], columns=["reply", "reply_error"])
-
-    prompted = with_prompts(reports.repartition(model.concurrency) if model.concurrency else reports)
-    asked = answer.asNondeterministic()(F.when(F.col("explanation_generated"), F.col("prompt")))
-    return materialize(prompted.withColumn("answer", asked).select(*reports.columns, "answer.*"))
+def _may_pass(failure: BaseException | None) -> bool:
+    if isinstance(failure, urllib.error.HTTPError):
+        return failure.code >= 500 or failure.code == 429
+    return isinstance(failure, OSError | HTTPException)

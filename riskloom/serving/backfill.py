@@ -16,7 +16,7 @@ from riskloom.reports.assembly import REPORT_KEY, identified_reports
 from riskloom.reports.cases import AUTO, cases_of, parse_lines
 from riskloom.reports.narratives import NO_LANGUAGE_MODEL, REPORT_TYPES
 from riskloom.reports.store import ReportStore, finished_reports, provenance
-from riskloom.serving.requests import EXPLAIN, RISK_REPORT, distinct_requests
+from riskloom.serving.requests import EXPLAIN, RISK_REPORT, distinct_requests, named_applicants
 from riskloom.serving.retrieval import ALL_TYPES, NOT_FOUND, explanation_answers, explanation_lookup, report_outcomes
 from riskloom.sources.outputs import KEEP_NULL_FIELDS, Outputs
 from riskloom.sources.scratch import Workspace
@@ -77,7 +77,8 @@ def backfill_reports(log: DataFrame, lines: DataFrame, reports: ReportStore, out
     outputs.claim([UNMET_REQUESTS])
     with Workspace(outputs.spark, "report-backfill") as work:
         cases = work.store(cases_of(parse_lines(lines)))
-        outcomes = report_outcomes(distinct_requests(log, RISK_REPORT), reports.read())
+        requests = distinct_requests(log, RISK_REPORT)
+        outcomes = report_outcomes(requests, reports.covering(named_applicants(requests, RISK_REPORT)))
         wishes = work.store(_with_cases(outcomes.where(f"outcome = '{NOT_FOUND}' AND may_generate"), cases))
         outputs.json_lines(UNMET_REQUESTS, wishes.where("reason IS NOT NULL").drop("line_id"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.reports.narratives import DISCLAIMER
 from riskloom.reports.store import ReportStore
-from riskloom.serving.requests import RISK_REPORT, distinct_requests
+from riskloom.serving.requests import RISK_REPORT, distinct_requests, named_applicants
 from riskloom.serving.retrieval import report_contents
 from riskloom.sources.outputs import Outputs
 
@@ -15,5 +15,6 @@ REPORT_ANSWERS = "report_answers.parquet"
 def serve_reports(log: DataFrame, reports: ReportStore, outputs: Outputs) -> DataFrame:
     """Write and return every ``/risk-report`` request's answer: a row per stored report, with the disclaimer."""
     outputs.claim([REPORT_ANSWERS])
-    answers = report_contents(distinct_requests(log, RISK_REPORT), reports.read())
+    requests = distinct_requests(log, RISK_REPORT)
+    answers = report_contents(requests, reports.covering(named_applicants(requests, RISK_REPORT)))
     return outputs.parquet(REPORT_ANSWERS, answers.withColumn("disclaimer", F.lit(DISCLAIMER)))

@@ -45,6 +45,11 @@ def parse_bodies(requests: DataFrame, endpoint: str) -> DataFrame:
     return parsed.withColumns(fields).drop("body").withColumnRenamed("parsed", "body")
 
 
+def named_applicants(requests: DataFrame, endpoint: str) -> DataFrame:
+    """Every ``applicant_id`` that an endpoint's requests ask about, once."""
+    return parse_bodies(requests, endpoint).select("applicant_id").distinct().dropna()
+
+
 def is_stated(field: str, value: bool) -> Column:
     """Whether a field of the parsed body is exactly this JSON boolean."""
     return json.boolean_at(F.col("body"), f"$.{field}").eqNullSafe(value)

@@ -54,9 +54,14 @@ def merge_first_payloads(parts: DataFrame) -> DataFrame:
 
 def explanation_lookup(lines: DataFrame) -> Lookup:
     """One row per applicant with a column per method that holds its first payload."""
+    return payload_lookup(first_payloads(lines))
+
+
+def payload_lookup(payloads: DataFrame) -> Lookup:
+    """:func:`explanation_lookup` from rows of :func:`first_payloads`."""
     match = "struct(source_method AS resolved_method, line_id, cohort_name, payload)"
     methods = [f"min({match}) FILTER (WHERE source_method = '{name}') AS {name}" for name in EXPLANATION_METHODS]
-    return Lookup.of(first_payloads(lines).groupBy("applicant_id").agg(*map(F.expr, methods)), ["applicant_id"])
+    return Lookup.of(payloads.groupBy("applicant_id").agg(*map(F.expr, methods)), ["applicant_id"])
 
 
 def explanation_answers(requests: DataFrame, explanations: Lookup) -> DataFrame:
@@ -80,8 +85,17 @@ def report_ids(lines: DataFrame) -> DataFrame:
 
 def report_outcomes(requests: DataFrame, reports: DataFrame) -> DataFrame:
     """Each distinct request's ``outcome`` and ``report_count``, with what it ``wanted`` and what it allows."""
-    counts = _offers(reports).groupBy(*_REPORT_KEYS).agg(F.count("*").alias("report_count"))
-    matched = Lookup.of(counts, _REPORT_KEYS).join(_report_requests(requests))
+    return counted_outcomes(requests, report_counts(reports))
+
+
+def report_counts(reports: DataFrame) -> Lookup:
+    """How many reports each applicant has of each type, and of all types."""
+    return Lookup.of(_offers(reports).groupBy(*_REPORT_KEYS).agg(F.count("*").alias("report_count")), _REPORT_KEYS)
+
+
+def counted_outcomes(requests: DataFrame, counts: Lookup) -> DataFrame:
+    """:func:`report_outcomes` from :func:`report_counts` that were made before."""
+    matched = counts.join(_report_requests(requests))
     return matched.select("*", _outcome("wanted", "report_count")).fillna(0, "report_count")
 
 

@@ -1,57 +1,36 @@
 """Repayment features that follow the arriving instalment payments."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.conventions import APPLICANT
 from riskloom.features.blocks import INSTALLMENTS
-from riskloom.features.history import block_features
-from riskloom.operators.actions import collect_summary
-from riskloom.operators.lookup import FEW_ROWS, Lookup
+from riskloom.features.history import own_summary
+from riskloom.operators.frames import small_table
 from riskloom.sources.catalog import raw_table
 from riskloom.streaming.job import StreamJob
-from riskloom.streaming.sinks import AppendedTable, UpsertedTable
+from riskloom.streaming.sinks import UpsertedTable
+from riskloom.streaming.statistics import MergedStatistics
 
 
 class InstallmentFeatureStream(StreamJob):
-    """Recomputes and upserts the applicants that each batch touches.
+    """Merges each batch into the stored statistics of its applicants, and upserts their features.
 
-    Exact medians need an applicant's whole history, which for a pooled account would not fit one key of a state
-    store. The payments are kept as a compacted table instead, sorted by applicant, so that Parquet's statistics let a
-    small batch skip the files and pages of everybody else.
+    No payment is kept or read a second time, yet the medians stay exact; see :mod:`riskloom.streaming.statistics`.
     """
 
     schema = ", ".join(f"{name} {dtype}" for name, dtype in raw_table(INSTALLMENTS.table).columns.items())
 
     @property
-    def payments(self) -> AppendedTable:
-        return AppendedTable(self.spark, f"{self.folder}/payments", arrange=_by_applicant)
+    def statistics(self) -> MergedStatistics:
+        summary = own_summary(INSTALLMENTS, small_table(self.spark, [], self.schema))
+        return MergedStatistics(self.spark, f"{self.folder}/statistics", APPLICANT, summary)
 
     @property
     def features(self) -> UpsertedTable:
         return UpsertedTable(self.spark, f"{self.folder}/features", [APPLICANT])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.payments.append(batch, batch_id)
-        self.features.upsert(block_features(INSTALLMENTS, {INSTALLMENTS.table: self.history_of(batch)}), batch_id)
-
-    def history_of(self, batch: DataFrame) -> DataFrame:
-        """All stored payments of the applicants in a batch. Their ids, or the range of very many, go to the scan."""
-        touched = Lookup.of_few(batch.select(APPLICANT).distinct(), [APPLICANT])
-        if touched.row_count > FEW_ROWS:
-            lowest, highest = touched.table.select(F.min(APPLICANT), F.max(APPLICANT)).first()
-            in_range = f"{APPLICANT} BETWEEN {lowest} AND {highest} OR {APPLICANT} IS NULL"
-            return touched.join(self.payments.read().where(in_range), "left_semi")
-        ids = {row[0] for row in collect_summary(touched.table, "applicants", FEW_ROWS)}
-        wanted = [f"{APPLICANT} IS NULL" if None in ids else "false"]
-        if known := ids - {None}:
-            wanted.append(f"{APPLICANT} IN ({', '.join(map(str, known))})")
-        return self.payments.read().where(" OR ".join(wanted))
+        self.features.upsert(self.statistics.add(batch, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()
-
-
-def _by_applicant(payments: DataFrame) -> DataFrame:
-    """Ranges of applicants; the hash lets a pooled account span several of them."""
-    return payments.repartitionByRange(APPLICANT, F.hash(*payments.columns)).sortWithinPartitions(APPLICANT)

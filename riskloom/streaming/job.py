@@ -7,6 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+OBSERVE_SECONDS = 5
+
 
 @dataclass
 class StreamJob(ABC):
@@ -34,6 +36,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
+    def observe(self, query: StreamingQuery) -> None:
+        """Record what a job wants to keep of the query's recent progress."""
+
     def start(self, files_per_batch: int | None = None, **trigger) -> StreamingQuery:
         """Run until stopped. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         reader = self.spark.readStream.schema(self.schema)
@@ -49,4 +54,12 @@ class StreamJob(ABC):
 
     def catch_up(self, files_per_batch: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(files_per_batch, availableNow=True).awaitTermination()
+        self.attend(self.start(files_per_batch, availableNow=True))
+
+    def attend(self, query: StreamingQuery) -> None:
+        """Wait until a started query ends, and :meth:`observe` it meanwhile."""
+        try:
+            while not query.awaitTermination(OBSERVE_SECONDS):
+                self.observe(query)
+        finally:
+            self.observe(query)

@@ -1,7 +1,7 @@
 """Answering and monitoring service requests as they arrive.
 
 A copy of a request may come days late, and a late original must still be answered. These jobs therefore set no
-watermark, and keep one id per request in the state store.
+watermark, and keep one id per request in the state store. For bounded state, see :mod:`riskloom.streaming.service`.
 """
 
 from dataclasses import dataclass

@@ -7,6 +7,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,21 @@ from riskloom.evaluation.curves import threshold_grid
 from riskloom.explain.importance import DEFAULT_SAMPLE_SIZE
 from riskloom.explain.payloads import DEFAULT_TOP_K
 from riskloom.explain.selection import COHORTS, DEFAULT_COHORT_SIZE
+from riskloom.features.applicant_store import write_applicant_store
 from riskloom.modeling.binning import DEFAULT_BINS
+from riskloom.modeling.cross_validation import REFIT_SEED_OFFSET
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.model import Model
 from riskloom.modeling.publishing import OOF_PREDICTIONS
+from riskloom.modeling.random_forest import ForestSettings
+from riskloom.modeling.saved_pipeline import SavedPipeline, holds_pipeline
 from riskloom.modeling.search import DEFAULT_TRIALS
 from riskloom.modeling.settings import BASELINE_SETTINGS, FAMILIES
 from riskloom.operators.actions import collect_summary
 from riskloom.plans.baselines import train_baseline_models
 from riskloom.plans.evaluation import evaluate_best_tuned
 from riskloom.plans.explanations import ExplanationOptions, explain_model
+from riskloom.plans.forest import explain_pipeline, train_and_score
 from riskloom.plans.full_run import STAGES, FullRun
 from riskloom.plans.interim import convert_delivery
 from riskloom.plans.matrices import build_matrices
@@ -49,19 +55,26 @@ from riskloom.reports.assembly import report_totals
 from riskloom.reports.cases import AUTO
 from riskloom.reports.language_model import DEFAULT_MODEL, LanguageModel
 from riskloom.reports.narratives import REPORT_TYPES
+from riskloom.reports.replies import CallPolicy, RememberingModel, ReplyStore
 from riskloom.reports.store import ReportStore
 from riskloom.serving.backfill import backfill_reports
+from riskloom.serving.explanation_service import index_explanations, serve_explanations
 from riskloom.serving.report_service import serve_reports
 from riskloom.serving.retrieval import explanation_lookup
+from riskloom.serving.service import RequestService
 from riskloom.session import get_session
+from riskloom.sources.bucketed import BucketedStore
 from riskloom.sources.catalog import RAW_TABLES, read_tables
 from riskloom.sources.json_lines import read_explanations
+from riskloom.sources.keyed import KeyedTable
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.publication import Destination
 from riskloom.sources.raw_csv import read_raw_table
 from riskloom.streaming.explanations import ExplanationIndexStream
 from riskloom.streaming.installments import InstallmentFeatureStream
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.requests import ExplainRequestStream, ScoreHistogramStream, ScoreRequestStream
+from riskloom.streaming.service import DEFAULT_HORIZON_DAYS, RequestServiceStream
 
 
 def _path(help_text: str) -> dict:
@@ -84,9 +97,17 @@ _COHORT_OPTIONS = [f"{cohort.replace('_', '-')}-cases" for cohort in COHORTS]
 OPTIONS = {
     "delivery": _path("folder with the eight raw CSV tables"),
     "input": _path("folder or table to read"),
-    "input-format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "format of the raw tables"},
+    "input-format": {"choices": ("parquet", "csv", "store"), "default": "parquet", "help": "form of the raw tables"},
     "output": _path("folder to write to"),
     "overwrite": _switch("replace existing outputs"),
+    "publish": _switch("make all outputs appear at once, as a new version; see show-published"),
+    "buckets": {"type": int, "help": "buckets of applicants (default the shuffle partitions)"},
+    "shards": {"type": int, "help": "folders of the index (default the shuffle partitions)"},
+    "trees": _number(ForestSettings.trees, "trees of the random forest"),
+    "max-depth": _number(ForestSettings.max_depth, "levels of each tree"),
+    "index": _path("folder that build-explanation-index wrote"),
+    "reply-store": {"help": "folder that keeps every reply, so that a later run sends only unanswered prompts"},
+    "horizon-days": _number(DEFAULT_HORIZON_DAYS, "days for which request ids are remembered"),
     "force": _switch("convert finished tables again"),
     "matrices": _path("folder that build-features wrote"),
     "families": _some_of(FAMILIES, "model families"),
@@ -125,7 +146,7 @@ OPTIONS = {
 }
 _MODELLING = "matrices output overwrite families folds bins seed threshold"
 _EXPLAINING = f"methods sample-size top-k cohort-size {' '.join(_COHORT_OPTIONS)}"
-_NARRATION = "report-types limit language-model-url language-model timeout retries concurrency no-fallback"
+_NARRATION = "report-types limit language-model-url language-model timeout retries concurrency reply-store no-fallback"
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
 
@@ -133,7 +154,8 @@ def command(options: str) -> Callable:
     """Register a function as a command with these options. It returns False for a negative verdict."""
 
     def register(function: Callable) -> Callable:
-        COMMANDS[function.__name__.replace("_", "-")] = (function, options.split())
+        names = options.replace("overwrite", "overwrite publish").split()
+        COMMANDS[function.__name__.replace("_", "-")] = (function, names)
         return function
 
     return register
@@ -142,7 +164,7 @@ def command(options: str) -> Callable:
 @command("delivery output overwrite")
 def validate_raw_data(spark, args):
     """Validate a raw CSV delivery and write its quality reports."""
-    validation = validate_delivery(args.delivery, _outputs(spark, args))
+    validation = validate_delivery(args.delivery, args.outputs)
     _show({"is_valid": validation.is_valid, "findings": _records(validation.findings)})
     return validation.is_valid
 
@@ -153,14 +175,31 @@ def build_interim_parquet(spark, args):
     _show(_records(convert_delivery(spark, args.delivery, args.output, args.force)))
 
 
+@command("input output overwrite buckets")
+def build_applicant_store(spark, args):
+    """Store the eight Parquet tables in buckets of applicants, from which features are built without a shuffle."""
+    stored = write_applicant_store(read_tables(spark, args.input), args.outputs, args.buckets)
+    _show({name: {"has_pooled_accounts": table.pooled is not None} for name, table in stored.tables.items()})
+
+
 @command("input input-format output overwrite")
 def build_features(spark, args):
     """Build the feature matrices from the eight raw tables."""
     if args.input_format == "csv":
         tables = {name: read_raw_table(spark, args.input, name) for name in RAW_TABLES}
+    elif args.input_format == "store":
+        tables = BucketedStore.open(spark, args.input)
     else:
         tables = read_tables(spark, args.input)
-    _show(_records(build_matrices(tables, _outputs(spark, args)).groupBy(SPLIT).count()))
+    _show(_records(build_matrices(tables, args.outputs).groupBy(SPLIT).count()))
+
+
+@command("matrices output overwrite trees max-depth seed threshold")
+def train_forest(spark, args):
+    """Fit and save a random forest with its input preparation, and score the test rows with it."""
+    settings = ForestSettings(args.trees, args.max_depth, seed=args.seed + REFIT_SEED_OFFSET)
+    scores = train_and_score(Matrices.read(spark, args.matrices), args.outputs, settings, args.threshold)
+    _show(_records(scores.groupBy("predicted_label").count()))
 
 
 @command(_MODELLING)
@@ -168,7 +207,7 @@ def train_baselines(spark, args):
     """Cross-validate the model families at their baseline settings."""
     settings = {family: BASELINE_SETTINGS[family] for family in args.families}
     matrices = Matrices.read(spark, args.matrices, folds=args.folds, seed=args.seed, bins=args.bins)
-    _show(_records(train_baseline_models(matrices, _outputs(spark, args), settings, args.threshold)))
+    _show(_records(train_baseline_models(matrices, args.outputs, settings, args.threshold)))
 
 
 @command(f"{_MODELLING} trials calibration baselines threshold-grid")
@@ -177,14 +216,14 @@ def tune_models(spark, args):
     baselines = spark.read.parquet(f"{args.baselines}/{OOF_PREDICTIONS}") if args.baselines else None
     matrices = Matrices.read(spark, args.matrices, folds=args.folds, seed=args.seed, bins=args.bins)
     choices = (args.families, args.trials, args.calibration, args.threshold, threshold_grid(*args.threshold_grid))
-    _show(_records(tune_and_publish(matrices, _outputs(spark, args), baselines, *choices)))
+    _show(_records(tune_and_publish(matrices, args.outputs, baselines, *choices)))
 
 
 @command("predictions output overwrite threshold threshold-grid")
 def evaluate(spark, args):
     """Write the evaluation tables of the best tuned candidate of a prediction table."""
     predictions, grid = spark.read.parquet(args.predictions), threshold_grid(*args.threshold_grid)
-    _show(_records(evaluate_best_tuned(predictions, _outputs(spark, args), args.threshold, grid)))
+    _show(_records(evaluate_best_tuned(predictions, args.outputs, args.threshold, grid)))
 
 
 @command(f"predictions candidate applicants model output overwrite {_EXPLAINING} seed threshold")
@@ -192,14 +231,16 @@ def generate_explanations(spark, args):
     """Explain a model for representative applicants, and globally."""
     options = _explanation_options(args)
     inputs = (spark.read.parquet(args.predictions), args.candidate, _applicants(spark, args, "train"))
-    _show(_records(explain_model(*inputs, _model(spark, args), _outputs(spark, args), options, args.threshold)))
+    model = _any_model(spark, args)
+    explain = explain_pipeline if isinstance(model, SavedPipeline) else explain_model
+    _show(_records(explain(*inputs, model, args.outputs, options, args.threshold).drop("shapley")))
 
 
 @command(f"explanations output overwrite source {_NARRATION}")
 def generate_risk_reports(spark, args):
     """Turn stored explanations into narrative reports."""
     lines = read_explanations(spark, args.explanations)
-    _show(report_totals(write_reports(lines, _outputs(spark, args), _report_options(args, args.source))))
+    _show(report_totals(write_reports(lines, args.outputs, _report_options(spark, args, args.source))))
 
 
 @command("input layout")
@@ -218,7 +259,7 @@ def run(spark, args):
     """Run or resume every stage from raw CSV files to audited reports."""
     choices = {name: getattr(args, name) for name in ("trials", "folds", "bins", "seed", "threshold")}
     choices |= {"threshold_grid": threshold_grid(*args.threshold_grid), "explanations": _explanation_options(args)}
-    stages = FullRun(args.delivery, RunFolder(spark, args.output), reports=_report_options(args, AUTO), **choices)
+    stages = FullRun(args.delivery, RunFolder(spark, args.output), reports=_report_options(spark, args, AUTO), **choices)
     progress = _records(stages.resume(args.stop_after))
     _show(progress)
     return progress[-1]["passed"]
@@ -227,37 +268,63 @@ def run(spark, args):
 @command("applicants model output overwrite threshold")
 def score(spark, args):
     """Score a table of applicants."""
-    scores = _model(spark, args).score(_applicants(spark, args, "test"), APPLICANT, threshold=args.threshold)
-    stored = _outputs(spark, args).parquet("predictions.parquet", scores)
+    scores = _any_model(spark, args).score(_applicants(spark, args, "test"), APPLICANT, threshold=args.threshold)
+    stored = args.outputs.parquet("predictions.parquet", scores)
     _show(_records(stored.groupBy("predicted_label").count()))
 
 
 @command(f"applicants model output overwrite threshold top-k {_NARRATION}")
 def report_new_applicants(spark, args):
     """Score, explain and report on every applicant of a table."""
-    inputs = (_applicants(spark, args, "test"), _model(spark, args), _outputs(spark, args))
-    _show(report_totals(report_applicants(*inputs, _report_options(args, None), args.threshold, args.top_k)))
+    inputs = (_applicants(spark, args, "test"), _model(spark, args), args.outputs)
+    _show(report_totals(report_applicants(*inputs, _report_options(spark, args, None), args.threshold, args.top_k)))
 
 
 @command("requests model explanations output overwrite threshold")
 def answer_requests(spark, args):
     """Answer a log of score, explanation and report requests."""
     log, lines = spark.read.parquet(args.requests), read_explanations(spark, args.explanations)
-    _show(_records(answer_request_log(log, _model(spark, args), lines, _outputs(spark, args), args.threshold)))
+    _show(_records(answer_request_log(log, _model(spark, args), lines, args.outputs, args.threshold)))
 
 
 @command("requests reports output overwrite")
 def serve_stored_reports(spark, args):
     """Answer a log of report requests with the texts of the stored reports."""
-    answers = serve_reports(spark.read.parquet(args.requests), ReportStore(spark, args.reports), _outputs(spark, args))
+    answers = serve_reports(spark.read.parquet(args.requests), ReportStore(spark, args.reports), args.outputs)
     _show(_records(answers.where("position <= 1").groupBy("outcome").count()))
 
 
+@command("reports shards")
+def build_report_index(spark, args):
+    """Index the stored reports by applicant, or bring the index up to date, so that serving reads little."""
+    _show({"indexed_files": ReportStore(spark, args.reports).index(args.shards)})
+
+
+@command("explanations output overwrite shards")
+def build_explanation_index(spark, args):
+    """Index each applicant's first stored explanations."""
+    _show({"shards": index_explanations(read_explanations(spark, args.explanations), args.outputs, args.shards).shards})
+
+
+@command("requests index output overwrite")
+def serve_stored_explanations(spark, args):
+    """Answer a log of explanation requests from an index."""
+    answers = serve_explanations(spark.read.parquet(args.requests), KeyedTable.open(spark, args.index), args.outputs)
+    _show(_records(answers.groupBy("outcome").count()))
+
+
+@command("input")
+def show_published(spark, args):
+    """Show the folder of the set that was last published to a destination, and the folders that may be expired."""
+    destination = Destination(spark, args.input)
+    _show(vars(destination.current()) | {"expirable": destination.expirable()})
+
+
 @command("requests explanations reports output overwrite")
 def backfill_missing_reports(spark, args):
     """Add the reports that callers asked for in vain to the stored reports."""
     log, lines = spark.read.parquet(args.requests), read_explanations(spark, args.explanations)
-    _show({"added_reports": backfill_reports(log, lines, ReportStore(spark, args.reports), _outputs(spark, args))})
+    _show({"added_reports": backfill_reports(log, lines, ReportStore(spark, args.reports), args.outputs)})
 
 
 @command("input output follow")
@@ -291,6 +358,13 @@ def stream_explanation_index(spark, args):
     _run_stream(ExplanationIndexStream(spark, args.input, args.output), args)
 
 
+@command("input output follow model explanations threshold horizon-days")
+def stream_request_service(spark, args):
+    """Answer all three endpoints as request files arrive, remembering ids only within a horizon."""
+    service = RequestService.of(_model(spark, args), read_explanations(spark, args.explanations), args.threshold)
+    _run_stream(RequestServiceStream(spark, args.input, args.output, service, args.horizon_days), args)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="riskloom", description="Credit-risk jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -300,21 +374,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
     args = parser.parse_args(arguments)
     try:
-        verdict = COMMANDS[args.command][0](get_session(), args)
+        spark = get_session()
+        with _opened_outputs(spark, args) as args.outputs:
+            verdict = COMMANDS[args.command][0](spark, args)
     except (OSError, ValueError, RuntimeError, AnalysisException) as failure:
         print(f"{args.command} failed: {failure}", file=sys.stderr)
         return 1
     return 1 if verdict is False else 0
 
 
-def _outputs(spark: SparkSession, args) -> Outputs:
-    return Outputs(spark, args.output, args.overwrite)
+def _opened_outputs(spark: SparkSession, args) -> AbstractContextManager[Outputs | None]:
+    """Where a command writes, if it has an output folder with an overwrite rule."""
+    if "publish" not in args:
+        return nullcontext()
+    if args.publish:
+        return Destination(spark, args.output).publishing(args.overwrite)
+    return nullcontext(Outputs(spark, args.output, args.overwrite))
 
 
 def _model(spark: SparkSession, args) -> Model:
     return Model.load(spark, args.model)
 
 
+def _any_model(spark: SparkSession, args) -> Model | SavedPipeline:
+    return SavedPipeline.load(spark, args.model) if holds_pipeline(spark, args.model) else _model(spark, args)
+
+
 def _applicants(spark: SparkSession, args, split: str) -> DataFrame:
     """The given table; of a feature matrix with both splits, only the one that the command is about."""
     table = spark.read.parquet(args.applicants)
@@ -327,17 +412,22 @@ def _explanation_options(args) -> ExplanationOptions:
     return ExplanationOptions(args.methods, args.sample_size, args.top_k, args.seed, sizes)
 
 
-def _report_options(args, source: str | None) -> ReportOptions:
+def _report_options(spark: SparkSession, args, source: str | None) -> ReportOptions:
     url = args.language_model_url
     model = LanguageModel(
         url, args.language_model, args.timeout, args.retries, concurrency=args.concurrency
     ) if url else None
+    if args.reply_store:
+        if model is None:
+            raise ValueError("A reply store needs the address of a language model")
+        policy = CallPolicy(args.timeout, args.retries, concurrency=args.concurrency)
+        model = RememberingModel(model, ReplyStore(spark, args.reply_store), policy)
     return ReportOptions(args.report_types, source, args.limit, model, allow_fallback=not args.no_fallback)
 
 
 def _run_stream(job: StreamJob, args) -> None:
     if args.follow:
-        job.start().awaitTermination()
+        job.attend(job.start())
     else:
         job.catch_up()
     _show({"stored_rows": job.result().count()})

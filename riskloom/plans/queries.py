@@ -1,11 +1,12 @@
 """Whole stages run on a folder of Parquet tables. Their outputs go to a fresh folder of the scratch space."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.conventions import APPLICANT, DEFAULT_CANDIDATE
 from riskloom.evaluation.scores import CANDIDATE
 from riskloom.explain.selection import ABSENT_CASE
+from riskloom.features.applicant_store import write_applicant_store
 from riskloom.modeling.cross_validation import fit_on_all_rows
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.model import Model
@@ -14,6 +15,7 @@ from riskloom.modeling.settings import BASELINE_SETTINGS
 from riskloom.plans.baselines import train_baseline_models
 from riskloom.plans.evaluation import evaluate_best_tuned
 from riskloom.plans.explanations import explain_by_surrogates, explain_model
+from riskloom.plans.forest import explain_pipeline, train_and_save, train_and_score
 from riskloom.plans.matrices import build_matrices
 from riskloom.plans.new_applicants import report_applicants
 from riskloom.plans.reporting import ReportOptions, write_reports
@@ -23,11 +25,16 @@ from riskloom.reports.assembly import REPORT_KEY
 from riskloom.reports.language_model import LanguageModel
 from riskloom.reports.queries import stored_lines
 from riskloom.reports.store import ReportStore
+from riskloom.serving.explanation_service import index_explanations, serve_explanations
 from riskloom.serving.report_service import serve_reports
 from riskloom.sources.catalog import read_table, read_tables
 from riskloom.sources.outputs import Outputs
 
 _REPORT_TEXT = ("fallback_generated", "failure_reason", "generated_text")
+_SERVED_REPORT = (
+    *("request_id", "position", "outcome", "applicant_id", "report_id", "report_type", "method"),
+    *("generated_text", "fallback_generated", "failure_reason"),
+)
 
 
 def build_feature_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +42,12 @@ def build_feature_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_matrices(read_tables(spark, data_dir), Outputs.fresh(spark, "features"))
 
 
+def bucketed_feature_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matrices, built from a store in which all tables lie in the same buckets of applicants."""
+    applicants = write_applicant_store(read_tables(spark, data_dir), Outputs.fresh(spark, "applicant-store"))
+    return build_matrices(applicants, Outputs.fresh(spark, "features"))
+
+
 def train_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both families' metrics per fold at their baseline settings; models and predictions are stored."""
     metrics = train_baseline_models(Matrices.from_raw_tables(spark, data_dir), Outputs.fresh(spark, "baselines"))
@@ -79,8 +92,23 @@ def screened_matrix_explanations(
         *(APPLICANT, "cohort_name", "selection_rank"),
         F.isnull("failure_reason").alias("explanation_generated"),
         *("removed_features", "kept_count"),
-        F.coalesce(F.transform("terms", lambda term: term.dropFields("bin")), F.array()).alias("contributions"),
-        *("intercept", "local_prediction", "fit_score"),
+        *_surrogate_columns(),
+    )
+
+
+def forest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled applicants scored by a random forest that was saved and loaded with its input preparation."""
+    scores = train_and_score(Matrices.from_raw_tables(spark, data_dir), Outputs.fresh(spark, "forest"))
+    return scores.drop("distance_to_threshold")
+
+
+def explain_saved_forest(spark: SparkSession, data_dir: str, candidate: str = DEFAULT_CANDIDATE) -> DataFrame:
+    """The saved random forest's probability of each selected case, by exact Shapley values and by a surrogate."""
+    matrices, outputs = Matrices.from_raw_tables(spark, data_dir), Outputs.fresh(spark, "forest-explanations")
+    predictions, saved = read_table(spark, data_dir, "stored_predictions"), train_and_save(matrices, outputs)
+    cases = explain_pipeline(predictions, candidate, matrices.train, saved, outputs).where("is_present")
+    return cases.select(
+        APPLICANT, "cohort_name", "predicted_probability", "base_value", "shapley", *_surrogate_columns()
     )
 
 
@@ -105,10 +133,22 @@ def serve_stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all reports, then answer every report request from what is stored: one row per request and report."""
     outputs, log = Outputs.fresh(spark, "report-service"), read_table(spark, data_dir, "api_requests")
     write_reports(stored_lines(spark, data_dir), outputs)
-    return serve_reports(log, ReportStore(spark, outputs.folder), outputs).select(
-        *("request_id", "position", "outcome", "applicant_id", "report_id", "report_type", "method"),
-        *("generated_text", "fallback_generated", "failure_reason"),
-    )
+    return serve_reports(log, ReportStore(spark, outputs.folder), outputs).select(*_SERVED_REPORT)
+
+
+def serve_indexed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers from an index by applicant, of which only the applicants who are asked about are read."""
+    outputs, log = Outputs.fresh(spark, "indexed-reports"), read_table(spark, data_dir, "api_requests")
+    write_reports(stored_lines(spark, data_dir), outputs)
+    reports = ReportStore(spark, outputs.folder)
+    reports.index()
+    return serve_reports(log, reports, outputs).select(*_SERVED_REPORT)
+
+
+def serve_indexed_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the stored explanations by applicant, then answer every explanation request from that index alone."""
+    outputs, log = Outputs.fresh(spark, "indexed-explanations"), read_table(spark, data_dir, "api_requests")
+    return serve_explanations(log, index_explanations(stored_lines(spark, data_dir), outputs.within("index")), outputs)
 
 
 def language_model_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +165,8 @@ def request_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the requests to each endpoint ended; the answers to the whole log are written."""
     log, model = read_table(spark, data_dir, "api_requests"), Model.in_service(spark, data_dir)
     return answer_request_log(log, model, stored_lines(spark, data_dir), Outputs.fresh(spark, "answers"))
+
+
+def _surrogate_columns() -> list[Column | str]:
+    contributions = F.coalesce(F.transform("terms", lambda term: term.dropFields("bin")), F.array())
+    return [contributions.alias("contributions"), "intercept", "local_prediction", "fit_score"]

@@ -4,7 +4,8 @@
 
 The tables folder holds ``documents.parquet`` and ``labels.parquet``, and ``TOKENIZER_DIR`` names the folder of the
 tokenizer. Every stage works on all that its predecessor kept, and all but the last return the documents' own columns.
-In every stage a null text counts as empty, and an empty table gives an empty result.
+In every stage a null text counts as empty, a text of any length is taken whole, further columns may have any names,
+and an empty table gives an empty result.
 """
 
 import argparse
@@ -14,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.llm.exact_dedup import drop_exact_duplicates
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.near_dedup import drop_near_duplicates
+from riskloom.llm.packing import assemble_sequences
 from riskloom.llm.quality import drop_low_quality
-from riskloom.llm.queries import MIN_QUALITY, production_mixture, production_pieces, production_quality_model
+from riskloom.llm.queries import END_ID, MIN_QUALITY, production_mixture, production_pieces, production_quality_model
 from riskloom.session import get_session
 from riskloom.sources.catalog import read_table
-from riskloom.sources.scratch import store
+from riskloom.sources.outputs import Outputs
+from riskloom.sources.scratch import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labelled documents, rejects. Without any label, all documents stay."""
+    """Drop what a classifier, trained on the labelled documents, rejects.
+
+    Without any label, all documents stay. If all labels agree, all documents share that verdict, even a bad one.
+    """
     return drop_low_quality(docs, production_quality_model(docs, read_table(spark, sf_dir, "labels")), MIN_QUALITY)
 
 
@@ -37,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source, the null one included, to its target. Repeats keep their document's id."""
+    """Repeat or thin each source, the null one included, to its target, and shuffle. Repeats keep their id."""
     return mix_sources(docs, production_mixture(docs))
 
 
@@ -56,20 +62,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands its result to the next as Parquet in the shared folder."""
+    """Apply all stages to ``documents``. Each hands the next a Parquet table, which is removed at the end."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for name, stage in earlier:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    with Workspace(spark, "corpus-stages") as work:
+        for _, stage in earlier:
+            docs = work.store(stage(spark, docs, sf_dir))
+        # Packing stores the token ids before it returns, so its result outlives the stage tables.
+        return last(spark, docs, sf_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for pieces.parquet and sequences.parquet")
     arguments = parser.parse_args()
-    run(get_session(), arguments.tables).write.parquet(arguments.output)
+    outputs = Outputs(get_session(), arguments.output)
+    outputs.claim(["pieces.parquet", "sequences.parquet"])
+    pieces = run(outputs.spark, arguments.tables)
+    outputs.parquet("pieces.parquet", pieces.drop("ids"))
+    outputs.parquet("sequences.parquet", assemble_sequences(pieces, pad_id=END_ID))
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.conventions import DEFAULT_SEED
 from riskloom.llm.columns import ASCII_SPACE, or_empty, unit_hash
+from riskloom.llm.joins import shuffle_tasks
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.running import row_numbers
 from riskloom.sources.scratch import materialize, store
@@ -52,11 +53,17 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix itself: every input row as often as :func:`plan_mix` says. Shuffle it before training on it."""
+    """The mix itself: every input row as often as :func:`plan_mix` says, in a shuffled order that reruns repeat.
+
+    Each copy takes its place by a hash of its own, so the repeats of a document meet only by chance. The rows keep all
+    their columns, whatever the names, and an empty table gives an empty mix.
+    """
     rated = _source_rates(_sizes(docs), mixture).join(_sizes(docs, F.struct("*").alias("row")), "inner")
-    repeats = F.explode_outer(F.array_repeat(F.lit(True), _copies(mixture).cast("int")))
+    repeats = F.posexplode_outer(F.array_repeat(F.lit(True), _copies(mixture).cast("int")))
     # An outer explode keeps the optimizer from counting the words a second time in a filter of its own.
-    return rated.select("row", repeats.alias("taken")).where("taken").select("row.*")
+    taken = rated.select("row", repeats.alias("copy", "taken")).where("taken")
+    placed = taken.select("row", F.xxhash64(F.lit(mixture.seed), "row.doc_id", "row.text", "copy").alias("place"))
+    return placed.repartition(shuffle_tasks(docs), "place").sortWithinPartitions("place").select("row.*")
 
 
 def _source() -> Column:

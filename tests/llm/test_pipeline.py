@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from riskloom.sources.scratch import store
+from riskloom.sources import files
+from riskloom.sources.scratch import shared_folder, store
 from tests.llm.corpus import assert_columns_untouched, prose, table, with_clashing_columns
 
 DOCS = "doc_id long, text string, source string"
@@ -42,6 +43,21 @@ def test_each_stage_removes_its_own_cases_and_the_run_chains_them(spark, folder)
     pieces = corpus_pipeline.run(spark, folder).collect()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == left[3]
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+    assert not any(name.startswith("corpus-stages") for name in files.child_names(spark, shared_folder(spark)))
+
+
+def test_repeats_share_a_sequence_only_by_chance_and_reruns_agree(spark, folder):
+    docs = table(spark, [(n, prose(n, 100), ["books", "web"][n % 2]) for n in range(800)], DOCS)
+    mixed = corpus_pipeline.mix(spark, docs, folder)
+    assert mixed.collect() == corpus_pipeline.mix(spark, docs.repartition(5), folder).collect()
+    starts = corpus_pipeline.pack(spark, store(mixed, "mix"), folder).where("start = 0").toPandas()
+    repeated = starts[starts.duplicated("doc_id", keep=False)].groupby("doc_id").sequence_id.nunique()
+    assert len(repeated) > 300 and (repeated == 1).mean() < 0.05
+
+
+def test_labels_that_are_all_bad_reject_everything(spark, tmp_path):
+    table(spark, [(n, 0) for n in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.filter_quality(spark, table(spark, CLEAN, DOCS), str(tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))

@@ -27,7 +27,7 @@ from riskloom.explain.importance import DEFAULT_SAMPLE_SIZE
 from riskloom.explain.payloads import DEFAULT_TOP_K
 from riskloom.explain.selection import COHORTS, DEFAULT_COHORT_SIZE
 from riskloom.features.applicant_store import write_applicant_store
-from riskloom.modeling.binning import DEFAULT_BINS
+from riskloom.modeling.binning import DEFAULT_BINS, MAX_BINS
 from riskloom.modeling.cross_validation import REFIT_SEED_OFFSET
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.model import Model
@@ -36,6 +36,7 @@ from riskloom.modeling.random_forest import ForestSettings
 from riskloom.modeling.saved_pipeline import SavedPipeline, holds_pipeline
 from riskloom.modeling.search import DEFAULT_TRIALS
 from riskloom.modeling.settings import BASELINE_SETTINGS, FAMILIES
+from riskloom.modeling.study import Study
 from riskloom.operators.actions import collect_summary
 from riskloom.plans.baselines import train_baseline_models
 from riskloom.plans.evaluation import evaluate_best_tuned
@@ -219,6 +220,13 @@ def tune_models(spark, args):
     _show(_records(tune_and_publish(matrices, args.outputs, baselines, *choices)))
 
 
+@command("matrices output families trials folds seed")
+def run_study(spark, args):
+    """Start or continue a stored search over all settings that learns from its earlier trials."""
+    dataset = Matrices.read(spark, args.matrices, folds=args.folds, seed=args.seed, bins=MAX_BINS).dataset
+    _show(_records(Study(dataset, args.output).run(args.families, args.trials).where("is_best")))
+
+
 @command("predictions output overwrite threshold threshold-grid")
 def evaluate(spark, args):
     """Write the evaluation tables of the best tuned candidate of a prediction table."""

@@ -58,6 +58,27 @@ def binned(column: str, edges: np.ndarray) -> Column:
     return to_bins(column)
 
 
+def thinned_edges(edges: np.ndarray, borders: int) -> np.ndarray:
+    """At most ``borders`` of each feature's edges between values, evenly spaced among them."""
+    thinned = np.full(edges.shape, np.inf)
+    for own, kept in zip(edges, thinned):
+        bins = int(np.isfinite(own).sum())
+        fewer = min(bins, borders + 1)
+        kept[:fewer] = own[np.rint(np.arange(fewer) * bins / fewer).astype(int)]
+    return thinned
+
+
+def rebinned(column: str, edges: np.ndarray, thinned: np.ndarray) -> Column:
+    """A column that :func:`binned` made, as it would be under some of its edges."""
+    merged = np.array(list(map(np.searchsorted, thinned, edges)), np.uint8)
+
+    @F.arrow_udf("binary")
+    def merge_bins(rows: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in merged[np.arange(len(merged)), bin_matrix(rows)]], pa.binary())
+
+    return merge_bins(column)
+
+
 def bin_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column that :func:`binned` made, as a (rows, features) matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)

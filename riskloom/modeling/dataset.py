@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.conventions import APPLICANT, DEFAULT_FOLDS, DEFAULT_SEED, TARGET
 from riskloom.features.application import separate_splits, stack_splits
 from riskloom.features.matrix import MATRIX, store_matrix
-from riskloom.modeling.binning import DEFAULT_BINS, bin_edges, binned
+from riskloom.modeling.binning import DEFAULT_BINS, bin_edges, binned, rebinned, thinned_edges
 from riskloom.modeling.encoding import INPUTS, CategoryCodes, feature_names, input_arrays
 from riskloom.modeling.folds import assign_folds
 from riskloom.operators.actions import collect_summary, concurrently
@@ -39,6 +39,11 @@ class Dataset:
     def labelled_only(self) -> "Dataset":
         return replace(self, rows=self.rows.where(f"{TARGET} IS NOT NULL"), test_size=0)
 
+    def with_borders(self, borders: int) -> "Dataset":
+        """The same rows with neighbouring bins merged, so that a feature can be cut in at most this many places."""
+        edges = thinned_edges(self.edges, borders)
+        return replace(self, rows=self.rows.withColumn("bins", rebinned("bins", self.edges, edges)), edges=edges)
+
 
 @dataclass(frozen=True)
 class Matrices:

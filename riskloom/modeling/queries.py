@@ -1,5 +1,8 @@
 """Modelling on a folder of Parquet tables. Written outputs go to a fresh folder of the scratch space."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.calibration.maps import CALIBRATION_METHODS
@@ -8,6 +11,7 @@ from riskloom.evaluation.comparison import UNCALIBRATED
 from riskloom.evaluation.metrics import measure_folds
 from riskloom.evaluation.scores import SCORE_PREFIX
 from riskloom.features.application import stack_splits, without_placeholders
+from riskloom.modeling.binning import MAX_BINS
 from riskloom.modeling.cross_validation import cross_validate, fit_on_all_rows, score_columns
 from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.encoding import CategoryCodes, feature_names, numeric_inputs
@@ -16,8 +20,10 @@ from riskloom.modeling.model import Model
 from riskloom.modeling.publishing import OOF_PREDICTIONS, TEST_PREDICTIONS, save_models, write_importance
 from riskloom.modeling.search import DEFAULT_TRIALS, search, write_search
 from riskloom.modeling.settings import BASELINE_SETTINGS
+from riskloom.modeling.study import Study
 from riskloom.sources.catalog import read_table, read_tables
 from riskloom.sources.outputs import Outputs
+from riskloom.sources.scratch import fresh_folder
 
 _APPLICANT_FOLD = (APPLICANT, TARGET, "fold")
 
@@ -73,6 +79,14 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, trials: int = DEFA
     return results.drop("failure_reason")
 
 
+def adaptive_tuning_study(spark: SparkSession, data_dir: str, runs: Sequence[int] = (12, DEFAULT_TRIALS)) -> DataFrame:
+    """Every trial of a stored study over all settings, which each of the ``runs`` brings up to so many per family."""
+    dataset = replace(Matrices.from_raw_tables(spark, data_dir), bins=MAX_BINS).dataset
+    folder = fresh_folder(spark, "study")
+    *_, finished = (Study(dataset, folder).run(trials=trials) for trials in runs)
+    return finished.drop("failure_reason")
+
+
 def calibrated_predictions(spark: SparkSession, data_dir: str, family: str = "leafwise") -> DataFrame:
     """Out-of-fold probabilities, uncalibrated and calibrated in both ways; their fold metrics are written."""
     dataset = Matrices.from_raw_tables(spark, data_dir).dataset.labelled_only()

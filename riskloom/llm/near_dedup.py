@@ -10,7 +10,8 @@ A class is everything that links connect. Signatures only propose; every link is
 3. Buckets that still hold several classes are cut into tiles that compare signatures across classes. Near misses
    cause further visits. No bucket is capped, and the members of a bucket's largest class never meet each other.
 4. A passage that very many documents share makes crowded buckets of dissimilar documents. Their members meet under
-   their rarest shingles instead, which loses no link (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+   their rarest shingles instead, which loses no link (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Bounds
+   by length and position (Xiao et al., 2008) then send away those with too much of their own to match anybody there.
 
 A text shorter than a shingle is one shingle, so all null, empty and blank texts form one class. Rows that share an id
 are one document, linked through any of its texts. A row without an id links with nothing and is kept.
@@ -50,7 +51,7 @@ class Similarity:
     band_rows: int = 5
     block_weight: int = 200_000
     tile_rows: int = 1_000
-    crowd_rows: int = 4_000
+    crowd_rows: int = 500
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
@@ -185,7 +186,11 @@ class _Search:
         return self.work.store(join_counted(classed, mixed, "bucket", "doc_id", F.expr("insiders + outsiders")))
 
     def _rare_shingle_buckets(self, crowd: DataFrame) -> DataFrame:
-        """Buckets under each document's rarest shingles: so many that two similar documents must share one."""
+        """Buckets under each document's rarest shingles: so many that two similar documents must share one.
+
+        If a bucket is the rarest shingle that two documents share, they share no more shingles than its ``rank`` in
+        either. That leaves each the ``room`` for a partner of a certain weight at most.
+        """
         list_columns = partial(tasks.list_columns, shingle_words=self.similarity.shingle_words)
         listed = crowd.mapInArrow(list_columns, "doc_id long, columns array<long>")
         texts = self.work.store(listed.selectExpr("*", "size(columns) AS weight", "xxhash64(columns) AS content"))
@@ -193,7 +198,14 @@ class _Search:
         # Shingles that nobody else has come first in the order of rarity, and are only counted.
         common_first = Window.partitionBy("doc_id", "content").orderBy(F.desc("size"), "bucket")
         ranked = self._shared_buckets(shingles).withColumn("rank", F.row_number().over(common_first))
-        return ranked.where(F.col("rank") >= F.col("weight") * (self.similarity.threshold - tasks.ROUNDING))
+        rank, weight, threshold = F.col("rank"), F.col("weight"), self.similarity.threshold - tasks.ROUNDING
+        room = (rank * (1 + 1 / threshold) - weight).alias("room")
+        prefixes = self.work.store(ranked.where(rank >= weight * threshold).select("bucket", "doc_id", "weight", room))
+        extremes = ("min(weight) AS least_weight", "max(room) AS most_room", "count(*) AS size")
+        bounds = prefixes.groupBy("bucket").agg(*map(F.expr, extremes))
+        possible = self.work.store(bounds.where("size > 1 AND least_weight <= most_room"))
+        members = join_counted(prefixes, possible, "bucket", "doc_id", F.col("size"))
+        return members.where("least_weight <= room AND weight <= most_room")
 
     def _screen(self, members: DataFrame) -> DataFrame:
         """The visits that signatures call for. Outsiders fill a bucket's first strips, and meet all its strips."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import near_dedup, queries
 from riskloom.llm.dart_minhash import Regions, signatures
 from riskloom.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.helpers import sql_records
@@ -109,3 +109,19 @@ def test_query_finds_the_classes_of_the_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in sql_records(data_dir, "FROM documents")]
     found = {row.doc_id: row.class_id for row in queries.near_duplicates(spark, data_dir).collect()}
     assert found == brute_force_classes(rows) and len(set(found.values())) < len({text for _, text in rows})
+
+
+def test_texts_from_one_template_never_meet_unless_their_lengths_allow_a_link(spark, monkeypatch):
+    """Any two full texts are 0.73 alike. The text with 12 own words is near those with up to 29, and no others."""
+    template, screened, screen = prose("template", 170), [], near_dedup._Search._screen
+    own_words = {number: 30 for number in range(3_000)} | {3_000: 12, 3_001: 29, 3_002: 25}
+    rows = [(n, " ".join([template, *(f"own{n}x{word}" for word in range(own))])) for n, own in own_words.items()]
+
+    def counting(search, members):
+        screened.extend(row.doc_id for row in members.select("doc_id").collect())
+        return screen(search, members)
+
+    monkeypatch.setattr(near_dedup._Search, "_screen", counting)
+    found = near_dedup.find_near_duplicates(table(spark, rows, "doc_id long, text string"))
+    assert sorted(found.where("NOT kept").select("doc_id", "class_id").collect()) == [(3_001, 3_000), (3_002, 3_000)]
+    assert set(screened) <= {3_000, 3_001, 3_002}

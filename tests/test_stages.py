@@ -124,6 +124,30 @@ def test_reports_are_written_backfilled_and_served_from_the_command_line(small_d
     assert status == 0 and "found" in {outcome["outcome"] for outcome in outcomes}
 
 
+def test_a_published_index_serves_explanations_from_the_command_line(small_dir, tmp_path, capsys):
+    building = ["build-explanation-index", f"--explanations={small_dir}/explanation_lines.parquet", "--publish"]
+    assert command(capsys, *building, "--output", tmp_path / "index", "--shards=2") == (0, {"shards": 2})
+    status, message = command(capsys, *building, "--output", tmp_path / "index")
+    assert status == 1 and "already holds a published set" in message
+    folder = command(capsys, "show-published", "--input", tmp_path / "index")[1]["folder"]
+    serving = [f"--requests={small_dir}/api_requests.parquet", "--index", folder, "--output", tmp_path / "answers"]
+    assert "found" in {outcome["outcome"] for outcome in command(capsys, "serve-stored-explanations", *serving)[1]}
+
+
+def test_a_forest_is_trained_applied_and_explained_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    for split, label in {"train": ["target"], "test": []}.items():
+        rows = spark.read.parquet(f"{small_dir}/application_{split}.parquet")
+        narrow = rows.select("sk_id_curr", *label, "code_gender", "ext_source_1")
+        narrow.write.parquet(f"{tmp_path}/{split}_features.parquet")
+    status, labels = command(capsys, "train-forest", "--matrices", tmp_path, "--output", tmp_path / "fit", "--trees=3")
+    model = ["--model", tmp_path / "fit/forest_model", "--output", tmp_path / "use"]
+    assert status == 0 and sum(own["count"] for own in labels) == 35
+    assert command(capsys, "score", *model, "--applicants", tmp_path / "test_features.parquet") == (0, labels)
+    inputs = [f"--predictions={small_dir}/stored_predictions.parquet", f"--applicants={tmp_path}/train_features.parquet"]
+    status, cases = command(capsys, "generate-explanations", *model, *inputs, "--methods=shap")
+    assert status == 0 and all(0 < case["base_value"] < 1 for case in cases)
+
+
 def test_a_stream_catches_up_from_the_command_line(spark, small_dir, tmp_path, capsys):
     (tmp_path / "arrivals").mkdir()
     (tmp_path / "arrivals/lines.parquet").write_bytes(Path(small_dir, "explanation_lines.parquet").read_bytes())

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.llm.columns import once
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -52,5 +54,13 @@ class ChatTemplate:
 
     def read_trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between its spans."""
-        parts = F.transform(loss_spans, lambda span: F.substring(formatted, span.start + 1, span.end - span.start))
+
+        def cut(wide: Column, span: Column) -> Column:
+            # A leading dot, dropped again, keeps the decoder from taking the first character for a byte-order mark.
+            length, dot = span.end - span.start, F.lit(".".encode("utf-32-be"))
+            dotted = F.decode(F.concat(dot, F.substring(wide, 4 * span.start + 1, 4 * length)), "UTF-32")
+            return F.substring(dotted, 2, length)
+
+        # With four bytes to every code point, cutting does not have to count from the start of the conversation.
+        parts = once(F.encode(formatted, "UTF-32"), lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
         return self.unescape(F.array_join(parts, ""))

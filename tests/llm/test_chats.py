@@ -1,6 +1,7 @@
 """Reply trees against walking them in Python, and the chat template by round trips. All chat turns are made up."""
 
 import random
+import time
 from collections import defaultdict
 from fractions import Fraction
 
@@ -105,3 +106,14 @@ def test_an_empty_table_and_impossible_settings(spark):
         format_reply_trees(table(spark, [], MESSAGES), branches=0)
     with pytest.raises(ValueError, match="two characters"):
         ChatTemplate(after_role="\n")
+
+
+def test_the_mask_of_a_very_long_conversation_reads_back_in_linear_time(spark):
+    """Counting code points from the start for every span would take many minutes."""
+    turn, text, turns = "<|assistant|>\n{}</s>\n", "\ufeffé\U0001f600" * 20, 50_000
+    start = f"{len(turn.format(text))} * turn + {turn.index('{')}"
+    spans = F.expr(f"transform(sequence(0, {turns - 1}), turn -> struct({start} AS start, {start} + 60 AS end))")
+    conversation = spark.range(1).select(F.repeat(F.lit(turn.format(text)), F.col("id") + turns).alias("formatted"))
+    began = time.monotonic()
+    (trained,) = conversation.select(ChatTemplate().read_trained_text(F.col("formatted"), spans)).first()
+    assert trained == text * turns and time.monotonic() - began < 60

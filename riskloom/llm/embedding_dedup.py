@@ -35,6 +35,8 @@ from riskloom.sources.scratch import Workspace, store
 class VectorSearch:
     """``recall`` is aimed at for pairs right at the ``threshold``; closer pairs are found more surely.
 
+    A recall of 1 probes every list, which misses no pair but takes quadratic time.
+
     The quantiser is fitted on at most ``sample_rows`` vectors, some of which are held out to count the probes. It gets
     the square root of the row count as its number of lists, but at most one per eight training rows, so raise the
     sample for billions of vectors. ``shard_values`` bounds the components of a shard's vectors, and a tile holds four

@@ -97,7 +97,7 @@ def _sufficient_probes(
     held_out: np.ndarray, centres: np.ndarray, threshold: float, recall: float, random: np.random.Generator
 ) -> int:
     """Turn held-out rows towards each other by the threshold's angle, and see how deep either of a pair must probe."""
-    if not len(held_out):
+    if recall == 1 or not len(held_out):
         return len(centres)
     first, towards = held_out[random.integers(len(held_out), size=(2, TRIAL_PAIRS))].astype(np.float64)
     towards += random.normal(scale=1e-3, size=towards.shape)

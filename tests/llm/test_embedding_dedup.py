@@ -125,3 +125,13 @@ def test_query_matches_brute_force(spark, small_dir):
     links, roots = brute_force(np.array([row["embedding"] for row in rows]))
     expected = [(row["vec_id"], count, rows[root]["vec_id"]) for row, count, root in zip(rows, links, roots)]
     assert sorted(row[:3] for row in queries.embedding_duplicates(spark, small_dir).collect()) == expected
+
+
+def test_a_recall_of_one_finds_every_pair_right_at_the_threshold(spark):
+    first, away = np.random.default_rng(9).normal(size=(2, 3_000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    away -= first * (first * away).sum(axis=1, keepdims=True)
+    second = 0.9001 * first + np.sqrt(1 - 0.9001**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = table(spark, list(enumerate(np.vstack([first, second]).tolist())), "vec_id long, embedding array<double>")
+    found = find_embedding_duplicates(vectors, VectorSearch(recall=1))
+    assert found.where("n_links = 1 AND component_id = vec_id % 3000").count() == 6_000

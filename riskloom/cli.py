@@ -285,7 +285,8 @@ def score(spark, args):
 def report_new_applicants(spark, args):
     """Score, explain and report on every applicant of a table."""
     inputs = (_applicants(spark, args, "test"), _model(spark, args), args.outputs)
-    _show(report_totals(report_applicants(*inputs, _report_options(spark, args, None), args.threshold, args.top_k)))
+    options = _report_options(spark, args, None)
+    _show(report_totals(report_applicants(*inputs, options, args.threshold, args.top_k)))
 
 
 @command("requests model explanations output overwrite threshold")

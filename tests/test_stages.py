@@ -143,7 +143,8 @@ def test_a_forest_is_trained_applied_and_explained_from_the_command_line(spark,
     model = ["--model", tmp_path / "fit/forest_model", "--output", tmp_path / "use"]
     assert status == 0 and sum(own["count"] for own in labels) == 35
     assert command(capsys, "score", *model, "--applicants", tmp_path / "test_features.parquet") == (0, labels)
-    inputs = [f"--predictions={small_dir}/stored_predictions.parquet", f"--applicants={tmp_path}/train_features.parquet"]
+    applicants = f"--applicants={tmp_path}/train_features.parquet"
+    inputs = [f"--predictions={small_dir}/stored_predictions.parquet", applicants]
     status, cases = command(capsys, "generate-explanations", *model, *inputs, "--methods=shap")
     assert status == 0 and all(0 < case["base_value"] < 1 for case in cases)
 

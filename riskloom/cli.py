@@ -267,7 +267,8 @@ def run(spark, args):
     """Run or resume every stage from raw CSV files to audited reports."""
     choices = {name: getattr(args, name) for name in ("trials", "folds", "bins", "seed", "threshold")}
     choices |= {"threshold_grid": threshold_grid(*args.threshold_grid), "explanations": _explanation_options(args)}
-    stages = FullRun(args.delivery, RunFolder(spark, args.output), reports=_report_options(spark, args, AUTO), **choices)
+    choices["reports"] = _report_options(spark, args, AUTO)
+    stages = FullRun(args.delivery, RunFolder(spark, args.output), **choices)
     progress = _records(stages.resume(args.stop_after))
     _show(progress)
     return progress[-1]["passed"]

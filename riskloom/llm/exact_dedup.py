@@ -3,11 +3,13 @@
 1. Every partition sorts short fingerprints of its texts, and sends each range of them, compressed to a few bytes per
    document, to the task that owns the range.
 2. An owner answers each message with a bitmap of the fingerprints that it has seen more than once.
-3. Only the documents behind set bits are suspects. Their texts are shuffled and compared byte by byte, so a
-   fingerprint collision costs a little traffic and never a document.
+3. The set bits go back to the files that the documents lie in, and pick the suspects there. At any size, only their
+   texts are shuffled. They are compared byte by byte, so a collision costs a little traffic and never a document.
 
 Texts are equal when they are identical after deleting all ASCII white space; null counts as empty. Of equal texts,
-the row with the most code points stays, then the one with the smallest ``doc_id``, a null id last.
+the row with the most code points stays, then the one with the smallest ``doc_id``, a null id last. Texts of any length
+are taken whole, further columns may have any names, and an empty table gives an empty result. Documents that do not
+come straight from Parquet files are stored first.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from riskloom.llm import golomb
 from riskloom.llm.arrays import blocks, offsets_of, to_lists
 from riskloom.llm.columns import ASCII_SPACE, or_empty
-from riskloom.llm.joins import join_spread, join_wide, shuffle_tasks
-from riskloom.operators.lookup import Lookup
+from riskloom.llm.joins import join_spread, shuffle_tasks
+from riskloom.llm.row_bitmaps import RowBitmaps, in_files, row_place
 from riskloom.sources.scratch import Workspace, store
 
 SENDER_ROWS = 500_000
@@ -38,8 +40,9 @@ def find_exact_duplicates(docs: DataFrame, precision: int = DEFAULT_PRECISION) -
     The digest is that of the text without white space. Rows that repeat both id and text are each counted and are
     reported alike. About one unique text in ``2 ** precision`` becomes a suspect; the result does not depend on it.
     """
+    docs = in_files(docs.select("doc_id", "text"))
     digests = store(_digests(docs), "text-digests")
-    suspects = join_wide(docs, _row_key(), _suspect_keys(digests, precision), "left_semi")
+    suspects = RowBitmaps.of(docs, _suspect_keys(digests, precision)).marked()
     verified = suspects.groupBy(_squeezed().alias("bytes")).agg(
         F.min(_preference()).alias("best"), F.count("*").alias("group_size")
     )
@@ -56,12 +59,13 @@ def find_exact_duplicates(docs: DataFrame, precision: int = DEFAULT_PRECISION) -
 
 def drop_exact_duplicates(docs: DataFrame, precision: int = DEFAULT_PRECISION) -> DataFrame:
     """The documents with exactly one row left of each text, also where whole rows repeat."""
+    docs = in_files(docs)
     with Workspace(docs.sparkSession, "exact-dedup") as work:
-        keys = _suspect_keys(work.store(_digests(docs).drop("preference")), precision)
-    suspects = join_wide(docs, _row_key(), keys, "left_semi")
+        bitmaps = RowBitmaps.of(docs, _suspect_keys(work.store(_digests(docs).drop("preference")), precision))
+    suspects = bitmaps.marked()
     rivals = suspects.select(_squeezed().alias("bytes"), _preference().alias("preference"), F.struct("*").alias("row"))
     winners = rivals.groupBy("bytes").agg(F.min_by("row", "preference").alias("row"))
-    return join_wide(docs, _row_key(), keys, "left_anti").union(winners.select("row.*"))
+    return bitmaps.unmarked().union(winners.select("row.*"))
 
 
 def _squeezed() -> Column:
@@ -72,11 +76,6 @@ def _sha256(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _row_key() -> Column:
-    """Finds a row again. Rows that share a key merely become suspects together."""
-    return F.xxhash64("doc_id", or_empty("text"))
-
-
 def _preference() -> Column:
     """Sorts the row that stays first."""
     return F.struct((-F.length(or_empty("text"))).alias("brevity"), F.isnull("doc_id").alias("unnamed"), "doc_id")
@@ -84,12 +83,12 @@ def _preference() -> Column:
 
 def _digests(docs: DataFrame) -> DataFrame:
     return docs.select(
-        _row_key().alias("row_key"), _preference().alias("preference"), _sha256(_squeezed()).alias("sha256")
+        row_place(docs).alias("row_key"), _preference().alias("preference"), _sha256(_squeezed()).alias("sha256")
     )
 
 
-def _suspect_keys(digests: DataFrame, precision: int) -> Lookup:
-    """The keys of the rows whose fingerprint occurs more than once."""
+def _suspect_keys(digests: DataFrame, precision: int) -> DataFrame:
+    """The places of the rows whose fingerprint occurs more than once."""
     rows = max(digests.count(), 1)
     owners = max(shuffle_tasks(digests), rows // OWNER_ROWS)
     owned_range = min(rows << precision, 2**62) // owners + 1
@@ -101,7 +100,7 @@ def _suspect_keys(digests: DataFrame, precision: int) -> Lookup:
         replies = inboxes.applyInArrow(_reply, "message long, bitmap array<long>")
         flagged = "filter(row_keys, (key, i) -> getbit(bitmap[shiftright(slots[i], 6)], slots[i] & 63) = 1)"
         suspects = messages.join(replies, "message").select(F.explode(F.expr(flagged)).alias("row_key"))
-        return Lookup.of(suspects.distinct(), ["row_key"])
+        return store(suspects, "suspects")
 
 
 def _send(batches: Iterable[pa.RecordBatch], owned_range: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.columns import unused_name
+from riskloom.llm.row_bitmaps import RowBitmaps, in_files, row_place
 from riskloom.operators.lookup import Lookup
 
 HOT_KEYS_PER_TASK = 4
@@ -39,13 +40,20 @@ def join_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, s
 def join_wide(rows: DataFrame, key: Column, lookup: Lookup, how: str) -> DataFrame:
     """Join wide rows to a narrow table whose one key is (nearly) unique on both sides. Null keys equal each other.
 
-    While the table's measured size allows a broadcast, the rows stay where they are. Beyond that they are shuffled
-    once, and never sorted. The table's key column is not returned.
+    The join is inner, left_semi or left_anti. While the table's measured size allows a broadcast, the rows stay where
+    they are. Beyond that their keys alone meet the table, and only rows that have a partner are shuffled. The table's
+    key column is not returned.
     """
     name = unused_name(rows, "_key")
     table = lookup.table.withColumnRenamed(lookup.keys[0], name)
     table = table.hint("broadcast" if lookup.fits_broadcast else "shuffle_hash")
-    return rows.join(table, key.eqNullSafe(F.col(name)), how).drop(name)
+    matches = key.eqNullSafe(F.col(name))
+    if lookup.fits_broadcast:
+        return rows.join(table, matches, how).drop(name)
+    rows, place = in_files(rows), unused_name(rows, "_place")
+    bitmaps = RowBitmaps.of(rows, rows.withColumn(place, row_place(rows)).join(table, matches, "semi").select(place))
+    joined = bitmaps.marked().join(table, matches, how).drop(name)
+    return bitmaps.unmarked().union(joined) if how == "left_anti" else joined
 
 
 def _most_frequent(counts: DataFrame, key: str) -> Column | None:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from riskloom.llm import golomb, queries
 from riskloom.llm.exact_dedup import _digests, _suspect_keys, drop_exact_duplicates, find_exact_duplicates
+from riskloom.llm.row_bitmaps import in_files
 from riskloom.statements import statement
 from tests.helpers import assert_same_rows, records, sql_records
 from tests.llm.corpus import assert_columns_untouched, prose, table, with_clashing_columns
@@ -57,7 +58,7 @@ def test_report_matches_grouping_by_text_however_many_fingerprints_collide(spark
 
 def test_hardly_any_unique_text_becomes_a_suspect(spark):
     copies = {row for members in groups_of(ROWS).values() if len(members) > 1 for row in members}
-    assert 0 <= _suspect_keys(_digests(table(spark, ROWS)), 10).row_count - len(copies) <= 6
+    assert 0 <= _suspect_keys(_digests(in_files(table(spark, ROWS))), 10).count() - len(copies) <= 6
 
 
 def test_exactly_one_row_of_each_text_stays(spark, either_path):

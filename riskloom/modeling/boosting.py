@@ -61,7 +61,8 @@ def boost(dataset: Dataset, fits: Sequence[Fit], keep_forests: bool = True) -> B
 
     needed = math.ceil(sum(dataset.class_sizes) / int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
     cores = spark.sparkContext.defaultParallelism
-    plan, blocks = (across_models, 1) if needed == 1 else (across_blocks, max(needed, min(cores, 4 * needed)))
+    by_model = needed == 1 and len(fits) > 1
+    plan, blocks = (across_models, 1) if by_model else (across_blocks, max(needed, min(cores, 4 * needed)))
     sizes = np.isfinite(dataset.edges).sum(axis=1) + 1
     fitted = plan(pack_blocks(labelled, conditions, sizes, blocks), sizes, recipes, keep_forests)
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from riskloom.modeling import boosting_plans, queries
 from riskloom.modeling.binning import DEFAULT_BINS, bin_edges
@@ -160,15 +161,44 @@ def test_models_do_not_change_with_the_number_of_blocks(spark, matrices, monkeyp
     monkeypatch.setattr(boosting_plans, "PASSES_PER_CHECKPOINT", 7)
     fits = [Fit(replace(chosen, rounds=4), 1, rows) for chosen in QUICK.values() for rows in ("true", "fold != 2")]
     fits.append(Fit(QUICK["leafwise"], seed=-1))
+    fits += [Fit(replace(chosen, rounds=14, overlap=3), 1, "fold != 2") for chosen in QUICK.values()]
+    monkeypatch.setattr(boosting_plans, "MODELS_AT_ONCE", 6)
+    monkeypatch.setattr(boosting_plans, "PASS_BYTES", 40_000)
     whole = boost(matrices.dataset, fits)
     with settings(spark, {BLOCK_ROWS_SETTING: 1_500}):
         dealt = boost(matrices.dataset, fits)
-    assert list(whole.forests) == list(dealt.forests) == [0, 1, 2, 3] and whole.failures == dealt.failures
+    assert list(whole.forests) == list(dealt.forests) == [0, 1, 2, 3, 5, 6] and whole.failures == dealt.failures
     for index, forest in whole.forests.items():
         assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
     assert Counter(whole.scores.collect()) == Counter(dealt.scores.collect())
 
 
+def test_overlapping_trees_share_their_passes_and_still_take_newton_steps(matrices, monkeypatch):
+    passes, reduce, chosen = [], RDD.treeReduce, TreeSettings(12, 0.1, max_depth=3, overlap=3)
+
+    def counting(parts, *arguments):
+        passes.append(parts.getNumPartitions())
+        return reduce(parts, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", counting)
+    model = fit_on_all_rows(matrices.dataset, chosen)
+    assert len(passes) == chosen.rounds + chosen.max_depth and min(passes) > 1
+
+    rows, forest = model.inputs(matrices.train, "target").toArrow(), model.forest
+    values, labels = as_matrix(rows["model_inputs"], len(model.features)), rows["target"].to_numpy()
+    weights, margins = np.where(labels == 1, (labels == 0).sum() / labels.sum(), 1.0), np.zeros(len(labels))
+    for tree in range(chosen.rounds):
+        leaves, fitted = np.zeros(len(labels), int), 1 / (1 + np.exp(-margins))
+        own = values[:, forest.feature[tree]]
+        sides = np.where(np.isnan(own), np.logical_not(forest.missing_left[tree]), own > forest.threshold[tree])
+        for number, (parent, right) in enumerate(zip(forest.parent[tree], sides.T), 1):
+            leaves[(leaves == parent) & right] = number
+        gradient, hessian = weights * (fitted - labels), weights * fitted * (1 - fitted)
+        steps = -chosen.learning_rate * np.bincount(leaves, gradient) / (np.bincount(leaves, hessian) + chosen.l2)
+        assert forest.leaf_value[tree, : len(steps)] == pytest.approx(steps, abs=1e-8)
+        margins += forest.leaf_value[tree, leaves]
+
+
 def test_every_tree_takes_the_newton_step_and_the_best_first_cut_over_all_rows(matrices, validation):
     model, chosen = validation.models["depthwise", "none", None], QUICK["depthwise"]
     rows = model.inputs(matrices.train, "target").toArrow()

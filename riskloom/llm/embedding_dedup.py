@@ -11,6 +11,8 @@
 No pair below the threshold is ever linked. A pair above it is missed only if neither probes the other's list.
 Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing, as do rows without
 an id. Shorter vectors are read as padded with zeros. Rows that share an id are one vector, the greatest usable one.
+The index is as wide as the usual vector; a much longer one is indexed by that many components, and compared by all.
+Further columns are ignored, and an empty table gives an empty result.
 """
 
 import math
@@ -25,9 +27,10 @@ from riskloom.conventions import DEFAULT_SEED
 from riskloom.llm import embedding_dedup_tasks as tasks
 from riskloom.llm.arrays import offsets_of
 from riskloom.llm.components import smallest_reachable, with_component
-from riskloom.llm.joins import join_counted, join_spread, shuffle_tasks
+from riskloom.llm.joins import join_counted, join_spread, join_wide, shuffle_tasks
 from riskloom.llm.product_quantizer import SUBSPACE_WIDTH, ProductQuantizer
 from riskloom.llm.sampling import bounded_sample
+from riskloom.operators.lookup import Lookup
 from riskloom.sources.scratch import Workspace, store
 
 
@@ -62,9 +65,10 @@ def find_embedding_duplicates(embeddings: DataFrame, search: VectorSearch = Vect
     ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
     with Workspace(embeddings.sparkSession, "embedding-dedup") as work:
         vectors = work.store(_usable_vectors(embeddings))
-        count, longest = vectors.select(F.count("*"), F.max(F.size("vector"))).first()
+        usual_length = "least(percentile_approx(size(vector), 0.99), ceil(2 * avg(size(vector))))"
+        count, length = vectors.selectExpr("count(*)", usual_length).first()
         if count:
-            linked = _link(vectors, _fit(vectors, count, longest, search), search, work)
+            linked = _link(vectors, _fit(vectors, count, length, search), search, work)
         else:
             linked = vectors.selectExpr("vec_id", "0L AS links", "vec_id AS component")
         result = ids.join(linked, "vec_id", "left").selectExpr(
@@ -79,13 +83,19 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, and the extremes of an array skip its nulls.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     usable = (largest > 0) & (largest < float("inf")) & (F.size(F.array_compact(vector)) == F.size(vector))
-    named = embeddings.where(usable & F.isnotnull("vec_id"))
-    return named.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    named = embeddings.where("vec_id IS NOT NULL")
+    vectors = named.where(usable).select(vec_id, vector.alias("vector"))
+    repeated = Lookup.of_few(named.groupBy(vec_id).count().where("count > 1").drop("count"), ["vec_id"])
+    if not repeated.row_count:
+        return vectors
+    singles, rivals = (join_wide(vectors, F.col("vec_id"), repeated, how) for how in ("left_anti", "left_semi"))
+    return singles.union(rivals.groupBy("vec_id").agg(F.max("vector")))
 
 
-def _fit(vectors: DataFrame, count: int, longest: int, search: VectorSearch) -> ProductQuantizer:
+def _fit(vectors: DataFrame, count: int, length: int, search: VectorSearch) -> ProductQuantizer:
     sample = bounded_sample(vectors, "vec_id", search.sample_rows, search.seed).toArrow()
-    units = tasks.unit_vectors(sample["vector"], math.ceil(longest / SUBSPACE_WIDTH) * SUBSPACE_WIDTH)
+    units = tasks.UnitVectors(sample["vector"], math.ceil(length / SUBSPACE_WIDTH) * SUBSPACE_WIDTH).heads
     return ProductQuantizer.fit(units, math.isqrt(count), search.threshold, search.recall, search.seed)
 
 

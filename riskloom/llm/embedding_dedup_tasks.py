@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,33 @@ ESTIMATE_MARGIN = 1e-4
 ANGLE_MARGIN = 1e-6
 
 
-def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of finite numbers, not all zero, as rows of length 1 in double precision, padded with zeros."""
-    lengths = pc.list_value_length(column).to_numpy()
-    matrix = np.zeros((len(lengths), width))
-    matrix.ravel()[ranges(np.arange(len(lengths)) * width, lengths)] = pc.list_flatten(column).to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+class UnitVectors:
+    """Lists of finite numbers, not all zero, scaled to length 1 in double precision.
+
+    ``heads`` has their first ``width`` components, padded with zeros. The few longer vectors keep the rest in
+    ``tails``, by row, so that they widen no other.
+    """
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray, width: int) -> None:
+        lengths = pc.list_value_length(column).to_numpy()
+        starts, values = np.cumsum(lengths) - lengths, pc.list_flatten(column).to_numpy().astype(np.float64)
+        values /= np.maximum.reduceat(np.abs(values), starts).repeat(lengths)
+        values /= np.sqrt(np.add.reduceat(np.square(values), starts)).repeat(lengths)
+        kept, self.has_tail = np.minimum(lengths, width), lengths > width
+        self.heads = np.zeros((len(lengths), width))
+        self.heads[np.arange(width) < kept[:, None]] = values[ranges(starts, kept)] if self.has_tail.any() else values
+        self.tails = {row: values[starts[row] :][width : lengths[row]] for row in np.flatnonzero(self.has_tail)}
+
+    def __len__(self) -> int:
+        return len(self.heads)
+
+    def cosines(self, rows: np.ndarray, other: "UnitVectors", other_rows: np.ndarray) -> np.ndarray:
+        """The exact cosines of some of these vectors with some of the ``other`` ones."""
+        cosines = self.heads[rows] @ other.heads[other_rows].T
+        for row, column in product(np.flatnonzero(self.has_tail[rows]), np.flatnonzero(other.has_tail[other_rows])):
+            mine, theirs = self.tails[rows[row]], other.tails[other_rows[column]]
+            cosines[row, column] += mine[: len(theirs)] @ theirs[: len(mine)]
+        return cosines
 
 
 def index_bundles(
@@ -34,13 +55,16 @@ def index_bundles(
     """Fold the near copies within each batch into bundles, and give every bundle's leader its lists and codes."""
     for block in blocks(batches, BUNDLING_ROWS):
         block = block.sort_by("vec_id").combine_chunks().to_batches()[0]
-        vectors = unit_vectors(block["vector"], quantizer.centres.shape[1])
-        probes = quantizer.nearest_lists(vectors)
-        leader = _leaders(vectors, probes[:, 0], math.cos(math.acos(threshold) / 4))
+        units = UnitVectors(block["vector"], quantizer.centres.shape[1])
+        vectors, probes = units.heads, quantizer.nearest_lists(units.heads)
+        # A vector with a tail stays a bundle of its own.
+        company = np.where(units.has_tail, -1 - np.arange(len(units)), probes[:, 0])
+        leader = _leaders(vectors, company, math.cos(math.acos(threshold) / 4))
         order = np.argsort(leader, kind="stable")
         leaders, starts, weights = np.unique(leader[order], return_index=True, return_counts=True)
         angles = np.arccos((vectors * vectors[leader]).sum(axis=1).clip(max=1))
         codes, errors = quantizer.encode(vectors[leaders], probes[leaders, 0])
+        errors[units.has_tail[leaders]] += [np.linalg.norm(tail) for tail in units.tails.values()]
         offsets = np.append(starts, len(order))
         yield pa.record_batch(
             {
@@ -118,7 +142,7 @@ def search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -
 def _reranked_candidates(tile: pa.Table, quantizer: ProductQuantizer, limit: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Rows of query and coded bundle, with their exact cosine, wherever the codes cannot rule a link out."""
     ids, homes, radii, errors = (tile[name].to_numpy() for name in ("bundle", "home", "radius", "error"))
-    vectors = unit_vectors(tile["vector"], quantizer.centres.shape[1])
+    units = UnitVectors(tile["vector"], quantizer.centres.shape[1])
     is_coded = pc.is_valid(tile["codes"]).to_numpy()
     coded, codes = np.flatnonzero(is_coded), matrix_from_binary(tile["codes"].drop_null(), "u1")
     lists = pc.list_flatten(tile["probes"]).to_numpy()
@@ -137,14 +161,14 @@ def _reranked_candidates(tile: pa.Table, quantizer: ProductQuantizer, limit: flo
             # An estimate misses the true cosine by at most the coded vector's error, so this cut loses nothing.
             widest = np.minimum(limit + radii[members] + radii[some].max(), math.pi)
             floors = (np.cos(widest) - errors[members] - ESTIMATE_MARGIN).astype(np.float32)
-            rows, columns = np.nonzero(quantizer.estimate(vectors[some], home, member_codes) >= floors[:, None])
+            rows, columns = np.nonzero(quantizer.estimate(units.heads[some], home, member_codes) >= floors[:, None])
             found, asking = members[rows], some[columns]
             # Where both bundles probe each other's list, the one with the smaller id reports the pair.
             reports = (ids[asking] < ids[found]) | ~(member_probes[rows] == homes[asking, None]).any(axis=1)
             found, asking = found[reports], asking[reports]
             if len(found):
                 (left, row), (right, column) = (np.unique(side, return_inverse=True) for side in (asking, found))
-                yield asking, found, (vectors[left] @ vectors[right].T)[row, column]
+                yield asking, found, units.cosines(left, units, right)[row, column]
 
 
 def compare_members(batches: Iterable[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -152,8 +176,8 @@ def compare_members(batches: Iterable[pa.RecordBatch], width: int, threshold: fl
     for batch in batches:
         results = []
         for row in range(len(batch)):
-            own, other = (unit_vectors(batch[name][row].values, width) for name in ("vectors", "partner_vectors"))
-            linked = own @ other.T >= threshold
+            own, other = (UnitVectors(batch[name][row].values, width) for name in ("vectors", "partner_vectors"))
+            linked = own.cosines(np.arange(len(own)), other, np.arange(len(other))) >= threshold
             counts = np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])
             ids = np.concatenate([batch[name][row].values.to_numpy() for name in ("ids", "partner_ids")])
             pair = [np.full(len(ids), batch[name][row].as_py()) for name in ("bundle", "partner")]

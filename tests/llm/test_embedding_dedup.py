@@ -135,3 +135,20 @@ def test_a_recall_of_one_finds_every_pair_right_at_the_threshold(spark):
     vectors = table(spark, list(enumerate(np.vstack([first, second]).tolist())), "vec_id long, embedding array<double>")
     found = find_embedding_duplicates(vectors, VectorSearch(recall=1))
     assert found.where("n_links = 1 AND component_id = vec_id % 3000").count() == 6_000
+
+
+def test_very_long_vectors_widen_no_other_and_are_compared_whole(spark, monkeypatch):
+    random, widths, fit = np.random.default_rng(4), [], ProductQuantizer.fit
+    usual, (tail, other_tail) = unit(random.normal(size=(800, 32))), unit(random.normal(size=(2, 100_000)))
+    # Near a short vector; twice the same tail; that head with another tail; and nothing but a tail.
+    parts = [(usual[0], 0.1 * tail), (usual[1], tail), (usual[1], tail[:-9]), (usual[1], other_tail)]
+    vectors = [*usual.tolist(), *(np.concatenate(part).tolist() for part in [*parts, (np.zeros(32), tail)])]
+
+    def noting_fit(sample, *arguments):
+        widths.append(sample.shape[1])
+        return fit(sample, *arguments)
+
+    monkeypatch.setattr(ProductQuantizer, "fit", noting_fit)
+    found = find_embedding_duplicates(table(spark, enumerate(vectors), SCHEMA), VectorSearch(recall=1))
+    linked = sorted(row[:3] for row in found.where("n_links > 0").collect())
+    assert widths == [32] and linked == [(0, 1, 0), (800, 1, 0), (801, 1, 801), (802, 1, 801)]

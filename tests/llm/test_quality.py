@@ -1,5 +1,6 @@
 """The quality classifier: its solver against the optimality conditions, and its accuracy on held-out labels."""
 
+import math
 import zlib
 
 import numpy as np
@@ -45,6 +46,32 @@ def test_features_are_distinct_and_independent_of_the_neighbouring_texts():
         assert len(set(own)) == len(own) > 0 and np.array_equal(own, ngram_features(pa.array([text]))[0])
 
 
+def test_ratios_and_scores_equal_those_counted_one_text_at_a_time(spark):
+    def features(number):
+        return set(ngram_features(pa.array([sample_text(number)]))[0].tolist())
+
+    poor, good = ([features(n) for n in range(200) if (n % 4 > 0) == label] for label in (False, True))
+
+    def ratio(feature):
+        in_poor, in_good = (sum(feature in text for text in texts) / len(texts) + 2 / 200 for texts in (poor, good))
+        return math.log(in_good / in_poor)
+
+    model = fit_quality_model(*labelled(spark))
+    docs = table(spark, [(n, sample_text(n)) for n in range(190, 210)])
+    for number, score in docs.select("doc_id", quality_score(model)).collect():
+        ratios = {feature: ratio(feature) for feature in features(number)}
+        assert model.ratios[list(ratios)] == pytest.approx(list(ratios.values()), abs=1e-5)
+        weighed = sum(float(model.weights[feature]) * own for feature, own in ratios.items())
+        margin = weighed / max(math.hypot(*ratios.values()), 1) + model.bias
+        assert score == pytest.approx(1 / (1 + math.exp(-model.slope * margin - model.shift)), abs=1e-5)
+    assert drop_low_quality(table(spark, []), model, 0.3).count() == 0
+
+
+def test_labels_that_are_all_poor_reject_every_document(spark):
+    docs, labels = labelled(spark, 20)
+    assert drop_low_quality(docs, fit_quality_model(docs, labels.where("quality = 0")), 0.3).count() == 0
+
+
 def test_whole_texts_and_odd_rows_are_scored_and_filtered(spark):
     model = fit_quality_model(*labelled(spark))
     spoiled = sample_text(1, 500) + " " + sample_text(0, 50_000)

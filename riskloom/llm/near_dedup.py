@@ -6,7 +6,8 @@ A class is everything that links connect. Signatures only propose; every link is
 1. Documents with the same shingles are folded into one. The others meet in a bucket if a band of their signatures
    agrees, and those that share any bucket are placed in *blocks* of bounded size, similar ones together.
 2. Each block compares its own documents, and is visited by the first document of every bucket that it has members of.
-   That takes linear work, and settles a group of near copies of any size.
+   That takes linear work, and settles a group of near copies of any size. A block with many visitors receives them
+   in *parties*, each in another task.
 3. Buckets that still hold several classes are cut into tiles that compare signatures across classes. Near misses
    cause further visits. No bucket is capped, and the members of a bucket's largest class never meet each other.
 4. A passage that very many documents share makes crowded buckets of dissimilar documents. Their members meet under
@@ -14,7 +15,8 @@ A class is everything that links connect. Signatures only propose; every link is
    by length and position (Xiao et al., 2008) then send away those with too much of their own to match anybody there.
 
 A text shorter than a shingle is one shingle, so all null, empty and blank texts form one class. Rows that share an id
-are one document, linked through any of its texts. A row without an id links with nothing and is kept.
+are one document, linked through any of its texts. A row without an id links with nothing and is kept. Texts of any
+length are taken whole, further columns may have any names, and an empty table gives an empty result.
 """
 
 import math
@@ -41,8 +43,8 @@ SCREEN_DEVIATIONS = 5
 class Similarity:
     """What counts as a near duplicate. The default bands miss about three in a million pairs at the threshold.
 
-    The last three fields only size the work: shingles per block, rows per side of a tile, and the documents outside a
-    bucket's largest class from which on it is crowded.
+    The last four fields only size the work: shingles per block, rows per side of a tile, the documents outside a
+    bucket's largest class from which on it is crowded, and the visitors that one task receives for a block.
     """
 
     threshold: float = 0.8
@@ -52,6 +54,7 @@ class Similarity:
     block_weight: int = 200_000
     tile_rows: int = 1_000
     crowd_rows: int = 500
+    party_rows: int = 250
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
@@ -107,7 +110,7 @@ class _Search:
         homes = residents.drop("text")
 
         scouts = members.join(homes, "doc_id").select(F.col("first_id").alias("doc_id"), "block").distinct()
-        links = self._compare(residents, self._visitors(scouts, residents), among_residents=True)
+        links = self._compare(residents, self.work.store(scouts), residents, among_residents=True)
         roots = smallest_reachable(links, self.work)
 
         # The first document of a bucket has met all the others, which leaves nothing to do in a bucket of two.
@@ -119,7 +122,7 @@ class _Search:
         signed = unsettled.join(homes, "doc_id").join(originals.select("doc_id", "signature"), "doc_id")
         visits = self.work.store(self._screen(signed).distinct())
         hosts = residents.join(visits.select("block").distinct(), "block")
-        late_links = self._compare(hosts, self._visitors(visits, residents), among_residents=False)
+        late_links = self._compare(hosts, visits, residents, among_residents=False)
         return smallest_reachable(roots.union(late_links).union(copies), self.work)
 
     def _sketch(self, texts: DataFrame) -> DataFrame:
@@ -161,9 +164,16 @@ class _Search:
         visitors = join_spread(visits, residents.withColumnRenamed("block", "home"), "doc_id", "block")
         return visitors.where("block <> home").drop("home")
 
-    def _compare(self, hosts: DataFrame, visitors: DataFrame, among_residents: bool) -> DataFrame:
-        """Links from comparing each visitor, and if asked each resident, with all residents of its block."""
+    def _compare(self, hosts: DataFrame, visits: DataFrame, residents: DataFrame, among_residents: bool) -> DataFrame:
+        """Links from comparing each visitor, and if asked each host, with all hosts of its block."""
+        parties = F.ceil(F.count("*") / self.similarity.party_rows).alias("parties")
+        popular = Lookup.of_few(visits.groupBy("block").agg(parties).where("parties > 1"), ["block"])
+        visitors = self._visitors(visits, residents)
         meetings = hosts.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
+        if popular.row_count:
+            own = "if(visits, array(pmod(xxhash64(doc_id, block), parties)), sequence(0, parties - 1))"
+            dealt = popular.join(meetings).withColumn("party", F.explode_outer(F.expr(own)))
+            meetings = dealt.withColumn("block", F.xxhash64("block", "party")).drop("party", "parties")
         compare = partial(
             tasks.compare_in_blocks,
             shingle_words=self.similarity.shingle_words,

@@ -81,7 +81,11 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
 
 @pytest.mark.parametrize(
     "settings",
-    [Similarity(), Similarity(block_weight=900, tile_rows=7), Similarity(block_weight=300, tile_rows=7, crowd_rows=3)],
+    [
+        Similarity(),
+        Similarity(block_weight=900, tile_rows=7, party_rows=3),
+        Similarity(block_weight=300, tile_rows=7, crowd_rows=3),
+    ],
     ids=["default", "small tiles", "crowded buckets"],
 )
 def test_classes_are_those_of_comparing_all_pairs(spark, as_if_large, settings):
@@ -100,6 +104,10 @@ def test_one_row_of_each_class_stays(spark):
     assert_columns_untouched(result, docs, rows)
 
 
+def test_an_empty_table_gives_an_empty_report(spark):
+    assert find_near_duplicates(table(spark, [])).count() == 0
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="threshold"):
         Similarity(threshold=0)

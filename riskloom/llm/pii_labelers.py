@@ -43,7 +43,9 @@ CUES = {
     "secret": "api_key apikey bearer key passwd password secret token",
     "address": "address adresse dirección live lives ship",
 }
-TITLES = "dear dr frau herr madame monsieur mr mrs ms prof señor señora signed"
+HONORIFICS = "dr frau herr madame monsieur mr mrs ms prof señor señora"
+TITLES = f"dear signed {HONORIFICS}"
+PASSWORD_KEYS = "api_key apikey passwd password secret"
 OTHER_NUMBERS = "build checksum commit invoice isbn order part release serial sku tracking version"
 
 # Capitalised words that begin a phrase or a form of address, not a name.
@@ -52,14 +54,14 @@ PHRASE_OPENERS = "customer hiring madam our sir the this valued your"
 # How each kind is customarily written.
 LAYOUTS = {
     "email": r"[^@]{1,64}(?:@|[\[(]at[\])]).{1,255}(?:\.|[\[(]dot[\])] ?)[A-Za-z]{2,24}",
-    "ip": r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})",
+    "ip": r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})|[23Ff][0-9A-Fa-f]{3}:.+",
     "card": r"[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}",
     "phone": r"(?:\+[1-9][0-9]{0,2}[ .-]?)?(?:\([0-9]{1,4}\)[ .-]?)?[0-9](?:[ .-]?[0-9]){6,12}",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[A-Z0-9]){0,24}[0-9]",
-    "secret": r"(?:AKIA|ghp_|sk-|sk_live_|xox[bp]-).+",
+    "secret": r"(?:AKIA|ghp_|sk-|sk_live_|xox[bp]-|-----BEGIN )(?s:.+)",
     "address": r"[1-9].+",
-    "name": rf"(?!(?i:{'|'.join(PHRASE_OPENERS.split())}) )\S++(?: \S++){{1,3}}+",
+    "name": rf"(?!(?i:{'|'.join(PHRASE_OPENERS.split())}) )\S++(?: \S++){{0,3}}+",
 }
 
 
@@ -68,7 +70,7 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
+    return value.contains(":") | F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
 
 
 def _is_card(value: Column) -> Column:
@@ -111,11 +113,18 @@ class Finder:
     base: bool = False
 
 
+def _any_of(words: str) -> str:
+    return f"(?iu:{'|'.join(words.split())})"
+
+
 # Cheap tests that spare most texts most patterns.
 CLUES: dict[str, Callable[[Column], Column]] = {
     "at_sign": lambda text: text.contains("@"),
     "spelled_at": lambda text: text.contains("[at]") | text.contains("(at)"),
     "digit": lambda text: text.rlike("[0-9]"),
+    "hex_groups": lambda text: text.rlike(":[0-9A-Fa-f]{0,4}:"),
+    "assignment": lambda text: text.rlike(f"[=:](?<={_any_of(PASSWORD_KEYS)} ?.)"),
+    "private_key": lambda text: text.contains("PRIVATE KEY-----"),
     "anything": lambda text: F.lit(True),
 }
 
@@ -123,11 +132,13 @@ _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _NOT_IN_NUMBER = r"(?<![\w+(.-])(?<![0-9)] )"
-
-
-def _any_of(words: str) -> str:
-    return f"(?iu:{'|'.join(words.split())})"
-
+_HEX = "[0-9A-Fa-f]{1,4}"
+_IP_VERSION_6 = f"{_HEX}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}})"
+_AFTER_KEY = rf"""(?<={_any_of(PASSWORD_KEYS)} ?[=:] ?["']?)"""
+_KEY_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY-----"
+_HONORIFIC = f"(?:{'|'.join(HONORIFICS.title().split())})"
+_NO_SHOUT_BEFORE, _NO_SHOUT_AFTER = r"(?<!\p{L}|\p{Lu}\W\W?)", r"(?!\p{L}|\W\W?\p{Lu}{2})"
+_SHOUTED_NAME = rf"(?:{'|'.join(GIVEN_NAMES.upper().split())})(?: \p{{Lu}}{{2,}}+){{1,2}}+"
 
 FINDERS = (
     Finder("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}(?:\.{_LABEL})++", "at_sign", base=True),
@@ -145,6 +156,13 @@ FINDERS = (
     Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{20,}+", "digit"),
     Finder("address", rf"\d(?<![\w.].)\d{{0,4}}+,? (?:rue |avenue )?{_CAPITALISED}(?: {_CAPITALISED}){{0,3}}", "digit"),
     Finder("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_any_of(TITLES)} ){_CAPITALISED}(?: {_CAPITALISED})++", "anything"),
+    Finder("ip", rf"(?<![\w:]){_IP_VERSION_6}(?![\w:])", "hex_groups"),
+    Finder("secret", rf"-----BEGIN {_KEY_ARMOUR}(?:[A-Za-z0-9+/=\s]++-----END {_KEY_ARMOUR})?", "private_key"),
+    # Cue words and the gazetteer propose what has no telling layout of its own.
+    Finder("phone", rf"(?=0)(?<=\b{_any_of(CUES['phone'])}[.:]? )0\d{{1,4}}(?: ?\d){{5,10}}+(?![\w-])", "digit"),
+    Finder("secret", rf"""{_AFTER_KEY}(?![\w-]{{20}}|{_any_of(PLACEHOLDERS)}\b)[^\s"',;]{{6,}}+""", "assignment"),
+    Finder("name", rf"(?=\p{{Lu}})(?<=\b{_HONORIFIC}\.? ){_CAPITALISED}(?! {_CAPITALISED})", "anything"),
+    Finder("name", rf"(?=\p{{Lu}}{{2}}){_NO_SHOUT_BEFORE}{_SHOUTED_NAME}{_NO_SHOUT_AFTER}", "anything"),
 )
 
 

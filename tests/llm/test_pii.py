@@ -32,6 +32,8 @@ BASE = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
+# Made up for the test.
+PRIVATE_KEY = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
 
 
 def base_spans(text):
@@ -85,10 +87,19 @@ def test_votes_add_spans_beyond_the_base_and_leave_harmless_look_alikes(spark):
         "Dear Quux Zorblat, hello": ("name", "Quux Zorblat"),
         "card number 4111 1111 1111 1112 was mistyped": ("card", "4111 1111 1111 1112"),
         "ring +1 (415) 555-0132": ("phone", "+1 (415) 555-0132"),
+        # Like all names, numbers and credentials here, these are made up for the test.
+        "ask Mr. Smith about it": ("name", "Smith"),
+        "holder: DAVID MILLER, born later": ("name", "DAVID MILLER"),
+        "seen from 2001:db8::8a2e:370:7334 today": ("ip", "2001:db8::8a2e:370:7334"),
+        "call 030 12345678 now": ("phone", "030 12345678"),
+        "password = hunter2hunter": ("secret", "hunter2hunter"),
+        f"use {PRIVATE_KEY} here": ("secret", PRIVATE_KEY),
     }
     harmless = [
         "order 4111111111111112 shipped",
         "version 300.1.2.3",
+        "at 12:30:45 ALL OF DAVID GOES ON SALE",
+        "password = changeme",
         "commit 0f3a9c1b7d5e4a2c8b6d0f3a",
         "Dear Customer Service, the Green Lantern is out",
         "x" * 200_000 + "@ 1",

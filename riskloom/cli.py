@@ -45,6 +45,7 @@ from riskloom.plans.forest import explain_pipeline, train_and_score
 from riskloom.plans.full_run import STAGES, FullRun
 from riskloom.plans.interim import convert_delivery
 from riskloom.plans.matrices import build_matrices
+from riskloom.plans.model_review import REVIEW, write_model_review
 from riskloom.plans.new_applicants import report_applicants
 from riskloom.plans.reporting import ReportOptions, write_reports
 from riskloom.plans.request_log import answer_request_log
@@ -54,6 +55,7 @@ from riskloom.plans.validation import validate_delivery
 from riskloom.quality.audit import Artifacts, agreement_checks, run_checks
 from riskloom.reports.assembly import report_totals
 from riskloom.reports.cases import AUTO
+from riskloom.reports.documents import read_finished_reports, write_documents
 from riskloom.reports.language_model import DEFAULT_MODEL, LanguageModel
 from riskloom.reports.narratives import REPORT_TYPES
 from riskloom.reports.replies import CallPolicy, RememberingModel, ReplyStore
@@ -234,6 +236,13 @@ def evaluate(spark, args):
     _show(_records(evaluate_best_tuned(predictions, args.outputs, args.threshold, grid)))
 
 
+@command("predictions output overwrite threshold")
+def review_models(spark, args):
+    """Write a page with the leaderboard and the charts of every candidate of a prediction table."""
+    write_model_review(spark.read.parquet(args.predictions), args.outputs, args.threshold)
+    _show({"review": args.outputs.path(REVIEW)})
+
+
 @command(f"predictions candidate applicants model output overwrite {_EXPLAINING} seed threshold")
 def generate_explanations(spark, args):
     """Explain a model for representative applicants, and globally."""
@@ -304,6 +313,12 @@ def serve_stored_reports(spark, args):
     _show(_records(answers.where("position <= 1").groupBy("outcome").count()))
 
 
+@command("reports output overwrite")
+def render_report_documents(spark, args):
+    """Turn every stored report into a Markdown document with its evidence; the reports must exist."""
+    _show({"documents": write_documents(read_finished_reports(spark, args.reports), args.outputs).count()})
+
+
 @command("reports shards")
 def build_report_index(spark, args):
     """Index the stored reports by applicant, or bring the index up to date, so that serving reads little."""

@@ -17,6 +17,7 @@ from riskloom.plans.evaluation import evaluate_best_tuned
 from riskloom.plans.explanations import explain_by_surrogates, explain_model
 from riskloom.plans.forest import explain_pipeline, train_and_save, train_and_score
 from riskloom.plans.matrices import build_matrices
+from riskloom.plans.model_review import write_model_review
 from riskloom.plans.new_applicants import report_applicants
 from riskloom.plans.reporting import ReportOptions, write_reports
 from riskloom.plans.request_log import answer_request_log
@@ -70,6 +71,11 @@ def evaluate_final_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_best_tuned(read_table(spark, data_dir, "stored_predictions"), Outputs.fresh(spark, "evaluation"))
 
 
+def review_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate's ROC, precision-recall and gain curve at a chart's resolution; a review page is written."""
+    return write_model_review(read_table(spark, data_dir, "stored_predictions"), Outputs.fresh(spark, "review"))
+
+
 def generate_explanations(spark: SparkSession, data_dir: str, candidate: str = DEFAULT_CANDIDATE) -> DataFrame:
     """The selected cases with their leading features by both methods; payloads and importance are written."""
     predictions, train = read_tables(spark, data_dir, ["stored_predictions", "application_train"]).values()

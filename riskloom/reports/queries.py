@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.frames import spread
 from riskloom.reports import assembly, cases
+from riskloom.reports.documents import write_documents
 from riskloom.reports.narratives import REPORT_TYPES, narrate
 from riskloom.reports.prompts import with_prompts
+from riskloom.reports.store import finished_reports, provenance
 from riskloom.sources import files
 from riskloom.sources.catalog import table_path
 from riskloom.sources.json_lines import read_explanations
@@ -89,3 +91,9 @@ def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.fresh(spark, "export")
     outputs.csv("reports.csv", exported)
     return read_csv(spark, outputs.path("reports.csv"), exported.schema)
+
+
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report as a Markdown document with its facts, narrative and evidence; an overview page is written."""
+    identified = assembly.identified_reports(materialize(stored_cases(spark, data_dir)))
+    return write_documents(finished_reports(identified, provenance()), Outputs.fresh(spark, "documents"))

@@ -92,6 +92,9 @@ class Outputs:
     def document(self, name: str, document: Any) -> None:
         files.write_document(self.spark, self.target(name), document, self.overwrite)
 
+    def text(self, name: str, text: str) -> None:
+        files.write_text(self.spark, self.target(name), text, self.overwrite)
+
     def writer(self, frame: DataFrame) -> DataFrameWriter:
         return frame.write.mode("overwrite" if self.overwrite else "errorifexists")
 

@@ -62,6 +62,8 @@ def test_valid_delivery(delivery, outputs):
     assert validation.tables.where("table_name = 'bureau'").first()[1:] == (2, 9, 8, 8, 0, 0, True)
     assert validation.tables.where("table_name = 'installments_payments'").first().duplicate_count is None
     assert all(Path(outputs.path(name)).exists() for name in OUTPUTS)
+    page = Path(outputs.path("quality_summary.md")).read_text()
+    assert ": valid\n\n## Findings\n\nNone." in page and "| bureau | 2 | 9 | 8 | 8 | 0 | 0 | True |" in page
 
 
 def test_every_fault_of_a_delivery_is_found_at_once(delivery, outputs):

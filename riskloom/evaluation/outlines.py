@@ -1,8 +1,9 @@
 """Curves of any length, reduced to the points that a chart can show (M4; Jugel et al., 2014).
 
 An exact curve has a point per distinct score. Within one pixel column, a line through its first, last, lowest and
-highest point covers the same heights as a line through all of them. Those four are ordinary aggregates, so every point
-is considered, and at most four per column leave a task.
+highest point covers the same heights as a line through all of them. Each of those four lies at a border of its column
+or where the curve turns, which a point can tell from its own counts. Only such points are aggregated, and at most four
+per column leave a task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,33 +12,44 @@ from pyspark.sql import functions as F
 from riskloom.evaluation.scores import CANDIDATE
 
 PIXEL_COLUMNS = 400
-# Each curve's x and y as a count and the total that it is a share of. ``called`` counts the rows at or above a score.
+# Each curve's x as a count and the total that it is a share of, then its y, from the true and false positives.
 CURVES = {
-    "roc": (("negatives_running", "negatives_total"), ("positives_running", "positives_total")),
-    "precision_recall": (("positives_running", "positives_total"), ("positives_running", "called")),
-    "gain": (("called", "positives_total + negatives_total"), ("positives_running", "positives_total")),
+    "roc": ("{fp}", "negatives_total", "try_divide({tp}, positives_total)"),
+    "precision_recall": ("{tp}", "positives_total", "try_divide({tp}, {tp} + {fp})"),
+    "gain": ("({tp} + {fp})", "(positives_total + negatives_total)", "try_divide({tp}, positives_total)"),
 }
+_HERE = {"tp": "positives_running", "fp": "negatives_running"}
+_BEFORE = {"tp": "(positives_running - positives)", "fp": "(negatives_running - negatives)"}
+_AFTER = {"tp": "(positives_running + positives_next)", "fp": "(negatives_running + negatives_next)"}
 
 
 def outline_curves(points: DataFrame, columns: int = PIXEL_COLUMNS) -> DataFrame:
     """From ranked score points: ``curve``, ``pixel``, ``called``, ``threshold``, ``x`` and ``y`` per candidate.
 
-    A curve runs in the order of ``called``. One that is a share of a class without rows is left out.
+    ``called`` counts the rows at or above the threshold, and orders a curve. A curve that is a share of a class without
+    rows is left out.
     """
     if columns < 1:
         raise ValueError(f"There must be at least one pixel column, not {columns}")
-    entries = ", ".join(
-        f"struct('{curve}' AS curve, {x} AS x_count, {x_total} AS x_total, try_divide({y}, {y_total}) AS y)"
-        for curve, ((x, x_total), (y, y_total)) in CURVES.items()
-    )
+    entries = ", ".join(_entry(curve, columns) for curve in CURVES)
     located = (
         points.withColumn("called", F.expr("positives_running + negatives_running"))
-        .selectExpr(CANDIDATE, "called", "score", f"inline(array({entries}))")
-        .where("x_total > 0 AND y IS NOT NULL")
-        .withColumn("point", F.expr("struct(called, score AS threshold, x_count / x_total AS x, y)"))
+        .selectExpr("*", f"inline(array({entries}))")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+        .where("called = positives + negatives OR positives_next IS NULL OR stands_out")
+        .withColumn("point", F.expr("struct(called, score AS threshold, x, y)"))
     )
-    pixel = F.expr(f"int(least(x_count * {columns} DIV x_total, {columns - 1})) AS pixel")
     height = F.struct("y", "called")
     extremes = F.array(F.min("point"), F.max("point"), F.min_by("point", height), F.max_by("point", height))
-    kept = located.groupBy(CANDIDATE, "curve", pixel).agg(F.array_distinct(extremes).alias("points"))
+    kept = located.groupBy(CANDIDATE, "curve", "pixel").agg(F.array_distinct(extremes).alias("points"))
     return kept.select(CANDIDATE, "curve", "pixel", F.inline("points"))
+
+
+def _entry(curve: str, columns: int) -> str:
+    """A point's place on one curve, and whether it ``stands_out`` between its two neighbours."""
+    count, total, y = CURVES[curve]
+    pixel = f"if({total} > 0, int(least({count} * {columns} DIV {total}, {columns - 1})), NULL)"
+    borders = f"{pixel.format(**_BEFORE)} != {pixel.format(**_AFTER)}"
+    turns = f"({y.format(**_BEFORE)} <= {y}) != ({y} <= {y.format(**_AFTER)})"
+    place = f"{pixel} AS pixel, try_divide({count}, {total}) AS x, {y} AS y"
+    return f"struct('{curve}' AS curve, {place}, ({borders} OR {turns}) AS stands_out)".format(**_HERE)

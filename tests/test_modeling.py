@@ -1,6 +1,7 @@
 """Folds, encoding, boosting, calibration and search, on a small matrix with a known signal."""
 
 import json
+import pickle
 from collections import Counter
 from dataclasses import replace
 
@@ -173,6 +174,32 @@ def test_models_do_not_change_with_the_number_of_blocks(spark, matrices, monkeyp
     assert Counter(whole.scores.collect()) == Counter(dealt.scores.collect())
 
 
+def test_the_driver_receives_and_keeps_few_histograms_however_many_trees_are_open(spark, matrices, monkeypatch):
+    fits = [Fit(TreeSettings(3, 0.1, max_depth=4, row_fraction=0.8, overlap=2), seed) for seed in (1, 2)]
+    whole = boost(matrices.dataset, fits)
+    histogram_bytes = 16 * int((np.isfinite(matrices.dataset.edges).sum(axis=1) + 1).sum())
+    received, kept, reduce, ask = [], [], RDD.reduce, boosting_plans._Progress.question
+
+    def receiving(parts, merge):
+        arrived = parts.collect()
+        received.append(len(pickle.dumps(arrived)))
+        return reduce(spark.sparkContext.parallelize(arrived, 1), merge)
+
+    def asking(model, most_nodes):
+        kept.append(sum(len(shape.parents) for shape in model.shapes.values()))
+        return ask(model, most_nodes)
+
+    monkeypatch.setattr(RDD, "reduce", receiving)
+    monkeypatch.setattr(boosting_plans._Progress, "question", asking)
+    monkeypatch.setattr(boosting_plans, "PASS_BYTES", 20 * histogram_bytes)
+    monkeypatch.setattr(boosting_plans, "KEPT_BYTES", 3 * histogram_bytes)
+    with settings(spark, {BLOCK_ROWS_SETTING: 1_500}):
+        dealt = boost(matrices.dataset, fits)
+    assert max(received) < 24 * histogram_bytes and 0 < max(kept) <= 3
+    for index, forest in whole.forests.items():
+        assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
+
+
 def test_overlapping_trees_share_their_passes_and_still_take_newton_steps(matrices, monkeypatch):
     passes, reduce, chosen = [], RDD.treeReduce, TreeSettings(12, 0.1, max_depth=3, overlap=3)
 

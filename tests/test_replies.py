@@ -101,6 +101,21 @@ def test_a_stopped_run_keeps_its_finished_waves(outputs, replies, tmp_path):
     assert client.calls() == {"0": 1}
 
 
+def test_quick_replies_are_committed_in_few_waves(outputs, replies, tmp_path):
+    client, applicants = Witness(tmp_path / "diary", {}), list(map(str, range(40)))
+    run(outputs, RememberingModel(client, replies, replace(QUICK, prompts_per_task=1)), *applicants)
+    assert client.calls() == Counter(applicants)
+    assert len(list(Path(replies.folder).iterdir())) <= 5
+
+
+def test_a_task_that_runs_out_of_time_leaves_its_prompts_to_another_wave(outputs, replies, tmp_path):
+    client, applicants = Witness(tmp_path / "diary", {}), list(map(str, range(9)))
+    policy = replace(QUICK, concurrency=1, prompts_per_task=3, wave_seconds=0)
+    run(outputs, RememberingModel(client, replies, policy), *applicants)
+    assert client.calls() == Counter(applicants)
+    assert max(outputs.spark.read.parquet(str(wave)).count() for wave in Path(replies.folder).iterdir()) == 3
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [

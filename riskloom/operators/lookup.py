@@ -41,7 +41,8 @@ class Lookup:
         """Join ``rows`` to the table (left, inner, left_semi or left_anti). Null keys equal each other.
 
         A table too large to broadcast is joined on key and salt, which spreads a hot key over all tasks. Each
-        table row is copied only to the salts under which its key really occurs.
+        table row is copied only to the salts under which its key really occurs. Both joins are then merge joins: the
+        optimizer's estimates stem from compressed files, and would have it broadcast what was measured as too large.
         """
         own = {key: f"_lookup_{key}" for key in self.keys}
         table = self.table.withColumnsRenamed(own)
@@ -53,8 +54,8 @@ class Lookup:
         # Salting by position also separates identical rows. Storing them keeps the salts stable on a retry.
         salted = materialize(rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {salts}) AS _salt"))
         in_use = salted.selectExpr(*self.keys, "_salt AS _lookup_salt").distinct()
-        copies = in_use.join(table, F.expr(same_key)).drop(*self.keys)
-        joined = salted.join(copies, F.expr(f"{same_key} AND _salt = _lookup_salt"), how)
+        copies = in_use.join(table.hint("merge"), F.expr(same_key)).drop(*self.keys)
+        joined = salted.join(copies.hint("merge"), F.expr(f"{same_key} AND _salt = _lookup_salt"), how)
         return joined.drop(*own.values(), "_salt", "_lookup_salt")
 
     def pick(self, rows: DataFrame) -> DataFrame:

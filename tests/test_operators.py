@@ -1,5 +1,6 @@
 """The relational building blocks, against pandas, on rows with a hot key, null keys and ties."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from riskloom.operators.actions import collect_summary, concurrently, once
 from riskloom.operators.frames import small_table, with_costly_column
 from riskloom.operators.group_statistics import STATISTICS, Summary, group_statistics
-from riskloom.operators.lookup import Lookup
+from riskloom.operators.lookup import BROADCAST_SETTING, Lookup
 from riskloom.operators.quantiles import exact_quantiles, numeric_cells
 from riskloom.operators.running import row_numbers, running_totals
 from riskloom.operators.sampling import seeded_sample
+from tests.conftest import settings
 from tests.helpers import assert_same_rows, records
 
 HOT_KEY = 7
@@ -148,3 +150,11 @@ def test_shared_action_runs_once(spark):
     calls = []
     shared = once(lambda: calls.append(1) or len(calls))
     assert concurrently(spark, *[shared] * 6) == [1] * 6
+
+
+def test_a_lookup_measured_as_too_large_is_not_broadcast_on_an_estimate(spark):
+    table = spark.range(50).selectExpr("id AS key", "repeat('x', 1000) || id AS payload")
+    with settings(spark, {BROADCAST_SETTING: 10_000}):
+        joined = Lookup.of(table, ["key"]).join(spark.range(200).selectExpr("id % 100 AS key"))
+        assert Counter(row.payload is None for row in joined.collect()) == {True: 100, False: 100}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -8,12 +8,13 @@ import pytest
 from riskloom.operators.frames import small_table
 from riskloom.plans.interim import convert_delivery
 from riskloom.plans.validation import OUTPUTS, validate_delivery
-from riskloom.quality import queries
+from riskloom.quality import profile, queries
 from riskloom.quality.audit import Artifacts, agreement_checks, run_checks
 from riskloom.quality.keys import duplicate_keys
 from riskloom.quality.matrix_contract import contract_checks, enforce_contract
 from riskloom.quality.profile import approximate_profile, exact_profile, missingness
 from riskloom.sources.catalog import RAW_TABLES
+from tests.conftest import settings
 
 
 @pytest.fixture
@@ -136,3 +137,24 @@ def test_an_absent_input_fails_only_the_checks_that_need_it(spark, small_dir, tm
     passed = {result.check_name for result in audit.results if result.passed}
     assert passed == {"train_present", "test_present", "model_present", "model_features_known"}
     assert (audit.passed, audit.results[-1].violations) == (False, 7)
+
+
+def test_distinct_values_are_counted_exactly_in_bounded_chunks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(profile, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(profile, "BUCKET_BYTES", 20_000)
+    table = spark.range(0, 3_000, 1, 2).selectExpr(
+        "id",
+        "nullif(id % 700, 3) AS whole",
+        "array(0D, -1 * 0D, double('NaN'), -double('NaN'), NULL, id / 7)[int(id % 6)] AS real",
+        "nullif(repeat('é', int(id % 50)), 'é') AS text",
+        "string(NULL) AS nothing",
+    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
+        found = {row.column_name: row[3:] for row in profile.exact_profile({"table": table}).collect()}
+    assert found == {
+        "id": (3_000, 3_000, 3_000),
+        "whole": (3_000, 2_995, 699),
+        "real": (3_000, 2_500, 502),
+        "text": (3_000, 2_940, 49),
+        "nothing": (3_000, 0, 0),
+    }

@@ -8,6 +8,7 @@ Spark would drop late rows without a trace. Each batch therefore holds its rows
 the deduplication, and a small ledger carries the first day that is not late from batch to batch.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,7 @@ from riskloom.streaming.sinks import AppendedTable
 
 DEFAULT_HORIZON_DAYS = 2
 TOO_LATE = "too_late"
+ROWS_PER_TASK = 4_000
 # Days count from 1970-01-01, where Spark's watermark starts. Rows without a later time are late from the outset.
 _FIRST_LEDGER = {"first_day": 1, "stored_batches": 0}
 
@@ -63,11 +65,13 @@ class RequestServiceStream(StreamJob):
         first_day, number = ledger["first_day"], ledger["stored_batches"]
         batch.persist()
         try:
-            (latest_day,) = batch.agg(F.max("sent_day")).first()
+            latest_day, size = batch.agg(F.max("sent_day"), F.count("*")).first()
             # Spark also runs batches without rows, only to evict. They need no folders in the sinks.
             if latest_day is not None or number == 0:
-                late = batch.where(f"NOT is_first AND sent_day < {first_day}").drop("sent_day", "is_first")
-                due = batch.where(f"is_first AND sent_day >= {first_day}").selectExpr(
+                # A batch has as many partitions as the state, however few its rows, and every endpoint reads them all.
+                rows = batch.coalesce(max(math.ceil(size / ROWS_PER_TASK), 1))
+                late = rows.where(f"NOT is_first AND sent_day < {first_day}").drop("sent_day", "is_first")
+                due = rows.where(f"is_first AND sent_day >= {first_day}").selectExpr(
                     "* EXCEPT (arrived_on, sent_day, is_first)",
                     "coalesce(arrived_on, date_from_unix_date(int(unix_seconds(now()) DIV 86400))) AS answered_on",
                 )

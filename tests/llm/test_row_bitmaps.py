@@ -37,7 +37,13 @@ def traffic(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    numbers = set()
+    for job in tracker.getJobIdsForGroup(group):
+        # In a long session Spark soon forgets skipped stages, which ran no task. No other may be missing.
+        planned = list(tracker.getJobInfo(job).stageIds)
+        known = [stage for stage in planned if tracker.getStageInfo(stage)]
+        assert len(planned) - len(known) <= context._jsc.sc().statusStore().job(job).numSkippedStages()
+        numbers.update(known)
     stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
     totals.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     totals.read_rows = sum(stage.inputRecords() for stage in stages)

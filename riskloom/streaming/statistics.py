@@ -8,25 +8,32 @@ A median can drift out of the middle. Keys whose values do not all fit there the
 with totals per narrow band of magnitude. These are only appended to. When a median is lost, the totals show in which
 bands it now lies, and the values of those bands alone are read to rebuild the middle. A key with too many rows in one
 batch for a task to sort takes that way too.
+
+States are much wider than rows, so a batch shuffles them once, together with its rows, and writes them once. It adds
+two versions to the table of states: all that it merged, and then the few whose middle it had to rebuild.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import union_all
-from riskloom.operators.group_statistics import Summary, array_of, counters, large_keys, pack_groups
+from riskloom.operators.group_statistics import Summary, array_of, large_keys, pack_groups
 from riskloom.operators.lookup import Lookup
 from riskloom.operators.quantiles import BAND
 from riskloom.operators.running import running_totals
-from riskloom.sources.scratch import Workspace
-from riskloom.streaming.sinks import AppendedTable, UpsertedTable
+from riskloom.streaming.sinks import BATCH, AppendedTable, UpsertedTable
 
 DEFAULT_REACH = 32
 # States are wide and are read by every batch, so few outdated versions are left lying around.
-STATE_FAN_IN = 4
+VERSIONS_PER_BATCH = 2
+STATE_FAN_IN = 4 * VERSIONS_PER_BATCH
 
+_STATE = """struct<batch: bigint, size: bigint, counts: array<bigint>, flags: array<bigint>,
+    amounts: array<struct<n: bigint, mean: double, squares: double, low: double, high: double, below: bigint,
+        middle: array<double>>>,
+    is_long: boolean>"""
 _MOMENTS = """count({0}) AS n, coalesce(mean({0}), 0D) AS mean, coalesce(var_pop({0}) * count({0}), 0D) AS squares,
     min({0}) AS low, max({0}) AS high"""
 _SAME_MOMENTS = "own.n AS n, own.mean AS mean, own.squares AS squares, own.low AS low, own.high AS high"
@@ -42,6 +49,7 @@ _MERGE = f"""(was, own) -> struct(
     was.below + array_size(filter(own.middle, value -> {_IS_BELOW})) AS below,
     sort_array(concat(was.middle, filter(own.middle, value -> NOT ({_IS_BELOW} OR {_IS_ABOVE})))) AS middle)"""
 _HOLDS_MEDIAN = "own.below <= (own.n - 1) DIV 2 AND own.n DIV 2 < own.below + array_size(own.middle)"
+_IS_LOST = f"own.n > 0 AND NOT coalesce({_HOLDS_MEDIAN}, false)"
 _STATISTICS = """own -> if(own.n = 0, array_repeat(double(NULL), 5), array(
     if(own.low = own.high, own.low, own.mean),
     (own.middle[int((own.n - 1) DIV 2 - own.below)] + own.middle[int(own.n DIV 2 - own.below)]) / 2,
@@ -71,7 +79,7 @@ class MergedStatistics:
 
     @property
     def states(self) -> UpsertedTable:
-        return UpsertedTable(self.spark, f"{self.folder}/states", [self.key], STATE_FAN_IN, sort=True)
+        return UpsertedTable(self.spark, f"{self.folder}/state_versions", [self.key], STATE_FAN_IN, sort=True)
 
     @property
     def value_counts(self) -> AppendedTable:
@@ -80,57 +88,92 @@ class MergedStatistics:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Absorb the next batch, counting from 0, and return the statistics of its keys. A replay changes nothing."""
-        absorbed = self.states.versions.batch_count()
-        if batch_id > absorbed:
+        versions, first = self.states.versions, batch_id * VERSIONS_PER_BATCH
+        stored = versions.batch_count()
+        if first > stored:
+            absorbed = stored // VERSIONS_PER_BATCH
             raise ValueError(f"Batch {batch_id} cannot follow the {absorbed} batches that {self.folder} holds")
-        if batch_id == absorbed:
-            self._absorb(rows, batch_id)
-        self.states.versions.compact(batch_id)
-        return self._statistics(self.states.versions.batch(batch_id))
+        if stored <= first + 1:
+            large = large_keys(rows, self.key)
+            if stored == first:
+                self.states.upsert_as_laid_out(self._merged(self._summarised(rows, large, first > 0)), first)
+            merged = versions.batch(first).drop(BATCH)
+            self._count_values(merged, rows, large, batch_id)
+            self.states.upsert(self._repaired(merged), first + 1)
+        versions.compact(first + 1)
+        return self._statistics(versions.batch(first).where("NOT has_drifted").union(versions.batch(first + 1)))
 
     def read(self) -> DataFrame:
-        return self._statistics(self.states.read())
+        """The statistics as of the last batch that stored both its versions."""
+        complete = self.states.versions.batch_count() // VERSIONS_PER_BATCH * VERSIONS_PER_BATCH
+        return self._statistics(self.states.read(lambda versions: versions.where(F.col(BATCH) < complete)))
 
     def states_of(self, rows: DataFrame) -> DataFrame:
         """The stored states of the keys in these rows. Pages far from those keys are not read."""
-        return self.states.read(Lookup.of_few(rows.select(self.key).distinct(), [self.key]).pick)
+        return self.states.read(self._keys_of(rows).pick)
+
+    def _keys_of(self, rows: DataFrame) -> Lookup:
+        return Lookup.of_few(rows.select(self.key).distinct(), [self.key])
 
-    def _absorb(self, rows: DataFrame, batch_id: int) -> None:
-        key, large = self.key, large_keys(rows, self.key)
-        fresh, unsorted = [self._summarised(large.join(rows, "left_anti") if large.row_count else rows)], []
+    def _count_values(self, merged: DataFrame, rows: DataFrame, large: Lookup, batch_id: int) -> None:
+        lists = merged.where("is_long").selectExpr(self.key, "posexplode(uncounted) AS (column_index, own)")
+        cells = [lists.selectExpr(self.key, "column_index", "explode(own) AS value")]
         if large.row_count:
-            crowded = large.join(rows, "left_semi")
-            fresh.append(self._summarised(crowded, middle="if(count({0}) = 0, array_repeat(0D, 0), NULL)"))
-            values = array_of("double", "{}", self.summary.amounts.values())
-            unsorted.append(crowded.selectExpr(key, f"posexplode({values}) AS (column_index, value)"))
-
-        with Workspace(self.spark, "merged-statistics") as work:
-            merged = work.store(self._merged(union_all(fresh), self.states_of(rows) if batch_id else None))
-            lists = merged.where("is_long").selectExpr(key, "posexplode(uncounted) AS (column_index, own)")
-            cells = union_all([lists.selectExpr(key, "column_index", "explode(own) AS value"), *unsorted])
-            banded = cells.where("value IS NOT NULL").selectExpr("*", f"{_ANY_BAND} AS band", "1L AS rows")
-            self.value_counts.append(banded.withColumn("value", F.expr("explode(array(value, NULL))")), batch_id)
-
-            states = merged.drop("uncounted")
-            measures = states.where("is_long").selectExpr(key, "posexplode(amounts) AS (column_index, own)")
-            lost = measures.where(f"own.n > 0 AND NOT coalesce({_HOLDS_MEDIAN}, false)")
-            lost = Lookup.of_few(lost.select(key, "column_index", "own.n"), [key, "column_index"])
-            self.states.upsert(self._rebuilt(states, lost) if lost.row_count else states, batch_id)
-
-    def _summarised(self, rows: DataFrame, middle: str = "sort_array(collect_list({0}))") -> DataFrame:
-        """A batch's own states. Their middle is every value, or null for a key whose values are not gathered."""
-        state = f"struct({_MOMENTS}, 0L AS below, {middle} AS middle)"
-        amounts = f"array({', '.join(map(state.format, self.summary.amounts.values()))}) AS amounts"
-        return rows.repartition(self.key).groupBy(self.key).agg(*map(F.expr, [*counters(self.summary), amounts]))
-
-    def _merged(self, fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """The new states, and for a key that ``is_long``, each measure's values that are still ``uncounted``."""
-        if stored is None:
-            stored = fresh.limit(0).withColumn("is_long", F.lit(False))
-        earlier = stored.select(F.col(self.key).alias("owner"), F.struct("*").alias("old"))
+            values = f"posexplode({array_of('double', '{}', self.summary.amounts.values())}) AS (column_index, value)"
+            cells.append(large.join(rows, "left_semi").selectExpr(self.key, values))
+        banded = union_all(cells).where("value IS NOT NULL").selectExpr("*", f"{_ANY_BAND} AS band", "1L AS rows")
+        self.value_counts.append(banded.withColumn("value", F.expr("explode(array(value, NULL))")), batch_id)
+
+    def _repaired(self, merged: DataFrame) -> DataFrame:
+        """Only the states that have lost a median, made whole again."""
+        drifted = merged.where("has_drifted")
+        measures = drifted.selectExpr(self.key, "posexplode(amounts) AS (column_index, own)").where(_IS_LOST)
+        lost = Lookup.of_few(measures.select(self.key, "column_index", "own.n"), [self.key, "column_index"])
+        return self._rebuilt(drifted, lost) if lost.row_count else merged.limit(0)
+
+    def _summarised(self, rows: DataFrame, large: Lookup, has_states: bool) -> DataFrame:
+        """A batch's own states in ranges of keys, each with the ``old`` one or null.
+
+        Their middle is every value, or null for a ``large`` key, whose values are not gathered.
+        """
+        key, marks = self.key, replace(large, table=large.table.withColumn("_is_crowded", F.lit(True)))
+        marked = marks.join(rows) if large.row_count else rows.withColumn("_is_crowded", F.lit(None).cast("boolean"))
+        both = marked.withColumn("_old", F.lit(None).cast(_STATE))
+        if has_states:
+            # Other keys' states are dropped after the shuffle if dropping them before it would take one of its own.
+            keys, versions = self._keys_of(rows), self.states.versions.stored()
+            near = keys.pick(versions) if keys.fits_broadcast else keys.narrow(versions)
+            old = f"struct({BATCH}, size, counts, flags, amounts, is_long) AS _old"
+            both = union_all([both, near.selectExpr(key, old)])
+
+        # Aggregates that gather lists are interpreted, so their inputs are worked out beforehand.
+        inputs, states = {}, []
+        for place, amount in enumerate(self.summary.amounts.values()):
+            value, gathered = f"_value_{place}", f"_gathered_{place}"
+            inputs[value] = f"if(_old IS NULL, {amount}, NULL)"
+            inputs[gathered] = f"if(_old IS NULL AND _is_crowded IS NULL, {amount}, NULL)"
+            middle = f"if(count({gathered}) < count({value}), NULL, sort_array(collect_list({gathered})))"
+            states.append(f"struct({_MOMENTS.format(value)}, 0L AS below, {middle} AS middle)")
+        flags = [self.summary.measures[name] for name in self.summary.flags]
+        of_new_rows = "count_if(_old IS NULL AND ({}))"
+        aggregates = [
+            "count_if(_old IS NULL) AS size",
+            f"{array_of('bigint', of_new_rows, self.summary.counts.values())} AS counts",
+            f"{array_of('bigint', of_new_rows, flags)} AS flags",
+            f"array({', '.join(states)}) AS amounts",
+            "array_max(collect_list(_old)) AS old",
+        ]
+        ranged = both.repartitionByRange(key).withColumns({name: F.expr(value) for name, value in inputs.items()})
+        return ranged.groupBy(key).agg(*map(F.expr, aggregates)).where("size > 0")
+
+    def _merged(self, fresh: DataFrame) -> DataFrame:
+        """The new states in key order, and whether a median ``has_drifted`` out of one.
+
+        For a key that ``is_long``, they also bring each measure's values that are still ``uncounted``.
+        """
         is_long = f"""coalesce(old.is_long, false) OR size + coalesce(old.size, 0) > {2 * self.reach}
             OR exists(amounts, own -> own.middle IS NULL)"""
-        paired = fresh.join(earlier, F.expr(f"{self.key} <=> owner"), "left").withColumn("is_long", F.expr(is_long))
+        paired = fresh.withColumn("is_long", F.expr(is_long))
 
         def with_old(name: str, merge: str = "(was, own) -> was + own") -> str:
             return f"if(old IS NULL, {name}, zip_with(old.{name}, {name}, {merge}))"
@@ -140,7 +183,7 @@ class MergedStatistics:
         middle = f"slice(own.middle, int({first} - own.below) + 1, int({length}))"
         trimmed = f"own -> struct({_SAME_MOMENTS}, {first} AS below, {middle} AS middle)"
         uncounted = "concat(if(NOT old.is_long, old.amounts[index].middle, array()), coalesce(own.middle, array()))"
-        return paired.selectExpr(
+        merged = paired.selectExpr(
             self.key,
             "size + coalesce(old.size, 0) AS size",
             *(f"{with_old(name)} AS {name}" for name in ("counts", "flags")),
@@ -148,6 +191,8 @@ class MergedStatistics:
             "is_long",
             f"if(is_long, transform(amounts, (own, index) -> {uncounted}), NULL) AS uncounted",
         )
+        has_drifted = F.expr(f"is_long AND exists(amounts, own -> {_IS_LOST})")
+        return merged.withColumn("has_drifted", has_drifted).sortWithinPartitions(self.key)
 
     def _rebuilt(self, states: DataFrame, lost: Lookup) -> DataFrame:
         """The states, with a new middle from the value counts for every measure in ``lost``."""

@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskloom.operators.group_statistics import GROUP_LIMIT_SETTING, STATISTICS, Summary
+from riskloom.operators.lookup import BROADCAST_SETTING
 from riskloom.streaming.statistics import MergedStatistics
 from tests.conftest import settings
 from tests.helpers import scan_figures
@@ -59,3 +61,36 @@ def test_a_late_batch_scans_only_the_states_near_its_applicants(spark, tmp_path,
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert len(states.collect()) == applicants + 1
     assert 0 < scan_figures(states)[0]["numOutputRows"] < 100_000
+
+
+def test_a_batch_over_too_many_keys_to_broadcast_writes_their_states_only_once(spark, tmp_path, monkeypatch):
+    merged = MergedStatistics(spark, str(tmp_path), "key", SUMMARY)
+    merged.add(spark.range(24_000).selectExpr("id % 12000 AS key", "id AS x", "0 AS y"), 0)
+    copies, checkpoint, write = [], type(spark.range(0)).checkpoint, DataFrameWriter.parquet
+
+    def checkpointing(frame):
+        copies.extend(frame.columns)
+        return checkpoint(frame)
+
+    def writing(writer, path, **options):
+        write(writer, path, **options)
+        copies.extend(writer._df.columns if spark.read.parquet(path).count() else [])
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpointing)
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    with settings(spark, {BROADCAST_SETTING: 1_000}):
+        changed = merged.add(spark.range(11_000).selectExpr("id + id DIV 10500 AS key", "-1 AS x", "0 AS y"), 1)
+    assert copies.count("amounts") == 1
+    assert changed.count() == changed.where("records = 3 AND x_median = key AND key != 10500").count() == 11_000
+
+
+def test_a_batch_that_stopped_between_its_two_versions_is_finished_by_its_replay(spark, tmp_path, monkeypatch):
+    merged = MergedStatistics(spark, str(tmp_path), "key", Summary({"x": "x"}, counts={"records": "true"}), reach=1)
+    merged.add(spark.range(5).selectExpr("1L AS key", "id AS x"), 0)
+    rising = spark.range(5, 21).selectExpr("1L AS key", "id AS x")
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(MergedStatistics, "_rebuilt", None)
+        merged.add(rising, 1)
+    assert merged.read().select("records", "x_median").collect() == [(5, 2.0)]
+    assert merged.add(rising, 1).select("records", "x_median").collect() == [(21, 10.0)]
+    assert merged.read().select("records", "x_median").collect() == [(21, 10.0)]

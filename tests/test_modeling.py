@@ -200,6 +200,22 @@ def test_the_driver_receives_and_keeps_few_histograms_however_many_trees_are_ope
         assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
 
 
+def test_trees_that_cannot_overlap_never_wait_for_room_in_a_pass(spark, matrices, monkeypatch):
+    wide, serial = TreeSettings(8, 0.1, max_depth=2, overlap=7), TreeSettings(4, 0.1, max_depth=2)
+    histogram_bytes = 16 * int((np.isfinite(matrices.dataset.edges).sum(axis=1) + 1).sum())
+    passes, reduce = [], RDD.treeReduce
+
+    def counting(parts, *arguments):
+        passes.append(parts.getNumPartitions())
+        return reduce(parts, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", counting)
+    monkeypatch.setattr(boosting_plans, "PASS_BYTES", 4 * histogram_bytes)
+    with settings(spark, {BLOCK_ROWS_SETTING: 1_500}):
+        boosted = boost(matrices.dataset, [Fit(wide, 1), Fit(serial, 1)])
+    assert list(boosted.forests) == [0, 1] and len(passes) == serial.rounds * (serial.max_depth + 1)
+
+
 def test_overlapping_trees_share_their_passes_and_still_take_newton_steps(matrices, monkeypatch):
     passes, reduce, chosen = [], RDD.treeReduce, TreeSettings(12, 0.1, max_depth=3, overlap=3)
 

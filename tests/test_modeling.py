@@ -2,11 +2,13 @@
 
 import json
 import pickle
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
@@ -18,7 +20,9 @@ from riskloom.modeling.dataset import Matrices
 from riskloom.modeling.encoding import CategoryCodes
 from riskloom.modeling.folds import assign_folds, inner_fold
 from riskloom.modeling.forest import TREE_SCHEMA, as_matrix, forest_to_table
+from riskloom.modeling.growth import leaves_of
 from riskloom.modeling.model import Model
+from riskloom.modeling.row_blocks import RowBlock
 from riskloom.modeling.search import draw_trials, run_trials, write_search
 from riskloom.modeling.settings import FAMILIES, TreeSettings
 from riskloom.operators.frames import small_table
@@ -200,6 +204,36 @@ def test_the_driver_receives_and_keeps_few_histograms_however_many_trees_are_ope
         assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
 
 
+def random_block(rows, features):
+    bins = np.random.default_rng(2).integers(8, size=(rows, features), dtype=np.uint8)
+    columns = dict.fromkeys(["sk_id_curr", "key", "target", "fold"], np.arange(rows))
+    table = pa.table(columns | {"chosen": [[True]] * rows, "bins": list(map(bytes, bins))})
+    return bins, RowBlock.of(table, np.full(features, 8))
+
+
+def test_a_pass_over_a_small_node_does_not_copy_the_block():
+    bins, block = random_block(20_001, 101)
+    packed, rows, gradients = block.to_bytes(), np.array([3, 700, 20_000]), np.array([5.0, -2.0, 9.0])
+    block.histogram(rows, gradients)
+    tracemalloc.start()
+    sums = RowBlock.from_bytes(packed).histogram(rows, gradients)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    up_to = (bins[rows, :, None] <= np.arange(8)).reshape(len(rows), -1)
+    assert np.array_equal(sums, [gradients @ up_to, up_to.sum(axis=0)]) and peak < len(packed) / 5
+
+
+@pytest.mark.parametrize("count", [0, 255, 256, 600])
+def test_rows_reach_their_leaves_in_trees_of_any_size(count):
+    bins, block = random_block(3_000, 40)
+    splits = [(number // 2, (number % 40, 3, number % 3 == 0)) for number in range(count)]
+    expected = np.zeros(len(bins), int)
+    for new, (parent, (feature, last_left_bin, missing_left)) in enumerate(splits, 1):
+        right = np.where(bins[:, feature] == 0, not missing_left, bins[:, feature] > last_left_bin)
+        expected[(expected == parent) & right] = new
+    assert np.array_equal(leaves_of(block, splits), expected)
+
+
 def test_trees_that_cannot_overlap_never_wait_for_room_in_a_pass(spark, matrices, monkeypatch):
     wide, serial = TreeSettings(8, 0.1, max_depth=2, overlap=7), TreeSettings(4, 0.1, max_depth=2)
     histogram_bytes = 16 * int((np.isfinite(matrices.dataset.edges).sum(axis=1) + 1).sum())

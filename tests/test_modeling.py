@@ -22,6 +22,7 @@ from riskloom.modeling.folds import assign_folds, inner_fold
 from riskloom.modeling.forest import TREE_SCHEMA, as_matrix, forest_to_table
 from riskloom.modeling.growth import leaves_of
 from riskloom.modeling.model import Model
+from riskloom.modeling.node_sums import NodeSums
 from riskloom.modeling.row_blocks import RowBlock
 from riskloom.modeling.search import draw_trials, run_trials, write_search
 from riskloom.modeling.settings import FAMILIES, TreeSettings
@@ -204,6 +205,42 @@ def test_the_driver_receives_and_keeps_few_histograms_however_many_trees_are_ope
         assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
 
 
+def test_no_histogram_reaches_the_driver(spark, matrices, monkeypatch):
+    received, collect = [], RDD.collect
+
+    def receiving(parts):
+        arrived = collect(parts)
+        received.append(len(pickle.dumps(arrived)))
+        return arrived
+
+    dataset = matrices.dataset.labelled_only()
+    histogram_bytes = 16 * int((np.isfinite(dataset.edges).sum(axis=1) + 1).sum())
+    monkeypatch.setattr(RDD, "collect", receiving)
+    boost(dataset, [Fit(TreeSettings(2, 0.1, max_depth=2), 1)])
+    assert len(received) == 6 and max(received) < histogram_bytes
+
+
+def test_many_blocks_and_the_loss_of_cores_and_kept_histograms_change_no_model(spark, matrices, monkeypatch):
+    fits = [Fit(TreeSettings(2, 0.1, max_depth=3), seed, f"fold != {seed}") for seed in (1, 2)]
+    whole, passes, answers = boost(matrices.dataset, fits), [], NodeSums.answers
+
+    def losing(sums, parts, searches):
+        passes.append(parts.getNumPartitions())
+        if len(passes) == 2:
+            monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", max(cores // 2, 1))
+        if len(passes) == 3:
+            sums._kept.unpersist(blocking=True)
+        return answers(sums, parts, searches)
+
+    monkeypatch.setattr(NodeSums, "answers", losing)
+    cores = spark.sparkContext.defaultParallelism
+    with settings(spark, {BLOCK_ROWS_SETTING: 2_000 // cores}):
+        dealt = boost(matrices.dataset, fits)
+    assert len(passes) == 2 * 4 + 1 and min(passes) > cores
+    for index, forest in whole.forests.items():
+        assert all(np.array_equal(part, getattr(dealt.forests[index], name)) for name, part in vars(forest).items())
+
+
 def random_block(rows, features):
     bins = np.random.default_rng(2).integers(8, size=(rows, features), dtype=np.uint8)
     columns = dict.fromkeys(["sk_id_curr", "key", "target", "fold"], np.arange(rows))

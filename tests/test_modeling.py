@@ -23,7 +23,7 @@ from riskloom.modeling.forest import TREE_SCHEMA, as_matrix, forest_to_table
 from riskloom.modeling.growth import leaves_of
 from riskloom.modeling.model import Model
 from riskloom.modeling.node_sums import NodeSums
-from riskloom.modeling.row_blocks import RowBlock
+from riskloom.modeling.row_blocks import PIECE_BYTES, RowBlock, from_pieces, in_pieces, unpack_arrays
 from riskloom.modeling.search import draw_trials, run_trials, write_search
 from riskloom.modeling.settings import FAMILIES, TreeSettings
 from riskloom.operators.frames import small_table
@@ -260,6 +260,19 @@ def test_a_pass_over_a_small_node_does_not_copy_the_block():
     assert np.array_equal(sums, [gradients @ up_to, up_to.sum(axis=0)]) and peak < len(packed) / 5
 
 
+def test_a_block_travels_in_small_pieces_and_is_held_only_once():
+    packed = random_block(20_001, 101)[1].to_bytes()
+    arrays = [*unpack_arrays(packed), np.zeros((3, 0)), np.arange(PIECE_BYTES, dtype=np.int16)]
+    sent = list(map(pickle.dumps, in_pieces(arrays)))
+    tracemalloc.start()
+    arrived = from_pieces(map(pickle.loads, sent))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(map(len, sent)) < PIECE_BYTES + 100 and peak < 1.1 * len(packed)
+    for before, after in zip(arrays, arrived, strict=True):
+        assert before.dtype == after.dtype and np.array_equal(before, after)
+
+
 @pytest.mark.parametrize("count", [0, 255, 256, 600])
 def test_rows_reach_their_leaves_in_trees_of_any_size(count):
     bins, block = random_block(3_000, 40)

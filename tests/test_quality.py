@@ -8,6 +8,7 @@ import pytest
 from riskloom.operators.frames import small_table
 from riskloom.plans.interim import convert_delivery
 from riskloom.plans.validation import OUTPUTS, validate_delivery
+from riskloom.quality import delivery as inspection
 from riskloom.quality import profile, queries
 from riskloom.quality.audit import Artifacts, agreement_checks, run_checks
 from riskloom.quality.keys import duplicate_keys
@@ -90,6 +91,24 @@ def test_every_fault_of_a_delivery_is_found_at_once(delivery, outputs):
     assert (summary["is_valid"], len(summary["errors"]), len(summary["warnings"])) == (False, 7, 1)
 
 
+def test_joint_keys_are_counted_exactly_and_ordinary_ones_as_numbers(spark, tmp_path, monkeypatch):
+    credits = [0, 1, -1, 2**47 - 1, 2**47, -(2**47), -(2**47) - 1, 2**48, 2**63 - 1, "NA"]
+    keys = [(credit, month) for credit in credits for month in (0, -1, 2**15 - 1, -(2**15), 2**15, 2**16 - 1, "NA")]
+    lines = [f"{credit},{month}\n" for credit, month in [("sk_id_bureau", "months_balance"), *keys, *keys[::3]]]
+    (tmp_path / "bureau_balance.csv").write_text("".join(lines))
+    texts = []
+
+    def profiling(tables):
+        (table,) = tables.values()
+        texts.extend(table.select(name).dropna().distinct().count() for name, kind in table.dtypes if kind == "string")
+        return exact_profile(tables)
+
+    monkeypatch.setattr(inspection, "exact_profile", profiling)
+    found = inspection.inspect_table(spark, str(tmp_path), "bureau_balance")
+    assert found.duplicate_count == len(keys[::3]) and texts == [len(keys) - 5 * 4]
+    assert [column.column_name for column in found.columns] == ["sk_id_bureau", "months_balance"]
+
+
 def test_conversion_skips_finished_tables_and_redoes_half_written_ones(spark, delivery, tmp_path):
     def written(**options):
         copies = convert_delivery(spark, str(delivery), str(tmp_path / "interim"), **options).collect()

@@ -220,6 +220,20 @@ def test_no_histogram_reaches_the_driver(spark, matrices, monkeypatch):
     assert len(received) == 6 and max(received) < histogram_bytes
 
 
+def test_sums_are_added_up_and_searched_in_one_call_to_python(matrices, monkeypatch):
+    calls, reduce = [], RDD.treeReduce
+
+    def counting(parts, *arguments):
+        after_shuffle, is_shuffled, _ = parts.toDebugString().partition(b"ShuffledRDD")
+        calls.extend([after_shuffle.count(b"PythonRDD[")] if is_shuffled else [])
+        return reduce(parts, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", counting)
+    fit_on_all_rows(matrices.dataset, TreeSettings(1, 0.1, max_depth=3))
+    # A second call picks the answers out of what the first one cached.
+    assert len(calls) >= 3 and set(calls) == {2}
+
+
 def test_many_blocks_and_the_loss_of_cores_and_kept_histograms_change_no_model(spark, matrices, monkeypatch):
     fits = [Fit(TreeSettings(2, 0.1, max_depth=3), seed, f"fold != {seed}") for seed in (1, 2)]
     whole, passes, answers = boost(matrices.dataset, fits), [], NodeSums.answers
